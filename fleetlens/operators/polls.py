@@ -78,7 +78,7 @@ def pair_with_previous(
         *keys, "_bucket", F.lag("_last").over(across).alias("_bucket_prev")
     )
 
-    paired = within.join(bucket_prev, [*keys, "_bucket"], "left").withColumn(
+    paired = null_safe_join(within, bucket_prev, [*keys, "_bucket"], "left").withColumn(
         "_prev", F.coalesce(F.col("_prev"), F.col("_bucket_prev"))
     )
     prev_cols = [F.col(f"_prev.{c}").alias(f"prev_{c}") for c in dict.fromkeys([ts, *carry])]
@@ -88,6 +88,16 @@ def pair_with_previous(
     )
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` where null keys match each other; the right key columns are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def any_fell(pairs: Sequence[tuple[str, str]]) -> Column:
     """True when any counter is lower than its previous value."""
     cond = F.lit(False)
