@@ -57,10 +57,10 @@ def asof_join(
     )
     carried = both.withColumn("_in", F.last("_rec", ignorenulls=True).over(upto))
 
-    per_bucket = (
-        both.filter(F.col("_side") == 0)
-        .groupBy(*keys, "_bucket")
-        .agg(F.max_by("_rec", F.struct("_t", "_rec")).alias("_last"))
+    # One row per (key, bucket) seen on either side; ``_last`` is null where the bucket
+    # holds only left rows, so those buckets still reach back to earlier ones.
+    per_bucket = both.groupBy(*keys, "_bucket").agg(
+        F.max_by("_rec", F.when(F.col("_side") == 0, F.struct("_t", "_rec"))).alias("_last")
     )
     earlier = (
         Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

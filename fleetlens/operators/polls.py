@@ -22,6 +22,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def merge_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, merging copies of the same row column by column.
+
+    Exported snapshots sometimes carry a degraded copy of a row, identical except that
+    a column is null. Taking the largest non-null value of each column per key repairs
+    such copies; it is a grouped aggregate, so copies collapse map-side.
+    """
+    others = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
+
+
 def latest_poll(
     df: DataFrame,
     keys: Sequence[str] = ("server_id",),
