@@ -59,6 +59,7 @@ def pair_with_previous(
     carry: Sequence[str],
     tiebreak: Sequence[str] = (),
     bucket_seconds: int = 86400,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Attach to each row the previous row of the same key, ordered by ``ts``.
 
@@ -70,15 +71,18 @@ def pair_with_previous(
     Instead the key's timeline is cut into ``bucket_seconds`` buckets: ``lag`` runs
     inside each (key, bucket), and the first row of a bucket takes the last row of the
     nearest earlier bucket, found from a per-bucket aggregate that has only one row per
-    key and bucket. Any consistent bucket width gives the same result.
+    key and bucket. Any consistent bucket width gives the same result. When ``ts`` is
+    not a timestamp, pass ``bucket``: any expression that never decreases along the
+    order (for example a sequence number divided by a large constant).
     """
     order_cols = [ts, *tiebreak]
     rec = F.struct(*[F.col(c) for c in dict.fromkeys([ts, *carry])])
     order_key = F.struct(*[F.col(c) for c in order_cols])
-    bucket = F.floor(
-        F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
-        / F.lit(bucket_seconds)
-    )
+    if bucket is None:
+        bucket = F.floor(
+            F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+            / F.lit(bucket_seconds)
+        )
     base = df.withColumn("_bucket", bucket).withColumn("_rec", rec)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order_cols])
     within = base.withColumn("_prev", F.lag("_rec").over(in_bucket))
