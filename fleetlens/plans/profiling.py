@@ -45,7 +45,7 @@ def column_capacity_scan(tables: Mapping[str, DataFrame], pct: float = 20) -> Da
     return prof.select(
         "table_name", "column_name", "type_name", "rows", "nulls", "min_value", "max_value",
         F.col("_limit").cast("bigint").alias("limit_value"),
-        F.round(biggest * F.lit(100) / F.col("_limit"), 2).cast("decimal(38,2)").alias("pct_used"),
+        exact_ratio(biggest, F.col("_limit"), 2, scale=100, as_decimal=True).alias("pct_used"),
         headroom.alias("headroom"),
         (headroom * F.lit(100) < F.lit(pct).cast("decimal(10,4)") * F.col("_limit")).alias("low_headroom"),
     )
