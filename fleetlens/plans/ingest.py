@@ -68,7 +68,7 @@ def ingest_request_snapshots(
     good, bad = split_request_snapshots(raw)
     append_new_rows(good, history, partition_by=["collected_date"])
     append_new_rows(bad, quarantine)
-    return spark.read.parquet(history).select(*raw.columns, "collected_date")
+    return spark.read.schema(good.schema).parquet(history).select(*raw.columns, "collected_date")
 
 
 def resolve_wait_polls(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -115,7 +115,7 @@ def ingest_wait_counters(spark: SparkSession, source: str, history: str, quarant
 
     merge_partitions(batch, history, "collected_date", resolve)
     append_new_rows(quarantined, quarantine)
-    return spark.read.parquet(history).select(*raw.columns)
+    return spark.read.schema(batch.schema).parquet(history).select(*raw.columns)
 
 
 INVENTORY_COLUMNS = [
@@ -148,7 +148,7 @@ def upsert_server_inventory(spark: SparkSession, fleet_servers: DataFrame, dimen
     """
     current = server_inventory(fleet_servers)
     if table_exists(spark, dimension):
-        old = spark.read.parquet(dimension).select(*INVENTORY_COLUMNS)
+        old = spark.read.schema(current.schema).parquet(dimension).select(*INVENTORY_COLUMNS)
         both = old.unionByName(current)
         rec = F.struct(*[F.col(c) for c in INVENTORY_COLUMNS])
         merged = both.groupBy("server_id").agg(
@@ -157,7 +157,7 @@ def upsert_server_inventory(spark: SparkSession, fleet_servers: DataFrame, dimen
     else:
         merged = current
     replace_small_table(merged, dimension)
-    return spark.read.parquet(dimension).select(*INVENTORY_COLUMNS)
+    return spark.read.schema(current.schema).parquet(dimension).select(*INVENTORY_COLUMNS)
 
 
 def run_ingest_request_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -59,7 +59,7 @@ def append_new_rows(
     fresh = df
     exists = table_exists(spark, path)
     if exists:
-        fresh = null_safe_anti_join(df, spark.read.parquet(path), cols)
+        fresh = null_safe_anti_join(df, spark.read.schema(df.schema).parquet(path), cols)
     fresh = fresh.cache()
     try:
         n = fresh.count()
@@ -73,6 +73,30 @@ def append_new_rows(
         fresh.unpersist()
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions of ``path`` present in ``df`` with ``df``'s rows; other partitions stay.
+
+    The rows are staged in a folder this call creates (``df`` may read ``path``
+    itself), then copied over with a dynamic partition overwrite; the staging folder
+    is removed afterwards.
+    """
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    try:
+        (
+            spark.read.schema(df.schema).parquet(staging)
+            .select(*df.columns)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+    finally:
+        fs, p = _fs(spark, staging)
+        fs.delete(p, True)
+
+
 def merge_partitions(
     df: DataFrame,
     path: str,
@@ -89,23 +113,9 @@ def merge_partitions(
     touched = df.select(partition_col).distinct()
     combined = df
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).join(touched, partition_col, "left_semi")
+        existing = spark.read.schema(df.schema).parquet(path).join(touched, partition_col, "left_semi")
         combined = existing.select(*df.columns).unionByName(df)
-    merged = resolve(combined)
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    try:
-        (
-            spark.read.parquet(staging)
-            .select(*df.columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    finally:
-        fs, p = _fs(spark, staging)
-        fs.delete(p, True)
+    overwrite_partitions(resolve(combined).select(*df.columns), path, partition_col)
 
 
 def replace_small_table(df: DataFrame, path: str) -> None:
@@ -114,7 +124,7 @@ def replace_small_table(df: DataFrame, path: str) -> None:
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(staging)
     try:
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
     finally:
         fs, p = _fs(spark, staging)
         fs.delete(p, True)
