@@ -281,3 +281,37 @@ SELECT rank, table_name, column_name, max_value, 255 - max_value AS headroom_tin
   CAST(round(CAST(max_value AS DECIMAL(38,6)) * 100 / 2147483647, 2) AS DOUBLE) AS pct_used_int
 FROM k WHERE rank <= 10
 """
+
+
+# Every table of an export folder, for the table-size report.
+EXPORT_TABLES = TEXT_TABLES + (
+    "embeddings", "labels", "benchmark", "fleet_servers", "wait_counters", "request_samples", "plan_cache_stats",
+    "errorlog_lines", "backup_sets", "agent_jobs", "agent_job_history", "db_file_sizes", "replica_health",
+)
+
+
+def largest_tables(tables: Mapping[str, DataFrame], n: int = 10, page_bytes: int = 8192) -> DataFrame:
+    """The ``n`` largest tables by allocated pages (stored bytes / 8 KB), with row counts.
+
+    Stored bytes are the sizes of the table's files, read from the scan's file
+    metadata; no column is read.
+    """
+    parts = []
+    for name, df in tables.items():
+        files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("b"))
+        per_file = files.groupBy("p").agg(F.count("*").alias("rows"), F.max("b").alias("bytes"))
+        parts.append(per_file.agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")).select(
+            F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).alias("rows"),
+            F.coalesce("bytes", F.lit(0)).alias("bytes")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    out = out.withColumn("allocated_pages", F.ceil(F.col("bytes") / F.lit(page_bytes)).cast("bigint"))
+    ranked = top_n_per_group(
+        out.withColumn("_g", F.lit(0)), ["_g"], [F.col("allocated_pages").desc(), F.col("table_name")], n
+    )
+    return ranked.select("rank", "table_name", "rows", "bytes", "allocated_pages")
+
+
+def run_largest_tables(spark: SparkSession, root: str) -> DataFrame:
+    return largest_tables(load_tables(spark, root, EXPORT_TABLES))

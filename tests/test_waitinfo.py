@@ -1,0 +1,47 @@
+import pytest
+from pyspark.sql import functions as F
+
+from fleetlens.plans import profiling, waitinfo
+from tests.oracle import assert_matches
+
+CASES = [
+    (waitinfo.run_task_wait_summary, waitinfo.TASK_WAIT_SUMMARY_SQL),
+    (waitinfo.run_database_lock_holders, waitinfo.DATABASE_LOCK_HOLDERS_SQL),
+    (waitinfo.run_shrink_events, waitinfo.SHRINK_EVENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, request, folder, run, sql):
+    root = request.getfixturevalue(folder)
+    assert_matches(run(spark, root), root, sql)
+
+
+def test_page_kinds(spark):
+    df = spark.createDataFrame([(p,) for p in (8088, 511232, 511233, 6, 7, 9)], "p long")
+    got = [r[0] for r in df.select(waitinfo.page_kind(F.col("p"))).collect()]
+    assert got == ["PFS", "GAM", "SGAM", "DCM", "BCM", "*"]
+
+
+def test_classify_every_wait(spark, sf001):
+    out = waitinfo.run_classify_wait_resources(spark, sf001)
+    waits = waitinfo.read_table(spark, sf001, "request_samples").filter("wait_type is not null").select(
+        *waitinfo.ROW_KEY).distinct().count()
+    assert out.count() == waits
+    locks = out.filter("wait_class = 'lock'").collect()
+    assert locks and all(r.lock_mode and r.resource.startswith("lock ") for r in locks)
+
+
+def test_attach_plan_and_cpu_history(spark, sf001):
+    att = waitinfo.run_attach_plan_and_command(spark, sf001)
+    assert att.filter("plan_cached").count() > 0
+    hist = waitinfo.run_cpu_history(spark, sf001).collect()
+    assert hist and max(r.rank for r in hist) <= 60 and all(0 <= r.database_pct <= 100 for r in hist)
+
+
+def test_largest_tables(spark, sf001):
+    rows = profiling.run_largest_tables(spark, sf001).collect()
+    assert len(rows) == 10 and rows[0].allocated_pages >= rows[-1].allocated_pages
+    li = profiling.read_any(spark, sf001, "lineitem").count()
+    assert any(r.table_name == "lineitem" and r.rows == li for r in rows)
