@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from fleetlens.session import checkpoint_dir
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem_of(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem_of(spark, path)
     return fs.exists(p)
 
 
@@ -93,7 +93,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
             .parquet(path)
         )
     finally:
-        fs, p = _fs(spark, staging)
+        fs, p = filesystem_of(spark, staging)
         fs.delete(p, True)
 
 
@@ -126,5 +126,5 @@ def replace_small_table(df: DataFrame, path: str) -> None:
     try:
         spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
     finally:
-        fs, p = _fs(spark, staging)
+        fs, p = filesystem_of(spark, staging)
         fs.delete(p, True)
