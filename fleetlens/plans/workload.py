@@ -135,6 +135,27 @@ def top_percent_cpu(plan_cache_stats: DataFrame, pct: float = 1) -> DataFrame:
     )
 
 
+def routine_search(plan_cache_stats: DataFrame, pattern: str = "%DELETE TOP%") -> DataFrame:
+    """Cached SQL batches whose text matches a wildcard pattern (ignoring case), fleet-wide.
+
+    Routine definitions are not exported, so the search runs over the batch text the
+    plan cache holds. One row per (server, database, sql handle): the schema-qualified
+    objects the batch names (``schema.object``), when it was first compiled, when it
+    last ran, and its first line.
+    """
+    hits = plan_cache_stats.filter(F.col("batch_text").ilike(pattern))
+    per_batch = hits.groupBy("server_id", "database_name", "sql_handle").agg(
+        F.max("batch_text").alias("batch_text"),
+        F.min("created_at").alias("created_at"),
+        F.max("last_run_at").alias("last_run_at"),
+    )
+    objects = F.array_sort(F.array_distinct(F.regexp_extract_all("batch_text", F.lit(r"\b(\w+\.\w+)\b"), 1)))
+    return per_batch.select(
+        "server_id", "database_name", "sql_handle", objects.alias("objects"), "created_at", "last_run_at",
+        F.trim(F.substring_index("batch_text", "\n", 1)).alias("first_line"),
+    )
+
+
 def _read(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "plan_cache_stats")
 
@@ -163,6 +184,10 @@ def run_query_stats_deltas(spark: SparkSession, root: str) -> DataFrame:
     return query_stats_deltas(_read(spark, root))
 
 
+def run_routine_search(spark: SparkSession, root: str) -> DataFrame:
+    return routine_search(_read(spark, root))
+
+
 def run_top_percent(spark: SparkSession, root: str) -> DataFrame:
     return top_percent_cpu(_read(spark, root))
 

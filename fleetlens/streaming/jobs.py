@@ -431,7 +431,7 @@ def cpu_windows(requests: DataFrame, cpu_counts: DataFrame, size: str = "60 minu
     )
     if rows.isStreaming:
         rows = rows.withWatermark("_et", size)
-    rows = rows.join(F.broadcast(cpu_counts), "server_id")
+    rows = rows.join(cpu_counts, "server_id")
     agg = rows.groupBy("server_id", F.window("_et", size, slide).alias("w")).agg(
         F.size(F.collect_set("collected_at")).cast("bigint").alias("snapshots"),
         F.max("cpu_count").alias("cpu_count"),

@@ -24,3 +24,11 @@ def test_workload_matches_sql(spark, request, folder, run, sql):
 def test_top_queries_plan_limits_before_shuffle(spark, sf001):
     plan = workload.run_top_queries_total_cpu(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
+
+
+def test_routine_search_finds_pattern(spark, sf001):
+    rows = workload.run_routine_search(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.objects and all("." in o for o in r.objects)
+        assert r.created_at is not None
