@@ -178,6 +178,19 @@ def largest_folders(db_file_sizes: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("server_id", "rank", "folder", "files", "size_mb")
 
 
+def folder_sizes(listing: DataFrame, n: int = 10) -> DataFrame:
+    """Folders of a file listing (``path, length``) ranked by whole MB of the files directly in them."""
+    per_folder = (
+        listing.withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
+        .groupBy("folder")
+        .agg(F.sum("length").alias("bytes"), F.count("*").alias("files"))
+        .withColumn("size_mb", int_div("bytes", F.lit(1048576)))
+        .withColumn("_g", F.lit(0))
+    )
+    ranked = top_n_per_group(per_folder, ["_g"], [F.col("size_mb").desc(), F.col("folder")], n)
+    return ranked.select("rank", "folder", "files", "size_mb")
+
+
 def run_database_sizes(spark: SparkSession, root: str) -> DataFrame:
     return database_sizes(read_table(spark, root, "db_file_sizes"))
 
