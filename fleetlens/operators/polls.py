@@ -87,7 +87,9 @@ def pair_with_previous(
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order_cols])
     within = base.withColumn("_prev", F.lag("_rec").over(in_bucket))
 
-    last_per_bucket = base.groupBy(*keys, "_bucket").agg(F.max_by("_rec", order_key).alias("_last"))
+    # Aggregating the windowed rows (already clustered by key and bucket) lets both
+    # branches share one shuffle of the input instead of scanning it twice.
+    last_per_bucket = within.groupBy(*keys, "_bucket").agg(F.max_by("_rec", order_key).alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     bucket_prev = last_per_bucket.select(
         *keys, "_bucket", F.lag("_last").over(across).alias("_bucket_prev")
