@@ -77,3 +77,27 @@ def duration_label(seconds: Column | str) -> Column:
         F.floor(s / 60) % 60,
         s % 60,
     )
+
+
+def elapsed_label(ms: Column | str, day_digits: Column | int = 2) -> Column:
+    """``dd hh:mm:ss.mss`` label for a number of milliseconds, days zero-padded to ``day_digits``.
+
+    93784005 ms gives ``01 02:03:04.005``. A negative value is read as seconds (an idle
+    time counted from the last batch), shown with ``.000``.
+    """
+    v = col_(ms).cast("bigint")
+    total_ms = F.when(v < 0, -v * 1000).otherwise(v)
+    s = F.floor(total_ms / 1000)
+    days = F.floor(s / 86400).cast("string")
+    width = day_digits if isinstance(day_digits, Column) else F.lit(day_digits)
+    return F.concat(
+        F.lpad(days, F.greatest(width, F.length(days)), "0"),
+        F.format_string(" %02d:%02d:%02d.%03d", F.floor(s / 3600) % 24, F.floor(s / 60) % 60, s % 60,
+                        total_ms % 1000),
+    )
+
+
+def hours_minutes_seconds_words(seconds: Column | str) -> Column:
+    """``H hour(s), Mmin, S sec`` for a number of whole seconds; hours may pass 24."""
+    s = col_(seconds).cast("bigint")
+    return F.format_string("%d hour(s), %dmin, %d sec", F.floor(s / 3600), F.floor(s / 60) % 60, s % 60)
