@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.session import checkpoint_dir
+
 
 def top_n_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank"
@@ -42,12 +44,40 @@ def top_with_ties(df: DataFrame, value: str, n: int) -> DataFrame:
     return df.filter(F.col(value) >= nth.scalar())
 
 
-def top_percent(df: DataFrame, order: Sequence[Column], pct: float) -> DataFrame:
-    """The first ``ceil(rows * pct / 100)`` rows by ``order``.
+# Largest cut-off taken with a plain ordered limit; above it the rows are numbered in place.
+ORDERED_LIMIT_MAX_ROWS = 10_000
+
+
+def top_percent(
+    df: DataFrame, order: Sequence[Column], pct: float, ordered_limit_max: int = ORDERED_LIMIT_MAX_ROWS
+) -> DataFrame:
+    """The first ``ceil(rows * pct / 100)`` rows by ``order``, in that order.
 
-    The cut-off count is a single number computed first; the rows are then taken with
-    an ordered limit, which each partition answers with its own best rows before one
-    merge. ``order`` must end in a unique tie-break.
+    ``order`` must end in a unique tie-break. The cut-off count is computed first. A
+    small cut-off is an ordered limit: each partition keeps its own best rows and one
+    task merges them. A larger one must not pass through one task, so the rows are
+    range-partitioned by ``order`` and sorted within partitions, written once with
+    ``checkpoint()`` (which fixes which row went to which partition), and numbered by
+    adding the row counts of all earlier partitions; the rows below the cut-off stay
+    where they are.
     """
-    keep = df.agg(F.ceil(F.count("*") * F.lit(pct) / F.lit(100))).first()[0] or 0
-    return df.orderBy(*order).limit(int(keep))
+    keep = int(df.agg(F.ceil(F.count("*") * F.lit(pct) / F.lit(100))).first()[0] or 0)
+    if keep <= ordered_limit_max:
+        return df.orderBy(*order).limit(keep)
+    checkpoint_dir(df.sparkSession)
+    placed = (
+        df.orderBy(*order)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
+        .checkpoint(eager=True)
+    )
+    counts = placed.groupBy("_part").agg(F.count("*").alias("_n"))
+    # One row per partition, so this window and the broadcast below are bounded by the partition count.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_offset") + F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return (
+        placed.join(F.broadcast(offsets), "_part")
+        .filter(position < keep)
+        .orderBy("_part", "_row")
+        .drop("_part", "_row", "_offset")
+    )
