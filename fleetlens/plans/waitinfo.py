@@ -16,6 +16,7 @@ from fleetlens.operators.asof import asof_join
 from fleetlens.operators.polls import merge_copies
 from fleetlens.operators.topk import top_n_per_group
 from fleetlens.sources import read_table
+from fleetlens.sources.xmlevents import scheduler_monitor_records
 
 ROW_KEY = ["server_id", "collected_at", "session_id", "request_id"]
 
@@ -236,6 +237,32 @@ def cpu_history(request_samples: DataFrame, fleet_servers: DataFrame, n: int = 6
     )
 
 
+def scheduler_cpu_history(ring_buffers: DataFrame, n: int = 60) -> DataFrame:
+    """Database, idle and other CPU percent per minute from scheduler-monitor records, latest ``n``.
+
+    ``ring_buffers`` is an export of the server's scheduler-monitor ring buffer: per
+    poll (``server_id``, ``collected_at``) the server's millisecond tick counter
+    ``ms_ticks``, and per record its tick ``timestamp`` and ``record`` XML. A record
+    happened ``ms_ticks - timestamp`` ms before its poll. Consecutive polls overlap,
+    so each record is kept once per server, as seen by its latest poll (a grouped
+    ``max_by``, combined map-side). ``other_pct`` is CPU used outside the database:
+    ``100 - idle - database``.
+    """
+    recs = scheduler_monitor_records(ring_buffers.select("server_id", "collected_at", "ms_ticks", "timestamp", "record"))
+    at = F.timestamp_add("MILLISECOND", F.col("timestamp") - F.col("ms_ticks"), F.col("collected_at"))
+    fig = F.struct(at.alias("record_time"), "system_idle_pct", "process_pct")
+    once = recs.groupBy("server_id", "record_id").agg(F.max_by(fig, "collected_at").alias("_r"))
+    out = once.select(
+        "server_id", "record_id", "_r.record_time",
+        F.col("_r.process_pct").alias("database_pct"),
+        F.col("_r.system_idle_pct").alias("idle_pct"),
+        (F.lit(100) - F.col("_r.system_idle_pct") - F.col("_r.process_pct")).alias("other_pct"),
+    )
+    return top_n_per_group(out, ["server_id"], [F.col("record_id").desc()], n).select(
+        "server_id", "rank", "record_id", "record_time", "database_pct", "idle_pct", "other_pct"
+    )
+
+
 def _read(spark: SparkSession, root: str, name: str = "request_samples") -> DataFrame:
     return read_table(spark, root, name)
 
