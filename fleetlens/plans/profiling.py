@@ -296,16 +296,19 @@ def largest_tables(tables: Mapping[str, DataFrame], n: int = 10, page_bytes: int
     Stored bytes are the sizes of the table's files, read from the scan's file
     metadata; no column is read.
     """
-    parts = []
+    files = None
     for name, df in tables.items():
-        files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("b"))
-        per_file = files.groupBy("p").agg(F.count("*").alias("rows"), F.max("b").alias("bytes"))
-        parts.append(per_file.agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")).select(
-            F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).alias("rows"),
-            F.coalesce("bytes", F.lit(0)).alias("bytes")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        part = df.select(F.lit(name).alias("table_name"), F.col("_metadata.file_path").alias("p"),
+                         F.col("_metadata.file_size").alias("b"))
+        files = part if files is None else files.unionByName(part)
+    # One aggregate over every table's rows (partial counts per file collapse map-side),
+    # then one row per table; an empty table still gets a row with zero rows and bytes.
+    per_file = files.groupBy("table_name", "p").agg(F.count("*").alias("rows"), F.max("b").alias("bytes"))
+    per_table = per_file.groupBy("table_name").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+    names = per_table.sparkSession.createDataFrame([(n,) for n in tables], "table_name string")
+    out = names.join(F.broadcast(per_table), "table_name", "left").select(
+        "table_name", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("bytes", F.lit(0)).alias("bytes")
+    )
     out = out.withColumn("allocated_pages", F.ceil(F.col("bytes") / F.lit(page_bytes)).cast("bigint"))
     ranked = top_n_per_group(
         out.withColumn("_g", F.lit(0)), ["_g"], [F.col("allocated_pages").desc(), F.col("table_name")], n
