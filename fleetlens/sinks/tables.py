@@ -128,3 +128,20 @@ def replace_small_table(df: DataFrame, path: str) -> None:
     finally:
         fs, p = filesystem_of(spark, staging)
         fs.delete(p, True)
+
+
+def schema_ddl(df: DataFrame) -> str:
+    """The column list (``name type, ...``) a destination table needs to hold ``df``'s rows."""
+    return df.schema.toDDL()
+
+
+def append_snapshot(
+    df: DataFrame, path: str, as_of: str, time_col: str = "collection_time", day_col: str = "collection_day"
+) -> int:
+    """Store a report's rows stamped with the time they were collected, partitioned by day.
+
+    Rerunning with the same ``as_of`` appends nothing twice, so a collector that is
+    retried after a failure leaves one copy. Returns the number of rows appended.
+    """
+    stamped = df.withColumn(time_col, F.lit(as_of).cast("timestamp_ntz")).withColumn(day_col, F.to_date(time_col))
+    return append_new_rows(stamped.dropDuplicates(), path, partition_by=[day_col])
