@@ -100,12 +100,8 @@ def format_count(value: Column | str) -> Column:
     return F.format_number(col_(value).cast("bigint"), 0)
 
 
-def like_with_classes(text: Column | str, pattern: str) -> Column:
-    """T-SQL ``LIKE`` including character classes (``[A-C]``, ``[^0-9]``, ``[_]``).
-
-    The pattern becomes an anchored regular expression: ``%`` any run, ``_`` one
-    character, bracket classes kept; case is ignored, as the default collation does.
-    """
+def like_regex(pattern: str) -> str:
+    """The regular expression (unanchored) of a T-SQL LIKE pattern with bracket classes."""
     out, i = [], 0
     while i < len(pattern):
         c = pattern[i]
@@ -124,7 +120,59 @@ def like_with_classes(text: Column | str, pattern: str) -> Column:
         else:
             out.append(_escape(c))
         i += 1
-    return col_(text).rlike("(?is)^" + "".join(out) + "$")
+    return "".join(out)
+
+
+def like_with_classes(text: Column | str, pattern: str) -> Column:
+    """T-SQL ``LIKE`` including character classes (``[A-C]``, ``[^0-9]``, ``[_]``).
+
+    The pattern becomes an anchored regular expression: ``%`` any run, ``_`` one
+    character, bracket classes kept; case is ignored, as the default collation does.
+    """
+    return col_(text).rlike("(?is)^" + like_regex(pattern) + "$")
+
+
+def pattern_index(pattern: str, text: Column | str) -> Column:
+    """``PATINDEX``: 1-based start of the first match of a LIKE pattern, 0 when none.
+
+    A pattern without a leading ``%`` must match at the start, one without a
+    trailing ``%`` at the end. Case is ignored.
+    """
+    lead, trail = pattern.startswith("%"), pattern.endswith("%") and len(pattern) > 1
+    core = pattern[1 if lead else 0:len(pattern) - 1 if trail else len(pattern)]
+    rx = ("" if lead else "^") + like_regex(core) + ("" if trail else "$")
+    return F.regexp_instr(col_(text), F.lit("(?is)" + rx)).cast("int")
+
+
+def char_index(needle: str, text: Column | str, start: int = 1) -> Column:
+    """``CHARINDEX``: 1-based position of ``needle`` from ``start`` on, 0 when absent; case is ignored."""
+    return F.locate(needle.lower(), F.lower(col_(text)), max(start, 1))
+
+
+def stuff(text: Column | str, start: int, length: int, insert: str) -> Column:
+    """``STUFF``: remove ``length`` characters at 1-based ``start`` and put ``insert`` there.
+
+    Null when ``start`` is not inside the text or ``length`` is negative; a length past
+    the end removes the rest.
+    """
+    t = col_(text)
+    ok = (F.lit(start) >= 1) & (F.lit(start) <= F.length(t)) & (F.lit(length) >= 0)
+    return F.when(ok, F.overlay(t, F.lit(insert), F.lit(start), F.lit(length)))
+
+
+def hex_text(binary: Column | str) -> Column:
+    """Binary as ``0x`` followed by upper-case hex digits."""
+    return F.concat(F.lit("0x"), F.hex(col_(binary)))
+
+
+def binary_from_hex_text(text: Column | str) -> Column:
+    """Binary from ``0x...`` hex text (the prefix is optional); null when not hex."""
+    return F.try_to_binary(F.regexp_replace(col_(text), "^0[xX]", ""), F.lit("hex"))
+
+
+def wide_text(binary: Column | str) -> Column:
+    """Text stored as UTF-16 little-endian bytes (the server's wide characters)."""
+    return F.decode(col_(binary), "UTF-16LE")
 
 
 def _escape(c: str) -> str:

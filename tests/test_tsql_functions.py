@@ -49,3 +49,28 @@ def test_like_classes_and_integer_avg(spark):
     assert _one(spark, tsql.like_with_classes("t", "a[_]c"), "t string", *rows) == [False, False, True, False]
     df = spark.createDataFrame([(1,), (2,)], "v long")
     assert df.agg(tsql.integer_avg("v")).first()[0] == 1
+
+
+def test_search_functions(spark):
+    schema = "t string"
+    rows = [("Error: 1205, Severity",), ("no digits here",), (None,), ("9 lives",)]
+    assert _one(spark, tsql.pattern_index("%[0-9]%", "t"), schema, *rows) == [8, 0, None, 1]
+    assert _one(spark, tsql.pattern_index("error%", "t"), schema, *rows) == [1, 0, None, 0]
+    assert _one(spark, tsql.pattern_index("%lives", "t"), schema, *rows) == [0, 0, None, 3]
+    assert _one(spark, tsql.char_index("SEVERITY", "t"), schema, *rows) == [14, 0, None, 0]
+    assert _one(spark, tsql.char_index("e", "t", 3), schema, *rows) == [15, 12, None, 6]
+
+
+def test_stuff(spark):
+    schema = "t string"
+    rows = [("abcdef",), ("ab",), (None,)]
+    assert _one(spark, tsql.stuff("t", 2, 3, "XY"), schema, *rows) == ["aXYef", "aXY", None]
+    assert _one(spark, tsql.stuff("t", 3, 1, "Z"), schema, *rows) == ["abZdef", None, None]
+    assert _one(spark, tsql.stuff("t", 1, -1, "Z"), schema, *rows) == [None, None, None]
+
+
+def test_binary_text(spark):
+    df = spark.createDataFrame([(bytearray(b"\x0a\xff"), "0x0AFF"), (None, "zz")], "b binary, t string")
+    out = df.select(tsql.hex_text("b").alias("h"), tsql.binary_from_hex_text("t").alias("u"),
+                    tsql.wide_text(F.encode(F.lit("Zoë"), "UTF-16LE")).alias("w")).collect()
+    assert [(r.h, r.u, r.w) for r in out] == [("0x0AFF", bytearray(b"\x0a\xff"), "Zoë"), (None, None, "Zoë")]
