@@ -1,0 +1,156 @@
+"""Lock reports: locks held or awaited per request, what lock waits wait on, log use.
+
+They read optional per-snapshot exports of the lock table, the waiting tasks and the
+open transactions, and name objects through the catalog of objects and partitions.
+
+A single request can hold millions of row locks, so ``lock_summary`` counts locks
+per request, resource and mode with a grouped aggregate (combined map-side) before
+it joins the much smaller result to the catalog; the lock rows themselves are never
+joined or gathered per request.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetlens.functions.numeric import int_div
+from fleetlens.operators.polls import distinct_rows
+from fleetlens.plans.waitinfo import page_kind
+
+# Lock resources whose associated entity is a partition (heap or B-tree) id.
+PARTITION_RESOURCES = ("PAGE", "KEY", "RID", "HOBT")
+# Database ids from this one up belong to internal resources, not databases.
+FIRST_INTERNAL_DATABASE_ID = 32767
+SNAPSHOT_KEY = ["server_id", "collected_at", "session_id", "request_id"]
+NULL_NAME = "(null)"
+
+
+def _entity_columns(resource_type: Column, entity_id: Column) -> list[Column]:
+    """Which catalog entity a lock names (kind and id), or nulls when it names none."""
+    kind = (
+        F.when(resource_type == "OBJECT", "object")
+        .when(resource_type.isin(*PARTITION_RESOURCES), "hobt")
+        .when(resource_type == "ALLOCATION_UNIT", "allocation_unit")
+    )
+    return [kind.alias("entity_kind"), F.when(kind.isNotNull(), entity_id).alias("entity_id")]
+
+
+def _catalog_entities(objects: DataFrame, partitions: DataFrame) -> DataFrame:
+    """One lookup keyed by (server, database, entity kind, entity id) giving object and index names."""
+    parts = partitions.select("server_id", "database_id", "hobt_id", "allocation_unit_id", "object_id", "index_name")
+    by_hobt = parts.select(
+        "server_id", "database_id", F.lit("hobt").alias("entity_kind"), F.col("hobt_id").alias("entity_id"),
+        "object_id", "index_name",
+    )
+    by_unit = parts.select(
+        "server_id", "database_id", F.lit("allocation_unit").alias("entity_kind"),
+        F.col("allocation_unit_id").alias("entity_id"), "object_id", "index_name",
+    )
+    objs = objects.select("server_id", "database_id", "object_id", "schema_name", "object_name")
+    by_object = objs.select(
+        "server_id", "database_id", F.lit("object").alias("entity_kind"), F.col("object_id").alias("entity_id"),
+        "object_id", F.lit(None).cast("string").alias("index_name"),
+    )
+    keyed = by_hobt.unionByName(by_unit).unionByName(by_object).filter(F.col("entity_id").isNotNull())
+    keyed = keyed.dropDuplicates(["server_id", "database_id", "entity_kind", "entity_id"])
+    return keyed.join(objs, ["server_id", "database_id", "object_id"], "left").drop("object_id")
+
+
+def lock_summary(locks: DataFrame, objects: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Count locks per request, database, object, index, resource type, page kind, mode and status.
+
+    Object and index come from the lock's associated entity: the object itself for
+    object locks, the partition for page, key, row and heap locks, the allocation unit
+    for allocation-unit locks. Names the catalog does not know show as ``(null)``;
+    resources on no object (database, file, application locks) have null names.
+    ``page_kind`` names allocation pages (PFS, GAM, SGAM, DCM, BCM) of page and row locks.
+    """
+    rows = distinct_rows(locks)
+    page_no = F.regexp_extract("resource_description", r"^\s*\d+:(\d+)", 1)
+    kind = F.when(F.col("resource_type").isin("PAGE", "RID") & (page_no != ""), page_kind(page_no.cast("bigint")))
+    counted = rows.groupBy(
+        "server_id", "collected_at", "session_id", "request_id", "database_id", "resource_type",
+        *_entity_columns(F.col("resource_type"), F.col("associated_entity_id")),
+        kind.alias("page_kind"), "request_mode", "request_status",
+    ).agg(
+        F.max("database_name").alias("database_name"),
+        F.count("*").alias("lock_count"),
+        F.sum("request_count").alias("request_count"),
+    )
+    named = counted.join(
+        _catalog_entities(objects, partitions), ["server_id", "database_id", "entity_kind", "entity_id"], "left"
+    )
+    on_object = F.col("entity_kind").isNotNull()
+    return named.groupBy(
+        *SNAPSHOT_KEY,
+        "database_name",
+        F.when(on_object, F.coalesce("schema_name", F.lit(NULL_NAME))).alias("schema_name"),
+        F.when(on_object, F.coalesce("object_name", F.lit(NULL_NAME))).alias("object_name"),
+        F.when(F.col("entity_kind").isin("hobt", "allocation_unit"), F.coalesce("index_name", F.lit(NULL_NAME))).alias("index_name"),
+        "resource_type", "page_kind", "request_mode", "request_status",
+    ).agg(F.sum("lock_count").alias("lock_count"), F.sum("request_count").alias("request_count"))
+
+
+def _described(desc: Column, key: str) -> Column:
+    """The number after ``key=`` in a wait resource description, or null."""
+    found = F.regexp_extract(desc, rf"\b{key}=(\d+)", 1)
+    return F.when(found != "", found.cast("bigint"))
+
+
+def blocked_objects(waiting_tasks: DataFrame, objects: DataFrame, partitions: DataFrame) -> DataFrame:
+    """For lock waits with a blocker: the lock type and mode, and the object waited on.
+
+    The resource description of a lock wait starts with the lock type (``keylock``,
+    ``pagelock``, ``objectlock`` ...) and carries ``dbid=``, ``mode=`` and either
+    ``objid=`` (object locks) or ``associatedObjectId=``/``hobtid=`` (partition locks).
+    Unknown objects show ``(null)`` names.
+    """
+    desc = F.col("resource_description")
+    waits = distinct_rows(waiting_tasks).filter(
+        F.col("wait_type").startswith("LCK")
+        & F.col("blocking_session_id").isNotNull()
+        & (F.col("blocking_session_id") != 0)
+        & (F.col("blocking_session_id") != F.col("session_id"))
+    )
+    lock_type = F.lower(F.regexp_extract(desc, r"^\s*(\w+)", 1))
+    is_object = lock_type == "objectlock"
+    parsed = waits.select(
+        "server_id", "collected_at", "session_id", "exec_context_id", "blocking_session_id",
+        "wait_type", "wait_duration_ms",
+        lock_type.alias("lock_type"),
+        F.regexp_extract(desc, r"\bmode=(\S+)", 1).alias("lock_mode"),
+        _described(desc, "dbid").alias("database_id"),
+        F.when(is_object, "object").otherwise("hobt").alias("entity_kind"),
+        F.when(is_object, _described(desc, "objid"))
+        .otherwise(F.coalesce(_described(desc, "associatedObjectId"), _described(desc, "hobtid")))
+        .alias("entity_id"),
+    )
+    named = parsed.join(
+        _catalog_entities(objects, partitions), ["server_id", "database_id", "entity_kind", "entity_id"], "left"
+    )
+    return named.select(
+        "server_id", "collected_at", "session_id", "exec_context_id", "blocking_session_id",
+        "wait_type", "wait_duration_ms", "lock_type", "lock_mode", "database_id",
+        F.coalesce("schema_name", F.lit(NULL_NAME)).alias("schema_name"),
+        F.coalesce("object_name", F.lit(NULL_NAME)).alias("object_name"),
+        F.when(F.col("entity_kind") == "hobt", F.coalesce("index_name", F.lit(NULL_NAME))).alias("index_name"),
+    )
+
+
+def transaction_log_usage(transactions: DataFrame) -> DataFrame:
+    """Per request and database: log records, whole log KB, earliest start, implicit flag.
+
+    Internal resource ids (32767 and up) are skipped, as are transactions that began
+    after the snapshot was taken (they belong to the next one).
+    """
+    txns = distinct_rows(transactions).filter(
+        (F.col("database_id") < FIRST_INTERNAL_DATABASE_ID) & (F.col("begin_time") <= F.col("collected_at"))
+    )
+    return txns.groupBy(*SNAPSHOT_KEY, "database_id").agg(
+        F.max("database_name").alias("database_name"),
+        F.sum("log_record_count").alias("log_records"),
+        int_div(F.sum("log_bytes_used"), F.lit(1024)).alias("log_kb"),
+        F.min("begin_time").alias("earliest_begin"),
+        F.max(F.col("transaction_name") == "implicit_transaction").alias("is_implicit"),
+    )

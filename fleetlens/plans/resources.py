@@ -1,0 +1,163 @@
+"""Per-session resource reports: temp-database pages, memory grants, open cursors.
+
+They read optional per-snapshot exports (task and session space usage, memory grants
+with their semaphores, workload groups and pools, and cursors) next to the request
+snapshots. Every report keeps the snapshot time, so a history of snapshots gives a
+history of use.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetlens.functions.numeric import int_div
+from fleetlens.functions.text import statement_text
+from fleetlens.functions.timeexpr import diff_seconds
+from fleetlens.operators.polls import distinct_rows, merge_copies
+
+SNAPSHOT_KEY = ["server_id", "collected_at", "session_id", "request_id"]
+SESSION_KEY = ["server_id", "collected_at", "session_id"]
+
+
+def _allocated(prefix: str = "") -> Column:
+    return F.col(f"{prefix}user_alloc_pages") + F.col(f"{prefix}internal_alloc_pages")
+
+
+def _outstanding(kind: str) -> Column:
+    return F.col(f"{kind}_alloc_pages") - F.col(f"{kind}_dealloc_pages")
+
+
+def _active_requests(request_samples: DataFrame) -> DataFrame:
+    return distinct_rows(
+        request_samples.filter(F.col("request_id").isNotNull() & (F.col("status") != "sleeping")).select(*SNAPSHOT_KEY)
+    )
+
+
+def session_temp_usage(
+    task_space_usage: DataFrame, session_space_usage: DataFrame, request_samples: DataFrame
+) -> DataFrame:
+    """Allocated and current temp-database pages per running request or idle session.
+
+    A running request is measured by its task rows (summed over its tasks); a session
+    without a running request in the snapshot by its session rows, with a null request
+    id. Current pages (allocated less freed) are floored at 0.
+    """
+    active = _active_requests(request_samples)
+    tasks = (
+        distinct_rows(task_space_usage)
+        .join(active, SNAPSHOT_KEY, "left_semi")
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(
+            F.sum(_allocated()).alias("allocated_pages"),
+            F.sum(_outstanding("user") + _outstanding("internal")).alias("current_pages"),
+        )
+    )
+    sessions = (
+        distinct_rows(session_space_usage)
+        .join(active.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_anti")
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.sum(_allocated()).alias("allocated_pages"),
+            F.sum(_outstanding("user") + _outstanding("internal")).alias("current_pages"),
+        )
+        .withColumn("request_id", F.lit(None).cast("bigint"))
+    )
+    return tasks.unionByName(sessions).select(
+        *SNAPSHOT_KEY,
+        "allocated_pages",
+        F.greatest(F.col("current_pages"), F.lit(0)).alias("current_pages"),
+    )
+
+
+def temp_consumers(task_space_usage: DataFrame, request_samples: DataFrame) -> DataFrame:
+    """Tasks that allocated temp-database pages, with their request, largest outstanding first.
+
+    Outstanding pages are allocated less freed, for user objects and for internal
+    objects (sorts, hashes, spools); ``outstanding_pages`` is their sum and orders the
+    result. Each task is joined to its request's snapshot row for command, login and
+    program; a task whose request is not in the snapshot is left out.
+    """
+    tasks = distinct_rows(task_space_usage).filter(_allocated() > 0)
+    requests = merge_copies(
+        request_samples.select(
+            *SNAPSHOT_KEY, "command", "started_at", "open_transactions", "percent_complete", "cpu_ms",
+            "elapsed_ms", "reads", "writes", "database_name", "host_name", "login_name", "program_name",
+        ),
+        SNAPSHOT_KEY,
+    )
+    return (
+        tasks.join(requests, SNAPSHOT_KEY, "inner")
+        .select(
+            *SNAPSHOT_KEY, "exec_context_id",
+            _outstanding("user").alias("outstanding_user_pages"),
+            _outstanding("internal").alias("outstanding_internal_pages"),
+            (_outstanding("user") + _outstanding("internal")).alias("outstanding_pages"),
+            "command", "started_at", "open_transactions", "percent_complete", "cpu_ms", "elapsed_ms",
+            "reads", "writes", "database_name", "host_name", "login_name", "program_name",
+        )
+        .orderBy(F.col("outstanding_pages").desc(), *SNAPSHOT_KEY, "exec_context_id")
+    )
+
+
+def memory_grants(
+    grants: DataFrame, semaphores: DataFrame, workload_groups: DataFrame, resource_pools: DataFrame
+) -> DataFrame:
+    """Requested, granted, used and peak query memory per request, in 8 KB pages, with limits.
+
+    Each grant is matched, within its snapshot, to its resource semaphore (by pool and
+    semaphore id), workload group and resource pool; each of those becomes a struct
+    column that is null when the snapshot does not have it.
+    """
+    def pages(c: str) -> Column:
+        return int_div(c, F.lit(8)).alias(c.replace("_kb", "_pages"))
+
+    g = distinct_rows(grants)
+    sem = distinct_rows(semaphores).select(
+        "server_id", "collected_at", "pool_id", "resource_semaphore_id",
+        F.struct(
+            pages("target_kb"), pages("total_kb"), pages("available_kb"), pages("granted_kb"),
+            "grantee_count", "waiter_count",
+        ).alias("semaphore"),
+    ).dropDuplicates(["server_id", "collected_at", "pool_id", "resource_semaphore_id"])
+    grp = distinct_rows(workload_groups).select(
+        "server_id", "collected_at", "group_id",
+        F.struct("group_name", "max_grant_percent", "max_dop").alias("workload_group"),
+    ).dropDuplicates(["server_id", "collected_at", "group_id"])
+    pool = distinct_rows(resource_pools).select(
+        "server_id", "collected_at", "pool_id",
+        F.struct("pool_name", pages("max_memory_kb"), pages("used_memory_kb"), pages("target_memory_kb")).alias("pool"),
+    ).dropDuplicates(["server_id", "collected_at", "pool_id"])
+    return (
+        g.join(sem, ["server_id", "collected_at", "pool_id", "resource_semaphore_id"], "left")
+        .join(grp, ["server_id", "collected_at", "group_id"], "left")
+        .join(pool, ["server_id", "collected_at", "pool_id"], "left")
+        .select(
+            *SNAPSHOT_KEY,
+            pages("requested_kb"), pages("granted_kb"), pages("used_kb"), pages("max_used_kb"),
+            "wait_time_ms", "semaphore", "workload_group", "pool",
+        )
+    )
+
+
+def session_cursors(cursors: DataFrame, plan_cache_stats: DataFrame, session_id: int | None = None) -> DataFrame:
+    """Open cursors of a session (all sessions when None) with age in seconds, state and text.
+
+    The text is the cursor's statement cut from the latest cached batch text of its SQL
+    handle on the same server; it is null when the plan cache never showed the batch.
+    The batch texts are reduced to one per server and handle before the join.
+    """
+    cur = distinct_rows(cursors)
+    if session_id is not None:
+        cur = cur.filter(F.col("session_id") == session_id)
+    texts = (
+        plan_cache_stats.filter(F.col("batch_text").isNotNull())
+        .groupBy("server_id", "sql_handle")
+        .agg(F.max_by("batch_text", F.struct("collected_at", "batch_text")).alias("batch_text"))
+    )
+    return cur.join(texts, ["server_id", "sql_handle"], "left").select(
+        "server_id", "collected_at", "session_id", "cursor_id", "name", "properties", "creation_time",
+        diff_seconds("creation_time", "collected_at").alias("age_s"),
+        "is_open", "fetch_status", "dormant_ms",
+        statement_text(F.col("batch_text"), F.col("statement_start_offset"), F.col("statement_end_offset")).alias("statement_text"),
+    )

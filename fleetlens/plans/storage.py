@@ -125,6 +125,26 @@ def database_config_audit(db_file_sizes: DataFrame, recovery: str = "FULL") -> D
     return checked.filter(F.col("not_online") | F.col("wrong_recovery"))
 
 
+def schema_free_space(table_sizes: DataFrame) -> DataFrame:
+    """Per schema: data plus index MB, free MB, and free as a percent of data plus index.
+
+    Sizes come from per-table byte counts (data, index and reclaimable free bytes).
+    MB and the percent are rounded half-up to 2 places with exact integer arithmetic;
+    the percent is null for a schema holding no data or index bytes.
+    """
+    per_schema = table_sizes.groupBy("server_id", "schema_name").agg(
+        F.sum(F.col("data_length") + F.col("index_length")).alias("used_bytes"),
+        F.sum("data_free").alias("free_bytes"),
+    )
+    return per_schema.select(
+        "server_id",
+        "schema_name",
+        exact_ratio("used_bytes", F.lit(1048576), 2).alias("total_size_mb"),
+        exact_ratio("free_bytes", F.lit(1048576), 2).alias("free_space_mb"),
+        exact_ratio("free_bytes", "used_bytes", 2, scale=100).alias("percentage_free"),
+    )
+
+
 def missing_files(db_file_sizes: DataFrame) -> DataFrame:
     """Reconcile every database file a server has ever reported with its latest poll.
 

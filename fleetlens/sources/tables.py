@@ -73,6 +73,124 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Tables a site may export in addition to the ones above. The reports over them take
+# DataFrames, so they run on any source that produces these columns.
+OPTIONAL_SCHEMAS: dict[str, str] = {
+    "file_io": (
+        "server_id bigint, collected_at timestamp_ntz, database_id bigint, database_name string, "
+        "file_id bigint, num_reads bigint, bytes_read bigint, io_stall_read_ms bigint, "
+        "num_writes bigint, bytes_written bigint, io_stall_write_ms bigint, io_stall_ms bigint"
+    ),
+    "perf_counters": (
+        "server_id bigint, collected_at timestamp_ntz, object_name string, counter_name string, "
+        "instance_name string, cntr_value bigint"
+    ),
+    "schedulers": (
+        "server_id bigint, collected_at timestamp_ntz, scheduler_id bigint, status string, "
+        "current_workers bigint, active_workers bigint, runnable_tasks bigint, work_queue bigint"
+    ),
+    "index_stats": (
+        "server_id bigint, collected_at timestamp_ntz, database_id bigint, database_name string, "
+        "object_id bigint, index_id bigint, user_seeks bigint, user_scans bigint, "
+        "user_lookups bigint, user_updates bigint, last_user_seek timestamp_ntz, "
+        "last_user_scan timestamp_ntz, last_user_lookup timestamp_ntz, last_user_update timestamp_ntz"
+    ),
+    "catalog_objects": (
+        "server_id bigint, database_id bigint, object_id bigint, schema_name string, "
+        "object_name string, object_type string"
+    ),
+    "catalog_partitions": (
+        "server_id bigint, database_id bigint, hobt_id bigint, allocation_unit_id bigint, "
+        "object_id bigint, index_id bigint, index_name string"
+    ),
+    "missing_index_details": (
+        "server_id bigint, collected_at timestamp_ntz, database_id bigint, index_handle bigint, "
+        "group_handle bigint, statement string, equality_columns string, "
+        "inequality_columns string, included_columns string"
+    ),
+    "table_stats": (
+        "server_id bigint, collected_at timestamp_ntz, database_name string, schema_name string, "
+        "object_name string, object_type string, stats_id bigint, stats_name string, "
+        "last_updated timestamp_ntz, rows bigint, rows_sampled bigint, steps bigint"
+    ),
+    "table_sizes": (
+        "server_id bigint, schema_name string, table_name string, data_length bigint, "
+        "index_length bigint, data_free bigint"
+    ),
+    "db_users": (
+        "server_id bigint, database_name string, uid bigint, name string, sid string, "
+        "is_login boolean, is_aliased boolean, has_db_access boolean, is_nt_user boolean, "
+        "is_nt_group boolean, is_sql_user boolean, is_sql_role boolean"
+    ),
+    "role_members": "server_id bigint, database_name string, member_uid bigint, group_uid bigint",
+    "logins": (
+        "server_id bigint, sid string, login_name string, default_database string, "
+        "is_sysadmin boolean"
+    ),
+    "owned_assets": "server_id bigint, asset_kind string, asset_name string, owner_sid string",
+    "server_permissions": (
+        "server_id bigint, class_desc string, permission_name string, state_desc string, "
+        "grantee_name string, grantor_name string"
+    ),
+    "locks": (
+        "server_id bigint, collected_at timestamp_ntz, session_id bigint, request_id bigint, "
+        "database_id bigint, database_name string, resource_type string, "
+        "resource_description string, associated_entity_id bigint, request_mode string, "
+        "request_status string, request_count bigint"
+    ),
+    "waiting_tasks": (
+        "server_id bigint, collected_at timestamp_ntz, session_id bigint, exec_context_id bigint, "
+        "wait_type string, wait_duration_ms bigint, blocking_session_id bigint, "
+        "resource_description string"
+    ),
+    "transactions": (
+        "server_id bigint, collected_at timestamp_ntz, session_id bigint, request_id bigint, "
+        "transaction_id bigint, transaction_name string, database_id bigint, "
+        "database_name string, begin_time timestamp_ntz, log_record_count bigint, "
+        "log_bytes_used bigint"
+    ),
+    "task_space_usage": (
+        "server_id bigint, collected_at timestamp_ntz, session_id bigint, request_id bigint, "
+        "exec_context_id bigint, user_alloc_pages bigint, user_dealloc_pages bigint, "
+        "internal_alloc_pages bigint, internal_dealloc_pages bigint"
+    ),
+    "session_space_usage": (
+        "server_id bigint, collected_at timestamp_ntz, session_id bigint, user_alloc_pages bigint, "
+        "user_dealloc_pages bigint, internal_alloc_pages bigint, internal_dealloc_pages bigint"
+    ),
+    "memory_grants": (
+        "server_id bigint, collected_at timestamp_ntz, session_id bigint, request_id bigint, "
+        "requested_kb bigint, granted_kb bigint, used_kb bigint, max_used_kb bigint, "
+        "wait_time_ms bigint, pool_id bigint, group_id bigint, resource_semaphore_id bigint"
+    ),
+    "resource_semaphores": (
+        "server_id bigint, collected_at timestamp_ntz, pool_id bigint, resource_semaphore_id bigint, "
+        "target_kb bigint, total_kb bigint, available_kb bigint, granted_kb bigint, "
+        "grantee_count bigint, waiter_count bigint"
+    ),
+    "workload_groups": (
+        "server_id bigint, collected_at timestamp_ntz, group_id bigint, pool_id bigint, "
+        "group_name string, max_grant_percent bigint, max_dop bigint"
+    ),
+    "resource_pools": (
+        "server_id bigint, collected_at timestamp_ntz, pool_id bigint, pool_name string, "
+        "max_memory_kb bigint, used_memory_kb bigint, target_memory_kb bigint"
+    ),
+    "cursors": (
+        "server_id bigint, collected_at timestamp_ntz, session_id bigint, cursor_id bigint, "
+        "name string, properties string, sql_handle string, statement_start_offset bigint, "
+        "statement_end_offset bigint, creation_time timestamp_ntz, is_open boolean, "
+        "fetch_status int, dormant_ms bigint"
+    ),
+    "trace_events": (
+        "server_id bigint, event_class int, event_name string, start_time timestamp_ntz, "
+        "database_id bigint, database_name string, object_type int, object_name string, "
+        "login_name string, application_name string"
+    ),
+}
+
+SCHEMAS.update(OPTIONAL_SCHEMAS)
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root`` (one Parquet file or folder per table)."""
