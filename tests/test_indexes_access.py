@@ -1,0 +1,143 @@
+"""Index, statistics and access reports on small catalogs built here."""
+
+import datetime as dt
+
+import pytest
+
+from fleetlens.plans import access, indexes
+from fleetlens.sources.tables import SCHEMAS
+
+T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
+
+
+def test_index_usage_names_each_index(spark):
+    stats = [
+        (1, T0, 5, "sales", 100, 1, 10, 2, 0, 7, T0, None, None, T0),
+        (1, T0, 5, "sales", 100, 2, 0, 9, 3, 1, None, T0, T0, T0),
+        (1, T0, 5, "sales", 999, 1, 1, 1, 1, 1, None, None, None, None),  # object not in the catalog
+        (1, T0, 6, "hr", 100, 1, 4, 4, 4, 4, None, None, None, None),
+        (1, T0 - dt.timedelta(days=1), 5, "sales", 100, 1, 1, 1, 1, 1, None, None, None, None),
+    ]
+    objects = [(1, 5, 100, "dbo", "orders", "U"), (1, 6, 100, "dbo", "staff", "U")]
+    parts = [(1, 5, 7001, 8001, 100, 1, "pk_orders"), (1, 5, 7002, 8002, 100, 2, "ix_orders_date"),
+             (1, 6, 7003, 8003, 100, 1, None)]
+    out = indexes.index_usage(
+        spark.createDataFrame(stats, SCHEMAS["index_stats"]),
+        spark.createDataFrame(objects, SCHEMAS["catalog_objects"]),
+        spark.createDataFrame(parts, SCHEMAS["catalog_partitions"]),
+    )
+    got = sorted((r.database_name, r.table_name, r.index_id, r.index_name, r.user_seeks, r.user_scans) for r in out.collect())
+    assert got == [
+        ("hr", "staff", 1, None, 4, 4),
+        ("sales", "orders", 1, "pk_orders", 10, 2),
+        ("sales", "orders", 2, "ix_orders_date", 0, 9),
+    ]
+    only = indexes.index_usage(
+        spark.createDataFrame(stats, SCHEMAS["index_stats"]),
+        spark.createDataFrame(objects, SCHEMAS["catalog_objects"]),
+        spark.createDataFrame(parts, SCHEMAS["catalog_partitions"]),
+        database="hr",
+    )
+    assert [r.table_name for r in only.collect()] == ["staff"]
+
+
+def test_missing_indexes_one_row_per_column(spark):
+    details = [
+        (1, T0, 5, 11, 21, "[sales].[dbo].[orders]", "[customer_id], [odd]]name]", "[order_date]", "[total], [status]"),
+        (1, T0, 5, 12, 22, "[sales].[dbo].[lines]", None, "[qty]", None),
+    ]
+    out = indexes.missing_indexes(spark.createDataFrame(details, SCHEMAS["missing_index_details"]))
+    got = sorted((r.index_handle, r.column_position, r.column_name, r.column_usage, r.group_handle) for r in out.collect())
+    assert got == [
+        (11, 1, "customer_id", "EQUALITY", 21),
+        (11, 2, "odd]name", "EQUALITY", 21),
+        (11, 3, "order_date", "INEQUALITY", 21),
+        (11, 4, "total", "INCLUDE", 21),
+        (11, 5, "status", "INCLUDE", 21),
+        (12, 1, "qty", "INEQUALITY", 22),
+    ]
+
+
+def test_statistics_freshness_filters_user_tables_and_age(spark):
+    rows = [
+        (1, T0, "sales", "dbo", "orders", "U", 1, "pk_orders", T0 - dt.timedelta(minutes=5), 1000, 500, 120),
+        (1, T0, "sales", "dbo", "orders", "U", 2, "st_date", T0 - dt.timedelta(hours=3), 1000, 1000, 80),
+        (1, T0, "sales", "sys", "sysobjs", "S", 1, "sys_stat", T0, 10, 10, 2),
+    ]
+    df = spark.createDataFrame(rows, SCHEMAS["table_stats"])
+    all_rows = indexes.statistics_freshness(df).collect()
+    assert sorted(r.stats_name for r in all_rows) == ["pk_orders", "st_date"]
+    pk = [r for r in all_rows if r.stats_name == "pk_orders"][0]
+    assert pk.summary == (
+        "[sales].[dbo].[orders] statistic [pk_orders] was updated on 2024-03-01 11:55:00.000, "
+        "had 1000 rows, with 500 rows sampled, producing 120 steps in the histogram."
+    )
+    recent = indexes.statistics_freshness(df, as_of="2024-03-01 12:00:00", within_minutes=15).collect()
+    assert [r.stats_name for r in recent] == ["pk_orders"]
+    with pytest.raises(ValueError):
+        indexes.statistics_freshness(df, within_minutes=15)
+
+
+# Users, logins and security ids below are made up for the test.
+USERS = [
+    (1, "sales", 5, "alice", "0xA1", True, False, True, False, False, True, False),
+    (1, "sales", 6, "bob", "0xB2", True, False, True, True, False, False, False),
+    (1, "sales", 7, "carol", "0xC3", True, False, True, False, False, True, False),
+    (1, "sales", 8, "dave_alias", "0xD4", True, True, True, False, False, True, False),
+    (1, "sales", 9, "erin_noaccess", "0xE5", True, False, False, False, False, True, False),
+    (1, "sales", 16384, "db_datareader", None, False, False, False, False, False, False, True),
+    (1, "sales", 16385, "db_owner", None, False, False, False, False, False, False, True),
+    (1, "sales", 1, "dbo", "0x01", True, False, True, False, False, True, False),
+    (1, "sales", 10, "frank", "0xF6", True, False, True, False, False, True, False),
+]
+MEMBERS = [(1, "sales", 5, 16384), (1, "sales", 5, 16385), (1, "sales", 6, 16384)]
+LOGINS = [
+    (1, "0xA1", "alice", "sales", False),
+    (1, "0xB2", "CORP\\bob", "master", True),
+    (1, "0x01", "sa", "master", True),
+]
+
+
+def test_user_role_report(spark):
+    out = access.user_role_report(
+        spark.createDataFrame(USERS, SCHEMAS["db_users"]),
+        spark.createDataFrame(MEMBERS, SCHEMAS["role_members"]),
+        spark.createDataFrame(LOGINS, SCHEMAS["logins"]),
+    )
+    got = sorted((r.user_name, r.role_name, r.account_kind, r.login_name, r.default_database) for r in out.collect())
+    assert got == [
+        ("alice", "db_datareader", "SQL Account", "alice", "sales"),
+        ("alice", "db_owner", "SQL Account", "alice", "sales"),
+        ("bob", "db_datareader", "Windows Domain Account", "CORP\\bob", "master"),
+        ("carol", "public", "SQL Account", None, None),
+        ("dbo", "public", "SQL Account", "sa", "master"),
+        ("frank", "public", "SQL Account", None, None),
+    ]
+
+
+def test_orphaned_users(spark):
+    out = access.orphaned_users(
+        spark.createDataFrame(USERS, SCHEMAS["db_users"]), spark.createDataFrame(LOGINS, SCHEMAS["logins"])
+    )
+    assert sorted(r.user_name for r in out.collect()) == ["carol", "dave_alias", "erin_noaccess", "frank"]
+
+
+def test_ownership_audit(spark):
+    assets = [(1, "database", "sales", "0xA1"), (1, "job", "nightly backup", "0x01"), (1, "endpoint", "hadr", "0x99")]
+    perms = [(1, "ENDPOINT", "CONNECT", "GRANT", "CORP\\svc", "CORP\\bob"),
+             (1, "SERVER", "VIEW SERVER STATE", "GRANT", "alice", "sa")]
+    out = access.ownership_audit(
+        spark.createDataFrame(assets, SCHEMAS["owned_assets"]),
+        spark.createDataFrame(LOGINS, SCHEMAS["logins"]),
+        spark.createDataFrame(perms, SCHEMAS["server_permissions"]),
+        grantor="CORP\\bob",
+    )
+    got = sorted((r.finding, r.subject, r.principal) for r in out.collect())
+    assert got == [
+        ("grant", "GRANT CONNECT ENDPOINT", "CORP\\svc"),
+        ("owner", "database sales", "alice"),
+        ("owner", "endpoint hadr", None),
+        ("owner", "job nightly backup", "sa"),
+        ("sysadmin", "CORP\\bob", "CORP\\bob"),
+        ("sysadmin", "sa", "sa"),
+    ]

@@ -1,0 +1,200 @@
+"""Lock, transaction, temp-space, memory-grant, cursor and trace reports on rows built here."""
+
+import datetime as dt
+import random
+from collections import Counter
+
+from fleetlens.plans import locks, resources, trace
+from fleetlens.sources.tables import SCHEMAS
+
+T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
+OBJECTS = [(1, 5, 100, "dbo", "orders", "U"), (1, 5, 200, "dbo", "lines", "U")]
+PARTS = [(1, 5, 7001, 8001, 100, 1, "pk_orders"), (1, 5, 7002, 8002, 200, 1, "pk_lines"),
+         (1, 5, 7003, 8003, 200, 2, "ix_lines_part")]
+
+
+def _catalog(spark):
+    return (spark.createDataFrame(OBJECTS, SCHEMAS["catalog_objects"]),
+            spark.createDataFrame(PARTS, SCHEMAS["catalog_partitions"]))
+
+
+def test_lock_summary_matches_brute_force(spark):
+    rng = random.Random(5)
+    resources_ = [
+        ("OBJECT", "", 100), ("OBJECT", "", 555), ("PAGE", "1:8088", 7001), ("PAGE", "1:77", 7002),
+        ("RID", "1:511232:4", 7003), ("KEY", "(a1b2c3)", 7001), ("KEY", "(ffee)", 9999),
+        ("HOBT", "", 7002), ("ALLOCATION_UNIT", "", 8003), ("DATABASE", "", 0), ("FILE", "1", 1),
+    ]
+    rows = []
+    for _ in range(400):
+        rt, desc, ent = rng.choice(resources_)
+        rows.append((1, T0, rng.choice([51, 52]), 0, 5, "sales", rt, desc, ent, rng.choice(["S", "X", "IX"]),
+                     rng.choice(["GRANT", "WAIT"]), rng.randrange(1, 3)))
+    rows.append(rows[0])  # an exported copy counts once
+    objs, parts = _catalog(spark)
+    out = locks.lock_summary(spark.createDataFrame(rows, SCHEMAS["locks"]), objs, parts)
+    got = {
+        (r.session_id, r.schema_name, r.object_name, r.index_name, r.resource_type, r.page_kind, r.request_mode,
+         r.request_status): (r.lock_count, r.request_count)
+        for r in out.collect()
+    }
+
+    obj_names = {o[2]: (o[3], o[4]) for o in OBJECTS}
+    by_hobt = {p[2]: (p[4], p[6]) for p in PARTS}
+    by_unit = {p[3]: (p[4], p[6]) for p in PARTS}
+    kinds = {"1:8088": "PFS", "1:77": "*", "1:511232:4": "GAM"}
+    want_count, want_req = Counter(), Counter()
+    for r in set(rows):
+        _, _, sid, _, _, _, rt, desc, ent, mode, status, n = r
+        if rt == "OBJECT":
+            schema, obj = obj_names.get(ent, ("(null)", "(null)"))
+            idx = None
+        elif rt in ("PAGE", "KEY", "RID", "HOBT", "ALLOCATION_UNIT"):
+            oid, idx = (by_unit if rt == "ALLOCATION_UNIT" else by_hobt).get(ent, (None, None))
+            schema, obj = obj_names.get(oid, ("(null)", "(null)"))
+            idx = idx or "(null)"
+        else:
+            schema = obj = idx = None
+        key = (sid, schema, obj, idx, rt, kinds.get(desc) if rt in ("PAGE", "RID") else None, mode, status)
+        want_count[key] += 1
+        want_req[key] += n
+    assert got == {k: (want_count[k], want_req[k]) for k in want_count}
+
+
+def test_blocked_objects_parses_wait_resources(spark):
+    tasks = [
+        (1, T0, 60, 0, "LCK_M_X", 5000, 51, "keylock hobtid=7001 dbid=5 id=lock1 mode=X associatedObjectId=7001"),
+        (1, T0, 61, 0, "LCK_M_S", 800, 52, "objectlock lockPartition=0 objid=200 subresource=FULL dbid=5 id=lock2 mode=IX"),
+        (1, T0, 62, 0, "LCK_M_U", 10, 51, "pagelock fileid=1 pageid=99 dbid=5 id=lock3 mode=X associatedObjectId=4242"),
+        (1, T0, 63, 0, "PAGEIOLATCH_SH", 10, 51, "5:1:99"),
+        (1, T0, 64, 0, "LCK_M_S", 10, 0, "keylock hobtid=7001 dbid=5 id=lock4 mode=X associatedObjectId=7001"),
+        (1, T0, 65, 2, "LCK_M_S", 10, 65, "keylock hobtid=7001 dbid=5 id=lock5 mode=X associatedObjectId=7001"),
+    ]
+    objs, parts = _catalog(spark)
+    out = locks.blocked_objects(spark.createDataFrame(tasks, SCHEMAS["waiting_tasks"]), objs, parts)
+    got = sorted((r.session_id, r.blocking_session_id, r.lock_type, r.lock_mode, r.schema_name, r.object_name, r.index_name)
+                 for r in out.collect())
+    assert got == [
+        (60, 51, "keylock", "X", "dbo", "orders", "pk_orders"),
+        (61, 52, "objectlock", "IX", "dbo", "lines", None),
+        (62, 51, "pagelock", "X", "(null)", "(null)", "(null)"),
+    ]
+
+
+def test_transaction_log_usage(spark):
+    rows = [
+        (1, T0, 51, 0, 1, "user_transaction", 5, "sales", T0 - dt.timedelta(minutes=9), 10, 4096),
+        (1, T0, 51, 0, 2, "implicit_transaction", 5, "sales", T0 - dt.timedelta(minutes=2), 5, 1000),
+        (1, T0, 51, 0, 3, "user_transaction", 32767, "resource", T0 - dt.timedelta(minutes=2), 5, 1000),
+        (1, T0, 51, 0, 4, "user_transaction", 6, "hr", T0 + dt.timedelta(seconds=1), 5, 1000),
+        (1, T0, 52, None, 5, "user_transaction", 6, "hr", T0 - dt.timedelta(minutes=1), 1, 2047),
+    ]
+    out = locks.transaction_log_usage(spark.createDataFrame(rows, SCHEMAS["transactions"]))
+    got = sorted((r.session_id, r.database_id, r.log_records, r.log_kb, r.earliest_begin, r.is_implicit) for r in out.collect())
+    assert got == [
+        (51, 5, 15, 4, T0 - dt.timedelta(minutes=9), True),
+        (52, 6, 1, 1, T0 - dt.timedelta(minutes=1), False),
+    ]
+
+
+def _request(session, request, status, **kw):
+    base = dict(server_id=1, collected_at=T0, session_id=session, request_id=request, blocking_session_id=0,
+                status=status, command="SELECT", database_name="sales", login_name="app", host_name="web1",
+                program_name="api", started_at=T0 - dt.timedelta(minutes=1), elapsed_ms=60000, cpu_ms=100,
+                reads=10, physical_reads=1, writes=2, wait_type=None, wait_ms=0, open_transactions=0,
+                percent_complete=0.0, sql_handle=None, plan_handle=None, statement_start_offset=0,
+                statement_end_offset=-1)
+    base.update(kw)
+    return tuple(base[f.split()[0]] for f in SCHEMAS["request_samples"].split(", "))
+
+
+def test_session_temp_usage_tasks_for_requests_sessions_for_sleepers(spark):
+    reqs = [_request(51, 0, "running"), _request(52, None, "sleeping")]
+    tasks = [(1, T0, 51, 0, 0, 10, 2, 5, 1), (1, T0, 51, 0, 1, 0, 0, 4, 20), (1, T0, 52, 0, 0, 99, 0, 0, 0)]
+    sessions = [(1, T0, 51, 500, 0, 0, 0), (1, T0, 52, 30, 40, 6, 1)]
+    out = resources.session_temp_usage(
+        spark.createDataFrame(tasks, SCHEMAS["task_space_usage"]),
+        spark.createDataFrame(sessions, SCHEMAS["session_space_usage"]),
+        spark.createDataFrame(reqs, SCHEMAS["request_samples"]),
+    )
+    got = sorted((r.session_id, r.request_id, r.allocated_pages, r.current_pages) for r in out.collect())
+    # Session 51 runs: tasks give 10+5+0+4 allocated and (8+4)+(0-16) = -4 current, floored at 0.
+    # Session 52 sleeps: its session row gives 36 allocated and (-10)+5 = -5 current, floored at 0.
+    assert got == [(51, 0, 19, 0), (52, None, 36, 0)]
+
+
+def test_temp_consumers_orders_by_outstanding_pages(spark):
+    reqs = [_request(51, 0, "running"), _request(53, 0, "running", command="INSERT")]
+    tasks = [(1, T0, 51, 0, 0, 10, 2, 5, 1), (1, T0, 53, 0, 0, 0, 0, 50, 0), (1, T0, 54, 0, 0, 9, 0, 0, 0),
+             (1, T0, 51, 0, 1, 0, 0, 0, 0)]
+    out = resources.temp_consumers(
+        spark.createDataFrame(tasks, SCHEMAS["task_space_usage"]), spark.createDataFrame(reqs, SCHEMAS["request_samples"])
+    )
+    got = [(r.session_id, r.outstanding_user_pages, r.outstanding_internal_pages, r.command) for r in out.collect()]
+    assert got == [(53, 0, 50, "INSERT"), (51, 8, 4, "SELECT")]
+
+
+def test_memory_grants_in_pages_with_limits(spark):
+    grants = [(1, T0, 51, 0, 8192, 4096, 800, 1600, 0, 2, 2, 0), (1, T0, 52, 0, 80, None, None, None, 300, 2, 9, 1)]
+    sems = [(1, T0, 2, 0, 800000, 800000, 400000, 400000, 3, 1)]
+    groups = [(1, T0, 2, 2, "default", 25, 0)]
+    pools = [(1, T0, 2, "default", 1600000, 800, 1600)]
+    out = resources.memory_grants(
+        spark.createDataFrame(grants, SCHEMAS["memory_grants"]),
+        spark.createDataFrame(sems, SCHEMAS["resource_semaphores"]),
+        spark.createDataFrame(groups, SCHEMAS["workload_groups"]),
+        spark.createDataFrame(pools, SCHEMAS["resource_pools"]),
+    )
+    got = {r.session_id: r for r in out.collect()}
+    a, b = got[51], got[52]
+    assert (a.requested_pages, a.granted_pages, a.used_pages, a.max_used_pages) == (1024, 512, 100, 200)
+    assert a.semaphore.available_pages == 50000 and a.workload_group.group_name == "default"
+    assert a.pool.max_memory_pages == 200000
+    assert (b.requested_pages, b.granted_pages, b.semaphore, b.workload_group) == (10, None, None, None)
+
+
+def test_session_cursors_cut_text_from_latest_batch(spark):
+    cursors = [
+        (1, T0, 51, 1, "c1", "API | Dynamic", "0xAA", 0, -1, T0 - dt.timedelta(seconds=90), True, 0, 10),
+        (1, T0, 51, 2, "c2", "TSQL | Static", "0xBB", 14, 27, T0 - dt.timedelta(seconds=5), False, -1, 0),
+        (1, T0, 52, 3, "c3", "TSQL | Static", "0xCC", 0, -1, T0, True, 0, 0),
+    ]
+    cache_cols = SCHEMAS["plan_cache_stats"].split(", ")
+
+    def cache(handle, ts, text):
+        row = {c.split()[0]: None for c in cache_cols}
+        row.update(server_id=1, collected_at=ts, sql_handle=handle, batch_text=text)
+        return tuple(row[c.split()[0]] for c in cache_cols)
+
+    plan = [cache("0xAA", T0 - dt.timedelta(hours=1), "  old text  "), cache("0xAA", T0, "  SELECT 1  "),
+            cache("0xBB", T0, "SELECT a FROM t; SELECT b FROM u")]
+    out = resources.session_cursors(
+        spark.createDataFrame(cursors, SCHEMAS["cursors"]), spark.createDataFrame(plan, SCHEMAS["plan_cache_stats"]),
+        session_id=51,
+    )
+    got = sorted((r.cursor_id, r.age_s, r.is_open, r.statement_text) for r in out.collect())
+    assert got == [(1, 90, True, "SELECT 1"), (2, 5, False, "a FROM ")]
+
+
+def test_trace_change_digest_and_shrinks(spark):
+    ev = [
+        (1, 164, "Object:Altered", T0 - dt.timedelta(hours=2), 5, "sales", 8277, "orders", "alice", "SSMS"),
+        (1, 164, "Object:Altered", T0 - dt.timedelta(hours=1), 5, "sales", 8277, "orders", "alice", "SSMS"),
+        (1, 46, "Object:Created", T0 - dt.timedelta(hours=1), 2, "tempdb", 8277, "#t", "bob", None),
+        (1, 46, "Object:Created", T0 - dt.timedelta(hours=1), 5, "sales", 21587, "st", "bob", None),
+        (1, 47, "Object:Deleted", T0 - dt.timedelta(hours=3), 5, "sales", 8272, "p", "bob", None),
+        (1, 47, "Object:Deleted", T0 - dt.timedelta(hours=3), 5, "sales", 4242, "p", "bob", None),
+        (1, 116, "Data File Auto Shrink", T0 - dt.timedelta(minutes=5), 5, "sales", None, None, "sa", None),
+        (1, 164, "Object:Altered", T0 - dt.timedelta(days=3), 5, "sales", 8277, "orders", "alice", "SSMS"),
+    ]
+    types = spark.createDataFrame([(8277, "User-Defined Table"), (8272, "Stored Procedure"), (21587, "Statistics")],
+                                  "object_type int, type_name string")
+    events = spark.createDataFrame(ev, SCHEMAS["trace_events"])
+    got = sorted((r.first_seen, r.text) for r in trace.trace_change_digest(
+        events, types, start="2024-03-01 00:00:00", end="2024-03-01 12:00:00").collect())
+    assert got == [
+        (T0 - dt.timedelta(hours=3), "[sales] Stored Procedure Deleted by bob with: n/a"),
+        (T0 - dt.timedelta(hours=2), "[sales] User-Defined Table Altered by alice with: SSMS"),
+    ]
+    shrinks = trace.trace_shrink_events(events).collect()
+    assert [(r.database_name, r.start_time) for r in shrinks] == [("sales", T0 - dt.timedelta(minutes=5))]
