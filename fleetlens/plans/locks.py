@@ -11,7 +11,7 @@ joined or gathered per request.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import int_div
@@ -154,3 +154,68 @@ def transaction_log_usage(transactions: DataFrame) -> DataFrame:
         F.min("begin_time").alias("earliest_begin"),
         F.max(F.col("transaction_name") == "implicit_transaction").alias("is_implicit"),
     )
+
+
+def _attr(name: str, value: Column | str) -> Column:
+    """A field that ``to_xml`` writes as an XML attribute (attribute fields start with ``_``)."""
+    return (F.col(value) if isinstance(value, str) else value).alias(f"_{name}")
+
+
+def lock_documents(locks: DataFrame, objects: DataFrame, partitions: DataFrame) -> DataFrame:
+    """One XML document of the locks of each request, as the activity report shows it.
+
+    The document lists each database the request locks: its database-level locks
+    (mode, status, count), then each object with its locks (resource type, page kind,
+    index, mode, status, count); non-object resources appear under the object name
+    ``(null)``. Levels are folded bottom-up with sorted ``collect_list`` per level, so
+    the document does not depend on row order, and each level's groups hold only the
+    already-counted lock kinds of one request, never its raw lock rows.
+    ``session_number`` numbers the sessions of a snapshot in session order; the
+    requests of one session share it.
+    """
+    summary = lock_summary(locks, objects, partitions)
+    is_db = F.col("resource_type") == "DATABASE"
+    lock_of_object = F.struct(
+        _attr("resource_type", "resource_type"), _attr("page_type", "page_kind"),
+        _attr("index_name", "index_name"), _attr("request_mode", "request_mode"),
+        _attr("request_status", "request_status"), _attr("request_count", "lock_count"),
+    )
+    per_object = summary.filter(~is_db).groupBy(
+        *SNAPSHOT_KEY, "database_name",
+        F.coalesce("object_name", F.lit(NULL_NAME)).alias("object_name"), "schema_name",
+    ).agg(F.sort_array(F.collect_list(lock_of_object)).alias("locks"))
+    object_doc = F.struct(
+        _attr("name", "object_name"), _attr("schema_name", "schema_name"),
+        F.struct(F.col("locks").alias("Lock")).alias("Locks"),
+    )
+    db_lock = F.struct(
+        _attr("request_mode", "request_mode"), _attr("request_status", "request_status"),
+        _attr("request_count", "lock_count"),
+    )
+    object_type = per_object.select(object_doc).schema[0].dataType
+    db_lock_type = summary.select(db_lock).schema[0].dataType
+    # Database locks and objects are gathered in the same aggregate: each row carries one
+    # of the two, the other is a typed null that collect_list skips.
+    both = per_object.select(
+        *SNAPSHOT_KEY, "database_name", F.lit(None).cast(db_lock_type).alias("db_lock"), object_doc.alias("object")
+    ).unionByName(summary.filter(is_db).select(
+        *SNAPSHOT_KEY, "database_name", db_lock.alias("db_lock"), F.lit(None).cast(object_type).alias("object")
+    ))
+    per_db = both.groupBy(*SNAPSHOT_KEY, "database_name").agg(
+        F.sort_array(F.collect_list("db_lock")).alias("db_locks"),
+        F.sort_array(F.collect_list("object")).alias("objs"),
+    ).select(
+        *SNAPSHOT_KEY,
+        F.struct(
+            _attr("name", "database_name"),
+            F.struct(F.col("db_locks").alias("Lock")).alias("Locks"),
+            F.struct(F.col("objs").alias("Object")).alias("Objects"),
+        ).alias("database"),
+    )
+    per_request = per_db.groupBy(*SNAPSHOT_KEY).agg(F.sort_array(F.collect_list("database")).alias("databases"))
+    sessions = Window.partitionBy("server_id", "collected_at").orderBy("session_id")
+    return per_request.select(
+        *SNAPSHOT_KEY,
+        F.dense_rank().over(sessions).alias("session_number"),
+        F.to_xml(F.struct(F.col("databases").alias("Database")), {"rowTag": "Databases"}).alias("locks"),
+    )

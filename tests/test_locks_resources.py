@@ -198,3 +198,33 @@ def test_trace_change_digest_and_shrinks(spark):
     ]
     shrinks = trace.trace_shrink_events(events).collect()
     assert [(r.database_name, r.start_time) for r in shrinks] == [("sales", T0 - dt.timedelta(minutes=5))]
+
+
+def test_lock_documents_nest_databases_objects_and_locks(spark):
+    import xml.etree.ElementTree as ET
+
+    rows = [
+        (1, T0, 51, 0, 5, "sales", "DATABASE", "", 0, "S", "GRANT", 1),
+        (1, T0, 51, 0, 5, "sales", "OBJECT", "", 100, "IX", "GRANT", 1),
+        (1, T0, 51, 0, 5, "sales", "KEY", "(aa)", 7001, "X", "GRANT", 1),
+        (1, T0, 51, 0, 5, "sales", "KEY", "(bb)", 7001, "X", "GRANT", 1),
+        (1, T0, 51, 0, 5, "sales", "APPLICATION", "x", 0, "X", "GRANT", 1),
+        (1, T0, 51, 1, 6, "hr", "DATABASE", "", 0, "S", "GRANT", 1),
+        (1, T0, 70, 0, 5, "sales", "PAGE", "1:8088", 7002, "S", "WAIT", 1),
+    ]
+    objs, parts = _catalog(spark)
+    out = locks.lock_documents(spark.createDataFrame(rows, SCHEMAS["locks"]), objs, parts)
+    docs = {(r.session_id, r.request_id): r for r in out.collect()}
+    assert {k: r.session_number for k, r in docs.items()} == {(51, 0): 1, (51, 1): 1, (70, 0): 2}
+
+    root = ET.fromstring(docs[(51, 0)].locks)
+    (db,) = root.findall("Database")
+    assert db.get("name") == "sales"
+    assert [(lk.get("request_mode"), lk.get("request_count")) for lk in db.findall("Locks/Lock")] == [("S", "1")]
+    objects = {o.get("name"): o for o in db.findall("Objects/Object")}
+    assert set(objects) == {"orders", "(null)"}
+    orders = sorted((lk.get("resource_type"), lk.get("request_mode"), lk.get("request_count"), lk.get("index_name"))
+                    for lk in objects["orders"].findall("Locks/Lock"))
+    assert orders == [("KEY", "X", "2", "pk_orders"), ("OBJECT", "IX", "1", None)]
+    page = ET.fromstring(docs[(70, 0)].locks).find("Database/Objects/Object/Locks/Lock")
+    assert (page.get("resource_type"), page.get("page_type"), page.get("request_status")) == ("PAGE", "PFS", "WAIT")
