@@ -25,13 +25,21 @@ BAND_GOOD_UP_TO = 10
 BAND_PROBLEM_ABOVE = 20
 
 
+def one_poll_per_time(file_io: DataFrame) -> DataFrame:
+    """One row per file and poll time: of rows exported for the same time, the smallest counters."""
+    rec = F.struct(*[F.col(c) for c in file_io.columns])
+    order = F.struct(*[F.col(c) for c in STALL_COUNTERS], rec)
+    return file_io.groupBy(*FILE_KEY, "collected_at").agg(F.min_by(rec, order).alias("_r")).select("_r.*")
+
+
 def io_stall_deltas(file_io: DataFrame) -> DataFrame:
     """Read, write and total stall seconds added between consecutive polls of each file.
 
     A counter that fell means the server restarted between the polls: the pair is kept
     with ``was_reset`` and null deltas. ``interval_s`` is the whole seconds between polls.
+    Rows exported twice for the same file and time count once (the smallest counters).
     """
-    polls = distinct_rows(file_io)
+    polls = one_poll_per_time(file_io)
     pairs = pair_with_previous(
         polls, keys=FILE_KEY, ts="collected_at", carry=list(STALL_COUNTERS),
         tiebreak=list(STALL_COUNTERS),
@@ -41,7 +49,8 @@ def io_stall_deltas(file_io: DataFrame) -> DataFrame:
     def seconds(c: str) -> Column:
         return F.when(ok, (F.col(c) - F.col(f"prev_{c}")).cast("decimal(38,0)") / F.lit(1000).cast("decimal(38,0)"))
 
-    return pairs.withColumn("was_reset", any_fell([(c, f"prev_{c}") for c in STALL_COUNTERS])).select(
+    fell = F.coalesce(any_fell([(c, f"prev_{c}") for c in STALL_COUNTERS]), F.lit(False))
+    return pairs.withColumn("was_reset", fell).select(
         "server_id",
         "database_id",
         "database_name",

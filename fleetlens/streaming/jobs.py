@@ -168,6 +168,96 @@ def run_stream_counter_deltas(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(DELTA_SCHEMA).parquet(f"{out}/table").select(*WAIT_DELTA_COLUMNS)
 
 
+# ---------------------------------------------------------------- file I/O stall deltas
+
+IO_DELTA_SCHEMA = (
+    "server_id bigint, database_id bigint, file_id bigint, database_name string, "
+    "prev_collected_at timestamp_ntz, collected_at timestamp_ntz, read_stall_ms bigint, "
+    "write_stall_ms bigint, total_stall_ms bigint, was_reset boolean"
+)
+IO_STATE_SCHEMA = "collected_us bigint, io_stall_read_ms bigint, io_stall_write_ms bigint, io_stall_ms bigint"
+IO_COUNTERS = ["io_stall_read_ms", "io_stall_write_ms", "io_stall_ms"]
+
+
+def pair_file_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pair the new polls of one database file with the previous poll kept in state.
+
+    Of rows for the same poll time the smallest counters win, as in the batch report.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    frames = [b for b in batches if not b.empty]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    pdf = pdf.sort_values(["collected_at", *IO_COUNTERS], na_position="first")
+    pdf = pdf.drop_duplicates(subset=["collected_at"], keep="first")
+    polls = pd.DataFrame({"us": _to_us(pdf["collected_at"]), "database_name": pdf["database_name"].to_numpy(object)})
+    for c in IO_COUNTERS:
+        polls[c] = pd.array(pdf[c], dtype="Int64")
+    if state.exists:
+        last = state.get
+        polls = polls[polls["us"] > last[0]]
+        if polls.empty:
+            return
+        prev = pd.DataFrame({"us": [last[0]], "database_name": [None],
+                             **{c: pd.array([v], dtype="Int64") for c, v in zip(IO_COUNTERS, last[1:])}})
+        polls = pd.concat([prev, polls], ignore_index=True)
+    tail = polls.iloc[-1]
+    state.update((int(tail["us"]), *[None if pd.isna(tail[c]) else int(tail[c]) for c in IO_COUNTERS]))
+    state.setTimeoutTimestamp(max(int(tail["us"]) // 1000 + DAY_MS, state.getCurrentWatermarkMs() + 1))
+    if len(polls) < 2:
+        return
+    deltas = polls[IO_COUNTERS].diff().iloc[1:].reset_index(drop=True)
+    reset = (deltas < 0).fillna(False).any(axis=1).to_numpy(dtype=bool)
+    us = polls["us"].to_numpy()
+    yield pd.DataFrame({
+        "server_id": key[0],
+        "database_id": key[1],
+        "file_id": key[2],
+        "database_name": polls["database_name"].iloc[1:].to_numpy(object),
+        "prev_collected_at": pd.to_datetime(us[:-1], unit="us"),
+        "collected_at": pd.to_datetime(us[1:], unit="us"),
+        "read_stall_ms": deltas["io_stall_read_ms"].mask(reset),
+        "write_stall_ms": deltas["io_stall_write_ms"].mask(reset),
+        "total_stall_ms": deltas["io_stall_ms"].mask(reset),
+        "was_reset": reset,
+    })
+
+
+def io_stall_deltas_stream(stream: DataFrame, expire: str = "1 day") -> DataFrame:
+    """Continuous stall deltas per database file, equal in the end to ``fileio.io_stall_deltas``.
+
+    The previous poll of each file is the keyed state; files with no poll for
+    ``expire`` are removed from state, and a poll older than one already paired for
+    its file is dropped.
+    """
+    paired = (
+        stream.withColumn("_et", event_time("collected_at"))
+        .withWatermark("_et", expire)
+        .groupBy("server_id", "database_id", "file_id")
+        .applyInPandasWithState(pair_file_polls, IO_DELTA_SCHEMA, IO_STATE_SCHEMA, "append",
+                                GroupStateTimeout.EventTimeTimeout)
+    )
+    thousand = F.lit(1000).cast("decimal(38,0)")
+    return paired.select(
+        "server_id", "database_id", "database_name", "file_id", "prev_collected_at", "collected_at",
+        *[(F.col(f"{c}_ms").cast("decimal(38,0)") / thousand).cast("decimal(38,3)").alias(f"{c}_s")
+          for c in ("read_stall", "write_stall", "total_stall")],
+        F.floor(F.timestamp_diff("MICROSECOND", F.col("prev_collected_at"), F.col("collected_at")) / 1e6)
+        .cast("bigint").alias("interval_s"),
+        "was_reset",
+    )
+
+
+def start_io_stall_deltas(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    writer = io_stall_deltas_stream(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(sink)
+
+
 # ---------------------------------------------------------------- log digest
 
 def _digest_of_lines(lines: DataFrame) -> DataFrame:

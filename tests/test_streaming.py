@@ -96,3 +96,51 @@ def test_cpu_windows_stream_matches_batch(spark, sf001):
 
 def test_counter_deltas_stream_on_odd_rows(spark, odd):
     _same(jobs.run_stream_counter_deltas(spark, odd), waits.run_wait_deltas(spark, odd))
+
+
+def test_io_stall_stream_restart_gives_batch_result(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    from fleetlens.plans import fileio
+
+    rng = random.Random(23)
+    t0 = dt.datetime(2024, 3, 1)
+    rows = []
+    for server in (1, 2):
+        for db, f in ((5, 1), (5, 2), (6, 1)):
+            c = [0, 0, 0]
+            for i in range(8):
+                if server == 2 and i == 4:
+                    c = [0, 0, 0]  # the server restarted: counters start over
+                c = [v + rng.randrange(0, 500) for v in c]
+                t = t0 + dt.timedelta(hours=3 * i)
+                rows.append((server, t, db, f"db{db}", f, 10 * i, 0, c[0], 5 * i, 0, c[1], c[0] + c[1]))
+    rows.append(rows[3])  # an exported copy
+    twin = list(rows[5])
+    twin[7] += 1  # the same file and time exported again with other counters
+    rows.append(tuple(twin))
+    rows.append((1, t0 + dt.timedelta(hours=30), 5, "db5", 1, None, None, None, None, None, None, None))
+    batch_in = spark.createDataFrame(rows, SCHEMAS["file_io"])
+    landing, prep = str(tmp_path / "landing"), tmp_path / "prep"
+    files = []
+    for i in range(4):
+        lo, hi = t0 + dt.timedelta(hours=9 * i), t0 + dt.timedelta(hours=9 * (i + 1))
+        part = batch_in.filter((F.col("collected_at") >= lo) & ((F.col("collected_at") < hi) | F.lit(i == 3)))
+        path = str(prep / f"part{i}")
+        part.coalesce(1).write.parquet(path)
+        files.append(path)
+    out = str(tmp_path / "out")
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["file_io"]).option("maxFilesPerTrigger", 1).parquet(landing)
+        jobs._finish(jobs.start_io_stall_deltas(stream, f"{out}/table", f"{out}/ck"))
+        return spark.read.parquet(f"{out}/table")
+
+    _feed(spark, files[:2], landing)
+    run()
+    _feed(spark, files[2:], landing)
+    final = run()
+    expected = fileio.io_stall_deltas(batch_in)
+    _same(final.select(*expected.columns), expected)
+    assert final.filter("was_reset").count() > 0
