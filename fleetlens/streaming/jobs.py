@@ -86,9 +86,10 @@ def pair_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
+    frames = [b for b in batches if not b.empty]
+    if not frames:
         return
+    pdf = pd.concat(frames, ignore_index=True)
     pdf = pdf.sort_values(["collected_at", "waiting_tasks", "wait_ms", "signal_wait_ms", "max_wait_ms"])
     pdf = pdf.drop_duplicates(subset=["collected_at"], keep="first")
     us = _to_us(pdf["collected_at"])
