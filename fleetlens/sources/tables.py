@@ -182,6 +182,10 @@ OPTIONAL_SCHEMAS: dict[str, str] = {
         "statement_end_offset bigint, creation_time timestamp_ntz, is_open boolean, "
         "fetch_status int, dormant_ms bigint"
     ),
+    "suspect_pages": (
+        "server_id bigint, database_id bigint, database_name string, file_id bigint, page_id bigint, "
+        "event_type int, error_count bigint, last_update_date timestamp_ntz"
+    ),
     "trace_events": (
         "server_id bigint, event_class int, event_name string, start_time timestamp_ntz, "
         "database_id bigint, database_name string, object_type int, object_name string, "

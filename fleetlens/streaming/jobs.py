@@ -369,6 +369,36 @@ def alerts(errorlog_lines: DataFrame, replica_health: DataFrame, rules: DataFram
     )
 
 
+# Suspect-page event types still awaiting repair: an 823/824 error other than the two
+# below, a bad checksum, a torn page. Restored (4), repaired (5) and deallocated (7)
+# pages are resolved and raise no alert.
+SUSPECT_EVENT_TYPES = (1, 2, 3)
+
+
+def suspect_page_alerts(suspect_pages: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Alert rows for pages the server recorded as suspect, once per page and update.
+
+    Works on a batch or a stream of the ``suspect_pages`` export; a stream drops rows
+    it has already seen within ``delay`` of the newest update.
+    """
+    pages = suspect_pages.filter(F.col("event_type").isin(*SUSPECT_EVENT_TYPES))
+    cols = pages.columns
+    if pages.isStreaming:
+        pages = (
+            pages.withColumn("_et", event_time("last_update_date")).withWatermark("_et", delay)
+            .dropDuplicatesWithinWatermark(cols).select(*cols)
+        )
+    else:
+        pages = pages.dropDuplicates()
+    return pages.select(
+        "server_id",
+        F.col("last_update_date").alias("event_time"),
+        F.lit("suspect_page").alias("rule"),
+        F.concat_ws(":", F.coalesce("database_name", F.col("database_id").cast("string")), "file_id", "page_id").alias("detail"),
+        F.col("error_count").alias("value"),
+    )
+
+
 def alerts_stream(log_stream: DataFrame, replica_stream: DataFrame, rules: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Alert rows as lines and polls arrive: each distinct row once, joined to the static rules table."""
     lines = (

@@ -144,3 +144,28 @@ def test_io_stall_stream_restart_gives_batch_result(spark, tmp_path):
     expected = fileio.io_stall_deltas(batch_in)
     _same(final.select(*expected.columns), expected)
     assert final.filter("was_reset").count() > 0
+
+
+def test_suspect_page_alerts_stream_equals_batch(spark, tmp_path):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 3, 1)
+    rows = [
+        (1, 5, "sales", 1, 8088, 2, 1, t0),
+        (1, 5, "sales", 1, 8088, 2, 1, t0),  # an exported copy
+        (1, 5, "sales", 1, 77, 3, 2, t0 + dt.timedelta(minutes=5)),
+        (1, 5, "sales", 1, 77, 5, 2, t0 + dt.timedelta(minutes=50)),  # repaired: no alert
+        (2, 6, None, 2, 11, 1, 4, t0 + dt.timedelta(hours=2)),
+    ]
+    df = spark.createDataFrame(rows, SCHEMAS["suspect_pages"])
+    batch = jobs.suspect_page_alerts(df)
+    got = sorted((r.server_id, r.detail, r.value) for r in batch.collect())
+    assert got == [(1, "sales:1:77", 2), (1, "sales:1:8088", 1), (2, "6:2:11", 4)]
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    df.coalesce(1).write.parquet(landing)
+    stream = spark.readStream.schema(SCHEMAS["suspect_pages"]).parquet(landing)
+    query = (jobs.suspect_page_alerts(stream).writeStream.format("parquet")
+             .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start(f"{out}/table"))
+    jobs._finish(query)
+    _same(spark.read.parquet(f"{out}/table").select(*batch.columns), batch)
