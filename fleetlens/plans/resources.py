@@ -70,31 +70,50 @@ def session_temp_usage(
     )
 
 
-def temp_consumers(task_space_usage: DataFrame, request_samples: DataFrame) -> DataFrame:
+def latest_batch_texts(plan_cache_stats: DataFrame) -> DataFrame:
+    """The latest cached batch text of each server and SQL handle (one row per handle)."""
+    return (
+        plan_cache_stats.filter(F.col("batch_text").isNotNull())
+        .groupBy("server_id", "sql_handle")
+        .agg(F.max_by("batch_text", F.struct("collected_at", "batch_text")).alias("batch_text"))
+    )
+
+
+def temp_consumers(
+    task_space_usage: DataFrame, request_samples: DataFrame, plan_cache_stats: DataFrame | None = None
+) -> DataFrame:
     """Tasks that allocated temp-database pages, with their request, largest outstanding first.
 
     Outstanding pages are allocated less freed, for user objects and for internal
     objects (sorts, hashes, spools); ``outstanding_pages`` is their sum and orders the
     result. Each task is joined to its request's snapshot row for command, login and
-    program; a task whose request is not in the snapshot is left out.
+    program; a task whose request is not in the snapshot is left out. With
+    ``plan_cache_stats`` the request's statement is cut from its latest cached batch.
     """
     tasks = distinct_rows(task_space_usage).filter(_allocated() > 0)
     requests = merge_copies(
         request_samples.select(
             *SNAPSHOT_KEY, "command", "started_at", "open_transactions", "percent_complete", "cpu_ms",
             "elapsed_ms", "reads", "writes", "database_name", "host_name", "login_name", "program_name",
+            "sql_handle", "statement_start_offset", "statement_end_offset",
         ),
         SNAPSHOT_KEY,
     )
+    joined = tasks.join(requests, SNAPSHOT_KEY, "inner")
+    if plan_cache_stats is not None:
+        joined = joined.join(latest_batch_texts(plan_cache_stats), ["server_id", "sql_handle"], "left")
+        text = statement_text(F.col("batch_text"), F.col("statement_start_offset"), F.col("statement_end_offset"))
+    else:
+        text = F.lit(None).cast("string")
     return (
-        tasks.join(requests, SNAPSHOT_KEY, "inner")
-        .select(
+        joined.select(
             *SNAPSHOT_KEY, "exec_context_id",
             _outstanding("user").alias("outstanding_user_pages"),
             _outstanding("internal").alias("outstanding_internal_pages"),
             (_outstanding("user") + _outstanding("internal")).alias("outstanding_pages"),
             "command", "started_at", "open_transactions", "percent_complete", "cpu_ms", "elapsed_ms",
             "reads", "writes", "database_name", "host_name", "login_name", "program_name",
+            text.alias("statement_text"),
         )
         .orderBy(F.col("outstanding_pages").desc(), *SNAPSHOT_KEY, "exec_context_id")
     )
@@ -150,12 +169,7 @@ def session_cursors(cursors: DataFrame, plan_cache_stats: DataFrame, session_id:
     cur = distinct_rows(cursors)
     if session_id is not None:
         cur = cur.filter(F.col("session_id") == session_id)
-    texts = (
-        plan_cache_stats.filter(F.col("batch_text").isNotNull())
-        .groupBy("server_id", "sql_handle")
-        .agg(F.max_by("batch_text", F.struct("collected_at", "batch_text")).alias("batch_text"))
-    )
-    return cur.join(texts, ["server_id", "sql_handle"], "left").select(
+    return cur.join(latest_batch_texts(plan_cache_stats), ["server_id", "sql_handle"], "left").select(
         "server_id", "collected_at", "session_id", "cursor_id", "name", "properties", "creation_time",
         diff_seconds("creation_time", "collected_at").alias("age_s"),
         "is_open", "fetch_status", "dormant_ms",

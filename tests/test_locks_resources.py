@@ -133,6 +133,17 @@ def test_temp_consumers_orders_by_outstanding_pages(spark):
     got = [(r.session_id, r.outstanding_user_pages, r.outstanding_internal_pages, r.command) for r in out.collect()]
     assert got == [(53, 0, 50, "INSERT"), (51, 8, 4, "SELECT")]
 
+    cache_cols = SCHEMAS["plan_cache_stats"].split(", ")
+    row = {c.split()[0]: None for c in cache_cols}
+    row.update(server_id=1, collected_at=T0, sql_handle="0xAA", batch_text="  INSERT t SELECT 1  ")
+    plan = spark.createDataFrame([tuple(row[c.split()[0]] for c in cache_cols)], SCHEMAS["plan_cache_stats"])
+    reqs = [_request(51, 0, "running", sql_handle="0xAA"), _request(53, 0, "running")]
+    with_text = resources.temp_consumers(
+        spark.createDataFrame(tasks, SCHEMAS["task_space_usage"]), spark.createDataFrame(reqs, SCHEMAS["request_samples"]),
+        plan,
+    )
+    assert [(r.session_id, r.statement_text) for r in with_text.collect()] == [(53, None), (51, "INSERT t SELECT 1")]
+
 
 def test_memory_grants_in_pages_with_limits(spark):
     grants = [(1, T0, 51, 0, 8192, 4096, 800, 1600, 0, 2, 2, 0), (1, T0, 52, 0, 80, None, None, None, 300, 2, 9, 1)]
