@@ -218,7 +218,7 @@ def run_identity_exhaustion(spark: SparkSession, root: str) -> DataFrame:
     return identity_exhaustion(load_tables(spark, root, PROFILED_TABLES))
 
 
-# Integer columns of the profiled tables, with their Spark types, as the reference statements list them.
+# Integer columns of the profiled tables with their Spark types, spelled out for the DuckDB statements below.
 PROFILED_INTEGER_COLUMNS = (
     ("lineitem", "l_orderkey", "bigint"), ("lineitem", "l_partkey", "bigint"),
     ("lineitem", "l_suppkey", "bigint"), ("lineitem", "l_linenumber", "int"),
