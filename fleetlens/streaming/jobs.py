@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.plans.logs import LOG_COLUMNS, NOISE_SUBSTRINGS, matches_any_substring, message_of
-from fleetlens.plans.sessions import PROGRESS_COMMANDS
+from fleetlens.plans.sessions import PROGRESS_COMMANDS, SESSION_DELTAS_SQL
 from fleetlens.plans.waits import IDLE_WAITS, WAIT_DELTA_COLUMNS
 from fleetlens.sinks.tables import append_new_rows, merge_partitions, output_folder, overwrite_partitions
 from fleetlens.sources.tables import SCHEMAS
@@ -66,6 +66,112 @@ def run_stream_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["request_samples"]).parquet(f"{out}/table")
 
 
+# ---------------------------------------------------------------- consecutive polls in keyed state
+#
+# The delta streams pair each poll of a key (a wait type, a file, a request) with the
+# previous poll of the same key. Keys are many, so the state is not kept per key:
+# keys are hashed into a fixed number of buckets, each bucket's state holds the last
+# poll of every key in it, and one call handles a bucket's new rows as vectorised
+# pandas work. The number of calls per batch is bounded by the bucket count however
+# large the fleet, and a busy server spreads over all buckets.
+
+DAY_MS = 86_400_000
+# Buckets of keyed state per stream: enough to spread a batch over the cluster's cores,
+# few enough that each call does a sizeable slice of vectorised work. Raise it for
+# very large fleets; every bucket's state then holds fewer keys.
+STATE_BUCKETS = 64
+# Stands for a null key value inside the state functions, where keys must compare equal.
+NULL_ID = -(2**63)
+
+
+def _to_us(ts: pd.Series) -> np.ndarray:
+    return ts.astype("datetime64[us]").astype("int64").to_numpy()
+
+
+def _nullable(values) -> pd.Series:
+    return pd.Series(pd.array(values, dtype="Int64"))
+
+
+def _concat(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    frames = [b for b in batches if not b.empty]
+    return pd.concat(frames, ignore_index=True) if frames else None
+
+
+def state_schema(keys: dict[str, str], values: Sequence[str]) -> str:
+    """State of one bucket: parallel arrays of key columns, poll time (``us``) and values."""
+    fields = [*(f"{k} array<{t}>" for k, t in keys.items()), "us array<bigint>", *(f"{v} array<bigint>" for v in values)]
+    return ", ".join(fields)
+
+
+def _bucket(key: Sequence[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+
+def pair_in_bucket(
+    new: pd.DataFrame, state: GroupState, keys: dict[str, str], values: Sequence[str],
+    one_per_time: bool, extra: Sequence[str] = (),
+) -> tuple[pd.DataFrame, pd.DataFrame] | None:
+    """Pair new polls with the previous poll of their key; returns (current rows, previous values).
+
+    ``new`` has the key columns, ``us`` (poll time in microseconds), the nullable
+    ``values`` and any ``extra`` columns. Polls are ordered per key by time, then
+    values, then extras (nulls first), as the batch reports order them. With
+    ``one_per_time`` only the first poll of each time is kept, else every distinct one.
+    A poll not newer than its key's stored poll is dropped as late; keys whose last
+    poll falls behind the watermark leave the state.
+    """
+    key_cols = list(keys)
+    fields = [*key_cols, "us", *values]
+    order = [*fields, *extra]
+    new = new.drop_duplicates()
+    if one_per_time:
+        new = new.sort_values(order, na_position="first", kind="mergesort")
+        new = new.drop_duplicates(subset=[*key_cols, "us"], keep="first")
+    new = new.assign(_old=False)
+    if state.exists:
+        old = pd.DataFrame(dict(zip(fields, state.get)))
+        for k, t in [*keys.items(), ("us", "bigint")]:
+            if t == "bigint":
+                old[k] = old[k].astype("int64")
+        for v in values:
+            old[v] = _nullable(old[v])
+        old = old.assign(_old=True)
+        last = old[[*key_cols, "us"]].rename(columns={"us": "_last"})
+        new = new.merge(last, on=key_cols, how="left")
+        new = new[new["_last"].isna() | (new["us"] > new["_last"])].drop(columns="_last")
+        rows = pd.concat([old, new], ignore_index=True)
+    else:
+        rows = new
+    rows = rows.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True)
+    groups = rows.groupby(key_cols, sort=False)
+
+    watermark_ms = state.getCurrentWatermarkMs()
+    tail = groups.tail(1)
+    tail = tail[tail["us"] >= watermark_ms * 1000]
+    if tail.empty:
+        state.remove()
+    else:
+        state.update(tuple(
+            [None if pd.isna(v) else (v if keys.get(f) == "string" else int(v)) for v in tail[f]] for f in fields
+        ))
+        state.setTimeoutTimestamp(max(int(tail["us"].max()) // 1000 + DAY_MS, watermark_ms + 1))
+
+    prev = groups[["us", *values]].shift(1)
+    paired = (~rows["_old"].astype(bool)).to_numpy() & prev["us"].notna().to_numpy()
+    if not paired.any():
+        return None
+    prev = prev[paired].reset_index(drop=True)
+    prev["us"] = prev["us"].astype("int64")
+    return rows[paired].reset_index(drop=True), prev
+
+
+def _times(cur: pd.DataFrame, prev: pd.DataFrame) -> dict[str, object]:
+    return {
+        "prev_collected_at": pd.to_datetime(prev["us"].to_numpy(), unit="us"),
+        "collected_at": pd.to_datetime(cur["us"].to_numpy(), unit="us"),
+    }
+
+
 # ---------------------------------------------------------------- counter deltas
 
 DELTA_SCHEMA = (
@@ -73,84 +179,69 @@ DELTA_SCHEMA = (
     "interval_ms bigint, tasks_delta bigint, wait_delta_ms bigint, signal_delta_ms bigint, "
     "resource_delta_ms bigint, avg_wait_ms double, was_reset boolean"
 )
-POLL_STATE_SCHEMA = "collected_us bigint, waiting_tasks bigint, wait_ms bigint, signal_wait_ms bigint"
-DAY_MS = 86_400_000
-
-
-def _to_us(ts: pd.Series) -> np.ndarray:
-    return ts.astype("datetime64[us]").astype("int64").to_numpy()
+WAIT_KEYS = {"server_id": "bigint", "wait_type": "string"}
+WAIT_VALUES = ["waiting_tasks", "wait_ms", "signal_wait_ms", "max_wait_ms"]
+POLL_STATE_SCHEMA = state_schema(WAIT_KEYS, WAIT_VALUES)
 
 
 def pair_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pair the new polls of one (server, wait type) with the previous poll kept in state."""
+    """Wait deltas of the (server, wait type) keys of one bucket, as ``waits.wait_deltas`` computes them."""
     if state.hasTimedOut:
         state.remove()
         return
-    frames = [b for b in batches if not b.empty]
-    if not frames:
+    pdf = _concat(batches)
+    if pdf is None:
         return
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf = pdf.sort_values(["collected_at", "waiting_tasks", "wait_ms", "signal_wait_ms", "max_wait_ms"])
-    pdf = pdf.drop_duplicates(subset=["collected_at"], keep="first")
-    us = _to_us(pdf["collected_at"])
-    tasks = pdf["waiting_tasks"].to_numpy(dtype="int64")
-    wait = pdf["wait_ms"].to_numpy(dtype="int64")
-    signal = pdf["signal_wait_ms"].to_numpy(dtype="int64")
-    if state.exists:
-        last = state.get
-        fresh = us > last[0]
-        us, tasks, wait, signal = us[fresh], tasks[fresh], wait[fresh], signal[fresh]
-        if len(us) == 0:
-            return
-        us = np.concatenate([[last[0]], us])
-        tasks = np.concatenate([[last[1]], tasks])
-        wait = np.concatenate([[last[2]], wait])
-        signal = np.concatenate([[last[3]], signal])
-    state.update((int(us[-1]), int(tasks[-1]), int(wait[-1]), int(signal[-1])))
-    timeout = max(int(us[-1]) // 1000 + DAY_MS, state.getCurrentWatermarkMs() + 1)
-    state.setTimeoutTimestamp(timeout)
-    if len(us) < 2:
+    new = pd.DataFrame({
+        "server_id": pdf["server_id"].to_numpy(dtype="int64"),
+        "wait_type": pdf["wait_type"].to_numpy(dtype=object),
+        "us": _to_us(pdf["collected_at"]),
+    })
+    for v in WAIT_VALUES:
+        new[v] = _nullable(pdf[v])
+    pairs = pair_in_bucket(new, state, WAIT_KEYS, WAIT_VALUES, one_per_time=True)
+    if pairs is None:
         return
-    d_tasks, d_wait, d_signal = np.diff(tasks), np.diff(wait), np.diff(signal)
-    reset = (d_tasks < 0) | (d_wait < 0) | (d_signal < 0)
-    keep = reset | (d_wait != 0)
+    cur, prev = pairs
+    d_tasks = cur["waiting_tasks"] - prev["waiting_tasks"]
+    d_wait = cur["wait_ms"] - prev["wait_ms"]
+    d_signal = cur["signal_wait_ms"] - prev["signal_wait_ms"]
+    reset = ((d_tasks < 0) | (d_wait < 0) | (d_signal < 0)).fillna(False).astype(bool)
+    keep = (reset | (d_wait != 0)).fillna(False).astype(bool).to_numpy()
     if not keep.any():
         return
-    ok = ~reset
-    avg_ok = ok & (d_tasks > 0)
-    safe_t = np.where(avg_ok, d_tasks, 1)
-    avg = np.where(avg_ok, ((20 * d_wait + safe_t) // (2 * safe_t)) / 10.0, np.nan)
-
-    def masked(values: np.ndarray) -> pd.Series:
-        return pd.Series(values, dtype="Int64").mask(~ok)
-
+    avg_ok = (~reset & (d_tasks > 0)).fillna(False).astype(bool)
+    safe_tasks = d_tasks.where(avg_ok, 1)
+    avg = (((20 * d_wait + safe_tasks) // (2 * safe_tasks)) / 10.0).astype("float64").where(avg_ok)
     out = pd.DataFrame({
-        "server_id": key[0],
-        "wait_type": key[1],
-        "prev_collected_at": pd.to_datetime(us[:-1], unit="us"),
-        "collected_at": pd.to_datetime(us[1:], unit="us"),
-        "interval_ms": (us[1:] - us[:-1]) // 1000,
-        "tasks_delta": masked(d_tasks),
-        "wait_delta_ms": masked(d_wait),
-        "signal_delta_ms": masked(d_signal),
-        "resource_delta_ms": masked(d_wait - d_signal),
-        "avg_wait_ms": pd.Series(avg, dtype="float64").mask(~avg_ok),
+        "server_id": cur["server_id"],
+        "wait_type": cur["wait_type"],
+        **_times(cur, prev),
+        "interval_ms": (cur["us"] - prev["us"]) // 1000,
+        "tasks_delta": d_tasks.mask(reset),
+        "wait_delta_ms": d_wait.mask(reset),
+        "signal_delta_ms": d_signal.mask(reset),
+        "resource_delta_ms": (d_wait - d_signal).mask(reset),
+        "avg_wait_ms": avg,
         "was_reset": reset,
     })
     yield out[keep].reset_index(drop=True)
 
 
-def counter_deltas_stream(stream: DataFrame, ignore: Sequence[str] = IDLE_WAITS, expire: str = "1 day") -> DataFrame:
-    """Continuous wait deltas per (server, wait type), keeping the previous poll as keyed state.
+def counter_deltas_stream(
+    stream: DataFrame, ignore: Sequence[str] = IDLE_WAITS, expire: str = "1 day", buckets: int = STATE_BUCKETS
+) -> DataFrame:
+    """Continuous wait deltas per (server, wait type), keeping the previous polls in bucketed state.
 
-    A poll older than one already paired for its key is dropped; keys with no poll
-    for ``expire`` are removed from state.
+    A poll older than one already paired for its key is dropped; keys with no poll for
+    ``expire`` are removed from state.
     """
     return (
         stream.filter(~F.col("wait_type").isin(list(ignore)))
         .withColumn("_et", event_time("collected_at"))
         .withWatermark("_et", expire)
-        .groupBy("server_id", "wait_type")
+        .withColumn("_bucket", _bucket(list(WAIT_KEYS), buckets))
+        .groupBy("_bucket")
         .applyInPandasWithState(pair_polls, DELTA_SCHEMA, POLL_STATE_SCHEMA, "append",
                                 GroupStateTimeout.EventTimeTimeout)
     )
@@ -169,6 +260,90 @@ def run_stream_counter_deltas(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(DELTA_SCHEMA).parquet(f"{out}/table").select(*WAIT_DELTA_COLUMNS)
 
 
+# ---------------------------------------------------------------- session deltas
+
+SESSION_COUNTERS = ["cpu_ms", "reads", "physical_reads", "writes"]
+SESSION_DELTA_SCHEMA = (
+    "server_id bigint, session_id bigint, request_id bigint, started_at timestamp_ntz, "
+    "prev_collected_at timestamp_ntz, collected_at timestamp_ntz, interval_ms bigint, "
+    "cpu_delta_ms bigint, reads_delta bigint, physical_reads_delta bigint, writes_delta bigint"
+)
+SESSION_DELTA_COLUMNS = [f.split()[0] for f in SESSION_DELTA_SCHEMA.split(", ")]
+REQUEST_KEYS = {"server_id": "bigint", "session_id": "bigint", "request_id": "bigint", "started_us": "bigint"}
+SESSION_STATE_SCHEMA = state_schema(REQUEST_KEYS, SESSION_COUNTERS)
+
+
+def pair_request_snapshots(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Counter deltas of the requests of one bucket, as ``sessions.session_deltas`` computes them.
+
+    Distinct rows of one snapshot are all kept and paired in counter order.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    pdf = _concat(batches)
+    if pdf is None:
+        return
+    new = pd.DataFrame({
+        "server_id": pdf["server_id"].to_numpy(dtype="int64"),
+        "session_id": pdf["session_id"].to_numpy(dtype="int64"),
+        "request_id": _nullable(pdf["request_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
+        "started_us": _to_us(pdf["started_at"]),
+        "us": _to_us(pdf["collected_at"]),
+    })
+    for c in SESSION_COUNTERS:
+        new[c] = _nullable(pdf[c])
+    pairs = pair_in_bucket(new, state, REQUEST_KEYS, SESSION_COUNTERS, one_per_time=False)
+    if pairs is None:
+        return
+    cur, prev = pairs
+    out = pd.DataFrame({
+        "server_id": cur["server_id"],
+        "session_id": cur["session_id"],
+        "request_id": _nullable(cur["request_id"]).mask(cur["request_id"] == NULL_ID),
+        "started_at": pd.to_datetime(cur["started_us"].to_numpy(), unit="us"),
+        **_times(cur, prev),
+        "interval_ms": (cur["us"] - prev["us"]) // 1000,
+    })
+    for c, name in zip(SESSION_COUNTERS, ["cpu_delta_ms", "reads_delta", "physical_reads_delta", "writes_delta"]):
+        d = cur[c] - prev[c]
+        out[name] = d.mask((d < 0).fillna(False).astype(bool))
+    yield out
+
+
+def session_deltas_stream(stream: DataFrame, expire: str = "1 day", buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Continuous per-request counter deltas between snapshots, equal to ``sessions.session_deltas``.
+
+    Requests are many and short-lived; a request leaves the bucketed state once it
+    has not been seen for ``expire`` of event time, so the state does not grow with
+    the history.
+    """
+    key = ["server_id", "session_id", "request_id", "started_at"]
+    return (
+        stream.filter(F.col("status") != "sleeping")
+        .select(*key, "collected_at", *SESSION_COUNTERS)
+        .withColumn("_et", event_time("collected_at"))
+        .withWatermark("_et", expire)
+        .withColumn("_bucket", _bucket(key, buckets))
+        .groupBy("_bucket")
+        .applyInPandasWithState(pair_request_snapshots, SESSION_DELTA_SCHEMA, SESSION_STATE_SCHEMA, "append",
+                                GroupStateTimeout.EventTimeTimeout)
+    )
+
+
+def start_session_deltas(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    writer = session_deltas_stream(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(sink)
+
+
+def run_stream_session_deltas(spark: SparkSession, root: str) -> DataFrame:
+    out = output_folder(spark, "stream_session_deltas")
+    _finish(start_session_deltas(stream_table(spark, root, "request_samples"), f"{out}/table", f"{out}/checkpoint"))
+    return spark.read.schema(SESSION_DELTA_SCHEMA).parquet(f"{out}/table").select(*SESSION_DELTA_COLUMNS)
+
+
 # ---------------------------------------------------------------- file I/O stall deltas
 
 IO_DELTA_SCHEMA = (
@@ -176,50 +351,45 @@ IO_DELTA_SCHEMA = (
     "prev_collected_at timestamp_ntz, collected_at timestamp_ntz, read_stall_ms bigint, "
     "write_stall_ms bigint, total_stall_ms bigint, was_reset boolean"
 )
-IO_STATE_SCHEMA = "collected_us bigint, io_stall_read_ms bigint, io_stall_write_ms bigint, io_stall_ms bigint"
+FILE_KEYS = {"server_id": "bigint", "database_id": "bigint", "file_id": "bigint"}
 IO_COUNTERS = ["io_stall_read_ms", "io_stall_write_ms", "io_stall_ms"]
+IO_STATE_SCHEMA = state_schema(FILE_KEYS, IO_COUNTERS)
 
 
 def pair_file_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pair the new polls of one database file with the previous poll kept in state.
+    """Stall deltas of the database files of one bucket, as ``fileio.io_stall_deltas`` computes them.
 
     Of rows for the same poll time the smallest counters win, as in the batch report.
     """
     if state.hasTimedOut:
         state.remove()
         return
-    frames = [b for b in batches if not b.empty]
-    if not frames:
+    pdf = _concat(batches)
+    if pdf is None:
         return
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf = pdf.sort_values(["collected_at", *IO_COUNTERS], na_position="first")
-    pdf = pdf.drop_duplicates(subset=["collected_at"], keep="first")
-    polls = pd.DataFrame({"us": _to_us(pdf["collected_at"]), "database_name": pdf["database_name"].to_numpy(object)})
+    new = pd.DataFrame({
+        "server_id": pdf["server_id"].to_numpy(dtype="int64"),
+        "database_id": _nullable(pdf["database_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
+        "file_id": _nullable(pdf["file_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
+        "us": _to_us(pdf["collected_at"]),
+    })
     for c in IO_COUNTERS:
-        polls[c] = pd.array(pdf[c], dtype="Int64")
-    if state.exists:
-        last = state.get
-        polls = polls[polls["us"] > last[0]]
-        if polls.empty:
-            return
-        prev = pd.DataFrame({"us": [last[0]], "database_name": [None],
-                             **{c: pd.array([v], dtype="Int64") for c, v in zip(IO_COUNTERS, last[1:])}})
-        polls = pd.concat([prev, polls], ignore_index=True)
-    tail = polls.iloc[-1]
-    state.update((int(tail["us"]), *[None if pd.isna(tail[c]) else int(tail[c]) for c in IO_COUNTERS]))
-    state.setTimeoutTimestamp(max(int(tail["us"]) // 1000 + DAY_MS, state.getCurrentWatermarkMs() + 1))
-    if len(polls) < 2:
+        new[c] = _nullable(pdf[c])
+    new["database_name"] = pdf["database_name"].to_numpy(dtype=object)
+    pairs = pair_in_bucket(new, state, FILE_KEYS, IO_COUNTERS, one_per_time=True, extra=["database_name"])
+    if pairs is None:
         return
-    deltas = polls[IO_COUNTERS].diff().iloc[1:].reset_index(drop=True)
-    reset = (deltas < 0).fillna(False).any(axis=1).to_numpy(dtype=bool)
-    us = polls["us"].to_numpy()
+    cur, prev = pairs
+    deltas = {c: cur[c] - prev[c] for c in IO_COUNTERS}
+    reset = pd.Series(False, index=cur.index)
+    for d in deltas.values():
+        reset |= (d < 0).fillna(False).astype(bool)
     yield pd.DataFrame({
-        "server_id": key[0],
-        "database_id": key[1],
-        "file_id": key[2],
-        "database_name": polls["database_name"].iloc[1:].to_numpy(object),
-        "prev_collected_at": pd.to_datetime(us[:-1], unit="us"),
-        "collected_at": pd.to_datetime(us[1:], unit="us"),
+        "server_id": cur["server_id"],
+        "database_id": _nullable(cur["database_id"]).mask(cur["database_id"] == NULL_ID),
+        "file_id": _nullable(cur["file_id"]).mask(cur["file_id"] == NULL_ID),
+        "database_name": cur["database_name"],
+        **_times(cur, prev),
         "read_stall_ms": deltas["io_stall_read_ms"].mask(reset),
         "write_stall_ms": deltas["io_stall_write_ms"].mask(reset),
         "total_stall_ms": deltas["io_stall_ms"].mask(reset),
@@ -227,17 +397,18 @@ def pair_file_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     })
 
 
-def io_stall_deltas_stream(stream: DataFrame, expire: str = "1 day") -> DataFrame:
+def io_stall_deltas_stream(stream: DataFrame, expire: str = "1 day", buckets: int = STATE_BUCKETS) -> DataFrame:
     """Continuous stall deltas per database file, equal in the end to ``fileio.io_stall_deltas``.
 
-    The previous poll of each file is the keyed state; files with no poll for
+    The previous poll of each file is kept in bucketed state; files with no poll for
     ``expire`` are removed from state, and a poll older than one already paired for
     its file is dropped.
     """
     paired = (
         stream.withColumn("_et", event_time("collected_at"))
         .withWatermark("_et", expire)
-        .groupBy("server_id", "database_id", "file_id")
+        .withColumn("_bucket", _bucket(list(FILE_KEYS), buckets))
+        .groupBy("_bucket")
         .applyInPandasWithState(pair_file_polls, IO_DELTA_SCHEMA, IO_STATE_SCHEMA, "append",
                                 GroupStateTimeout.EventTimeTimeout)
     )
@@ -609,6 +780,8 @@ def run_stream_cpu_windows(spark: SparkSession, root: str) -> DataFrame:
 # DuckDB statements of the streams' final tables.
 STREAM_SNAPSHOT_INGEST_SQL = "SELECT DISTINCT * FROM request_samples"
 
+STREAM_SESSION_DELTAS_SQL = SESSION_DELTAS_SQL
+
 STREAM_JOB_PROGRESS_SQL = """
 SELECT server_id, job_id, max(instance_id) AS last_instance_id,
   arg_max(step_id, instance_id) AS last_step_id, arg_max(run_status, instance_id) AS last_status,

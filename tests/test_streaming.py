@@ -169,3 +169,27 @@ def test_suspect_page_alerts_stream_equals_batch(spark, tmp_path):
              .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start(f"{out}/table"))
     jobs._finish(query)
     _same(spark.read.parquet(f"{out}/table").select(*batch.columns), batch)
+
+
+def test_session_delta_stream_restart_gives_batch_result(spark, sf001, tmp_path):
+    from fleetlens.plans import sessions
+
+    files = _split_by_time(spark, sf001, "request_samples", "collected_at", str(tmp_path / "prep"))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["request_samples"]).option("maxFilesPerTrigger", 1).parquet(landing)
+        jobs._finish(jobs.start_session_deltas(stream, f"{out}/table", f"{out}/ck"))
+        return spark.read.schema(jobs.SESSION_DELTA_SCHEMA).parquet(f"{out}/table")
+
+    _feed(spark, files[:3], landing)
+    run()
+    _feed(spark, files[3:], landing)
+    final = run()
+    _same(final, sessions.run_session_deltas(spark, sf001))
+
+
+def test_session_delta_stream_on_odd_rows(spark, odd):
+    from fleetlens.plans import sessions
+
+    _same(jobs.run_stream_session_deltas(spark, odd), sessions.run_session_deltas(spark, odd))
