@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,9 @@ from fleetlens.plans.waits import IDLE_WAITS, WAIT_DELTA_COLUMNS
 from fleetlens.sinks.tables import append_new_rows, merge_partitions, output_folder, overwrite_partitions
 from fleetlens.sources.tables import SCHEMAS
 from fleetlens.streaming.sources import stream_table
+from fleetlens.streaming.state import (
+    NULL_ID, STATE_BUCKETS, concat_batches, nullable, pair_in_bucket, pair_times, state_bucket, state_schema, to_us,
+)
 
 
 def event_time(col: str) -> F.Column:
@@ -66,112 +68,6 @@ def run_stream_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["request_samples"]).parquet(f"{out}/table")
 
 
-# ---------------------------------------------------------------- consecutive polls in keyed state
-#
-# The delta streams pair each poll of a key (a wait type, a file, a request) with the
-# previous poll of the same key. Keys are many, so the state is not kept per key:
-# keys are hashed into a fixed number of buckets, each bucket's state holds the last
-# poll of every key in it, and one call handles a bucket's new rows as vectorised
-# pandas work. The number of calls per batch is bounded by the bucket count however
-# large the fleet, and a busy server spreads over all buckets.
-
-DAY_MS = 86_400_000
-# Buckets of keyed state per stream: enough to spread a batch over the cluster's cores,
-# few enough that each call does a sizeable slice of vectorised work. Raise it for
-# very large fleets; every bucket's state then holds fewer keys.
-STATE_BUCKETS = 64
-# Stands for a null key value inside the state functions, where keys must compare equal.
-NULL_ID = -(2**63)
-
-
-def _to_us(ts: pd.Series) -> np.ndarray:
-    return ts.astype("datetime64[us]").astype("int64").to_numpy()
-
-
-def _nullable(values) -> pd.Series:
-    return pd.Series(pd.array(values, dtype="Int64"))
-
-
-def _concat(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    frames = [b for b in batches if not b.empty]
-    return pd.concat(frames, ignore_index=True) if frames else None
-
-
-def state_schema(keys: dict[str, str], values: Sequence[str]) -> str:
-    """State of one bucket: parallel arrays of key columns, poll time (``us``) and values."""
-    fields = [*(f"{k} array<{t}>" for k, t in keys.items()), "us array<bigint>", *(f"{v} array<bigint>" for v in values)]
-    return ", ".join(fields)
-
-
-def _bucket(key: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*key), F.lit(buckets))
-
-
-def pair_in_bucket(
-    new: pd.DataFrame, state: GroupState, keys: dict[str, str], values: Sequence[str],
-    one_per_time: bool, extra: Sequence[str] = (),
-) -> tuple[pd.DataFrame, pd.DataFrame] | None:
-    """Pair new polls with the previous poll of their key; returns (current rows, previous values).
-
-    ``new`` has the key columns, ``us`` (poll time in microseconds), the nullable
-    ``values`` and any ``extra`` columns. Polls are ordered per key by time, then
-    values, then extras (nulls first), as the batch reports order them. With
-    ``one_per_time`` only the first poll of each time is kept, else every distinct one.
-    A poll not newer than its key's stored poll is dropped as late; keys whose last
-    poll falls behind the watermark leave the state.
-    """
-    key_cols = list(keys)
-    fields = [*key_cols, "us", *values]
-    order = [*fields, *extra]
-    new = new.drop_duplicates()
-    if one_per_time:
-        new = new.sort_values(order, na_position="first", kind="mergesort")
-        new = new.drop_duplicates(subset=[*key_cols, "us"], keep="first")
-    new = new.assign(_old=False)
-    if state.exists:
-        old = pd.DataFrame(dict(zip(fields, state.get)))
-        for k, t in [*keys.items(), ("us", "bigint")]:
-            if t == "bigint":
-                old[k] = old[k].astype("int64")
-        for v in values:
-            old[v] = _nullable(old[v])
-        old = old.assign(_old=True)
-        last = old[[*key_cols, "us"]].rename(columns={"us": "_last"})
-        new = new.merge(last, on=key_cols, how="left")
-        new = new[new["_last"].isna() | (new["us"] > new["_last"])].drop(columns="_last")
-        rows = pd.concat([old, new], ignore_index=True)
-    else:
-        rows = new
-    rows = rows.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True)
-    groups = rows.groupby(key_cols, sort=False)
-
-    watermark_ms = state.getCurrentWatermarkMs()
-    tail = groups.tail(1)
-    tail = tail[tail["us"] >= watermark_ms * 1000]
-    if tail.empty:
-        state.remove()
-    else:
-        state.update(tuple(
-            [None if pd.isna(v) else (v if keys.get(f) == "string" else int(v)) for v in tail[f]] for f in fields
-        ))
-        state.setTimeoutTimestamp(max(int(tail["us"].max()) // 1000 + DAY_MS, watermark_ms + 1))
-
-    prev = groups[["us", *values]].shift(1)
-    paired = (~rows["_old"].astype(bool)).to_numpy() & prev["us"].notna().to_numpy()
-    if not paired.any():
-        return None
-    prev = prev[paired].reset_index(drop=True)
-    prev["us"] = prev["us"].astype("int64")
-    return rows[paired].reset_index(drop=True), prev
-
-
-def _times(cur: pd.DataFrame, prev: pd.DataFrame) -> dict[str, object]:
-    return {
-        "prev_collected_at": pd.to_datetime(prev["us"].to_numpy(), unit="us"),
-        "collected_at": pd.to_datetime(cur["us"].to_numpy(), unit="us"),
-    }
-
-
 # ---------------------------------------------------------------- counter deltas
 
 DELTA_SCHEMA = (
@@ -189,16 +85,16 @@ def pair_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = _concat(batches)
+    pdf = concat_batches(batches)
     if pdf is None:
         return
     new = pd.DataFrame({
         "server_id": pdf["server_id"].to_numpy(dtype="int64"),
         "wait_type": pdf["wait_type"].to_numpy(dtype=object),
-        "us": _to_us(pdf["collected_at"]),
+        "us": to_us(pdf["collected_at"]),
     })
     for v in WAIT_VALUES:
-        new[v] = _nullable(pdf[v])
+        new[v] = nullable(pdf[v])
     pairs = pair_in_bucket(new, state, WAIT_KEYS, WAIT_VALUES, one_per_time=True)
     if pairs is None:
         return
@@ -216,7 +112,7 @@ def pair_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     out = pd.DataFrame({
         "server_id": cur["server_id"],
         "wait_type": cur["wait_type"],
-        **_times(cur, prev),
+        **pair_times(cur, prev),
         "interval_ms": (cur["us"] - prev["us"]) // 1000,
         "tasks_delta": d_tasks.mask(reset),
         "wait_delta_ms": d_wait.mask(reset),
@@ -240,7 +136,7 @@ def counter_deltas_stream(
         stream.filter(~F.col("wait_type").isin(list(ignore)))
         .withColumn("_et", event_time("collected_at"))
         .withWatermark("_et", expire)
-        .withColumn("_bucket", _bucket(list(WAIT_KEYS), buckets))
+        .withColumn("_bucket", state_bucket(list(WAIT_KEYS), buckets))
         .groupBy("_bucket")
         .applyInPandasWithState(pair_polls, DELTA_SCHEMA, POLL_STATE_SCHEMA, "append",
                                 GroupStateTimeout.EventTimeTimeout)
@@ -281,18 +177,18 @@ def pair_request_snapshots(key: tuple, batches: Iterator[pd.DataFrame], state: G
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = _concat(batches)
+    pdf = concat_batches(batches)
     if pdf is None:
         return
     new = pd.DataFrame({
         "server_id": pdf["server_id"].to_numpy(dtype="int64"),
         "session_id": pdf["session_id"].to_numpy(dtype="int64"),
-        "request_id": _nullable(pdf["request_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
-        "started_us": _to_us(pdf["started_at"]),
-        "us": _to_us(pdf["collected_at"]),
+        "request_id": nullable(pdf["request_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
+        "started_us": to_us(pdf["started_at"]),
+        "us": to_us(pdf["collected_at"]),
     })
     for c in SESSION_COUNTERS:
-        new[c] = _nullable(pdf[c])
+        new[c] = nullable(pdf[c])
     pairs = pair_in_bucket(new, state, REQUEST_KEYS, SESSION_COUNTERS, one_per_time=False)
     if pairs is None:
         return
@@ -300,9 +196,9 @@ def pair_request_snapshots(key: tuple, batches: Iterator[pd.DataFrame], state: G
     out = pd.DataFrame({
         "server_id": cur["server_id"],
         "session_id": cur["session_id"],
-        "request_id": _nullable(cur["request_id"]).mask(cur["request_id"] == NULL_ID),
+        "request_id": nullable(cur["request_id"]).mask(cur["request_id"] == NULL_ID),
         "started_at": pd.to_datetime(cur["started_us"].to_numpy(), unit="us"),
-        **_times(cur, prev),
+        **pair_times(cur, prev),
         "interval_ms": (cur["us"] - prev["us"]) // 1000,
     })
     for c, name in zip(SESSION_COUNTERS, ["cpu_delta_ms", "reads_delta", "physical_reads_delta", "writes_delta"]):
@@ -324,7 +220,7 @@ def session_deltas_stream(stream: DataFrame, expire: str = "1 day", buckets: int
         .select(*key, "collected_at", *SESSION_COUNTERS)
         .withColumn("_et", event_time("collected_at"))
         .withWatermark("_et", expire)
-        .withColumn("_bucket", _bucket(key, buckets))
+        .withColumn("_bucket", state_bucket(key, buckets))
         .groupBy("_bucket")
         .applyInPandasWithState(pair_request_snapshots, SESSION_DELTA_SCHEMA, SESSION_STATE_SCHEMA, "append",
                                 GroupStateTimeout.EventTimeTimeout)
@@ -364,17 +260,17 @@ def pair_file_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = _concat(batches)
+    pdf = concat_batches(batches)
     if pdf is None:
         return
     new = pd.DataFrame({
         "server_id": pdf["server_id"].to_numpy(dtype="int64"),
-        "database_id": _nullable(pdf["database_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
-        "file_id": _nullable(pdf["file_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
-        "us": _to_us(pdf["collected_at"]),
+        "database_id": nullable(pdf["database_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
+        "file_id": nullable(pdf["file_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
+        "us": to_us(pdf["collected_at"]),
     })
     for c in IO_COUNTERS:
-        new[c] = _nullable(pdf[c])
+        new[c] = nullable(pdf[c])
     new["database_name"] = pdf["database_name"].to_numpy(dtype=object)
     pairs = pair_in_bucket(new, state, FILE_KEYS, IO_COUNTERS, one_per_time=True, extra=["database_name"])
     if pairs is None:
@@ -386,10 +282,10 @@ def pair_file_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         reset |= (d < 0).fillna(False).astype(bool)
     yield pd.DataFrame({
         "server_id": cur["server_id"],
-        "database_id": _nullable(cur["database_id"]).mask(cur["database_id"] == NULL_ID),
-        "file_id": _nullable(cur["file_id"]).mask(cur["file_id"] == NULL_ID),
+        "database_id": nullable(cur["database_id"]).mask(cur["database_id"] == NULL_ID),
+        "file_id": nullable(cur["file_id"]).mask(cur["file_id"] == NULL_ID),
         "database_name": cur["database_name"],
-        **_times(cur, prev),
+        **pair_times(cur, prev),
         "read_stall_ms": deltas["io_stall_read_ms"].mask(reset),
         "write_stall_ms": deltas["io_stall_write_ms"].mask(reset),
         "total_stall_ms": deltas["io_stall_ms"].mask(reset),
@@ -407,7 +303,7 @@ def io_stall_deltas_stream(stream: DataFrame, expire: str = "1 day", buckets: in
     paired = (
         stream.withColumn("_et", event_time("collected_at"))
         .withWatermark("_et", expire)
-        .withColumn("_bucket", _bucket(list(FILE_KEYS), buckets))
+        .withColumn("_bucket", state_bucket(list(FILE_KEYS), buckets))
         .groupBy("_bucket")
         .applyInPandasWithState(pair_file_polls, IO_DELTA_SCHEMA, IO_STATE_SCHEMA, "append",
                                 GroupStateTimeout.EventTimeTimeout)
