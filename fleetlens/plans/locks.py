@@ -11,7 +11,7 @@ joined or gathered per request.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import int_div
@@ -24,6 +24,10 @@ PARTITION_RESOURCES = ("PAGE", "KEY", "RID", "HOBT")
 FIRST_INTERNAL_DATABASE_ID = 32767
 SNAPSHOT_KEY = ["server_id", "collected_at", "session_id", "request_id"]
 NULL_NAME = "(null)"
+ENTITY_SCHEMA = (
+    "server_id bigint, database_id bigint, entity_kind string, entity_id bigint, index_name string, "
+    "schema_name string, object_name string"
+)
 
 
 def _entity_columns(resource_type: Column, entity_id: Column) -> list[Column]:
@@ -36,8 +40,13 @@ def _entity_columns(resource_type: Column, entity_id: Column) -> list[Column]:
     return [kind.alias("entity_kind"), F.when(kind.isNotNull(), entity_id).alias("entity_id")]
 
 
-def _catalog_entities(objects: DataFrame, partitions: DataFrame) -> DataFrame:
-    """One lookup keyed by (server, database, entity kind, entity id) giving object and index names."""
+def _catalog_entities(objects: DataFrame | None, partitions: DataFrame | None, spark: SparkSession) -> DataFrame:
+    """One lookup keyed by (server, database, entity kind, entity id) giving object and index names.
+
+    Without a catalog the lookup is empty and every name shows as unknown.
+    """
+    if objects is None or partitions is None:
+        return spark.createDataFrame([], ENTITY_SCHEMA)
     parts = partitions.select("server_id", "database_id", "hobt_id", "allocation_unit_id", "object_id", "index_name")
     by_hobt = parts.select(
         "server_id", "database_id", F.lit("hobt").alias("entity_kind"), F.col("hobt_id").alias("entity_id"),
@@ -57,7 +66,7 @@ def _catalog_entities(objects: DataFrame, partitions: DataFrame) -> DataFrame:
     return keyed.join(objs, ["server_id", "database_id", "object_id"], "left").drop("object_id")
 
 
-def lock_summary(locks: DataFrame, objects: DataFrame, partitions: DataFrame) -> DataFrame:
+def lock_summary(locks: DataFrame, objects: DataFrame | None = None, partitions: DataFrame | None = None) -> DataFrame:
     """Count locks per request, database, object, index, resource type, page kind, mode and status.
 
     Object and index come from the lock's associated entity: the object itself for
@@ -79,7 +88,7 @@ def lock_summary(locks: DataFrame, objects: DataFrame, partitions: DataFrame) ->
         F.sum("request_count").alias("request_count"),
     )
     named = counted.join(
-        _catalog_entities(objects, partitions), ["server_id", "database_id", "entity_kind", "entity_id"], "left"
+        _catalog_entities(objects, partitions, locks.sparkSession), ["server_id", "database_id", "entity_kind", "entity_id"], "left"
     )
     on_object = F.col("entity_kind").isNotNull()
     return named.groupBy(
@@ -98,7 +107,9 @@ def _described(desc: Column, key: str) -> Column:
     return F.when(found != "", found.cast("bigint"))
 
 
-def blocked_objects(waiting_tasks: DataFrame, objects: DataFrame, partitions: DataFrame) -> DataFrame:
+def blocked_objects(
+    waiting_tasks: DataFrame, objects: DataFrame | None = None, partitions: DataFrame | None = None
+) -> DataFrame:
     """For lock waits with a blocker: the lock type and mode, and the object waited on.
 
     The resource description of a lock wait starts with the lock type (``keylock``,
@@ -127,7 +138,7 @@ def blocked_objects(waiting_tasks: DataFrame, objects: DataFrame, partitions: Da
         .alias("entity_id"),
     )
     named = parsed.join(
-        _catalog_entities(objects, partitions), ["server_id", "database_id", "entity_kind", "entity_id"], "left"
+        _catalog_entities(objects, partitions, waiting_tasks.sparkSession), ["server_id", "database_id", "entity_kind", "entity_id"], "left"
     )
     return named.select(
         "server_id", "collected_at", "session_id", "exec_context_id", "blocking_session_id",
@@ -161,7 +172,7 @@ def _attr(name: str, value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).alias(f"_{name}")
 
 
-def lock_documents(locks: DataFrame, objects: DataFrame, partitions: DataFrame) -> DataFrame:
+def lock_documents(locks: DataFrame, objects: DataFrame | None = None, partitions: DataFrame | None = None) -> DataFrame:
     """One XML document of the locks of each request, as the activity report shows it.
 
     The document lists each database the request locks: its database-level locks

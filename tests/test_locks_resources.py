@@ -239,3 +239,11 @@ def test_lock_documents_nest_databases_objects_and_locks(spark):
     assert orders == [("KEY", "X", "2", "pk_orders"), ("OBJECT", "IX", "1", None)]
     page = ET.fromstring(docs[(70, 0)].locks).find("Database/Objects/Object/Locks/Lock")
     assert (page.get("resource_type"), page.get("page_type"), page.get("request_status")) == ("PAGE", "PFS", "WAIT")
+
+
+def test_lock_reports_without_a_catalog_show_unknown_names(spark):
+    rows = [(1, T0, 51, 0, 5, "sales", "KEY", "(aa)", 7001, "X", "GRANT", 1),
+            (1, T0, 51, 0, 5, "sales", "DATABASE", "", 0, "S", "GRANT", 1)]
+    out = locks.lock_summary(spark.createDataFrame(rows, SCHEMAS["locks"]))
+    got = sorted((r.resource_type, r.object_name, r.index_name) for r in out.collect())
+    assert got == [("DATABASE", None, None), ("KEY", "(null)", "(null)")]
