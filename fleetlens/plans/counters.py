@@ -56,7 +56,8 @@ def worker_saturation(schedulers: DataFrame, fleet_servers: DataFrame) -> DataFr
 
     CPUs is the number of such schedulers; free workers is the effective ceiling less
     the active ones; runnable tasks wait for CPU and queued work waits for a worker.
-    The default ceiling ``512 + (cpus - 4) * 16`` is shown next to the configured one.
+    The default ceiling ``512 + (cpu_count - 4) * 16`` (the server's CPU count from its
+    inventory, else the online schedulers) is shown next to the effective one.
     """
     online = distinct_rows(latest_poll(schedulers)).filter(F.col("status") == "VISIBLE ONLINE")
     per_server = online.groupBy("server_id", "collected_at").agg(
@@ -73,7 +74,7 @@ def worker_saturation(schedulers: DataFrame, fleet_servers: DataFrame) -> DataFr
         "collected_at",
         "cpus",
         ceiling.alias("max_workers"),
-        (F.lit(512) + (F.col("cpus") - 4) * 16).alias("default_max_workers"),
+        (F.lit(512) + (F.coalesce("cpu_count", "cpus") - 4) * 16).alias("default_max_workers"),
         "active_workers",
         (ceiling - F.col("active_workers")).alias("free_workers"),
         "current_workers",

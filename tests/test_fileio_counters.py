@@ -119,7 +119,7 @@ def test_worker_saturation(spark):
     )
     got = sorted((r.server_id, r.cpus, r.max_workers, r.default_max_workers, r.active_workers, r.free_workers,
                   r.runnable_tasks, r.queued_requests) for r in out.collect())
-    assert got == [(1, 2, 576, 480, 22, 554, 3, 1), (2, 1, 300, 464, 2, 298, 0, 4)]
+    assert got == [(1, 2, 576, 576, 22, 554, 3, 1), (2, 1, 300, 480, 2, 298, 0, 4)]
 
 
 def test_schema_free_space_rounds_half_up(spark):
