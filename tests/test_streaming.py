@@ -193,3 +193,34 @@ def test_session_delta_stream_on_odd_rows(spark, odd):
     from fleetlens.plans import sessions
 
     _same(jobs.run_stream_session_deltas(spark, odd), sessions.run_session_deltas(spark, odd))
+
+
+@pytest.mark.parametrize("table", ["request_samples", "wait_counters"])
+def test_files_delivered_twice_count_once(spark, sf001, tmp_path, table):
+    files = _split_by_time(spark, sf001, table, "collected_at", str(tmp_path / "prep"), parts=3)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+
+    def deliver(paths, tag):
+        for f in paths:
+            for name in os.listdir(f):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(f, name), os.path.join(landing, f"{tag}-{os.path.basename(f)}-{name}"))
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(landing)
+        if table == "request_samples":
+            jobs._finish(jobs.start_snapshot_ingest(stream, f"{out}/table", f"{out}/ck"))
+            return spark.read.schema(SCHEMAS[table]).parquet(f"{out}/table")
+        jobs._finish(jobs.start_counter_deltas(stream, f"{out}/table", f"{out}/ck"))
+        return spark.read.schema(jobs.DELTA_SCHEMA).parquet(f"{out}/table")
+
+    deliver(files[:2], "first")
+    run()
+    deliver(files[1:], "again")  # the second file arrives a second time, under another name
+    final = run()
+    if table == "request_samples":
+        expected = read_table(spark, sf001, table).distinct()
+    else:
+        expected = waits.run_wait_deltas(spark, sf001)
+    _same(final, expected)
