@@ -209,6 +209,59 @@ def attach_plan_and_command(request_samples: DataFrame, plan_cache_stats: DataFr
     )
 
 
+PLAN_OFFSETS = ["plan_handle", "statement_start_offset", "statement_end_offset"]
+
+
+def attach_live_plans(
+    request_samples: DataFrame,
+    live_plans: DataFrame,
+    cached_plans: DataFrame,
+    input_buffers: DataFrame,
+    statement_plans: bool = True,
+) -> DataFrame:
+    """Attach to each running request its plan and the outer command it was sent as.
+
+    The live plan (captured with the snapshot) is used only while the request still
+    runs the same plan handle and statement offsets; otherwise the cached plan of
+    the handle is used: the statement's own plan with ``statement_plans``, else the
+    whole batch's (offsets 0 and -1). ``plan_source`` says which. The outer command
+    is attached only when the input buffer still belongs to the same request (its
+    start time is the request's). Read from the optional ``live_plans``,
+    ``cached_plans`` and ``input_buffers`` exports.
+    """
+    reqs = merge_copies(
+        request_samples.filter(F.col("status") != "sleeping").select(
+            *ROW_KEY, "started_at", "command", *PLAN_OFFSETS
+        ),
+        ROW_KEY,
+    )
+    live = live_plans.dropDuplicates([*ROW_KEY, *PLAN_OFFSETS]).select(
+        *ROW_KEY, *PLAN_OFFSETS, F.col("query_plan").alias("live_plan")
+    )
+    cached = cached_plans.groupBy("server_id", *PLAN_OFFSETS).agg(
+        F.max_by("query_plan", "collected_at").alias("cached_plan")
+    )
+    plan_start = F.col("statement_start_offset") if statement_plans else F.lit(0).cast("bigint")
+    plan_end = F.col("statement_end_offset") if statement_plans else F.lit(-1).cast("bigint")
+    buffers = input_buffers.groupBy(*ROW_KEY, "start_time").agg(F.max("event_info").alias("event_info"))
+    with_live = reqs.join(live, [*ROW_KEY, *PLAN_OFFSETS], "left")
+    keyed = with_live.withColumn("_plan_start", plan_start).withColumn("_plan_end", plan_end)
+    cached_keyed = cached.select(
+        "server_id", "plan_handle", F.col("statement_start_offset").alias("_plan_start"),
+        F.col("statement_end_offset").alias("_plan_end"), "cached_plan",
+    )
+    with_cached = keyed.join(cached_keyed, ["server_id", "plan_handle", "_plan_start", "_plan_end"], "left")
+    same_request = with_cached.join(
+        buffers.withColumnRenamed("start_time", "started_at"), [*ROW_KEY, "started_at"], "left"
+    )
+    return same_request.select(
+        *ROW_KEY, "started_at", "command", *PLAN_OFFSETS,
+        F.coalesce("live_plan", "cached_plan").alias("query_plan"),
+        F.when(F.col("live_plan").isNotNull(), "live").when(F.col("cached_plan").isNotNull(), "cached").alias("plan_source"),
+        F.col("event_info").alias("outer_command"),
+    )
+
+
 def cpu_history(request_samples: DataFrame, fleet_servers: DataFrame, n: int = 60) -> DataFrame:
     """Database, idle and other CPU percent of each server's latest ``n`` snapshots.
 

@@ -182,6 +182,18 @@ OPTIONAL_SCHEMAS: dict[str, str] = {
         "statement_end_offset bigint, creation_time timestamp_ntz, is_open boolean, "
         "fetch_status int, dormant_ms bigint"
     ),
+    "live_plans": (
+        "server_id bigint, collected_at timestamp_ntz, session_id bigint, request_id bigint, "
+        "plan_handle string, statement_start_offset bigint, statement_end_offset bigint, query_plan string"
+    ),
+    "cached_plans": (
+        "server_id bigint, collected_at timestamp_ntz, plan_handle string, statement_start_offset bigint, "
+        "statement_end_offset bigint, query_plan string"
+    ),
+    "input_buffers": (
+        "server_id bigint, collected_at timestamp_ntz, session_id bigint, request_id bigint, "
+        "start_time timestamp_ntz, event_type string, event_info string"
+    ),
     "suspect_pages": (
         "server_id bigint, database_id bigint, database_name string, file_id bigint, page_id bigint, "
         "event_type int, error_count bigint, last_update_date timestamp_ntz"

@@ -247,3 +247,35 @@ def test_lock_reports_without_a_catalog_show_unknown_names(spark):
     out = locks.lock_summary(spark.createDataFrame(rows, SCHEMAS["locks"]))
     got = sorted((r.resource_type, r.object_name, r.index_name) for r in out.collect())
     assert got == [("DATABASE", None, None), ("KEY", "(null)", "(null)")]
+
+
+def test_attach_live_plans_prefers_a_live_plan_of_the_same_statement(spark):
+    from fleetlens.plans import waitinfo
+
+    started = T0 - dt.timedelta(minutes=1)
+    reqs = [
+        _request(51, 0, "running", plan_handle="0xP1", statement_start_offset=0, statement_end_offset=100),
+        _request(52, 0, "running", plan_handle="0xP1", statement_start_offset=100, statement_end_offset=-1),
+        _request(53, 0, "running", plan_handle="0xP2", statement_start_offset=0, statement_end_offset=-1),
+    ]
+    # Plan documents and commands below are made up for the test.
+    live = [(1, T0, 51, 0, "0xP1", 0, 100, "<live a/>"), (1, T0, 52, 0, "0xP1", 0, 100, "<live b, old statement/>")]
+    cached = [(1, T0, "0xP1", 100, -1, "<stmt b/>"), (1, T0, "0xP1", 0, -1, "<batch p1/>"),
+              (1, T0 - dt.timedelta(hours=1), "0xP1", 100, -1, "<older stmt b/>")]
+    buffers = [(1, T0, 51, 0, started, "Language Event", "EXEC dbo.load"),
+               (1, T0, 52, 0, started - dt.timedelta(hours=1), "Language Event", "an earlier batch")]
+    args = (
+        spark.createDataFrame(reqs, SCHEMAS["request_samples"]),
+        spark.createDataFrame(live, SCHEMAS["live_plans"]),
+        spark.createDataFrame(cached, SCHEMAS["cached_plans"]),
+        spark.createDataFrame(buffers, SCHEMAS["input_buffers"]),
+    )
+    got = sorted((r.session_id, r.plan_source, r.query_plan, r.outer_command)
+                 for r in waitinfo.attach_live_plans(*args).collect())
+    assert got == [
+        (51, "live", "<live a/>", "EXEC dbo.load"),
+        (52, "cached", "<stmt b/>", None),
+        (53, None, None, None),
+    ]
+    batch = {r.session_id: r.query_plan for r in waitinfo.attach_live_plans(*args, statement_plans=False).collect()}
+    assert batch == {51: "<live a/>", 52: "<batch p1/>", 53: None}
