@@ -96,6 +96,58 @@ def classify_wait_resources(request_samples: DataFrame) -> DataFrame:
     )
 
 
+PARALLELISM_WAITS = ("CXPACKET", "CXCONSUMER", "CXSYNC_PORT", "CXSYNC_CONSUMER")
+
+
+def database_names(db_file_sizes: DataFrame) -> DataFrame:
+    """Latest name of each database id per server (one row per server and database)."""
+    return db_file_sizes.groupBy("server_id", "database_id").agg(
+        F.max_by("database_name", "collected_at").alias("database_name")
+    )
+
+
+def wait_resource_labels(waiting_tasks: DataFrame, db_file_sizes: DataFrame) -> DataFrame:
+    """Label each waiting task with what its wait resource description names.
+
+    The label is ``(<ms>ms)<wait type>`` followed by: for page latches, the database
+    name (``(null)`` if unknown), the file and the page kind of ``db:file:page`` (PFS,
+    GAM, SGAM, DCM, BCM or ``*``); for parallelism waits, the plan node id; for other
+    latches, the latch class in brackets; for remote (OLEDB) waits, the linked server
+    and remote session; nothing for other waits. Read from the optional
+    ``waiting_tasks`` export; database names come from the file polls.
+    """
+    desc = F.col("resource_description")
+    wait = F.col("wait_type")
+    page_latch = wait.like("PAGE%LATCH_%")
+    db_id = F.when(page_latch, F.regexp_extract(desc, r"^(\d+):", 1).try_cast("bigint"))
+    tasks = waiting_tasks.withColumn("database_id", db_id)
+    named = tasks.join(database_names(db_file_sizes), ["server_id", "database_id"], "left")
+    page = F.regexp_extract(desc, r":(\d+)$", 1).try_cast("bigint")
+    file_part = F.regexp_extract(desc, r"^\d+:(.*):\d+$", 1)
+    # The node id runs to the next blank; with no blank after it, four characters are taken.
+    node = F.when(desc.rlike(r"nodeId=\S*\s"), F.regexp_extract(desc, r"nodeId=(\S*)", 1)).otherwise(
+        F.regexp_extract(desc, r"nodeId=(.{0,4})", 1)
+    )
+    latch_class = F.regexp_extract(desc, r"^(\S*)", 1)
+    remote = F.regexp_extract(desc, r"^(.*) \(SPID=(\d+)\)", 1)
+    remote_spid = F.regexp_extract(desc, r"\(SPID=(\d+)\)", 1)
+    info = (
+        F.when(page_latch, F.concat(
+            F.lit(":"), F.coalesce("database_name", F.lit("(null)")), F.lit(":"), file_part,
+            F.lit("("), F.coalesce(page_kind(page), F.lit("*")), F.lit(")"),
+        ))
+        .when(wait.isin(*PARALLELISM_WAITS), F.concat(F.lit(":"), node))
+        .when(wait.like("LATCH\\_%"), F.concat(F.lit(" ["), latch_class, F.lit("]")))
+        .when((wait == "OLEDB") & desc.like("%(SPID=%)"), F.concat(F.lit("["), remote, F.lit(":"), remote_spid, F.lit("]")))
+        .otherwise(F.lit(""))
+    )
+    return named.select(
+        "server_id", "collected_at", "session_id", "exec_context_id", "wait_type", "wait_duration_ms",
+        "blocking_session_id", "resource_description",
+        F.concat(F.lit("("), F.col("wait_duration_ms").cast("string"), F.lit("ms)"), wait, info).alias("wait_info"),
+    )
+
+
 def _wait_label(n: Column, lo: Column, avg: Column, hi: Column) -> Column:
     one = F.format_string("(%dms)", lo)
     two = F.format_string("(%dx: %d/%dms)", n, lo, hi)

@@ -279,3 +279,34 @@ def test_attach_live_plans_prefers_a_live_plan_of_the_same_statement(spark):
     ]
     batch = {r.session_id: r.query_plan for r in waitinfo.attach_live_plans(*args, statement_plans=False).collect()}
     assert batch == {51: "<live a/>", 52: "<batch p1/>", 53: None}
+
+
+def test_wait_resource_labels(spark):
+    from fleetlens.plans import waitinfo
+
+    tasks = [
+        (1, T0, 60, 0, "PAGELATCH_UP", 12, 0, "2:1:8088"),
+        (1, T0, 61, 0, "PAGEIOLATCH_SH", 7, 0, "5:3:1022464"),
+        (1, T0, 62, 0, "PAGEIOLATCH_EX", 7, 0, "9:1:500"),
+        (1, T0, 63, 1, "CXPACKET", 30, 63, "exchangeEvent id=Pipe1 WaitType=e_waitPipeGetRow nodeId=12345 tid=2"),
+        (1, T0, 64, 0, "CXCONSUMER", 30, 63, "exchangeEvent id=Pipe2 nodeId=7"),
+        (1, T0, 65, 0, "LATCH_EX", 3, 0, "ACCESS_METHODS_DATASET_PARENT (0x1)"),
+        (1, T0, 66, 0, "OLEDB", 100, 0, "LINKEDSRV (SPID=77)"),
+        (1, T0, 67, 0, "WRITELOG", 1, 0, None),
+    ]
+    files = [(1, T0, 2, "tempdb", "ONLINE", "SIMPLE", 1, 0, "t", "/d/t.mdf", "/d", 1, 1, 1, 1, 1),
+             (1, T0, 5, "sales", "ONLINE", "FULL", 3, 0, "s", "/d/s.ndf", "/d", 1, 1, 1, 1, 1)]
+    out = waitinfo.wait_resource_labels(
+        spark.createDataFrame(tasks, SCHEMAS["waiting_tasks"]), spark.createDataFrame(files, SCHEMAS["db_file_sizes"])
+    )
+    got = {r.session_id: r.wait_info for r in out.collect()}
+    assert got == {
+        60: "(12ms)PAGELATCH_UP:tempdb:1(PFS)",
+        61: "(7ms)PAGEIOLATCH_SH:sales:3(GAM)",
+        62: "(7ms)PAGEIOLATCH_EX:(null):1(*)",
+        63: "(30ms)CXPACKET:12345",
+        64: "(30ms)CXCONSUMER:7",
+        65: "(3ms)LATCH_EX [ACCESS_METHODS_DATASET_PARENT]",
+        66: "(100ms)OLEDB[LINKEDSRV:77]",
+        67: "(1ms)WRITELOG",
+    }
