@@ -155,6 +155,46 @@ def _wait_label(n: Column, lo: Column, avg: Column, hi: Column) -> Column:
     return F.when((n == 1) | (lo == hi), one).when(n == 2, two).otherwise(more)
 
 
+def _wait_labels(waits: DataFrame, key: list[str], ms: str) -> DataFrame:
+    """One ``waits`` text per ``key``: a label per wait type (column ``w``), in wait-type order.
+
+    A task with no wait time (a runnable one) counts as 0 ms.
+
+    Waits are counted per type first, so the list gathered per key has one entry per
+    wait type, never one per task.
+    """
+    waited = F.coalesce(F.col(ms), F.lit(0))
+    per_type = waits.filter(F.col("w").isNotNull()).groupBy(*key, "w").agg(
+        F.count("*").alias("n"), F.min(waited).alias("lo"), F.max(waited).alias("hi"),
+        int_div(F.sum(waited), F.count("*")).alias("avg"),
+    ).select(
+        *key,
+        F.struct("w", F.concat_ws(" ", "w", _wait_label(F.col("n"), F.col("lo"), F.col("avg"), F.col("hi")))
+                 .alias("label")).alias("wl"),
+    )
+    return per_type.groupBy(*key).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list("wl")), lambda x: x["label"]), ", ").alias("waits")
+    )
+
+
+def task_summary(tasks: DataFrame) -> DataFrame:
+    """Per request and snapshot, from task rows: tasks, pending I/O, context switches and waits.
+
+    Waits are labelled as in ``task_wait_summary``; a runnable task counts as a
+    ``RUNNABLE`` wait. Read from the optional ``tasks`` export.
+    """
+    rows = tasks.dropDuplicates()
+    waits = rows.withColumn(
+        "w", F.when(F.upper("task_state") == "RUNNABLE", F.lit("RUNNABLE")).otherwise(F.col("wait_type"))
+    )
+    labels = _wait_labels(waits, ROW_KEY, "wait_duration_ms")
+    per_request = rows.groupBy(*ROW_KEY).agg(
+        F.count("*").alias("tasks"), F.sum("pending_io_count").alias("pending_io"),
+        F.sum("pending_io_bytes").alias("pending_io_bytes"), F.sum("context_switches").alias("context_switches"),
+    )
+    return per_request.join(labels, ROW_KEY, "left")
+
+
 def task_wait_summary(request_samples: DataFrame) -> DataFrame:
     """Per session and snapshot: its request rows (tasks), their I/O, and a time range per wait type.
 
@@ -170,18 +210,8 @@ def task_wait_summary(request_samples: DataFrame) -> DataFrame:
     )
     waits = rows.withColumn(
         "w", F.when(F.col("status") == "runnable", F.lit("RUNNABLE")).otherwise(F.col("wait_type"))
-    ).filter(F.col("w").isNotNull())
-    per_type = waits.groupBy("server_id", "collected_at", "session_id", "w").agg(
-        F.count("*").alias("n"), F.min("wait_ms").alias("lo"), F.max("wait_ms").alias("hi"),
-        int_div(F.sum("wait_ms"), F.count("*")).alias("avg"),
-    ).select(
-        "server_id", "collected_at", "session_id",
-        F.struct("w", F.concat_ws(" ", "w", _wait_label(F.col("n"), F.col("lo"), F.col("avg"), F.col("hi")))
-                 .alias("label")).alias("wl"),
-    )
-    labels = per_type.groupBy("server_id", "collected_at", "session_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list("wl")), lambda x: x["label"]), ", ").alias("waits")
     )
+    labels = _wait_labels(waits, ["server_id", "collected_at", "session_id"], "wait_ms")
     tasks = rows.groupBy("server_id", "collected_at", "session_id").agg(
         F.count("*").alias("tasks"), F.sum("reads").alias("reads"), F.sum("physical_reads").alias("physical_reads"),
         F.sum("writes").alias("writes"),

@@ -143,6 +143,11 @@ OPTIONAL_SCHEMAS: dict[str, str] = {
         "wait_type string, wait_duration_ms bigint, blocking_session_id bigint, "
         "resource_description string"
     ),
+    "tasks": (
+        "server_id bigint, collected_at timestamp_ntz, session_id bigint, request_id bigint, "
+        "exec_context_id bigint, task_state string, context_switches bigint, pending_io_count bigint, "
+        "pending_io_bytes bigint, wait_type string, wait_duration_ms bigint"
+    ),
     "transactions": (
         "server_id bigint, collected_at timestamp_ntz, session_id bigint, request_id bigint, "
         "transaction_id bigint, transaction_name string, database_id bigint, "

@@ -310,3 +310,23 @@ def test_wait_resource_labels(spark):
         66: "(100ms)OLEDB[LINKEDSRV:77]",
         67: "(1ms)WRITELOG",
     }
+
+
+def test_task_summary_labels_waits_per_request(spark):
+    from fleetlens.plans import waitinfo
+
+    rows = [
+        (1, T0, 51, 0, 0, "SUSPENDED", 10, 1, 8192, "CXPACKET", 40),
+        (1, T0, 51, 0, 1, "SUSPENDED", 5, 0, 0, "CXPACKET", 40),
+        (1, T0, 51, 0, 2, "RUNNABLE", 7, 2, 100, None, None),
+        (1, T0, 51, 0, 3, "SUSPENDED", 1, 0, 0, "PAGEIOLATCH_SH", 3),
+        (1, T0, 51, 0, 4, "SUSPENDED", 1, 0, 0, "PAGEIOLATCH_SH", 9),
+        (1, T0, 51, 0, 5, "SUSPENDED", 1, 0, 0, "PAGEIOLATCH_SH", 6),
+        (1, T0, 52, 0, 0, "RUNNING", 3, 0, 0, None, None),
+    ]
+    out = waitinfo.task_summary(spark.createDataFrame(rows, SCHEMAS["tasks"]))
+    got = {r.session_id: (r.tasks, r.pending_io, r.context_switches, r.waits) for r in out.collect()}
+    assert got == {
+        51: (6, 3, 25, "CXPACKET (40ms), PAGEIOLATCH_SH (3x: 3/6/9ms), RUNNABLE (0ms)"),
+        52: (1, 0, 3, None),
+    }
