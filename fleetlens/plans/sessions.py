@@ -79,10 +79,11 @@ def current_statement(request_samples: DataFrame, plan_cache_stats: DataFrame) -
     )
 
 
-def session_deltas(request_samples: DataFrame) -> DataFrame:
+def session_deltas(request_samples: DataFrame, signed: bool = False) -> DataFrame:
     """Change in a request's CPU, reads, physical reads and writes between consecutive snapshots.
 
-    A negative change (a counter that went backwards) is reported as null.
+    A negative change (a counter that went backwards) is reported as null, unless
+    ``signed`` asks to keep it.
     """
     counters = ["cpu_ms", "reads", "physical_reads", "writes"]
     rows = distinct_rows(
@@ -92,7 +93,7 @@ def session_deltas(request_samples: DataFrame) -> DataFrame:
 
     def delta(c: str) -> Column:
         d = F.col(c) - F.col(f"prev_{c}")
-        return F.when(d >= 0, d)
+        return d if signed else F.when(d >= 0, d)
 
     return pairs.select(
         *REQUEST_KEY, "prev_collected_at", "collected_at",

@@ -96,10 +96,13 @@ def test_memory_counters_convert_to_mb(spark):
     assert got == [
         ("MSSQL$SALES:Buffer Node", "Page life expectancy", "001", 3100, "seconds"),
         ("SQLServer:Buffer Manager", "Page life expectancy", "", 4200, "seconds"),
-        ("SQLServer:Buffer Manager", "Stolen Server Memory (KB)", "", 4, "MB"),
         ("SQLServer:Buffer Manager", "Stolen pages", "", 100, "MB"),
         ("SQLServer:Buffer Node", "Page life expectancy", "000", 3900, "seconds"),
+        ("SQLServer:Memory Manager", "Stolen Server Memory (KB)", "", 976, "MB"),
     ]
+    reads = counters.memory_counters(spark.createDataFrame(rows, SCHEMAS["perf_counters"]),
+                                     counters=[(":Buffer Manager", "Page reads/sec")]).collect()
+    assert [(r.counter_name, r.value, r.unit) for r in reads] == [("Page reads/sec", 77, None)]
 
 
 def test_worker_saturation(spark):

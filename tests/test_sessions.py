@@ -47,3 +47,20 @@ def test_top_wait_prefers_lock_waits(spark, sf001):
     df = sessions.run_top_wait(spark, sf001)
     assert df.count() == df.select("server_id", "collected_at", "session_id").distinct().count()
     assert df.filter("wait_type in ('CXPACKET','CXCONSUMER')").count() == 0
+
+
+def test_session_deltas_signed_keeps_negative_changes(spark):
+    from fleetlens.sources.tables import SCHEMAS
+
+    t0 = dt.datetime(2024, 3, 1, 12)
+    cols = [c.split()[0] for c in SCHEMAS["request_samples"].split(", ")]
+
+    def row(ts, cpu):
+        base = dict.fromkeys(cols)
+        base.update(server_id=1, collected_at=ts, session_id=51, request_id=0, status="running",
+                    started_at=t0, cpu_ms=cpu, reads=10, physical_reads=1, writes=2)
+        return tuple(base[c] for c in cols)
+
+    df = spark.createDataFrame([row(t0, 100), row(t0 + dt.timedelta(minutes=15), 40)], SCHEMAS["request_samples"])
+    assert [r.cpu_delta_ms for r in sessions.session_deltas(df).collect()] == [None]
+    assert [r.cpu_delta_ms for r in sessions.session_deltas(df, signed=True).collect()] == [-60]
