@@ -45,6 +45,26 @@ def null_safe_anti_join(df: DataFrame, existing: DataFrame, cols: Sequence[str])
     return df.join(ex, cond, "left_anti")
 
 
+def touched_partitions(stored: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows of ``stored`` in the partitions ``batch`` writes to; only they can hold its rows.
+
+    With one partition column the batch's distinct values (one per partition it
+    touches, so their number is bounded by the partitions, not the rows) become an
+    ``isin`` filter that prunes the scan to those folders; a history of years is not
+    read to append a day. With several columns a semi join on them is used instead.
+    """
+    keys = list(partition_by)
+    if len(keys) > 1:
+        return stored.join(batch.select(*keys).distinct(), keys, "left_semi")
+    key = keys[0]
+    values = [r[0] for r in batch.select(key).distinct().collect()]
+    present = [v for v in values if v is not None]
+    cond = F.col(key).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(key).isNull()
+    return stored.filter(cond)
+
+
 def append_new_rows(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), match_on: Sequence[str] | None = None
 ) -> int:
@@ -59,7 +79,10 @@ def append_new_rows(
     fresh = df
     exists = table_exists(spark, path)
     if exists:
-        fresh = null_safe_anti_join(df, spark.read.schema(df.schema).parquet(path), cols)
+        stored = spark.read.schema(df.schema).parquet(path)
+        if partition_by:
+            stored = touched_partitions(stored, df, partition_by)
+        fresh = null_safe_anti_join(df, stored, cols)
     fresh = fresh.cache()
     try:
         n = fresh.count()

@@ -53,3 +53,23 @@ def test_server_inventory_merge(spark, sf001, tmp_path):
     some = fleet.filter("server_id = 1001 and collected_at < '2024-03-05'")
     after = ingest.upsert_server_inventory(spark, some, dim)
     assert sorted(map(tuple, after.collect())) == before
+
+
+def test_appends_read_only_the_partitions_they_write(spark, tmp_path):
+    import datetime as dt
+
+    from fleetlens.sinks.tables import append_new_rows, touched_partitions
+
+    path = str(tmp_path / "history")
+    days = [dt.date(2024, 3, d) for d in (1, 2, 3)] + [None]
+    rows = [(i, day) for i, day in enumerate(days)]
+    schema = "v bigint, day date"
+    assert append_new_rows(spark.createDataFrame(rows, schema), path, partition_by=["day"]) == 4
+    batch = spark.createDataFrame([(1, dt.date(2024, 3, 2)), (9, dt.date(2024, 3, 2)), (3, None)], schema)
+    stored = touched_partitions(spark.read.schema(schema).parquet(path), batch, ["day"])
+    assert sorted((r.v, r.day) for r in stored.collect()) == [(1, dt.date(2024, 3, 2)), (3, None)]
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    assert append_new_rows(batch, path, partition_by=["day"]) == 1
+    assert append_new_rows(batch, path, partition_by=["day"]) == 0
+    assert spark.read.parquet(path).count() == 5
