@@ -133,10 +133,9 @@ def merge_partitions(
     left as they are; nothing is deleted from them.
     """
     spark = df.sparkSession
-    touched = df.select(partition_col).distinct()
     combined = df
     if table_exists(spark, path):
-        existing = spark.read.schema(df.schema).parquet(path).join(touched, partition_col, "left_semi")
+        existing = touched_partitions(spark.read.schema(df.schema).parquet(path), df, [partition_col])
         combined = existing.select(*df.columns).unionByName(df)
     overwrite_partitions(resolve(combined).select(*df.columns), path, partition_col)
 

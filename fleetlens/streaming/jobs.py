@@ -20,7 +20,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fleetlens.plans.logs import LOG_COLUMNS, NOISE_SUBSTRINGS, matches_any_substring, message_of
 from fleetlens.plans.sessions import PROGRESS_COMMANDS, SESSION_DELTAS_SQL
 from fleetlens.plans.waits import IDLE_WAITS, WAIT_DELTA_COLUMNS
-from fleetlens.sinks.tables import append_new_rows, merge_partitions, output_folder, overwrite_partitions
+from fleetlens.sinks.tables import (
+    append_new_rows, merge_partitions, output_folder, overwrite_partitions, touched_partitions,
+)
 from fleetlens.sources.tables import SCHEMAS
 from fleetlens.streaming.sources import stream_table
 from fleetlens.streaming.state import (
@@ -352,10 +354,9 @@ def log_digest_batch_writer(lines_path: str, digest_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select(*LOG_COLUMNS).withColumn("day", F.to_date("log_date"))
         append_new_rows(lines, lines_path, partition_by=["day"], match_on=LOG_COLUMNS)
-        touched = lines.select("day").distinct()
         spark = batch.sparkSession
-        stored = (
-            spark.read.schema(lines.schema).parquet(lines_path).join(touched, "day", "left_semi").select(*LOG_COLUMNS)
+        stored = touched_partitions(spark.read.schema(lines.schema).parquet(lines_path), lines, ["day"]).select(
+            *LOG_COLUMNS
         )
         overwrite_partitions(_digest_of_lines(stored), digest_path, "day")
 
