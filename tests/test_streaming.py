@@ -224,3 +224,7 @@ def test_files_delivered_twice_count_once(spark, sf001, tmp_path, table):
     else:
         expected = waits.run_wait_deltas(spark, sf001)
     _same(final, expected)
+
+
+def test_counter_delta_stream_on_odd_rows(spark, odd):
+    _same(jobs.run_stream_counter_deltas(spark, odd), waits.run_wait_deltas(spark, odd))
