@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -352,13 +353,17 @@ def log_digest_batch_writer(lines_path: str, digest_path: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(*LOG_COLUMNS).withColumn("day", F.to_date("log_date"))
-        append_new_rows(lines, lines_path, partition_by=["day"], match_on=LOG_COLUMNS)
-        spark = batch.sparkSession
-        stored = touched_partitions(spark.read.schema(lines.schema).parquet(lines_path), lines, ["day"]).select(
-            *LOG_COLUMNS
-        )
-        overwrite_partitions(_digest_of_lines(stored), digest_path, "day")
+        # The batch is read several times below; keep it so its stream plan runs once.
+        lines = batch.select(*LOG_COLUMNS).withColumn("day", F.to_date("log_date")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append_new_rows(lines, lines_path, partition_by=["day"], match_on=LOG_COLUMNS)
+            spark = batch.sparkSession
+            stored = touched_partitions(spark.read.schema(lines.schema).parquet(lines_path), lines, ["day"]).select(
+                *LOG_COLUMNS
+            )
+            overwrite_partitions(_digest_of_lines(stored), digest_path, "day")
+        finally:
+            lines.unpersist()
 
     return write
 
