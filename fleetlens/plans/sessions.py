@@ -105,6 +105,63 @@ def session_deltas(request_samples: DataFrame, signed: bool = False) -> DataFram
     )
 
 
+def session_deltas_extended(
+    request_samples: DataFrame,
+    task_space_usage: DataFrame | None = None,
+    tasks: DataFrame | None = None,
+    memory_grants: DataFrame | None = None,
+    signed: bool = False,
+) -> DataFrame:
+    """``session_deltas`` plus temp pages, context switches and query memory, where exported.
+
+    Each optional table is first reduced to one row per request and snapshot (temp
+    pages allocated and currently held, floored at 0; context switches summed over
+    tasks; used and peak grant memory in KB), joined to the request's snapshot row,
+    and then every counter is paired with the request's previous snapshot. As in
+    ``session_deltas`` a pair needs the same request and start time, and a negative
+    change is null unless ``signed``. Counters of a table not given are null.
+    """
+    counters = ["cpu_ms", "reads", "physical_reads", "writes"]
+    rows = distinct_rows(
+        request_samples.filter(F.col("status") != "sleeping").select(*REQUEST_KEY, "collected_at", *counters)
+    )
+    extras: list[str] = []
+    if task_space_usage is not None:
+        alloc = F.col("user_alloc_pages") + F.col("internal_alloc_pages")
+        held = alloc - F.col("user_dealloc_pages") - F.col("internal_dealloc_pages")
+        temp = distinct_rows(task_space_usage).groupBy(*SNAPSHOT_KEY).agg(
+            F.sum(alloc).alias("temp_allocated_pages"), F.greatest(F.sum(held), F.lit(0)).alias("temp_current_pages")
+        )
+        rows = rows.join(temp, SNAPSHOT_KEY, "left")
+        extras += ["temp_allocated_pages", "temp_current_pages"]
+    if tasks is not None:
+        switches = distinct_rows(tasks).groupBy(*SNAPSHOT_KEY).agg(F.sum("context_switches").alias("context_switches"))
+        rows = rows.join(switches, SNAPSHOT_KEY, "left")
+        extras.append("context_switches")
+    if memory_grants is not None:
+        memory = distinct_rows(memory_grants).groupBy(*SNAPSHOT_KEY).agg(
+            F.max("used_kb").alias("used_memory_kb"), F.max("max_used_kb").alias("peak_memory_kb")
+        )
+        rows = rows.join(memory, SNAPSHOT_KEY, "left")
+        extras += ["used_memory_kb", "peak_memory_kb"]
+    pairs = pair_with_previous(rows, keys=REQUEST_KEY, ts="collected_at", carry=[*counters, *extras],
+                               tiebreak=[*counters, *extras])
+
+    def delta(c: str) -> Column:
+        d = F.col(c) - F.col(f"prev_{c}")
+        return d if signed else F.when(d >= 0, d)
+
+    names = {"cpu_ms": "cpu_delta_ms", "reads": "reads_delta", "physical_reads": "physical_reads_delta",
+             "writes": "writes_delta"}
+    optional = ["temp_allocated_pages", "temp_current_pages", "context_switches", "used_memory_kb", "peak_memory_kb"]
+    return pairs.select(
+        *REQUEST_KEY, "prev_collected_at", "collected_at",
+        diff_ms("prev_collected_at", "collected_at").alias("interval_ms"),
+        *[delta(c).alias(n) for c, n in names.items()],
+        *[(delta(c) if c in extras else F.lit(None).cast("bigint")).alias(f"{c}_delta") for c in optional],
+    )
+
+
 def runtime_vs_average(request_samples: DataFrame, plan_cache_stats: DataFrame) -> DataFrame:
     """Each running statement's elapsed time beside its cached average elapsed time.
 

@@ -64,3 +64,30 @@ def test_session_deltas_signed_keeps_negative_changes(spark):
     df = spark.createDataFrame([row(t0, 100), row(t0 + dt.timedelta(minutes=15), 40)], SCHEMAS["request_samples"])
     assert [r.cpu_delta_ms for r in sessions.session_deltas(df).collect()] == [None]
     assert [r.cpu_delta_ms for r in sessions.session_deltas(df, signed=True).collect()] == [-60]
+
+
+def test_session_deltas_extended_pairs_optional_counters(spark):
+    from fleetlens.sources.tables import SCHEMAS
+
+    t0 = dt.datetime(2024, 3, 1, 12)
+    t1 = t0 + dt.timedelta(minutes=15)
+    cols = [c.split()[0] for c in SCHEMAS["request_samples"].split(", ")]
+
+    def row(ts, cpu):
+        base = dict.fromkeys(cols)
+        base.update(server_id=1, collected_at=ts, session_id=51, request_id=0, status="running",
+                    started_at=t0, cpu_ms=cpu, reads=10, physical_reads=1, writes=2)
+        return tuple(base[c] for c in cols)
+
+    reqs = spark.createDataFrame([row(t0, 100), row(t1, 160)], SCHEMAS["request_samples"])
+    space = spark.createDataFrame([(1, t0, 51, 0, 0, 10, 0, 5, 0), (1, t0, 51, 0, 1, 2, 0, 0, 0),
+                                   (1, t1, 51, 0, 0, 30, 25, 5, 5)], SCHEMAS["task_space_usage"])
+    tasks = spark.createDataFrame([(1, t0, 51, 0, 0, "RUNNING", 40, 0, 0, None, None),
+                                   (1, t1, 51, 0, 0, "RUNNING", 90, 0, 0, None, None)], SCHEMAS["tasks"])
+    grants = spark.createDataFrame([(1, t0, 51, 0, 800, 800, 300, 400, 0, 2, 2, 0),
+                                    (1, t1, 51, 0, 800, 800, 200, 600, 0, 2, 2, 0)], SCHEMAS["memory_grants"])
+    (r,) = sessions.session_deltas_extended(reqs, space, tasks, grants).collect()
+    assert (r.cpu_delta_ms, r.temp_allocated_pages_delta, r.temp_current_pages_delta) == (60, 18, None)
+    assert (r.context_switches_delta, r.used_memory_kb_delta, r.peak_memory_kb_delta) == (50, None, 200)
+    (s,) = sessions.session_deltas_extended(reqs, space, signed=True).collect()
+    assert (s.temp_current_pages_delta, s.context_switches_delta) == (-12, None)
