@@ -71,6 +71,8 @@ def append_new_rows(
     """Append the rows of ``df`` that ``path`` does not hold yet (compared on ``match_on``, default all columns).
 
     Returns the number of rows appended. ``df`` should already be free of repeats.
+    With ``partition_by``, only the partitions ``df`` writes to are compared, so the
+    partition values must follow from the compared columns (a day taken from a time).
     A table that does not exist yet is created, empty if need be, so readers always
     find it with its schema.
     """
