@@ -435,11 +435,17 @@ def replica_alerts(health: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def alerts(errorlog_lines: DataFrame, replica_health: DataFrame, rules: DataFrame) -> DataFrame:
-    """Batch twin of the alert stream: alert rows from distinct log lines and replica polls."""
-    return log_alerts(errorlog_lines.select(*LOG_COLUMNS).dropDuplicates(), rules).unionByName(
+def alerts(
+    errorlog_lines: DataFrame, replica_health: DataFrame, rules: DataFrame, suspect_pages: DataFrame | None = None
+) -> DataFrame:
+    """Batch twin of the alert stream: alert rows from distinct log lines and replica polls.
+
+    With ``suspect_pages`` (an optional export) its pages awaiting repair are added.
+    """
+    out = log_alerts(errorlog_lines.select(*LOG_COLUMNS).dropDuplicates(), rules).unionByName(
         replica_alerts(replica_health.dropDuplicates(), rules)
     )
+    return out if suspect_pages is None else out.unionByName(suspect_page_alerts(suspect_pages))
 
 
 # Suspect-page event types still awaiting repair: an 823/824 error other than the two
@@ -472,8 +478,14 @@ def suspect_page_alerts(suspect_pages: DataFrame, delay: str = "1 hour") -> Data
     )
 
 
-def alerts_stream(log_stream: DataFrame, replica_stream: DataFrame, rules: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Alert rows as lines and polls arrive: each distinct row once, joined to the static rules table."""
+def alerts_stream(
+    log_stream: DataFrame, replica_stream: DataFrame, rules: DataFrame, delay: str = "1 hour",
+    pages_stream: DataFrame | None = None,
+) -> DataFrame:
+    """Alert rows as lines and polls arrive: each distinct row once, joined to the static rules table.
+
+    With ``pages_stream`` (suspect pages as a stream) its alerts join the same output.
+    """
     lines = (
         log_stream.select(*LOG_COLUMNS).withColumn("_et", event_time("log_date")).withWatermark("_et", delay)
         .dropDuplicatesWithinWatermark(LOG_COLUMNS).select(*LOG_COLUMNS)
@@ -483,7 +495,8 @@ def alerts_stream(log_stream: DataFrame, replica_stream: DataFrame, rules: DataF
         replica_stream.withColumn("_et", event_time("collected_at")).withWatermark("_et", delay)
         .dropDuplicatesWithinWatermark(cols).select(*cols)
     )
-    return log_alerts(lines, rules).unionByName(replica_alerts(health, rules))
+    out = log_alerts(lines, rules).unionByName(replica_alerts(health, rules))
+    return out if pages_stream is None else out.unionByName(suspect_page_alerts(pages_stream, delay))
 
 
 def run_stream_alerts(spark: SparkSession, root: str) -> DataFrame:

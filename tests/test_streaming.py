@@ -228,3 +228,16 @@ def test_files_delivered_twice_count_once(spark, sf001, tmp_path, table):
 
 def test_counter_delta_stream_on_odd_rows(spark, odd):
     _same(jobs.run_stream_counter_deltas(spark, odd), waits.run_wait_deltas(spark, odd))
+
+
+def test_alerts_add_suspect_pages_when_given(spark, sf001):
+    import datetime as dt
+
+    pages = spark.createDataFrame([(1, 5, "sales", 1, 77, 2, 3, dt.datetime(2024, 3, 1))], SCHEMAS["suspect_pages"])
+    log = read_table(spark, sf001, "errorlog_lines")
+    replicas = read_table(spark, sf001, "replica_health")
+    rules = jobs.alert_rules(spark)
+    plain = jobs.alerts(log, replicas, rules)
+    both = jobs.alerts(log, replicas, rules, pages)
+    assert both.count() == plain.count() + 1
+    assert [r.detail for r in both.filter("rule = 'suspect_page'").collect()] == ["sales:1:77"]
