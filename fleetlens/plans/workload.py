@@ -57,11 +57,24 @@ def top_queries_last_cpu(plan_cache_stats: DataFrame, n: int = 10) -> DataFrame:
     return _top_by(plan_cache_stats, F.col("last_cpu_us"), "last_cpu_us", n)
 
 
-def top_queries_io(plan_cache_stats: DataFrame, metric: str = "logical_reads", n: int = 10) -> DataFrame:
-    """Per server, the statements with the most total logical reads (or ``logical_writes``)."""
-    if metric not in ("logical_reads", "logical_writes"):
-        raise ValueError(f"metric must be logical_reads or logical_writes, not {metric!r}")
-    return _top_by(plan_cache_stats, F.col(metric), metric, n)
+def top_queries_io(
+    plan_cache_stats: DataFrame, metric: str = "logical_reads", n: int = 10, database: str | None = None
+) -> DataFrame:
+    """Per server, the statements with the most total logical reads.
+
+    ``metric`` may instead be ``logical_writes`` (total writes) or ``avg_logical_reads``
+    (whole reads per execution); ``database`` limits the ranking to one database.
+    """
+    measures = {
+        "logical_reads": F.col("logical_reads"),
+        "logical_writes": F.col("logical_writes"),
+        "avg_logical_reads": int_div("logical_reads", "executions"),
+    }
+    if metric not in measures:
+        raise ValueError(f"metric must be one of {sorted(measures)}, not {metric!r}")
+    if database is not None:
+        plan_cache_stats = plan_cache_stats.filter(F.col("database_name") == database)
+    return _top_by(plan_cache_stats, measures[metric], metric, n)
 
 
 def expensive_queries(

@@ -32,3 +32,20 @@ def test_routine_search_finds_pattern(spark, sf001):
     for r in rows:
         assert r.objects and all("." in o for o in r.objects)
         assert r.created_at is not None
+
+
+def test_top_queries_io_by_average_within_one_database(spark, sf001):
+    from fleetlens.sources import read_table
+
+    stats = read_table(spark, sf001, "plan_cache_stats")
+    db = stats.select("database_name").first()[0]
+    got = workload.top_queries_io(stats, metric="avg_logical_reads", n=3, database=db).collect()
+    latest = workload.latest_statements(stats.filter(stats.database_name == db)).collect()
+    by_server = {}
+    for r in latest:
+        avg = r.logical_reads // r.executions if r.executions else None
+        by_server.setdefault(r.server_id, []).append(avg)
+    for r in got:
+        best = sorted((v for v in by_server[r.server_id] if v is not None), reverse=True)
+        assert r.avg_logical_reads == best[r.rank - 1]
+    assert got
