@@ -32,11 +32,14 @@ def not_sleeping(request_samples: DataFrame) -> Column:
     return F.col("status") != "sleeping"
 
 
-def active_requests(request_samples: DataFrame, user_only: bool = False) -> DataFrame:
+def active_requests(
+    request_samples: DataFrame, user_only: bool = False, collector_program: str | None = None
+) -> DataFrame:
     """Running requests per snapshot with who ran them, CPU, I/O and whole elapsed seconds.
 
     Idle sessions (status sleeping, or no request id) are not requests. ``user_only``
-    drops the job agent's own sessions (program names starting ``SQLAgent``).
+    drops the job agent's own sessions (program names starting ``SQLAgent``);
+    ``collector_program`` drops the sessions of the program that took the snapshots.
     Rows are sorted by CPU, highest first, within each snapshot.
     """
     rows = request_samples.filter(
@@ -44,6 +47,8 @@ def active_requests(request_samples: DataFrame, user_only: bool = False) -> Data
     )
     if user_only:
         rows = rows.filter(~F.col("program_name").startswith("SQLAgent"))
+    if collector_program is not None:
+        rows = rows.filter(~F.col("program_name").eqNullSafe(F.lit(collector_program)))
     out = rows.select(
         "server_id", "collected_at", "session_id", "request_id", "status", "command", "login_name",
         "host_name", "program_name", "database_name", "cpu_ms", "reads", "writes",

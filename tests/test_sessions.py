@@ -91,3 +91,14 @@ def test_session_deltas_extended_pairs_optional_counters(spark):
     assert (r.context_switches_delta, r.used_memory_kb_delta, r.peak_memory_kb_delta) == (50, None, 200)
     (s,) = sessions.session_deltas_extended(reqs, space, signed=True).collect()
     assert (s.temp_current_pages_delta, s.context_switches_delta) == (-12, None)
+
+
+def test_active_requests_can_drop_the_collector(spark, sf001):
+    from fleetlens.sources import read_table
+
+    rows = read_table(spark, sf001, "request_samples")
+    program = rows.filter("status <> 'sleeping' AND request_id IS NOT NULL").select("program_name").first()[0]
+    every = sessions.active_requests(rows)
+    kept = sessions.active_requests(rows, collector_program=program)
+    assert kept.filter(kept.program_name == program).count() == 0
+    assert kept.count() == every.count() - every.filter(every.program_name == program).count()
