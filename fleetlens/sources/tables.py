@@ -199,6 +199,11 @@ OPTIONAL_SCHEMAS: dict[str, str] = {
         "server_id bigint, collected_at timestamp_ntz, session_id bigint, request_id bigint, "
         "start_time timestamp_ntz, event_type string, event_info string"
     ),
+    "databases": (
+        "server_id bigint, collected_at timestamp_ntz, database_id bigint, database_name string, "
+        "state string, recovery_model string, compatibility_level int, page_verify_option string, "
+        "is_read_only boolean, log_reuse_wait string"
+    ),
     "suspect_pages": (
         "server_id bigint, database_id bigint, database_name string, file_id bigint, page_id bigint, "
         "event_type int, error_count bigint, last_update_date timestamp_ntz"

@@ -141,3 +141,22 @@ def test_schema_free_space_rounds_half_up(spark):
         (1, "sales", 4.5, round(free / mb + 1e-12, 2), round(free / used * 100 + 1e-12, 2)),
         (2, "sales", 0.0, 0.0, 33.33),
     ]
+
+
+def test_database_settings_audit(spark):
+    rows = [
+        (1, T0, 5, "sales", "ONLINE", "FULL", 130, "CHECKSUM", False, "NOTHING"),
+        (1, T0, 6, "hr", "ONLINE", "SIMPLE", 120, "TORN_PAGE_DETECTION", False, "LOG_BACKUP"),
+        (1, T0, 7, "archive", "ONLINE", "FULL", 130, "CHECKSUM", True, "NOTHING"),
+        (1, T0, 8, "old", "OFFLINE", None, None, None, None, None),
+        (1, T0, 2, "tempdb", "ONLINE", "SIMPLE", 130, "CHECKSUM", False, "NOTHING"),
+        (1, T0 - dt.timedelta(days=1), 5, "sales", "ONLINE", "SIMPLE", 100, "NONE", False, "NOTHING"),
+    ]
+    out = storage.database_settings_audit(spark.createDataFrame(rows, SCHEMAS["databases"]))
+    got = sorted((r.database_name, r.wrong_compatibility, r.wrong_page_verify, r.wrong_recovery, r.read_only,
+                  r.not_online, r.log_reuse_wait) for r in out.collect())
+    assert got == [
+        ("archive", False, False, False, True, False, "NOTHING"),
+        ("hr", True, True, True, False, False, "LOG_BACKUP"),
+        ("old", False, False, False, False, True, None),
+    ]
