@@ -204,6 +204,7 @@ OPTIONAL_SCHEMAS: dict[str, str] = {
         "state string, recovery_model string, compatibility_level int, page_verify_option string, "
         "is_read_only boolean, log_reuse_wait string"
     ),
+    "ring_buffers": "server_id bigint, collected_at timestamp_ntz, ms_ticks bigint, timestamp bigint, record string",
     "suspect_pages": (
         "server_id bigint, database_id bigint, database_name string, file_id bigint, page_id bigint, "
         "event_type int, error_count bigint, last_update_date timestamp_ntz"

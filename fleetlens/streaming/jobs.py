@@ -25,6 +25,7 @@ from fleetlens.sinks.tables import (
     append_new_rows, merge_partitions, output_folder, overwrite_partitions, touched_partitions,
 )
 from fleetlens.sources.tables import SCHEMAS
+from fleetlens.sources.xmlevents import scheduler_monitor_records
 from fleetlens.streaming.sources import stream_table
 from fleetlens.streaming.state import (
     NULL_ID, STATE_BUCKETS, concat_batches, nullable, pair_in_bucket, pair_times, state_bucket, state_schema, to_us,
@@ -36,6 +37,11 @@ def event_time(col: str) -> F.Column:
     return F.col(col).cast("timestamp")
 
 
+def event_time_of(value: F.Column) -> F.Column:
+    """``event_time`` of an expression rather than a column name."""
+    return value.cast("timestamp")
+
+
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -692,6 +698,60 @@ def run_stream_cpu_windows(spark: SparkSession, root: str) -> DataFrame:
     ).parquet(f"{out}/table").select(*CPU_WINDOW_COLUMNS)
 
 
+# ---------------------------------------------------------------- CPU windows from scheduler records
+
+SCHEDULER_WINDOW_COLUMNS = ["server_id", "window_start", "window_end", "records", "database_pct", "idle_pct",
+                            "other_pct"]
+
+
+def _mean_of(records: str, field: str) -> F.Column:
+    """Mean of a struct field over an array of records, skipping nulls; null when all are null."""
+    total = F.aggregate(records, F.lit(0).cast("bigint"), lambda acc, r: acc + F.coalesce(r[field].cast("bigint"), F.lit(0)))
+    known = F.aggregate(records, F.lit(0).cast("bigint"), lambda acc, r: acc + F.when(r[field].isNotNull(), 1).otherwise(0))
+    return F.when(known > 0, total.cast("double") / known)
+
+
+def scheduler_cpu_windows(ring_buffers: DataFrame, size: str = "60 minutes", slide: str = "15 minutes") -> DataFrame:
+    """Database, idle and other CPU percent per server over sliding windows of scheduler-monitor records.
+
+    Works on a batch or a stream of the optional ``ring_buffers`` export. A record
+    happened ``ms_ticks - timestamp`` ms before its poll; consecutive polls repeat
+    records, so each window keeps the set of distinct records (record id and
+    figures, at most one per minute of the window) and averages their figures.
+    ``other_pct`` is CPU used outside the database: ``100 - idle - database``.
+    """
+    recs = scheduler_monitor_records(ring_buffers.select("server_id", "collected_at", "ms_ticks", "timestamp", "record"))
+    at = F.timestamp_add("MILLISECOND", F.col("timestamp") - F.col("ms_ticks"), F.col("collected_at"))
+    rows = recs.select("server_id", "record_id", "process_pct", "system_idle_pct", event_time_of(at).alias("_et"))
+    if rows.isStreaming:
+        rows = rows.withWatermark("_et", size)
+    agg = rows.groupBy("server_id", F.window("_et", size, slide).alias("w")).agg(
+        F.collect_set(F.struct("record_id", "process_pct", "system_idle_pct")).alias("recs")
+    )
+    database = _mean_of("recs", "process_pct")
+    idle = _mean_of("recs", "system_idle_pct")
+    return agg.select(
+        "server_id",
+        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        F.size("recs").cast("bigint").alias("records"),
+        database.alias("database_pct"), idle.alias("idle_pct"),
+        (F.lit(100.0) - idle - database).alias("other_pct"),
+        F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("_day"),
+    )
+
+
+def start_scheduler_cpu_windows(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the windows of a ring-buffer stream current in ``folder/table`` (latest figures per window)."""
+    writer = (
+        scheduler_cpu_windows(stream).writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(upsert_latest_writer(f"{folder}/table", ["server_id", "window_start"], ["records"], "_day"))
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 # DuckDB statements of the streams' final tables.
 STREAM_SNAPSHOT_INGEST_SQL = "SELECT DISTINCT * FROM request_samples"
 

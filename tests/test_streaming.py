@@ -241,3 +241,66 @@ def test_alerts_add_suspect_pages_when_given(spark, sf001):
     both = jobs.alerts(log, replicas, rules, pages)
     assert both.count() == plain.count() + 1
     assert [r.detail for r in both.filter("rule = 'suspect_page'").collect()] == ["sales:1:77"]
+
+
+def _scheduler_record(rid, idle, proc):
+    # A made-up scheduler-monitor record in the shape the server writes.
+    proc_el = "" if proc is None else f"<ProcessUtilization>{proc}</ProcessUtilization>"
+    return (f'<Record id="{rid}" type="RING_BUFFER_SCHEDULER_MONITOR"><SchedulerMonitorEvent><SystemHealth>'
+            f"<SystemIdle>{idle}</SystemIdle>{proc_el}</SystemHealth></SchedulerMonitorEvent></Record>")
+
+
+def test_scheduler_cpu_windows_stream_equals_batch_and_brute_force(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    rng = random.Random(41)
+    t0 = dt.datetime(2024, 3, 1, 22, 0)
+    figures, rows = {}, []
+    for server in (1, 2):
+        for minute in range(0, 240):
+            idle = rng.randrange(0, 90)
+            figures[(server, minute)] = (idle, None if minute % 17 == 0 else rng.randrange(0, 100 - idle))
+        # A poll every 10 minutes returns the records of the last 20 minutes, so each is seen twice.
+        for poll in range(10, 250, 10):
+            ticks = 10_000_000 + poll * 60_000
+            for minute in range(max(0, poll - 20), min(poll, 240)):
+                idle, proc = figures[(server, minute)]
+                rows.append((server, t0 + dt.timedelta(minutes=poll), ticks, ticks - (poll - minute) * 60_000,
+                             _scheduler_record(1000 * server + minute, idle, proc)))
+    ring = spark.createDataFrame(rows, SCHEMAS["ring_buffers"])
+    batch = jobs.scheduler_cpu_windows(ring).select(*jobs.SCHEDULER_WINDOW_COLUMNS)
+
+    want = {}
+    for (server, minute), (idle, proc) in figures.items():
+        at = t0 + dt.timedelta(minutes=minute)
+        first = at.replace(minute=at.minute - at.minute % 15) - dt.timedelta(minutes=45)
+        for k in range(4):
+            start = first + dt.timedelta(minutes=15 * k)
+            want.setdefault((server, start), []).append((idle, proc))
+    got = {(r.server_id, r.window_start): r for r in batch.collect()}
+    assert set(got) == set(want)
+    for key, recs in want.items():
+        procs = [p for _, p in recs if p is not None]
+        r = got[key]
+        assert r.records == len(recs)
+        assert abs(r.idle_pct - sum(i for i, _ in recs) / len(recs)) < 1e-9
+        assert (r.database_pct is None) == (not procs)
+        if procs:
+            assert abs(r.database_pct - sum(procs) / len(procs)) < 1e-9
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    ring.filter(F.col("collected_at") < t0 + dt.timedelta(hours=2)).coalesce(1).write.parquet(f"{landing}/a")
+    stream_src = str(tmp_path / "src")
+    os.makedirs(stream_src)
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["ring_buffers"]).option("maxFilesPerTrigger", 1).parquet(stream_src)
+        jobs._finish(jobs.start_scheduler_cpu_windows(stream, out))
+        return spark.read.parquet(f"{out}/table").select(*jobs.SCHEDULER_WINDOW_COLUMNS)
+
+    ring.filter(F.col("collected_at") >= t0 + dt.timedelta(hours=2)).coalesce(1).write.parquet(f"{landing}/b")
+    _feed(spark, [f"{landing}/a"], stream_src)
+    run()
+    _feed(spark, [f"{landing}/b"], stream_src)
+    _same(run(), batch)
