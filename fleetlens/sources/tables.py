@@ -103,6 +103,10 @@ OPTIONAL_SCHEMAS: dict[str, str] = {
         "server_id bigint, database_id bigint, hobt_id bigint, allocation_unit_id bigint, "
         "object_id bigint, index_id bigint, index_name string"
     ),
+    "partition_stats": (
+        "server_id bigint, database_id bigint, object_id bigint, index_id bigint, partition_number bigint, "
+        "row_count bigint, used_pages bigint, reserved_pages bigint"
+    ),
     "missing_index_details": (
         "server_id bigint, collected_at timestamp_ntz, database_id bigint, index_handle bigint, "
         "group_handle bigint, statement string, equality_columns string, "

@@ -141,3 +141,25 @@ def test_ownership_audit(spark):
         ("sysadmin", "CORP\\bob", "CORP\\bob"),
         ("sysadmin", "sa", "sa"),
     ]
+
+
+def test_largest_catalog_tables_group_by_object(spark):
+    objects = [(1, 5, 100, "dbo", "orders", "U"), (1, 5, 200, "sales", "orders", "U"), (1, 5, 300, "dbo", "v", "V"),
+               (1, 5, 400, "dbo", "tiny", "U")]
+    stats = [
+        (1, 5, 100, 1, 1, 1000, 900, 1000), (1, 5, 100, 1, 2, 500, 400, 500), (1, 5, 100, 2, 1, 1500, 100, 200),
+        (1, 5, 200, 0, 1, 70, 2000, 2048),
+        (1, 5, 300, 1, 1, 5, 9999, 9999),
+        (1, 5, 400, 1, 1, 1, 1, 8),
+    ]
+    out = indexes.largest_catalog_tables(
+        spark.createDataFrame(stats, SCHEMAS["partition_stats"]), spark.createDataFrame(objects, SCHEMAS["catalog_objects"]),
+        n=2,
+    )
+    got = [(r.rank, r.schema_name, r.table_name, r.row_count, r.reserved_pages, r.mb) for r in out.orderBy("rank").collect()]
+    assert got == [(1, "sales", "orders", 70, 2048, 16), (2, "dbo", "orders", 1500, 1700, 13)]
+    by_used = indexes.largest_catalog_tables(
+        spark.createDataFrame(stats, SCHEMAS["partition_stats"]), spark.createDataFrame(objects, SCHEMAS["catalog_objects"]),
+        n=1, by="used",
+    ).collect()
+    assert [(r.table_name, r.schema_name, r.mb) for r in by_used] == [("orders", "sales", 15)]
