@@ -19,6 +19,9 @@ from fleetlens.sources import read_table
 # Display names of backup kinds; other codes are shown as stored.
 KIND_NAMES = {"D": "Full", "I": "Differential", "L": "Log"}
 
+# Display names of restore kinds; other codes are shown as stored.
+RESTORE_KIND_NAMES = {"D": "Database", "F": "File", "I": "Differential", "L": "Log"}
+
 # System databases that are not user databases.
 SYSTEM_DATABASES = ("master", "tempdb", "model", "msdb")
 
@@ -221,6 +224,31 @@ def largest_backups(backup_sets: DataFrame, n: int = 10) -> DataFrame:
     return top_with_ties(backups, "size_bytes", n)
 
 
+def restore_log(restores: DataFrame, backup_sets: DataFrame, database: str | None = None) -> DataFrame:
+    """Who restored what, when, from which device to which file, newest restore first.
+
+    One row per restore, source device of the restored backup and destination file.
+    Restore kinds are named (database, file, differential, log); unknown codes pass
+    through. ``database`` limits the log to one destination database. Read from the
+    optional ``restores`` export with the backup history.
+    """
+    rs = distinct_rows(restores)
+    if database is not None:
+        rs = rs.filter(F.col("destination_database") == database)
+    devices = distinct_rows(backup_sets).select("server_id", "backup_id", F.explode("devices").alias("source_device"))
+    kind = F.col("restore_type")
+    for code, name in reversed(list(RESTORE_KIND_NAMES.items())):
+        kind = F.when(F.col("restore_type") == code, F.lit(name)).otherwise(kind)
+    return (
+        rs.join(devices, ["server_id", "backup_id"], "inner")
+        .select(
+            "server_id", "restore_id", "destination_database", kind.alias("restore_kind"), "restore_date",
+            "source_device", F.explode("destination_files").alias("restore_file"), "user_name",
+        )
+        .orderBy(F.col("restore_id").desc(), "server_id", "source_device", "restore_file")
+    )
+
+
 def restore_history(backup_sets: DataFrame) -> DataFrame:
     """What restoring each backup involves: who took it, when, which devices to read and which files result.
 

@@ -209,6 +209,10 @@ OPTIONAL_SCHEMAS: dict[str, str] = {
         "is_read_only boolean, log_reuse_wait string"
     ),
     "ring_buffers": "server_id bigint, collected_at timestamp_ntz, ms_ticks bigint, timestamp bigint, record string",
+    "restores": (
+        "server_id bigint, restore_id bigint, restore_date timestamp_ntz, destination_database string, "
+        "user_name string, restore_type string, backup_id bigint, destination_files array<string>"
+    ),
     "suspect_pages": (
         "server_id bigint, database_id bigint, database_name string, file_id bigint, page_id bigint, "
         "event_type int, error_count bigint, last_update_date timestamp_ntz"
