@@ -230,3 +230,19 @@ def lock_documents(locks: DataFrame, objects: DataFrame | None = None, partition
         F.dense_rank().over(sessions).alias("session_number"),
         F.to_xml(F.struct(F.col("databases").alias("Database")), {"rowTag": "Databases"}).alias("locks"),
     )
+
+
+def lock_holders(locks: DataFrame, database: str | None = None) -> DataFrame:
+    """Sessions holding or awaiting locks, per snapshot and database, with their lock counts.
+
+    ``database`` limits the list to one database. ``waiting`` is true when any of the
+    session's locks there is not yet granted.
+    """
+    rows = distinct_rows(locks).filter(F.col("database_name").isNotNull())
+    if database is not None:
+        rows = rows.filter(F.col("database_name") == database)
+    return rows.groupBy("server_id", "collected_at", "database_name", "session_id").agg(
+        F.count("*").alias("locks"),
+        F.max(F.col("request_status") != "GRANT").alias("waiting"),
+        F.sort_array(F.collect_set("request_mode")).alias("modes"),
+    )

@@ -330,3 +330,15 @@ def test_task_summary_labels_waits_per_request(spark):
         51: (6, 3, 25, "CXPACKET (40ms), PAGEIOLATCH_SH (3x: 3/6/9ms), RUNNABLE (0ms)"),
         52: (1, 0, 3, None),
     }
+
+
+def test_lock_holders_per_database(spark):
+    rows = [
+        (1, T0, 51, 0, 5, "sales", "DATABASE", "", 0, "S", "GRANT", 1),
+        (1, T0, 51, 0, 5, "sales", "KEY", "(aa)", 7001, "X", "GRANT", 1),
+        (1, T0, 52, 0, 5, "sales", "KEY", "(aa)", 7001, "U", "WAIT", 1),
+        (1, T0, 53, 0, 6, "hr", "DATABASE", "", 0, "S", "GRANT", 1),
+    ]
+    out = locks.lock_holders(spark.createDataFrame(rows, SCHEMAS["locks"]), database="sales")
+    got = sorted((r.session_id, r.locks, r.waiting, r.modes) for r in out.collect())
+    assert got == [(51, 2, False, ["S", "X"]), (52, 1, True, ["U"])]
