@@ -7,7 +7,7 @@ use each server's latest poll; growth reports pair consecutive polls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import exact_ratio, int_div, safe_ratio
@@ -154,6 +154,50 @@ def database_settings_audit(
     return checked.filter(any_flag)
 
 
+def normalised_path(path: Column) -> Column:
+    """A file path compared the way Windows file systems do: case-insensitive, either slash.
+
+    ``D:\\DATA\\a.mdf``, ``d:/data/a.mdf`` and ``file:/D:/DATA/a.mdf`` become the same text.
+    """
+    p = F.lower(F.regexp_replace(path, r"\\", "/"))
+    p = F.regexp_replace(p, r"^file:", "")
+    p = F.regexp_replace(p, r"^/+([a-z]:/)", "$1")
+    return F.regexp_replace(p, r"/{2,}", "/")
+
+
+def reconcile_files(expected: DataFrame, db_file_sizes: DataFrame, listing: DataFrame) -> DataFrame:
+    """Whether each expected database is attached and its data and log files exist on disk.
+
+    ``expected`` lists ``server_id, database_name, data_path, log_path``; a database
+    is attached when the server's latest file poll names it (ignoring case), and a
+    file exists when the listing (``path``, as from ``sources.errorlog.list_files``)
+    holds the same path after normalisation. The listing is reduced to its distinct
+    paths before the joins.
+    """
+    attached = (
+        latest_poll(db_file_sizes).select("server_id", F.lower(F.rtrim("database_name")).alias("_db")).distinct()
+        .withColumn("attached", F.lit(True))
+    )
+    on_disk = listing.select(normalised_path(F.col("path")).alias("_path")).distinct()
+    data = on_disk.select(F.col("_path").alias("_data"), F.lit(True).alias("data_file_exists"))
+    log = on_disk.select(F.col("_path").alias("_log"), F.lit(True).alias("log_file_exists"))
+    keyed = expected.select(
+        "*", F.lower(F.rtrim("database_name")).alias("_db"),
+        normalised_path(F.col("data_path")).alias("_data"), normalised_path(F.col("log_path")).alias("_log"),
+    )
+    return (
+        keyed.join(attached, ["server_id", "_db"], "left")
+        .join(data, "_data", "left")
+        .join(log, "_log", "left")
+        .select(
+            "server_id", "database_name",
+            F.coalesce("attached", F.lit(False)).alias("attached"),
+            "data_path", F.coalesce("data_file_exists", F.lit(False)).alias("data_file_exists"),
+            "log_path", F.coalesce("log_file_exists", F.lit(False)).alias("log_file_exists"),
+        )
+    )
+
+
 def schema_free_space(table_sizes: DataFrame) -> DataFrame:
     """Per schema: data plus index MB, free MB, and free as a percent of data plus index.
 

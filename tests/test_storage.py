@@ -38,3 +38,24 @@ def test_largest_folders_ranks_within_server(spark, sf001):
         ranked.sort(key=lambda r: r.rank)
         assert [r.rank for r in ranked] == list(range(1, len(ranked) + 1))
         assert all(a.size_mb >= b.size_mb for a, b in zip(ranked, ranked[1:]))
+
+
+def test_reconcile_files_with_a_listing(spark):
+    import datetime as dt
+
+    from fleetlens.sources.tables import SCHEMAS
+
+    t0 = dt.datetime(2024, 3, 1)
+    polls = [(1, t0, 5, "Sales", "ONLINE", "FULL", 1, 0, "s", "D:\\DATA\\sales.mdf", "D:", 1, 1, 1, 1, 1),
+             (1, t0 - dt.timedelta(days=1), 6, "gone", "ONLINE", "FULL", 1, 0, "g", "D:\\DATA\\gone.mdf", "D:", 1, 1, 1, 1, 1)]
+    # Paths below are made up for the test.
+    expected = spark.createDataFrame([
+        (1, "sales", "D:\\DATA\\sales.mdf", "E:\\LOG\\sales_log.ldf"),
+        (1, "gone", "D:\\DATA\\gone.mdf", "E:\\LOG\\gone_log.ldf"),
+        (2, "test", "D:\\DATA\\test.mdf", "E:\\LOG\\test_log.ldf"),
+    ], "server_id bigint, database_name string, data_path string, log_path string")
+    listing = spark.createDataFrame([("file:/D:/DATA/Sales.MDF", 10), ("file:/E:/LOG/gone_log.ldf", 10),
+                                     ("file:/D:/DATA/test.mdf", 10)], "path string, length bigint")
+    out = storage.reconcile_files(expected, spark.createDataFrame(polls, SCHEMAS["db_file_sizes"]), listing)
+    got = sorted((r.server_id, r.database_name, r.attached, r.data_file_exists, r.log_file_exists) for r in out.collect())
+    assert got == [(1, "gone", False, False, True), (1, "sales", True, True, False), (2, "test", False, True, False)]
