@@ -11,7 +11,7 @@ partitions and needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Ring-buffer target: events with their name, time attribute and named data values.
@@ -108,3 +108,29 @@ def scheduler_monitor_records(df: DataFrame, xml_col: str = "record") -> DataFra
         .select(*keep, "record_id", F.col("_h.SystemIdle").alias("system_idle_pct"),
                 F.col("_h.ProcessUtilization").alias("process_pct"))
     )
+
+
+# One ``<event>`` element of an event file: name, time attribute and named data values.
+EVENT_FILE_SCHEMA = "_name string, _timestamp string, data array<struct<_name string, value string>>"
+
+
+def read_event_files(spark: SparkSession, path: str) -> DataFrame:
+    """Events saved as XML files (one ``<event>`` element per event), one row per event.
+
+    The XML source splits the files on ``<event>`` elements, so large files are read
+    in parallel. Columns match ``ring_buffer_events``: ``event_name``, ``event_time``
+    and ``event_data``, plus ``file`` (the file each event came from).
+    """
+    raw = (
+        spark.read.format("xml").option("rowTag", "event").option("valueTag", "value")
+        .schema(EVENT_FILE_SCHEMA).load(path)
+    )
+    data = F.col("data")
+    return raw.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_name").alias("event_name"),
+        iso_time(F.coalesce(_data_value(data, "timestamp"), F.col("_timestamp"))).alias("event_time"),
+        F.map_from_entries(
+            F.transform(F.filter(data, lambda d: d["_name"].isNotNull()), lambda d: F.struct(d["_name"], d["value"]))
+        ).alias("event_data"),
+    )

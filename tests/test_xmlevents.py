@@ -68,3 +68,24 @@ def test_scheduler_records_and_cpu_history(spark):
         (1, 2, 2, dt.datetime(2024, 3, 1, 11, 59), None, 70, None),
         (2, 1, 9, dt.datetime(2024, 3, 1, 11, 59, 59), 50, 50, 0),
     ]
+
+
+def test_event_files_read_one_row_per_event(spark, tmp_path):
+    from fleetlens.sources.xmlevents import read_event_files
+
+    # A made-up event file in the server's event XML shape.
+    doc = (
+        "<events>"
+        '<event name="error_reported" timestamp="2024-03-01T10:00:00.123Z">'
+        '<data name="error_number"><value>823</value></data><data name="message"><value>I/O error</value></data>'
+        "</event>"
+        '<event name="xml_deadlock_report" timestamp="2024-03-01T11:00:00Z">'
+        '<data name="xml_report"><value>graph</value></data></event>'
+        "</events>"
+    )
+    (tmp_path / "events.xml").write_text(doc)
+    rows = sorted(read_event_files(spark, str(tmp_path)).collect(), key=lambda r: r.event_time)
+    assert [r.event_name for r in rows] == ["error_reported", "xml_deadlock_report"]
+    assert rows[0].event_time == dt.datetime(2024, 3, 1, 10, 0, 0, 123000)
+    assert rows[0].event_data == {"error_number": "823", "message": "I/O error"}
+    assert rows[1].event_data == {"xml_report": "graph"}
