@@ -65,8 +65,11 @@ def batch_texts(plan_cache_stats: DataFrame) -> DataFrame:
     )
 
 
-def current_statement(request_samples: DataFrame, plan_cache_stats: DataFrame) -> DataFrame:
-    """Cut each running request's current statement out of its batch using the byte offsets."""
+def current_statement(request_samples: DataFrame, plan_cache_stats: DataFrame, full: bool = False) -> DataFrame:
+    """Cut each running request's current statement out of its batch using the byte offsets.
+
+    With ``full`` the whole batch text is returned instead of the statement.
+    """
     reqs = merge_copies(
         request_samples.filter((F.col("status") != "sleeping") & F.col("sql_handle").isNotNull()).select(
             "server_id", "collected_at", "session_id", "request_id", "sql_handle",
@@ -78,9 +81,9 @@ def current_statement(request_samples: DataFrame, plan_cache_stats: DataFrame) -
     joined = reqs.join(texts, ["server_id", "sql_handle"], "left")
     return joined.select(
         "server_id", "collected_at", "session_id", "request_id", "sql_handle",
-        statement_text(F.col("batch_text"), F.col("statement_start_offset"), F.col("statement_end_offset")).alias(
-            "statement"
-        ),
+        (F.col("batch_text") if full else statement_text(
+            F.col("batch_text"), F.col("statement_start_offset"), F.col("statement_end_offset")
+        )).alias("statement"),
     )
 
 

@@ -102,3 +102,14 @@ def test_active_requests_can_drop_the_collector(spark, sf001):
     kept = sessions.active_requests(rows, collector_program=program)
     assert kept.filter(kept.program_name == program).count() == 0
     assert kept.count() == every.count() - every.filter(every.program_name == program).count()
+
+
+def test_current_statement_full_gives_the_batch(spark, sf001):
+    from fleetlens.sources import read_table
+
+    reqs, cache = read_table(spark, sf001, "request_samples"), read_table(spark, sf001, "plan_cache_stats")
+    full = sessions.current_statement(reqs, cache, full=True)
+    texts = sessions.batch_texts(cache)
+    joined = full.join(texts, ["server_id", "sql_handle"], "left")
+    assert joined.filter(~joined.statement.eqNullSafe(joined.batch_text)).count() == 0
+    assert full.count() == sessions.current_statement(reqs, cache).count()
