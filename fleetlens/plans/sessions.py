@@ -282,6 +282,38 @@ def session_context(request_samples: DataFrame, agent_jobs: DataFrame | None = N
     return out
 
 
+# Isolation level names by code, as the activity report displays them.
+ISOLATION_LEVELS = {0: "Unspecified", 1: "ReadUncomitted", 2: "ReadCommitted", 3: "Repeatable", 4: "Serializable",
+                    5: "Snapshot"}
+SESSION_FLAGS = ("quoted_identifier", "arithabort", "ansi_null_dflt_on", "ansi_defaults", "ansi_warnings",
+                 "ansi_padding", "ansi_nulls", "concat_null_yields_null")
+
+
+def user_tag(context_info: Column) -> Column:
+    """Characters 20 to 39 of a session's context bytes read as wide text, where applications
+    put the end user's name; NUL padding is dropped and an empty tag is null."""
+    wide = F.decode(F.unhex(F.regexp_replace(context_info, r"^0[xX]", "")), "UTF-16LE")
+    tag = F.regexp_replace(F.substring(wide, 20, 20), r"\x00", "")
+    return F.when(tag != "", tag)
+
+
+def session_settings(session_options: DataFrame) -> DataFrame:
+    """Each session's settings as the activity report shows them: ON/OFF flags, isolation
+    level by name, language, date settings, lock timeout and deadlock priority, and the
+    user tag carried in its context bytes. Read from the optional ``session_options`` export.
+    """
+    level = F.col("transaction_isolation_level")
+    name = F.lit(None).cast("string")
+    for code, label in reversed(list(ISOLATION_LEVELS.items())):
+        name = F.when(level == code, F.lit(label)).otherwise(name)
+    return distinct_rows(session_options).select(
+        "server_id", "collected_at", "session_id", "text_size", "language", "date_format", "date_first",
+        *[F.when(F.col(c), "ON").when(~F.col(c), "OFF").alias(c) for c in SESSION_FLAGS],
+        name.alias("transaction_isolation_level"), "lock_timeout", "deadlock_priority",
+        user_tag(F.col("context_info")).alias("user_tag"),
+    )
+
+
 def _read(spark: SparkSession, root: str, name: str = "request_samples") -> DataFrame:
     return read_table(spark, root, name)
 

@@ -213,6 +213,13 @@ OPTIONAL_SCHEMAS: dict[str, str] = {
         "server_id bigint, restore_id bigint, restore_date timestamp_ntz, destination_database string, "
         "user_name string, restore_type string, backup_id bigint, destination_files array<string>"
     ),
+    "session_options": (
+        "server_id bigint, collected_at timestamp_ntz, session_id bigint, text_size bigint, language string, "
+        "date_format string, date_first int, quoted_identifier boolean, arithabort boolean, "
+        "ansi_null_dflt_on boolean, ansi_defaults boolean, ansi_warnings boolean, ansi_padding boolean, "
+        "ansi_nulls boolean, concat_null_yields_null boolean, transaction_isolation_level int, "
+        "lock_timeout bigint, deadlock_priority int, context_info string"
+    ),
     "suspect_pages": (
         "server_id bigint, database_id bigint, database_name string, file_id bigint, page_id bigint, "
         "event_type int, error_count bigint, last_update_date timestamp_ntz"

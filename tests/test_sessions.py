@@ -113,3 +113,19 @@ def test_current_statement_full_gives_the_batch(spark, sf001):
     joined = full.join(texts, ["server_id", "sql_handle"], "left")
     assert joined.filter(~joined.statement.eqNullSafe(joined.batch_text)).count() == 0
     assert full.count() == sessions.current_statement(reqs, cache).count()
+
+
+def test_session_settings_decode_flags_level_and_user_tag(spark):
+    from fleetlens.sources.tables import SCHEMAS
+
+    t0 = dt.datetime(2024, 3, 1, 12)
+    # A made-up context: 19 characters of application data, then the user name, NUL padded, as wide text.
+    context = "0x" + ("A" * 19 + "jdoe").encode("utf-16-le").hex().upper() + "00" * 20
+    rows = [
+        (1, t0, 51, 2147483647, "us_english", "mdy", 7, True, True, True, False, True, True, True, True, 2, -1, 0, context),
+        (1, t0, 52, 4096, "Deutsch", "dmy", 1, False, None, True, False, True, True, True, True, 5, 5000, 0, None),
+    ]
+    out = {r.session_id: r for r in sessions.session_settings(spark.createDataFrame(rows, SCHEMAS["session_options"])).collect()}
+    assert (out[51].transaction_isolation_level, out[51].user_tag, out[51].quoted_identifier) == ("ReadCommitted", "jdoe", "ON")
+    assert (out[52].transaction_isolation_level, out[52].user_tag, out[52].arithabort, out[52].quoted_identifier) == (
+        "Snapshot", None, None, "OFF")
