@@ -29,6 +29,9 @@ IDLE_WAITS = (
     "BROKER_TO_FLUSH",
 )
 
+# Wait types that mean waiting on disk: data page reads and log writes.
+IO_WAIT_PREFIXES = ("PAGEIOLATCH", "WRITELOG")
+
 WAIT_DELTA_COLUMNS = (
     "server_id", "wait_type", "prev_collected_at", "collected_at", "interval_ms", "tasks_delta",
     "wait_delta_ms", "signal_delta_ms", "resource_delta_ms", "avg_wait_ms", "was_reset",
@@ -83,16 +86,23 @@ def wait_ranking(
     wait_counters: DataFrame,
     ignore: Sequence[str] = IDLE_WAITS,
     include: Sequence[str] | None = None,
+    prefixes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Cumulative waits of each server's latest poll, ranked by wait time.
 
-    Idle types are removed; ``include`` (for example the I/O wait types) keeps only
-    the listed types. ``pct`` is each type's share of the server's kept wait time.
+    Idle types are removed; ``include`` keeps only the listed types and ``prefixes``
+    only the types starting with one of them (``IO_WAIT_PREFIXES`` for disk waits).
+    ``pct`` is each type's share of the server's kept wait time.
     """
     latest = distinct_rows(latest_poll(wait_counters))
     kept = latest.filter(~F.col("wait_type").isin(list(ignore)) & (F.col("wait_ms") > 0))
     if include is not None:
         kept = kept.filter(F.col("wait_type").isin(list(include)))
+    if prefixes is not None:
+        starts = F.lit(False)
+        for prefix in prefixes:
+            starts = starts | F.col("wait_type").startswith(prefix)
+        kept = kept.filter(starts)
     per_server = Window.partitionBy("server_id")
     ranked = Window.partitionBy("server_id").orderBy(F.col("wait_ms").desc(), F.col("wait_type"))
     return kept.select(

@@ -56,3 +56,17 @@ def test_pairing_does_not_depend_on_bucket_width(spark):
     a = sorted(pair_with_previous(base, bucket_seconds=3600, **args).collect())
     b = sorted(pair_with_previous(base, bucket_seconds=86400 * 30, **args).collect())
     assert a == b and len(a) == len(rows) - 1
+
+
+def test_wait_ranking_limited_to_disk_waits(spark, sf001):
+    from fleetlens.sources import read_table
+
+    counters = read_table(spark, sf001, "wait_counters")
+    every = waits.wait_ranking(counters)
+    disk = waits.wait_ranking(counters, prefixes=waits.IO_WAIT_PREFIXES).collect()
+    assert all(r.wait_type.startswith(("PAGEIOLATCH", "WRITELOG")) for r in disk)
+    expected = every.filter(every.wait_type.startswith("PAGEIOLATCH") | every.wait_type.startswith("WRITELOG")).count()
+    assert len(disk) == expected > 0
+    for server in {r.server_id for r in disk}:
+        ranks = sorted(r.rank for r in disk if r.server_id == server)
+        assert ranks == list(range(1, len(ranks) + 1))
