@@ -342,3 +342,24 @@ def test_lock_holders_per_database(spark):
     out = locks.lock_holders(spark.createDataFrame(rows, SCHEMAS["locks"]), database="sales")
     got = sorted((r.session_id, r.locks, r.waiting, r.modes) for r in out.collect())
     assert got == [(51, 2, False, ["S", "X"]), (52, 1, True, ["U"])]
+
+
+def test_health_digest_with_trace_adds_the_trace_window(spark, sf001):
+    from fleetlens.plans import logs
+    from fleetlens.sources import read_table
+
+    as_of = "2024-03-29 00:00:00"
+    health = logs.health_digest(read_table(spark, sf001, "errorlog_lines"), read_table(spark, sf001, "db_file_sizes"),
+                                as_of=as_of)
+    end = dt.datetime(2024, 3, 29)
+    events = spark.createDataFrame([
+        (1, 164, "Object:Altered", end - dt.timedelta(hours=2), 5, "sales", 8277, "orders", "alice", "SSMS"),
+        (1, 164, "Object:Altered", end - dt.timedelta(days=2), 5, "sales", 8277, "orders", "bob", "SSMS"),
+    ], SCHEMAS["trace_events"])
+    types = spark.createDataFrame([(8277, "User-Defined Table")], "object_type int, type_name string")
+    both = trace.health_digest_with_trace(health, events, types, as_of)
+    added = both.filter("source = 'trace'").collect()
+    assert [(r.text, r.event_time) for r in added] == [
+        ("[sales] User-Defined Table Altered by alice with: SSMS", end - dt.timedelta(hours=2))
+    ]
+    assert both.count() == health.count() + 1
