@@ -8,6 +8,8 @@ only the lowest bits are stored; the estimate of likeness corrects for values th
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ SHINGLE_WORDS = 5
 #: 256 bins of 4 bits: one hexadecimal digit a bin.
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
+#: Bins that an empty bin tries in its own random order before it compares all filled ones.
+PROBES = 12
 
 
 def _bin(value: Column) -> Column:
@@ -38,13 +42,19 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
         return F.filter(hashes, lambda h, i: F.coalesce(_bin(h) != _bin(F.get(hashes, i - 1)), F.lit(True)))
 
     def filled(kept: Column) -> Column:
-        empty = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.lit(BINS - 1).cast("bigint")), F.transform(kept, _bin))
-        own = F.transform(kept, lambda h: F.struct(_bin(h).alias("bin"), h.alias("value")))
-        lender = lambda e: F.array_min(F.transform(kept, lambda h: F.struct(F.xxhash64(e, _bin(h)).alias("order"), h.alias("value"))))["value"]
-        # Hashed with the bin, so that one lent value doesn't agree by chance in all bins at once.
-        lent = F.transform(empty, lambda e: F.struct(e.alias("bin"), F.xxhash64(e, lender(e)).alias("value")))
-        digits = F.transform(F.sort_array(F.concat(own, lent)), lambda b: F.hex(b["value"].bitwiseAND(15)))
-        return F.when(F.size(kept) == 0, "").otherwise(F.lower(F.array_join(digits, "")))
+        return F.when(F.size(kept) == 0, "").otherwise(let(F.transform(kept, _bin), lambda bins: F.lower(F.array_join(F.transform(F.sequence(F.lit(0).cast("bigint"), F.lit(BINS - 1).cast("bigint")), digit(kept, bins)), ""))))
+
+    def digit(kept: Column, bins: Column) -> Callable[[Column], Column]:
+        value = lambda b: F.get(kept, F.nullif(F.array_position(bins, b), F.lit(0)).cast("int") - 1)
+
+        def of(b: Column) -> Column:
+            probes = [value(F.pmod(F.xxhash64(b, F.lit(k)), F.lit(BINS).cast("bigint"))) for k in range(PROBES)]
+            last = F.array_min(F.transform(kept, lambda h: F.struct(F.xxhash64(b, _bin(h)).alias("order"), h.alias("value"))))["value"]
+            # Hashed with the bin, so that one lent value doesn't agree by chance in all bins at once.
+            found = F.coalesce(value(b), F.xxhash64(b, F.coalesce(*probes, last)))
+            return F.hex(found.bitwiseAND(15))
+
+        return of
 
     hashes = let(words(text), shingles)
     return let(let(F.sort_array(hashes), smallest), filled)
