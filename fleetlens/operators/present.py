@@ -15,9 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Counts above this are shown as this value when formatted (the widest money text kept).
-COUNT_DISPLAY_CAP = 919919919919919
-
 
 def _like_regex(pattern: str) -> re.Pattern:
     out = []
@@ -54,10 +51,8 @@ def with_table_max(df: DataFrame, expr: Column, name: str) -> DataFrame:
 
 
 def count_text(value: Column) -> Column:
-    """A count with thousands separators (``1,234,567``), capped at the display limit."""
-    v = value.cast("decimal(20,0)")
-    cap = F.lit(COUNT_DISPLAY_CAP).cast("decimal(20,0)")
-    return F.format_number(F.when(v > cap, cap).otherwise(v), 0)
+    """A count with thousands separators (``1,234,567``)."""
+    return F.format_number(value.cast("decimal(20,0)"), 0)
 
 
 def format_counts(df: DataFrame, cols: Sequence[str], mode: int = 1) -> DataFrame:

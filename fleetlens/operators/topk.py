@@ -44,26 +44,15 @@ def top_with_ties(df: DataFrame, value: str, n: int) -> DataFrame:
     return df.filter(F.col(value) >= nth.scalar())
 
 
-# Largest cut-off taken with a plain ordered limit; above it the rows are numbered in place.
-ORDERED_LIMIT_MAX_ROWS = 10_000
-
-
-def top_percent(
-    df: DataFrame, order: Sequence[Column], pct: float, ordered_limit_max: int = ORDERED_LIMIT_MAX_ROWS
-) -> DataFrame:
+def top_percent(df: DataFrame, order: Sequence[Column], pct: float) -> DataFrame:
     """The first ``ceil(rows * pct / 100)`` rows by ``order``, in that order.
 
-    ``order`` must end in a unique tie-break. The cut-off count is computed first. A
-    small cut-off is an ordered limit: each partition keeps its own best rows and one
-    task merges them. A larger one must not pass through one task, so the rows are
-    range-partitioned by ``order`` and sorted within partitions, written once with
-    ``checkpoint()`` (which fixes which row went to which partition), and numbered by
-    adding the row counts of all earlier partitions; the rows below the cut-off stay
-    where they are.
+    ``order`` must end in a unique tie-break. The rows are range-partitioned by ``order``
+    and sorted within partitions, written once with ``checkpoint()`` (which fixes which row
+    went to which partition), and numbered by adding the row counts of all earlier
+    partitions; the rows below the cut-off stay where they are.
     """
     keep = int(df.agg(F.ceil(F.count("*") * F.lit(pct) / F.lit(100))).first()[0] or 0)
-    if keep <= ordered_limit_max:
-        return df.orderBy(*order).limit(keep)
     checkpoint_dir(df.sparkSession)
     placed = (
         df.orderBy(*order)

@@ -14,6 +14,7 @@ from fleetlens.functions.numeric import int_div
 from fleetlens.functions.timeexpr import diff_micros, diff_seconds, ntz
 from fleetlens.operators.polls import distinct_rows, latest_poll, pair_with_previous
 from fleetlens.operators.topk import top_n_per_group, top_with_ties
+from fleetlens.sinks.tables import output_folder
 from fleetlens.sources import read_table
 
 # Display names of backup kinds; other codes are shown as stored.
@@ -339,7 +340,10 @@ def run_backup_stripe_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_backup_retention(spark: SparkSession, root: str) -> DataFrame:
-    return backup_retention(_read(spark, root))
+    marked = backup_retention(_read(spark, root))
+    out = output_folder(spark, "backup_retention")
+    write_retention_split(marked, f"{out}/kept", f"{out}/expired")
+    return marked
 
 
 def run_backup_freshness(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.polls import distinct_rows
 from fleetlens.plans.fleet import effective_max_workers, latest_inventory
 from fleetlens.sinks.tables import (
+    touched_partitions,
     append_new_rows, merge_partitions, output_folder, replace_small_table, table_exists,
 )
 from fleetlens.sources.tables import SCHEMAS, table_path
@@ -113,8 +114,13 @@ def ingest_wait_counters(spark: SparkSession, source: str, history: str, quarant
             "collected_date", F.to_date("collected_at")
         )
 
-    merge_partitions(batch, history, "collected_date", resolve)
+    if table_exists(spark, history):
+        # Rows that lose against stored ones, and stored rows that lose against new ones.
+        stored = touched_partitions(spark.read.schema(batch.schema).parquet(history), batch, ["collected_date"])
+        losers = resolve_wait_polls(stored.unionByName(batch).select(*raw.columns).distinct())[1]
+        quarantined = quarantined.unionByName(losers.withColumn("reason", F.lit("conflicting copy of key"))).distinct()
     append_new_rows(quarantined, quarantine)
+    merge_partitions(batch, history, "collected_date", resolve)
     return spark.read.schema(batch.schema).parquet(history).select(*raw.columns)
 
 
@@ -128,15 +134,15 @@ def server_inventory(fleet_servers: DataFrame) -> DataFrame:
     """One current row per server from its daily inventory polls."""
     latest = latest_inventory(fleet_servers)
     restarts = fleet_servers.groupBy("server_id").agg(
-        (F.count_distinct("started_at") - 1).cast("bigint").alias("restarts")
-    )
+        F.array_sort(F.collect_set("started_at")).alias("start_times")
+    ).withColumn("restarts", (F.size("start_times") - 1).cast("bigint"))
     return latest.join(restarts, "server_id").select(
         "server_id",
         F.lower(F.rtrim("server_name")).alias("server_name"),
         "product_version", "cpu_count", "physical_memory_mb", "started_at",
         F.col("collected_at").alias("last_collected_at"),
         effective_max_workers(F.col("max_workers"), F.col("cpu_count")).alias("effective_max_workers"),
-        "restarts",
+        "restarts", "start_times",
     )
 
 
@@ -148,12 +154,14 @@ def upsert_server_inventory(spark: SparkSession, fleet_servers: DataFrame, dimen
     """
     current = server_inventory(fleet_servers)
     if table_exists(spark, dimension):
-        old = spark.read.schema(current.schema).parquet(dimension).select(*INVENTORY_COLUMNS)
+        old = spark.read.schema(current.schema).parquet(dimension)
         both = old.unionByName(current)
         rec = F.struct(*[F.col(c) for c in INVENTORY_COLUMNS])
+        # Start times of all loads are kept, so that a restart counts once whichever load saw it.
+        starts = F.array_sort(F.array_distinct(F.flatten(F.collect_list("start_times"))))
         merged = both.groupBy("server_id").agg(
-            F.max_by(rec, F.struct("last_collected_at", rec)).alias("_r")
-        ).select("_r.*")
+            F.max_by(rec, F.struct("last_collected_at", rec)).alias("_r"), starts.alias("start_times")
+        ).select("_r.*", "start_times").withColumn("restarts", (F.size("start_times") - 1).cast("bigint"))
     else:
         merged = current
     replace_small_table(merged, dimension)

@@ -86,7 +86,7 @@ def region_nation_summary(region: DataFrame, nation: DataFrame, customer: DataFr
 def latest_orders_per_customer(orders: DataFrame, n: int = 3) -> DataFrame:
     """Each customer's ``n`` most recent orders (customers without orders give no row)."""
     order = [F.col("o_orderdate").desc(), F.col("o_orderkey").desc()]
-    return top_n_per_group(orders, ["o_custkey"], order, n).select(
+    return top_n_per_group(orders.where("o_custkey is not null"), ["o_custkey"], order, n).select(
         "o_custkey", "rank", "o_orderkey", "o_orderdate", "o_totalprice"
     )
 
@@ -134,10 +134,10 @@ def part_order_coverage(part: DataFrame, lineitem: DataFrame) -> DataFrame:
     only in line items; ``status`` says which side is missing.
     """
     shipped = lineitem.groupBy(F.col("l_partkey").alias("p_partkey")).agg(F.count("*").alias("lines"))
-    joined = part.select("p_partkey", "p_name").join(shipped, "p_partkey", "full")
+    joined = part.select("p_partkey", "p_name", F.lit(True).alias("known")).join(shipped, "p_partkey", "full")
     return joined.select(
         "p_partkey", "p_name", F.coalesce("lines", F.lit(0)).alias("lines"),
-        F.when(F.col("p_name").isNull(), "unknown part").when(F.col("lines").isNull(), "never shipped")
+        F.when(F.col("known").isNull(), "unknown part").when(F.col("lines").isNull(), "never shipped")
         .otherwise("shipped").alias("status"),
     )
 
@@ -229,7 +229,7 @@ LEFT JOIN c ON c.c_nationkey = n_nationkey LEFT JOIN s ON s.s_nationkey = n_nati
 LATEST_ORDERS_PER_CUSTOMER_SQL = """
 SELECT * FROM (
   SELECT o_custkey, CAST(row_number() OVER (PARTITION BY o_custkey ORDER BY o_orderdate DESC, o_orderkey DESC) AS INTEGER) AS rank,
-    o_orderkey, o_orderdate, o_totalprice FROM orders) WHERE rank <= 3
+    o_orderkey, o_orderdate, o_totalprice FROM orders WHERE o_custkey IS NOT NULL) WHERE rank <= 3
 """
 
 # DuckDB statement of brands_by_year for 1996 and 1997.
@@ -260,6 +260,6 @@ FROM nation JOIN t ON t.c_nationkey = n_nationkey WHERE r <= 5 GROUP BY n_nation
 PART_ORDER_COVERAGE_SQL = """
 WITH s AS (SELECT l_partkey, count(*) AS lines FROM lineitem GROUP BY ALL)
 SELECT coalesce(p_partkey, l_partkey) AS p_partkey, p_name, coalesce(lines, 0) AS lines,
-  CASE WHEN p_name IS NULL THEN 'unknown part' WHEN lines IS NULL THEN 'never shipped' ELSE 'shipped' END AS status
-FROM part FULL JOIN s ON s.l_partkey = p_partkey
+  CASE WHEN known IS NULL THEN 'unknown part' WHEN lines IS NULL THEN 'never shipped' ELSE 'shipped' END AS status
+FROM (SELECT *, true AS known FROM part) FULL JOIN s ON s.l_partkey = p_partkey
 """

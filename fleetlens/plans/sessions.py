@@ -54,7 +54,7 @@ def active_requests(
         "host_name", "program_name", "database_name", "cpu_ms", "reads", "writes",
         int_div("elapsed_ms", F.lit(1000)).alias("elapsed_s"), "plan_handle",
     )
-    return merge_copies(out, SNAPSHOT_KEY)
+    return merge_copies(out, SNAPSHOT_KEY).orderBy("server_id", "collected_at", F.col("cpu_ms").desc_nulls_last(), "session_id", "request_id")
 
 
 def batch_texts(plan_cache_stats: DataFrame) -> DataFrame:
@@ -220,9 +220,8 @@ PARALLELISM_WAITS = ("CXPACKET", "CXCONSUMER")
 def top_wait(request_samples: DataFrame) -> DataFrame:
     """One wait per request and snapshot: lock waits first, then the longest, then the highest blocker.
 
-    A session may run several requests (parallel branches show as several rows); the
-    report keeps, per (server, snapshot, session), the one wait that best explains
-    why the session is stuck. Parallelism waits are blanked, since they only say the
+    A request can show as several rows; the report keeps, per (server, snapshot,
+    session, request), the one wait that best explains why the request is stuck. Parallelism waits are blanked, since they only say the
     query runs in parallel. ``is_lock_wait`` marks lock waits.
     """
     rows = distinct_rows(request_samples.filter(F.col("status") != "sleeping"))
@@ -238,7 +237,7 @@ def top_wait(request_samples: DataFrame) -> DataFrame:
         (-F.coalesce(F.col("request_id"), F.lit(0))).alias("r"),
     )
     return (
-        ranked.groupBy("server_id", "collected_at", "session_id")
+        ranked.groupBy("server_id", "collected_at", "session_id", F.col("request_id").alias("_request"))
         .agg(F.max_by(rec, priority).alias("_w"))
         .select("_w.*")
     )
@@ -282,8 +281,8 @@ def session_context(request_samples: DataFrame, agent_jobs: DataFrame | None = N
     return out
 
 
-# Isolation level names by code, as the activity report displays them.
-ISOLATION_LEVELS = {0: "Unspecified", 1: "ReadUncomitted", 2: "ReadCommitted", 3: "Repeatable", 4: "Serializable",
+# Isolation level names by code.
+ISOLATION_LEVELS = {0: "Unspecified", 1: "Read Uncommitted", 2: "Read Committed", 3: "Repeatable Read", 4: "Serializable",
                     5: "Snapshot"}
 SESSION_FLAGS = ("quoted_identifier", "arithabort", "ansi_null_dflt_on", "ansi_defaults", "ansi_warnings",
                  "ansi_padding", "ansi_nulls", "concat_null_yields_null")

@@ -8,7 +8,7 @@ requested lock mode, and open transactions mark sessions holding locks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import int_div
@@ -124,10 +124,7 @@ def wait_resource_labels(waiting_tasks: DataFrame, db_file_sizes: DataFrame) ->
     named = tasks.join(database_names(db_file_sizes), ["server_id", "database_id"], "left")
     page = F.regexp_extract(desc, r":(\d+)$", 1).try_cast("bigint")
     file_part = F.regexp_extract(desc, r"^\d+:(.*):\d+$", 1)
-    # The node id runs to the next blank; with no blank after it, four characters are taken.
-    node = F.when(desc.rlike(r"nodeId=\S*\s"), F.regexp_extract(desc, r"nodeId=(\S*)", 1)).otherwise(
-        F.regexp_extract(desc, r"nodeId=(.{0,4})", 1)
-    )
+    node = F.regexp_extract(desc, r"nodeId=(\d*)", 1)
     latch_class = F.regexp_extract(desc, r"^(\S*)", 1)
     remote = F.regexp_extract(desc, r"^(.*) \(SPID=(\d+)\)", 1)
     remote_spid = F.regexp_extract(desc, r"\(SPID=(\d+)\)", 1)
@@ -245,8 +242,7 @@ def shrink_events(request_samples: DataFrame) -> DataFrame:
     """Data-file shrinks seen running in request snapshots, newest first.
 
     One row per shrink (server, session, start): database, first and last snapshot
-    seen, furthest progress, and whether it ran as a background system session
-    (session id 50 or below), which is how automatic shrinks run.
+    seen, furthest progress and login. Snapshots don't tell automatic shrinks from others.
     """
     shrinks = request_samples.filter(F.col("command") == "DbccFilesCompact")
     per_op = shrinks.groupBy("server_id", "session_id", "started_at").agg(
@@ -256,7 +252,7 @@ def shrink_events(request_samples: DataFrame) -> DataFrame:
     )
     return per_op.select(
         "server_id", "database_name", "session_id", "started_at", "first_seen", "last_seen", "percent_complete",
-        "login_name", (F.col("session_id") <= 50).alias("is_automatic"),
+        "login_name",
     ).orderBy(F.col("started_at").desc(), "server_id", "session_id")
 
 
@@ -345,27 +341,31 @@ def attach_live_plans(
 
 
 def cpu_history(request_samples: DataFrame, fleet_servers: DataFrame, n: int = 60) -> DataFrame:
-    """Database, idle and other CPU percent of each server's latest ``n`` snapshots.
+    """Database CPU of each server over the time up to each of its latest ``n`` snapshots.
 
-    A running request uses about ``cpu_ms / elapsed_ms`` of a CPU; their sum over a
-    snapshot, over the server's CPU count, is the database's share. Idle is the rest;
-    CPU used outside the database is not exported, so ``other_pct`` is null.
+    A request's CPU in an interval is the growth of its counter since the snapshot
+    before, or the whole counter if it wasn't there. Their sum over the interval's length
+    is ``busy_cpus``; a parallel request may use several. The first snapshot has no interval,
+    and CPU outside the database is not exported, so ``idle_pct`` and ``other_pct`` are null.
     """
     from fleetlens.plans.fleet import latest_inventory
 
     counts = latest_inventory(fleet_servers).select("server_id", "cpu_count")
-    share = F.least(F.col("cpu_ms") / F.col("elapsed_ms"), F.lit(1.0)).cast("decimal(20,12)")
-    running = request_samples.dropDuplicates().filter(
-        (F.col("status") != "sleeping") & (F.col("elapsed_ms") > 0)
-    )
-    snaps = request_samples.select("server_id", "collected_at").distinct()
-    busy = running.groupBy("server_id", "collected_at").agg(F.sum(share).cast("double").alias("busy_cpus"))
+    request = ["server_id", "session_id", "request_id", "started_at"]
+    # Copies of a row count once, also if one lacks a value.
+    used = request_samples.where("request_id is not null").groupBy(*request, "collected_at").agg(F.max("cpu_ms").alias("cpu_ms"))
+    before = F.lag("cpu_ms").over(Window.partitionBy(*request).orderBy("collected_at"))
+    grown = used.withColumn("grown", F.greatest(F.lit(0), F.col("cpu_ms") - F.coalesce(before, F.lit(0))))
+    busy = grown.groupBy("server_id", "collected_at").agg(F.sum("grown").alias("grown"))
+    last = F.lag("collected_at").over(Window.partitionBy("server_id").orderBy("collected_at"))
+    snaps = request_samples.select("server_id", "collected_at").distinct().withColumn("since", last)
     per_snap = snaps.join(busy, ["server_id", "collected_at"], "left").join(counts, "server_id")
-    db_pct = F.least(F.lit(100.0), F.coalesce("busy_cpus", F.lit(0.0)) * 100.0 / F.col("cpu_count"))
+    length = F.timestamp_diff("MILLISECOND", F.col("since"), F.col("collected_at"))
+    cpus = F.when(F.col("since").isNotNull(), F.coalesce("grown", F.lit(0)) / length)
+    unknown = F.lit(None).cast("double")
     out = per_snap.select(
-        "server_id", "collected_at", F.coalesce("busy_cpus", F.lit(0.0)).alias("busy_cpus"), "cpu_count",
-        db_pct.alias("database_pct"), (F.lit(100.0) - db_pct).alias("idle_pct"),
-        F.lit(None).cast("double").alias("other_pct"),
+        "server_id", "collected_at", cpus.alias("busy_cpus"), "cpu_count",
+        (cpus * 100.0 / F.col("cpu_count")).alias("database_pct"), unknown.alias("idle_pct"), unknown.alias("other_pct"),
     )
     return top_n_per_group(out, ["server_id"], [F.col("collected_at").desc()], n).select(
         "server_id", "rank", "collected_at", "busy_cpus", "cpu_count", "database_pct", "idle_pct", "other_pct"
@@ -464,7 +464,6 @@ FROM m WHERE holding OR waiting GROUP BY ALL
 # DuckDB statement of shrink_events.
 SHRINK_EVENTS_SQL = """
 SELECT server_id, max(database_name) AS database_name, session_id, started_at, min(collected_at) AS first_seen,
-  max(collected_at) AS last_seen, max(percent_complete) AS percent_complete, max(login_name) AS login_name,
-  session_id <= 50 AS is_automatic
+  max(collected_at) AS last_seen, max(percent_complete) AS percent_complete, max(login_name) AS login_name
 FROM request_samples WHERE command = 'DbccFilesCompact' GROUP BY server_id, session_id, started_at
 """

@@ -32,9 +32,9 @@ def latest_statements(plan_cache_stats: DataFrame) -> DataFrame:
     return distinct_rows(latest_poll(plan_cache_stats))
 
 
-def _top_by(plan_cache_stats: DataFrame, measure: Column, name: str, n: int) -> DataFrame:
+def _top_by(plan_cache_stats: DataFrame, measure: Column, name: str, n: int, by: str | None = None) -> DataFrame:
     stmts = latest_statements(plan_cache_stats).withColumn(name, measure)
-    ranked = top_n_per_group(stmts, ["server_id"], [F.col(name).desc_nulls_last(), *_tiebreak()], n)
+    ranked = top_n_per_group(stmts, ["server_id"], [F.col(by or name).desc_nulls_last(), *_tiebreak()], n)
     return ranked.select(
         "server_id", "rank", "sql_handle", "plan_handle", "statement_start_offset",
         "statement_end_offset", "executions", name,
@@ -42,8 +42,8 @@ def _top_by(plan_cache_stats: DataFrame, measure: Column, name: str, n: int) ->
 
 
 def top_queries_total_cpu(plan_cache_stats: DataFrame, n: int = 10) -> DataFrame:
-    """Per server, the statements with the highest total CPU, in whole milliseconds."""
-    return _top_by(plan_cache_stats, int_div("total_cpu_us", F.lit(1000)), "total_cpu_ms", n)
+    """Per server, the statements with the highest total CPU, shown in whole milliseconds."""
+    return _top_by(plan_cache_stats, int_div("total_cpu_us", F.lit(1000)), "total_cpu_ms", n, by="total_cpu_us")
 
 
 def top_queries_avg_cpu(plan_cache_stats: DataFrame, n: int = 10) -> DataFrame:
@@ -215,17 +215,17 @@ latest AS (
 _TIE = "sql_handle, statement_start_offset, plan_handle, statement_end_offset"
 
 
-def _top_sql(measure: str, name: str) -> str:
+def _top_sql(measure: str, name: str, by: str = "") -> str:
     return f"""
 WITH {_LATEST}, m AS (SELECT *, {measure} AS {name} FROM latest),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY server_id ORDER BY {name} DESC NULLS LAST, {_TIE}) AS INTEGER) AS rank FROM m)
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY server_id ORDER BY {by or name} DESC NULLS LAST, {_TIE}) AS INTEGER) AS rank FROM m)
 SELECT server_id, rank, sql_handle, plan_handle, statement_start_offset, statement_end_offset, executions, {name}
 FROM r WHERE rank <= 10
 """
 
 
 # DuckDB statements of the per-server top-10 statement reports.
-TOP_QUERIES_TOTAL_CPU_SQL = _top_sql("total_cpu_us // 1000", "total_cpu_ms")
+TOP_QUERIES_TOTAL_CPU_SQL = _top_sql("total_cpu_us // 1000", "total_cpu_ms", "total_cpu_us")
 TOP_QUERIES_AVG_CPU_SQL = _top_sql("(total_cpu_us // nullif(executions, 0)) // 1000", "avg_cpu_ms")
 TOP_QUERIES_LAST_CPU_SQL = _top_sql("last_cpu_us", "last_cpu_us")
 TOP_QUERIES_IO_SQL = _top_sql("logical_reads", "logical_reads")

@@ -103,23 +103,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
     The rows are staged in a folder this call creates (``df`` may read ``path``
     itself), then copied over with a dynamic partition overwrite; the staging folder
-    is removed afterwards.
+    is removed once that has succeeded, so a failed copy leaves its rows there.
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    try:
-        (
-            spark.read.schema(df.schema).parquet(staging)
-            .select(*df.columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    finally:
-        fs, p = filesystem_of(spark, staging)
-        fs.delete(p, True)
+    (
+        spark.read.schema(df.schema).parquet(staging)
+        .select(*df.columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    fs, p = filesystem_of(spark, staging)
+    fs.delete(p, True)
 
 
 def merge_partitions(
@@ -143,15 +141,13 @@ def merge_partitions(
 
 
 def replace_small_table(df: DataFrame, path: str) -> None:
-    """Replace a small table (such as a dimension with one row per server) via a staging copy."""
+    """Replace a small table (such as a dimension with one row per server) via a staging copy, which stays if the replacement fails."""
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(staging)
-    try:
-        spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
-    finally:
-        fs, p = filesystem_of(spark, staging)
-        fs.delete(p, True)
+    spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
+    fs, p = filesystem_of(spark, staging)
+    fs.delete(p, True)
 
 
 def schema_ddl(df: DataFrame) -> str:

@@ -360,7 +360,7 @@ def log_digest_batch_writer(lines_path: str, digest_path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch is read several times below; keep it so its stream plan runs once.
-        lines = batch.select(*LOG_COLUMNS).withColumn("day", F.to_date("log_date")).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = batch.select(*LOG_COLUMNS).dropDuplicates().withColumn("day", F.to_date("log_date")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             append_new_rows(lines, lines_path, partition_by=["day"], match_on=LOG_COLUMNS)
             spark = batch.sparkSession
@@ -374,15 +374,9 @@ def log_digest_batch_writer(lines_path: str, digest_path: str):
     return write
 
 
-def log_lines_stream(stream: DataFrame, noise: Sequence[str] = NOISE_SUBSTRINGS, close_after: str = "1 day") -> DataFrame:
-    """Distinct non-noise log lines with a time; lines more than ``close_after`` late may be dropped."""
-    return (
-        stream.filter(F.col("log_date").isNotNull() & ~matches_any_substring(F.col("text"), noise))
-        .withColumn("_et", event_time("log_date"))
-        .withWatermark("_et", close_after)
-        .dropDuplicatesWithinWatermark(LOG_COLUMNS)
-        .select(*LOG_COLUMNS)
-    )
+def log_lines_stream(stream: DataFrame, noise: Sequence[str] = NOISE_SUBSTRINGS) -> DataFrame:
+    """Non-noise log lines with a time. The sink keeps each line once, however late it comes."""
+    return stream.filter(F.col("log_date").isNotNull() & ~matches_any_substring(F.col("text"), noise)).select(*LOG_COLUMNS)
 
 
 def start_log_digest(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
@@ -428,7 +422,7 @@ def log_alerts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     r = F.broadcast(rules.filter(F.col("prefix").isNotNull()))
     return lines.join(r, lines["text"].startswith(r["prefix"])).select(
         "server_id", F.col("log_date").alias("event_time"), "rule", F.col("text").alias("detail"),
-        F.lit(None).cast("bigint").alias("value"),
+        F.lit(None).cast("bigint").alias("value"), F.to_json(F.struct(*lines.columns)).alias("source"),
     )
 
 
@@ -438,6 +432,7 @@ def replica_alerts(health: DataFrame, rules: DataFrame) -> DataFrame:
     return health.join(r, biggest >= r["min_kb"]).select(
         "server_id", F.col("collected_at").alias("event_time"), "rule",
         F.concat_ws("/", "replica_server", "database_name").alias("detail"), biggest.alias("value"),
+        F.to_json(F.struct(*health.columns)).alias("source"),
     )
 
 
@@ -450,7 +445,7 @@ def alerts(
     """
     out = log_alerts(errorlog_lines.select(*LOG_COLUMNS).dropDuplicates(), rules).unionByName(
         replica_alerts(replica_health.dropDuplicates(), rules)
-    )
+    ).select(*ALERT_COLUMNS)
     return out if suspect_pages is None else out.unionByName(suspect_page_alerts(suspect_pages))
 
 
@@ -488,21 +483,31 @@ def alerts_stream(
     log_stream: DataFrame, replica_stream: DataFrame, rules: DataFrame, delay: str = "1 hour",
     pages_stream: DataFrame | None = None,
 ) -> DataFrame:
-    """Alert rows as lines and polls arrive: each distinct row once, joined to the static rules table.
+    """Alert rows as lines and polls arrive, with the whole row that raised each as ``source``.
+
+    Only rows that a rule selects are kept, and none is dropped as late: the sink
+    compares sources, so a repeated row counts once and equal texts of two logs twice.
 
     With ``pages_stream`` (suspect pages as a stream) its alerts join the same output.
     """
-    lines = (
-        log_stream.select(*LOG_COLUMNS).withColumn("_et", event_time("log_date")).withWatermark("_et", delay)
-        .dropDuplicatesWithinWatermark(LOG_COLUMNS).select(*LOG_COLUMNS)
-    )
-    cols = replica_stream.columns
-    health = (
-        replica_stream.withColumn("_et", event_time("collected_at")).withWatermark("_et", delay)
-        .dropDuplicatesWithinWatermark(cols).select(*cols)
+    out = log_alerts(log_stream.select(*LOG_COLUMNS), rules).unionByName(replica_alerts(replica_stream, rules))
+    return out if pages_stream is None else out.unionByName(suspect_page_alerts(pages_stream, delay).withColumn("source", F.lit("")))
+
+
+ALERT_SCHEMA = "server_id bigint, event_time timestamp_ntz, rule string, detail string, value bigint, source string, day date"
+
+
+def start_alerts(stream: DataFrame, folder: str) -> StreamingQuery:
+    """Append to ``folder/table`` the alerts that it doesn't hold yet, each source row once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = batch.withColumn("day", F.to_date("event_time")).dropDuplicates()
+        append_new_rows(found, f"{folder}/table", partition_by=["day"])
+
+    return (
+        stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(write)
+        .trigger(availableNow=True).start()
     )
-    out = log_alerts(lines, rules).unionByName(replica_alerts(health, rules))
-    return out if pages_stream is None else out.unionByName(suspect_page_alerts(pages_stream, delay))
 
 
 def run_stream_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -510,14 +515,8 @@ def run_stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     stream = alerts_stream(
         stream_table(spark, root, "errorlog_lines"), stream_table(spark, root, "replica_health"), alert_rules(spark)
     )
-    query = (
-        stream.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True).start(f"{out}/table")
-    )
-    _finish(query)
-    return spark.read.schema(
-        "server_id bigint, event_time timestamp_ntz, rule string, detail string, value bigint"
-    ).parquet(f"{out}/table")
+    _finish(start_alerts(stream, out))
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/table").select(*ALERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- latest-row state per key
@@ -581,18 +580,14 @@ OPERATION_COLUMNS = ["server_id", "session_id", "started_at", "command", "databa
                      "percent_complete"]
 
 
-def operation_progress_stream(requests: DataFrame, keep_for: str = "7 days") -> DataFrame:
+def operation_progress_stream(requests: DataFrame) -> DataFrame:
     """Latest progress per operation (server, session, start), as update-mode aggregation state.
 
-    The operation's start time is part of the key and carries the watermark, so the
-    state of operations started more than ``keep_for`` before the newest one is dropped.
+    The state is one small row per operation and is kept, so a row that arrives late
+    still counts.
     """
     ops = requests.filter(F.col("command").isin(list(PROGRESS_COMMANDS)) & (F.col("percent_complete") > 0))
-    if ops.isStreaming:
-        ops = ops.withColumn("_st", event_time("started_at")).withWatermark("_st", keep_for)
-    else:
-        ops = ops.withColumn("_st", event_time("started_at"))
-    latest = ops.groupBy("server_id", "session_id", "started_at", "_st").agg(
+    latest = ops.groupBy("server_id", "session_id", "started_at").agg(
         F.max_by(F.struct("command", "database_name", "collected_at", "percent_complete"),
                  F.struct("collected_at", "percent_complete")).alias("r")
     )
@@ -632,10 +627,10 @@ CPU_WINDOW_COLUMNS = ["server_id", "window_start", "window_end", "snapshots", "c
 def cpu_windows(requests: DataFrame, cpu_counts: DataFrame, size: str = "60 minutes", slide: str = "15 minutes") -> DataFrame:
     """Database CPU share per server over trailing windows of request snapshots.
 
-    A running request uses about ``cpu_ms / elapsed_ms`` of one CPU; the sum over a
+    A running request uses about ``cpu_ms / elapsed_ms`` CPUs; the sum over a
     snapshot's requests is the number of busy CPUs, averaged over the snapshots of a
-    window and divided by the server's CPU count. Idle is the rest. CPU used by other
-    processes is not observable from request snapshots, so ``other_pct`` is null.
+    window and divided by the server's CPU count. CPU used by other processes is not
+    observable from request snapshots, so ``other_pct`` and ``idle_pct`` are null.
     Works on a stream (with a watermark) or a batch. Per-row shares are summed as
     fixed-scale decimals, so the result does not depend on the order rows arrive in.
     """
@@ -648,16 +643,16 @@ def cpu_windows(requests: DataFrame, cpu_counts: DataFrame, size: str = "60 minu
     agg = rows.groupBy("server_id", F.window("_et", size, slide).alias("w")).agg(
         F.size(F.collect_set("collected_at")).cast("bigint").alias("snapshots"),
         F.max("cpu_count").alias("cpu_count"),
-        F.sum(F.least(F.col("cpu_ms") / F.col("elapsed_ms"), F.lit(1.0)).cast("decimal(20,12)")).alias("_busy"),
+        F.sum((F.col("cpu_ms") / F.col("elapsed_ms")).cast("decimal(20,12)")).alias("_busy"),
     )
     busy = F.col("_busy").cast("double") / F.col("snapshots")
-    db_pct = F.least(F.lit(100.0), busy * 100.0 / F.col("cpu_count"))
+    db_pct = busy * 100.0 / F.col("cpu_count")
     return agg.select(
         "server_id",
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),
         F.col("w.end").cast("timestamp_ntz").alias("window_end"),
         "snapshots", "cpu_count", busy.alias("busy_cpus"), db_pct.alias("database_pct"),
-        (F.lit(100.0) - db_pct).alias("idle_pct"), F.lit(None).cast("double").alias("other_pct"),
+        F.lit(None).cast("double").alias("idle_pct"), F.lit(None).cast("double").alias("other_pct"),
         F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("_day"),
     )
 

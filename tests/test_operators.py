@@ -70,15 +70,13 @@ def test_top_n_and_percent(spark):
 
 
 @pytest.mark.parametrize("pct", [0, 0.01, 12.5, 50, 100])
-def test_top_percent_numbered_in_place_matches_ordered_limit(spark, pct):
+def test_top_percent_equals_a_sort(spark, pct):
     # Many ties, nulls in the measure and several partitions, so rows must be numbered across partitions.
     rows = [(i, None if i % 17 == 0 else (i * 37) % 11) for i in range(2000)]
     df = spark.createDataFrame(rows, "id long, v long").repartition(7)
     order = [F.col("v").desc_nulls_last(), F.col("id")]
     keep = -(-len(rows) * pct // 100)
     expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))[: int(keep)]
-    got = top_percent(df, order, pct, ordered_limit_max=0).collect()
-    assert [tuple(r) for r in got] == expected
     assert [tuple(r) for r in top_percent(df, order, pct).collect()] == expected
 
 

@@ -24,9 +24,9 @@ def test_select_by_patterns_order_and_first_match(df):
 def test_format_counts_modes(df):
     assert format_counts(df, ["reads"], 0).collect() == df.collect()
     two = [r.reads for r in format_counts(df, ["reads"], 2).orderBy("session_id").collect()]
-    assert two == ["1,234,567", "5", None, "919,919,919,919,919"]
+    assert two == ["1,234,567", "5", None, "1,000,000,000,000,000,000"]
     one = [r.reads for r in format_counts(df, ["reads"], 1).orderBy("session_id").collect()]
-    assert one == ["          1,234,567", "                  5", None, "919,919,919,919,919"]
+    assert one == ["1,234,567".rjust(25), "5".rjust(25), None, "1,000,000,000,000,000,000"]
     with pytest.raises(ValueError):
         format_counts(df, ["reads"], 3)
 

@@ -126,6 +126,6 @@ def test_session_settings_decode_flags_level_and_user_tag(spark):
         (1, t0, 52, 4096, "Deutsch", "dmy", 1, False, None, True, False, True, True, True, True, 5, 5000, 0, None),
     ]
     out = {r.session_id: r for r in sessions.session_settings(spark.createDataFrame(rows, SCHEMAS["session_options"])).collect()}
-    assert (out[51].transaction_isolation_level, out[51].user_tag, out[51].quoted_identifier) == ("ReadCommitted", "jdoe", "ON")
+    assert (out[51].transaction_isolation_level, out[51].user_tag, out[51].quoted_identifier) == ("Read Committed", "jdoe", "ON")
     assert (out[52].transaction_isolation_level, out[52].user_tag, out[52].arithabort, out[52].quoted_identifier) == (
         "Snapshot", None, None, "OFF")
