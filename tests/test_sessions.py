@@ -45,7 +45,7 @@ def test_session_context_decodes_job_id(spark):
 
 def test_top_wait_prefers_lock_waits(spark, sf001):
     df = sessions.run_top_wait(spark, sf001)
-    assert df.count() == df.select("server_id", "collected_at", "session_id").distinct().count()
+    assert df.count() == df.select("server_id", "collected_at", "session_id", "request_id").distinct().count()
     assert df.filter("wait_type in ('CXPACKET','CXCONSUMER')").count() == 0
 
 
