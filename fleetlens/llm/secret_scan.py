@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import fresh, let, matches, table
+from fleetlens.session import checkpoint_dir
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{16,}+={0,2}"
 # Names that credentials are given in code and settings.
@@ -88,7 +89,9 @@ def example_findings(spark: SparkSession, known_words: DataFrame, rows: int = 40
 
 def train(findings: DataFrame, known_words: DataFrame, max_rows: int = TRAIN_ROWS) -> PipelineModel:
     """Fit the forest on at most ``max_rows`` labelled findings (value, before, after, label 0 or 1)."""
-    rows = with_features(findings.where("label is not null").limit(max_rows), known_words)
+    checkpoint_dir(findings.sparkSession)
+    # Fitting reads the rows many times.
+    rows = with_features(findings.where("label is not null").limit(max_rows), known_words).checkpoint()
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, labelCol="label", featuresCol="features")
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
@@ -99,7 +102,8 @@ def _judged(docs: DataFrame, findings: DataFrame | None) -> DataFrame:
     likely = docs.select(text.alias("text")).where(F.col("text").rlike("[0-9]"))
     found = likely.select(F.xxhash64("text").alias("hash"), F.posexplode(matches(F.col("text"), CANDIDATE)).alias("place", "m"))
     found = found.select("hash", "place", "m.start", "m.end", "m.value", F.right("m.before", F.lit(60)).alias("before"), F.left("m.after", F.lit(60)).alias("after")).distinct()
-    known_words = vocabulary(docs)
+    checkpoint_dir(docs.sparkSession)
+    found, known_words = found.checkpoint(), vocabulary(docs).checkpoint()
     model = train(findings if findings is not None else example_findings(docs.sparkSession, known_words), known_words)
     return model.transform(with_features(found, known_words)).select("hash", "place", "start", "end", "value", vector_to_array("probability")[1].alias("score"))
 
