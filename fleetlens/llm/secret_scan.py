@@ -84,7 +84,7 @@ def example_findings(spark: SparkSession, known_words: DataFrame, rows: int = 40
         value(F.concat(word(2), F.left(number, F.lit(2)), F.lit("."), word(3), F.lit("."), word(4), F.lit(".com")), bare, 0.0),
         value(F.concat(F.lit("build-"), F.left(number, F.lit(12))), F.concat(word(5), F.lit(" = ")), 0.0),
     )
-    return spark.range(rows // 9 + 1).crossJoin(F.broadcast(some)).select(F.inline(made))
+    return spark.range(rows // 9 + 1).withColumn("words", some.scalar()).select(F.inline(made))
 
 
 def train(findings: DataFrame, known_words: DataFrame, max_rows: int = TRAIN_ROWS) -> PipelineModel:
