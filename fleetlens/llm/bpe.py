@@ -23,6 +23,8 @@ from fleetlens.llm.words import WordMemory
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_BITS = 256
+#: Pieces whose ids a Python worker remembers; about 200 bytes each.
+PIECES_KEPT = 1_000_000
 
 
 class RankQueue:
@@ -111,13 +113,10 @@ class Codec:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(split)
-        self.memory = WordMemory(self._encode_word)
-
-    def _encode_word(self, text: str) -> list[int]:
-        return [i for piece in self.split.findall(text) for i in merge(piece.encode(), self.ranks)]
+        self.memory = WordMemory(lambda piece: merge(piece.encode(), self.ranks), limit=PIECES_KEPT)
 
     def encode(self, text: str) -> list[int]:
-        return self.memory.ids(text).tolist()
+        return self.memory.ids_of(self.split.findall(text)).tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

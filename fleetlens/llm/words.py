@@ -46,6 +46,14 @@ class WordMemory:
         else:
             first, *rest = text.split(" ")
             data = self._ids(self.plain, [first], "") + self._ids(self.spaced, rest, " ")
-        out = array("H")
-        out.frombytes(data)
-        return out
+        return _numbers(data)
+
+    def ids_of(self, pieces: list[str]) -> array:
+        """Ids of pieces that are encoded separately, as 16-bit numbers."""
+        return _numbers(self._ids(self.plain, pieces, ""))
+
+
+def _numbers(data: bytes) -> array:
+    out = array("H")
+    out.frombytes(data)
+    return out
