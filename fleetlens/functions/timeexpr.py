@@ -95,9 +95,3 @@ def elapsed_label(ms: Column | str, day_digits: Column | int = 2) -> Column:
         F.format_string(" %02d:%02d:%02d.%03d", F.floor(s / 3600) % 24, F.floor(s / 60) % 60, s % 60,
                         total_ms % 1000),
     )
-
-
-def hours_minutes_seconds_words(seconds: Column | str) -> Column:
-    """``H hour(s), Mmin, S sec`` for a number of whole seconds; hours may pass 24."""
-    s = col_(seconds).cast("bigint")
-    return F.format_string("%d hour(s), %dmin, %d sec", F.floor(s / 3600), F.floor(s / 60) % 60, s % 60)

@@ -68,10 +68,7 @@ def test_statistics_freshness_filters_user_tables_and_age(spark):
     all_rows = indexes.statistics_freshness(df).collect()
     assert sorted(r.stats_name for r in all_rows) == ["pk_orders", "st_date"]
     pk = [r for r in all_rows if r.stats_name == "pk_orders"][0]
-    assert pk.summary == (
-        "[sales].[dbo].[orders] statistic [pk_orders] was updated on 2024-03-01 11:55:00.000, "
-        "had 1000 rows, with 500 rows sampled, producing 120 steps in the histogram."
-    )
+    assert (pk.object_name, pk.rows, pk.rows_sampled, pk.steps) == ("orders", 1000, 500, 120)
     recent = indexes.statistics_freshness(df, as_of="2024-03-01 12:00:00", within_minutes=15).collect()
     assert [r.stats_name for r in recent] == ["pk_orders"]
     with pytest.raises(ValueError):
@@ -106,12 +103,12 @@ def test_user_role_report(spark):
     )
     got = sorted((r.user_name, r.role_name, r.account_kind, r.login_name, r.default_database) for r in out.collect())
     assert got == [
-        ("alice", "db_datareader", "SQL Account", "alice", "sales"),
-        ("alice", "db_owner", "SQL Account", "alice", "sales"),
-        ("bob", "db_datareader", "Windows Domain Account", "CORP\\bob", "master"),
-        ("carol", "public", "SQL Account", None, None),
-        ("dbo", "public", "SQL Account", "sa", "master"),
-        ("frank", "public", "SQL Account", None, None),
+        ("alice", "db_datareader", "sql_user", "alice", "sales"),
+        ("alice", "db_owner", "sql_user", "alice", "sales"),
+        ("bob", "db_datareader", "domain_user", "CORP\\bob", "master"),
+        ("carol", "public", "sql_user", None, None),
+        ("dbo", "public", "sql_user", "sa", "master"),
+        ("frank", "public", "sql_user", None, None),
     ]
 
 

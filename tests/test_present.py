@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.functions.timeexpr import elapsed_label, hours_minutes_seconds_words
+from fleetlens.functions.timeexpr import elapsed_label
 from fleetlens.operators.present import format_counts, select_by_patterns, with_table_max
 
 SCHEMA = "session_id long, reads long, elapsed_ms long, login_name string"
@@ -41,5 +41,3 @@ def test_elapsed_labels(df):
     ).collect()
     assert [r.a for r in out] == ["01 02:03:04.005", "01 01:01:01.000", "00 00:00:00.000", "100 00:00:00.000"]
     assert out[0].b == "001 02:03:04.005"
-    words = df.select(hours_minutes_seconds_words(F.lit(90125)).alias("w")).first().w
-    assert words == "25 hour(s), 2min, 5 sec"
