@@ -8,8 +8,10 @@ from tests.oracle import assert_matches
 T0 = dt.datetime(2024, 3, 1)
 
 
-def test_backup_calendar_matches_sql(spark, sf001):
-    assert_matches(upkeep.run_backup_calendar(spark, sf001), sf001, upkeep.BACKUP_CALENDAR_SQL)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_backup_calendar_matches_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_matches(upkeep.run_backup_calendar(spark, root), root, upkeep.BACKUP_CALENDAR_SQL)
 
 
 def test_backup_calendar_weeks_start_on_sunday(spark):
