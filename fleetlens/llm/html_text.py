@@ -1,13 +1,15 @@
 """Extract the main text of web pages by minimum cut.
 
-A page is read as a list of text blocks. A linear classifier gives each block a cost for being called
-boilerplate and one for being called content; neighbours on the page and in the document tree have a
-cost for being labelled differently. The cheapest labelling is a minimum cut, found by maximum flow.
+A page is read as a list of text blocks. A logistic regression, trained from pages whose main text is
+known, gives each block a cost for being called boilerplate and one for being called content;
+neighbours on the page and in the document tree have a cost for being labelled differently. The
+cheapest labelling is a minimum cut, found by maximum flow.
 """
 
 from __future__ import annotations
 
 import math
+import random
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -15,6 +17,8 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import regex
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.common import table
@@ -29,8 +33,8 @@ AWAY = regex.compile(r"(?<![a-z])(nav|navbar|navigation|menu|header|masthead|foo
 HERE = regex.compile(r"(?<![a-z])(article|main|post|entry|story|content|body-?text)(?![a-z])")
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SPACE = regex.compile(r"\s+")
-#: Weights of the classifier: positive speaks for content.
-WEIGHTS = {"bias": -0.6, "here": 3.0, "away": -9.0, "links": -3.0, "size": 0.5, "heading": 0.8, "sentence": 0.8}
+#: Pages that the classifier is trained on at most.
+TRAIN_PAGES = 2_000
 #: Costs of labelling two neighbours differently: side by side, and next under the same parent.
 SIDE, PARENT = 0.4, 0.8
 
@@ -107,14 +111,71 @@ def read_blocks(html: str) -> list[Block]:
     return [b for b in reader.blocks if b.text()]
 
 
-def content_score(block: Block) -> float:
-    """How much speaks for content, less what speaks for boilerplate."""
+def features(block: Block) -> list[float]:
+    """Named as content, named as boilerplate, share of linked text, size, heading, ends like a sentence."""
     text = block.text()
-    found = {
-        "bias": 1.0, "here": block.here, "away": block.away, "links": min(1.0, block.linked / len(text)),
-        "size": min(4.0, math.log1p(len(text) / 40)), "heading": block.heading, "sentence": text[-1] in ".!?…。",
-    }
-    return sum(WEIGHTS[k] * v for k, v in found.items())
+    size = min(4.0, math.log1p(len(text) / 40))
+    return [float(block.here), float(block.away), min(1.0, block.linked / len(text)), size, float(block.heading), float(text[-1] in ".!?…。")]
+
+
+# Markup around the parts of made pages.
+MADE_ARTICLES = ["<article>{}</article>", "<main>{}</main>", '<div class="post-body">{}</div>', "<div>{}</div>", "<div>{}</div>"]
+MADE_TEXTS = ["<p>{}.</p>", "<p>{}.</p>", "<p>{}!</p>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}.</blockquote>", '<p>{}, <a href="/x">as told</a>.</p>']
+MADE_REST = [
+    "<nav>{}</nav>", '<div class="menu">{}</div>', "<header>{}</header>", "<footer>{}.</footer>", "<aside>{}.</aside>", '<div class="ad">{}!</div>',
+    '<div id="comments"><p>{}.</p></div>', '<div class="cookie-notice">{}.</div>', "<form><p>{}</p></form>", '<div><a href="/x">{}</a></div>', '<ul><li><a href="/x">{}</a></li></ul>',
+]
+
+
+def example_page(number: int) -> tuple[str, str]:
+    """Markup and main text of a page made by rule, for use where no pages with known text exist."""
+    pick = random.Random(number)
+    count = iter(range(10_000))
+
+    def words(most: int) -> str:
+        return " ".join(f"{'word' * pick.randint(1, 2)}{number}x{next(count)}" for _ in range(pick.randint(1, most)))
+
+    def rest(most: int) -> str:
+        return "".join(pick.choice(MADE_REST).format(words(pick.choice((4, 30)))) for _ in range(pick.randint(1, most)))
+
+    article = "<h1>" + words(9) + "</h1>" + "".join(pick.choice(MADE_TEXTS).format(words(pick.choice((6, 60, 60)))) for _ in range(pick.randint(2, 9)))
+    text = "\n".join(b.text() for b in read_blocks(article))
+    inner = rest(1) if pick.random() < 0.3 else ""
+    return f"<body>{rest(4)}{pick.choice(MADE_ARTICLES).format(article + inner)}{rest(4)}</body>", text
+
+
+def example_pages(spark: SparkSession, rows: int = 400) -> DataFrame:
+    """Pages (html, text) made by rule."""
+
+    def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([example_page(int(i)) for i in batch["id"]], columns=["html", "text"])
+
+    return spark.range(rows).mapInPandas(made, "html string, text string")
+
+
+def train(examples: DataFrame, max_pages: int = TRAIN_PAGES) -> list[float]:
+    """Weights of the features, and the constant last, fitted on at most ``max_pages`` pages (html, text).
+
+    ``text`` is a page's known main text with one line for each block; blocks that are no line of it are boilerplate.
+    """
+
+    def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for html, text in zip(batch["html"], batch["text"]):
+                lines = set((text or "").split("\n"))
+                rows += [(features(b), float(b.text() in lines)) for b in read_blocks(html or "")]
+            yield pd.DataFrame(rows, columns=["found", "label"])
+
+    blocks = examples.select("html", "text").limit(max_pages).mapInPandas(labelled, "found array<double>, label double")
+    model = LogisticRegression(regParam=0.002, maxIter=50).fit(blocks.select(array_to_vector("found").alias("features"), "label"))
+    return [*model.coefficients.tolist(), model.intercept]
+
+
+def content_score(block: Block, weights: list[float]) -> float:
+    """How much speaks for content, less what speaks for boilerplate: the log of the odds."""
+    return weights[-1] + sum(w * v for w, v in zip(weights, features(block)))
 
 
 def source_side(gains: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -176,7 +237,7 @@ def source_side(gains: list[float], edges: list[tuple[int, int, float]]) -> list
             at = to[e]
 
 
-def main_text(html: str | None) -> str:
+def main_text(html: str | None, weights: list[float]) -> str:
     """Main text of a page: one line for each block of the article; empty for an empty or null page."""
     blocks = read_blocks(html or "")
     last: dict[int, int] = {}
@@ -185,19 +246,21 @@ def main_text(html: str | None) -> str:
         if block.parent in last:
             edges.append((last[block.parent], i, PARENT))
         last[block.parent] = i
-    taken = source_side([content_score(b) for b in blocks], edges)
+    taken = source_side([content_score(b, weights) for b in blocks], edges)
     return "\n".join(b.text() for b, t in zip(blocks, taken) if t)
 
 
-def extract(pages: DataFrame) -> DataFrame:
+def extract(pages: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """Return (page_id, url, text) for each page of (page_id, url, html).
 
+    ``examples`` are pages (html, text) with known main text to train from; by default they are made by rule.
     A page without an article has an empty text. Repeated rows stay repeated; other columns are ignored.
     """
+    weights = train(examples if examples is not None else example_pages(pages.sparkSession))
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["page_id", "url"]].astype({"page_id": "Int64"}).assign(text=[main_text(h) for h in batch["html"]])
+            yield batch[["page_id", "url"]].astype({"page_id": "Int64"}).assign(text=[main_text(h, weights) for h in batch["html"]])
 
     return pages.select("page_id", "url", "html").mapInPandas(texts, "page_id bigint, url string, text string")
 

@@ -26,6 +26,18 @@ def test_main_text(spark):
     assert html_text.extract(df.limit(0)).count() == 0
 
 
+def test_trained_on_known_pages(spark):
+    weights = html_text.train(html_text.example_pages(spark))
+    held_out = [html_text.example_page(i) for i in range(5000, 5200)]
+    assert sum(html_text.main_text(html, weights) == text for html, text in held_out) >= 190
+    # Reviewed pages decide: here the text in the footer is the main one.
+    odd = [(f"<p>Plain words {i}.</p><footer>Wanted words {i}.</footer>", f"Wanted words {i}.") for i in range(20)]
+    odd += [(None, None), ("", "")]
+    examples = spark.createDataFrame(odd, "html string, text string")
+    page = spark.createDataFrame([(1, "u", odd[0][0])], "page_id bigint, url string, html string")
+    assert html_text.extract(page, examples).first().text == "Wanted words 0."
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(8)
     for _ in range(60):
