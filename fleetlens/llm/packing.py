@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,7 @@ from fleetlens.llm.words import WordMemory
 WINDOW = 1024
 SHARD_DOCS = 2048
 K1, B = 1.2, 0.75
-PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 _LOADED: dict[str, WordMemory] = {}
 
 
@@ -49,10 +48,6 @@ def _memory(path: str) -> WordMemory:
     return _LOADED[path]
 
 
-def _checksum(ids: np.ndarray) -> int:
-    return zlib.crc32(ids.astype("<u4").tobytes())
-
-
 class Index:
     """BM25 over token ids of one shard."""
 
@@ -106,8 +101,9 @@ def _fill(docs: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, shard_docs: int = SHARD_DOCS) -> DataFrame:
-    """Return one row for each piece of a document: where it lies in its document and in its sequence.
+    """Return one row for each piece of a document: its token ids and where it lies in its document and in its sequence.
 
+    ``ids`` holds little-endian 32-bit numbers; a sequence is the ids of its pieces in the order of ``offset``.
     ``tokenizer`` is the path of a byte-level BPE tokenizer file on every executor, by default
     byte_bpe_50k.json in TOKENIZER_DIR. Each document ends with id 0. A null text counts as empty
     and is that one id. Repeated rows are packed as often as they occur. Sequence ids are unique but
@@ -125,35 +121,39 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, sh
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = memory.ids(text or "")
                 ids.append(0)
-                ids = np.frombuffer(ids, dtype=np.uint16)
-                whole = len(ids) - len(ids) % window
                 shard += 1
-                rows.append((shard % shards, None if pd.isna(doc_id) else int(doc_id), len(ids), [_checksum(ids[i : i + window]) for i in range(0, whole, window)], ids[whole:].tobytes()))
-            yield pd.DataFrame(rows, columns=["shard", "doc_id", "doc_tokens", "full", "rest"])
+                rows.append((shard % shards, None if pd.isna(doc_id) else int(doc_id), ids.tobytes()))
+            yield pd.DataFrame(rows, columns=["shard", "doc_id", "tokens"])
 
     def pack_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sequence, out = int(key[0]) << 32, []
         ids = [None if pd.isna(x) else int(x) for x in rows["doc_id"]]
-        totals = rows["doc_tokens"].tolist()
-        for doc_id, total, full in zip(ids, totals, rows["full"]):
-            for i, checksum in enumerate(full):
-                out.append((doc_id, i * window, window, int(checksum), total, sequence, 0))
+        docs = [np.frombuffer(x, dtype=np.uint16) for x in rows["tokens"]]
+
+        def add(row: int, start: int, length: int, offset: int) -> None:
+            piece = docs[row][start : start + length].astype("<u4").tobytes()
+            out.append((ids[row], start, length, piece, len(docs[row]), sequence, offset))
+
+        for row, tokens in enumerate(docs):
+            for start in range(0, len(tokens) - window + 1, window):
+                add(row, start, window, 0)
                 sequence += 1
-        rests = [(i, np.frombuffer(x, dtype=np.uint16)) for i, x in enumerate(rows["rest"]) if len(x)]
-        for pieces in _fill([r for _, r in rests], window) if rests else []:
+        rests = [(row, len(tokens) - len(tokens) % window) for row, tokens in enumerate(docs) if len(tokens) % window]
+        for pieces in _fill([docs[row][whole:] for row, whole in rests], window) if rests else []:
             offset = 0
             for at, start, length in pieces:
-                row, tokens = rests[at]
-                out.append((ids[row], totals[row] - len(tokens) + start, length, _checksum(tokens[start : start + length]), totals[row], sequence, offset))
+                row, whole = rests[at]
+                add(row, whole + start, length, offset)
                 offset += length
             sequence += 1
-        out = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+        out = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
         return out.astype({"doc_id": "Int64"})
 
-    tokens = docs.select("doc_id", "text").mapInPandas(tokenize, "shard int, doc_id bigint, doc_tokens bigint, full array<bigint>, rest binary")
+    tokens = docs.select("doc_id", "text").mapInPandas(tokenize, "shard int, doc_id bigint, tokens binary")
     return tokens.groupBy("shard").applyInPandas(pack_shard, PIECES)
 
 
 def run_packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document, packed into sequences of at most 1024 tokens."""
-    return pack(table(spark, sf_dir, "documents"))
+    """Every document, packed into sequences of at most 1024 tokens; ids are shown by their checksum."""
+    pieces = pack(table(spark, sf_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

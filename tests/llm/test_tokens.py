@@ -57,7 +57,7 @@ def test_pieces_cover_every_id_once(spark, shard_docs):
     for r in rows:
         piece = ids[r.doc_id][r.start : r.start + r.length]
         assert r.doc_tokens == len(ids[r.doc_id]) and len(piece) == r.length > 0
-        assert r.ids_crc32 == zlib.crc32(np.array(piece, dtype="<u4").tobytes())
+        assert np.frombuffer(r.ids, dtype="<u4").tolist() == piece
         by_doc[r.doc_id].append((r.start, r.length))
         by_sequence[r.sequence_id].append((r.offset, r.length))
     for parts, whole in [*((by_doc[i], len(x)) for i, x in ids.items()), *((p, None) for p in by_sequence.values())]:
@@ -88,3 +88,10 @@ def test_packing_odd_tables(spark):
     docs = spark.createDataFrame([(None, None), (1, "a"), (1, "a")], "doc_id bigint, text string")
     assert sorted((r.doc_id or 0, r.length) for r in packing.pack(docs).collect()) == [(0, 1), (1, 2), (1, 2)]
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_packed_sequences_show_checksums_of_the_ids(spark, tmp_path):
+    spark.createDataFrame([(1, "one two " * 900), (2, None)], "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = packing.pack(spark.read.parquet(str(tmp_path / "documents.parquet"))).collect()
+    got = packing.run_packed_sequences(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.start, r.ids_crc32) for r in got} == {(r.doc_id, r.start, zlib.crc32(r.ids)) for r in pieces}
