@@ -3,7 +3,8 @@
 Documents are dealt into shards of bounded size. Each shard builds a BM25 index over its documents;
 a seed document then takes the unused documents that match it best until its window is full. The
 last one is cut where the window ends and its rest seeds the next window, so that only the last
-window of a shard can have room left. Documents longer than a window first fill windows alone.
+window of a shard can have room left. Documents longer than a window first fill windows alone; what
+is left of them is still matched by their whole text.
 """
 
 from __future__ import annotations
@@ -71,8 +72,8 @@ class Index:
 
 
 def _fill(docs: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]]]:
-    """Windows of pieces (document, first id, length)."""
-    index, room_of = Index(docs), [len(d) for d in docs]
+    """Windows of pieces (document, first id, length) for what whole windows leave of each document."""
+    index, first, size_of = Index(docs), [len(d) - len(d) % window for d in docs], [len(d) for d in docs]
     used = np.zeros(len(docs), dtype=bool)
     windows, rest, following = [], None, 0
     while True:
@@ -81,10 +82,10 @@ def _fill(docs: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]
                 following += 1
             if following == len(docs):
                 return windows
-            rest = (following, 0)
+            rest = (following, first[following])
         seed, start = rest
         used[seed] = True
-        pieces, room, rest = [(seed, start, room_of[seed] - start)], window - room_of[seed] + start, None
+        pieces, room, rest = [(seed, start, size_of[seed] - start)], window - size_of[seed] + start, None
         if room and not used.all():
             scores = index.scores(np.unique(docs[seed]))
             scores[used] = -1
@@ -92,11 +93,12 @@ def _fill(docs: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]
                 if used[other] or not room:
                     break
                 used[other] = True
-                length = min(room, room_of[other])
-                pieces.append((int(other), 0, length))
+                start = first[other]
+                length = min(room, size_of[other] - start)
+                pieces.append((int(other), start, length))
                 room -= length
-                if length < room_of[other]:
-                    rest = (int(other), length)
+                if start + length < size_of[other]:
+                    rest = (int(other), start + length)
         windows.append(pieces)
 
 
@@ -138,12 +140,11 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, sh
             for start in range(0, len(tokens) - window + 1, window):
                 add(row, start, window, 0)
                 sequence += 1
-        rests = [(row, len(tokens) - len(tokens) % window) for row, tokens in enumerate(docs) if len(tokens) % window]
-        for pieces in _fill([docs[row][whole:] for row, whole in rests], window) if rests else []:
+        left = [row for row, tokens in enumerate(docs) if len(tokens) % window]
+        for pieces in _fill([docs[row] for row in left], window) if left else []:
             offset = 0
             for at, start, length in pieces:
-                row, whole = rests[at]
-                add(row, whole + start, length, offset)
+                add(left[at], start, length, offset)
                 offset += length
             sequence += 1
         out = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])

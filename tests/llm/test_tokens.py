@@ -84,6 +84,16 @@ def test_index_scores_equal_the_formula():
     assert np.allclose(packing.Index(docs).scores(terms), want)
 
 
+def test_neighbours_match_the_whole_document(spark):
+    # The first document fills a window with rivers; only its end speaks of bread.
+    texts = [" river" * 64 + " bread" * 3, " bread" * 2 + " stone" * 9, " river" * 11, *[f" window {i}" * 5 for i in range(20)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    rows = packing.pack(docs, window=64).collect()
+    end = next(r for r in rows if r.doc_id == 0 and r.start == 64)
+    together = sorted((r.offset, r.doc_id) for r in rows if r.sequence_id == end.sequence_id)
+    assert [doc for _, doc in together][:2] == [0, 2]
+
+
 def test_packing_odd_tables(spark):
     docs = spark.createDataFrame([(None, None), (1, "a"), (1, "a")], "doc_id bigint, text string")
     assert sorted((r.doc_id or 0, r.length) for r in packing.pack(docs).collect()) == [(0, 1), (1, 2), (1, 2)]
