@@ -60,3 +60,16 @@ def test_licence_notices(spark):
     got = {(r.doc_id, r.line, r.family) for r in licenses.scan(docs).collect()}
     assert got == {(2, 1, "apache"), (4, 0, "gpl"), (5, 0, "cc-by-nc"), (7, 0, "cc-by")}
     assert licenses.scan(docs.limit(0)).count() == 0
+
+
+def test_every_family_is_found_by_its_short_line(spark):
+    lines = {
+        "apache": "Licensed under the Apache License, Version 2.0.", "mit": "Released under the MIT License.", "bsd": "Licensed under the BSD 3-Clause License.",
+        "gpl": "Licensed under the GNU General Public License, version 3.", "lgpl": "Licensed under the GNU Lesser General Public License, version 3.",
+        "mpl": "Licensed under the Mozilla Public License, version 2.0.", "cc-by": "Licensed under CC BY 4.0.", "cc-by-sa": "Licensed under CC BY-SA 4.0.",
+        "cc-by-nc": "Licensed under CC BY-NC 4.0.", "cc0": "Released under CC0 1.0.", "reserved": "All rights reserved.",
+    }
+    assert list(lines) == licenses.FAMILIES
+    texts = [*lines.items(), ("reserved", "Copyright (c) 2020 Example Inc. All rights reserved.")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.family) for r in licenses.scan(docs).collect()) == [(i, family) for i, (family, _) in enumerate(texts)]
