@@ -1,6 +1,7 @@
 """Find credentials in texts: likely strings first, then a random forest that removes false positives.
 
-A candidate is a long run of key characters with a digit. The forest judges its length, how often
+A candidate is a long run of key characters with a digit, or any value assigned to the name of a
+credential. The forest judges its length, how often
 neighbouring characters change their class, how much of it the corpus's own vocabulary covers,
 whether it is part of a path, and the words around it. It is trained from labelled findings.
 """
@@ -17,9 +18,14 @@ from pyspark.sql import functions as F
 from fleetlens.llm.common import fresh, let, matches, table
 from fleetlens.session import checkpoint_dir
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{16,}+={0,2}"
 # Names that credentials are given in code and settings.
 CREDENTIAL_NAMES = "api_?key|auth|bearer|credential|key|passwd|password|private|pwd|secret|token"
+_ASSIGNED = rf"(?<=[=:>\s\"'])(?<=(?i:{CREDENTIAL_NAMES})[\"']?[ \t]{{0,4}}(?:=>|:=|[=:])[ \t]{{0,4}}"
+# A value in quotes ends at the closing one, others at white space, without the punctuation before it.
+CANDIDATE = (
+    rf"{_ASSIGNED}\")[^\"\r\n]++(?=\")|{_ASSIGNED}')[^'\r\n]++(?=')|{_ASSIGNED})[^\s\"'=:>]\S*?(?=[\"',;.)\]}}]{{0,3}}(?:\s|$))"
+    r"|(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{16,}+={0,2}"
+)
 #: Labelled findings that the forest is fitted on at most.
 TRAIN_ROWS = 20_000
 #: Words of the vocabulary have this many letters and occurrences at least.
@@ -58,12 +64,12 @@ def with_features(findings: DataFrame, known_words: DataFrame) -> DataFrame:
     return joined.withColumn("known", F.coalesce(F.col("letters") / F.length("value"), F.lit(0.0))).drop("letters")
 
 
-def example_findings(spark: SparkSession, known_words: DataFrame, rows: int = 400) -> DataFrame:
+def example_findings(spark: SparkSession, known_words: DataFrame, rows: int = 900) -> DataFrame:
     """Labelled findings (value, before, after, label) made by rule, for use where no reviewed findings exist.
 
-    Secrets are random keys in usual encodings behind the names of credentials. The others are what
-    scanners take for secrets: paths, card and build numbers, host names, and identifiers of words
-    of the given vocabulary.
+    Secrets are random keys in usual encodings and short passwords behind the names of credentials. The
+    others are what scanners take for secrets: paths, card and build numbers, host names, and plain words,
+    calls and identifiers of words of the given vocabulary.
     """
     some = known_words.where("length(word) > 3").orderBy(F.xxhash64("word")).limit(64).agg(F.sort_array(F.collect_list("word")).alias("words"))
     word = lambda k: F.coalesce(F.get("words", F.pmod(F.xxhash64("id", F.lit(k)), F.greatest(F.size("words"), F.lit(1))).cast("int")), F.lit("item"))
@@ -71,6 +77,9 @@ def example_findings(spark: SparkSession, known_words: DataFrame, rows: int = 40
     name = F.element_at(F.split(F.lit("token|api_key|secret|password|auth_token|private_key"), r"\|"), (F.pmod("id", F.lit(6)) + 1).cast("int"))
     number = F.regexp_replace(random, "[^0-9]", "")
     encoded = F.regexp_replace(F.base64(F.unhex(random)), "=", "")
+    letters = F.translate(random, "0123456789", "ghijkmnpqr")
+    stem = F.when(F.col("id") % 3 == 0, word(6)).otherwise(F.left(letters, (F.col("id") % 5 + 4).cast("int")))
+    assigned = F.concat(name, F.when(F.col("id") % 2 == 0, ' = "').otherwise("="))
     bare = F.concat(F.lit("see "), word(1), F.lit(" "))
     value = lambda v, before, label: F.struct(v.alias("value"), before.alias("before"), F.lit(" and").alias("after"), F.lit(label).alias("label"))
     made = F.array(
@@ -83,8 +92,14 @@ def example_findings(spark: SparkSession, known_words: DataFrame, rows: int = 40
         value(F.concat(word(2), F.lit("_"), word(3), F.lit("_"), word(4), F.left(number, F.lit(3))), F.concat(name, F.lit(' = "')), 0.0),
         value(F.concat(word(2), F.left(number, F.lit(2)), F.lit("."), word(3), F.lit("."), word(4), F.lit(".com")), bare, 0.0),
         value(F.concat(F.lit("build-"), F.left(number, F.lit(12))), F.concat(word(5), F.lit(" = ")), 0.0),
+        value(F.concat(stem, F.left(number, (F.col("id") % 4 + 1).cast("int"))), assigned, 1.0),
+        value(F.concat(F.left(encoded, F.lit(5)), F.lit("$"), F.substring(encoded, 6, 4), F.lit("!")), assigned, 1.0),
+        value(F.left(letters, (F.col("id") % 25 + 8).cast("int")), F.concat(name, F.lit(' = "')), 1.0),
+        value(word(7), F.concat(name, F.lit(": ")), 0.0),
+        value(F.concat(word(8), F.lit("_"), word(9)), F.concat(name, F.lit(" = ")), 0.0),
+        value(F.concat(word(8), F.lit("."), word(9), F.lit("()")), F.concat(name, F.lit(" = ")), 0.0),
     )
-    return spark.range(rows // 9 + 1).withColumn("words", some.scalar()).select(F.inline(made))
+    return spark.range(rows // 15 + 1).withColumn("words", some.scalar()).select(F.inline(made))
 
 
 def train(findings: DataFrame, known_words: DataFrame, max_rows: int = TRAIN_ROWS) -> PipelineModel:
@@ -99,7 +114,7 @@ def train(findings: DataFrame, known_words: DataFrame, max_rows: int = TRAIN_ROW
 def _judged(docs: DataFrame, findings: DataFrame | None) -> DataFrame:
     """Candidates of all distinct texts (hash, place, start, end, value, score)."""
     text = F.coalesce("text", F.lit(""))
-    likely = docs.select(text.alias("text")).where(F.col("text").rlike("[0-9]"))
+    likely = docs.select(text.alias("text")).where(F.col("text").rlike("[0-9=:]"))
     found = likely.select(F.xxhash64("text").alias("hash"), F.posexplode(matches(F.col("text"), CANDIDATE)).alias("place", "m"))
     found = found.select("hash", "place", "m.start", "m.end", "m.value", F.right("m.before", F.lit(60)).alias("before"), F.left("m.after", F.lit(60)).alias("after")).distinct()
     checkpoint_dir(docs.sparkSession)

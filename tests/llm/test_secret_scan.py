@@ -33,3 +33,13 @@ def test_held_out_findings(spark):
     model = secret_scan.train(made.where("fold > 0").drop("fold"), words)
     judged = model.transform(secret_scan.with_features(made.where("fold = 0"), words))
     assert judged.where("prediction = label").count() >= 0.97 * judged.count() > 100
+
+
+def test_values_of_credential_names_are_found_whatever_they_look_like(spark):
+    # All passwords and keys here are made up for the test.
+    secrets = ['password = "hunter2"', 'api_key = "qhwzkrtvbnxplmcd"', "DB_PASSWORD='x9$Kq!vT2&z'", "pwd: 7$hKq!w2"]
+    plain = ["The key: river and stone", "token = river.stone()", "password = paper_garden"]
+    texts = secrets + plain + ["river stone paper garden window market " * 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    after = [r.text for r in secret_scan.hide_secrets(docs).orderBy("doc_id").collect()]
+    assert after == ['password = "[SECRET]"', 'api_key = "[SECRET]"', "DB_PASSWORD='[SECRET]'", "pwd: [SECRET]", *texts[4:]]
