@@ -1,6 +1,6 @@
 """Find licence notices in texts and name their family.
 
-A logistic regression over the one- and two-word phrases of a paragraph proposes a family. Its cut-off
+A logistic regression over the one- and two-word phrases of a paragraph proposes families. Its cut-off
 for "no licence" is set on held-out paragraphs of the corpus, and a proposal counts only if the
 paragraph also shares most of its phrases with a standard notice of that family.
 """
@@ -35,6 +35,7 @@ NOTICES = {
     ],
     "lgpl": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "This work is licensed under the GNU Lesser General Public License, version 3.",
     ],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License, version 2.0."],
@@ -87,12 +88,10 @@ class LicenceModel:
         self.counts, self.regression, self.cut = counts, regression, cut
 
     def judge(self, rows: DataFrame) -> DataFrame:
-        """Add the likeliest family's number and its probability to rows with ``tokens``."""
+        """Add ``scores`` to rows with ``tokens``: for each family, its probability if the choice is between it and no licence."""
         found = self.regression.transform(self.counts.transform(rows.withColumn("phrases", let(F.col("tokens"), _phrases))))
-        chances = vector_to_array("probability")
-        best = lambda c: F.array_max(F.transform(F.slice(c, 1, len(FAMILIES)), lambda p, i: F.struct(p.alias("score"), i.alias("family"))))
-        found = found.withColumn("best", let(chances, best))
-        return found.select(*rows.columns, F.col("best.family").alias("family"), F.col("best.score").alias("score"))
+        scores = let(vector_to_array("probability"), lambda c: F.transform(F.slice(c, 1, len(FAMILIES)), lambda p: p / (p + F.get(c, F.lit(len(FAMILIES))))))
+        return found.select(*rows.columns, scores.alias("scores"))
 
 
 def train(rows: DataFrame, max_rows: int = TRAIN_ROWS) -> LicenceModel:
@@ -117,12 +116,25 @@ def train(rows: DataFrame, max_rows: int = TRAIN_ROWS) -> LicenceModel:
     features = counts.transform(labelled.withColumn("phrases", let(F.col("tokens"), _phrases)))
     regression = LogisticRegression(maxIter=40, regParam=0.002, elasticNetParam=0.5, family="multinomial").fit(features.where("not held or label < 1"))
     model = LicenceModel(counts, regression)
-    passed = model.judge(labelled.where(F.col("held") & (F.col("label") == len(FAMILIES)))).agg(F.percentile("score", F.lit(0.999))).first()[0]
+    passed = model.judge(labelled.where(F.col("held") & (F.col("label") == len(FAMILIES)))).agg(F.percentile(F.array_max("scores"), F.lit(0.999))).first()[0]
     model.cut = max(0.3, min(passed or 0.0, 0.9))
     labelled.unpersist()
     return model
 
 
+def _confirmed(pairs: Column, scores: Column, cut: float, notices: Column) -> Column:
+    """Families (family, shared, score, has) above the cut-off whose notice is there.
+
+    A family is left out if another one's notice fits better and explains most of the phrases: a
+    licence's notice often has most phrases of its relatives' notices.
+    """
+    compared = F.transform(notices, lambda n: F.struct(n["family"].alias("family"), F.size(n["pairs"]).alias("size"), F.array_intersect(n["pairs"], pairs).alias("has")))
+    compared = F.transform(compared, lambda n: F.struct(n["family"].alias("family"), (F.size(n["has"]) / n["size"]).alias("shared"), F.get(scores, n["family"]).alias("score"), n["has"].alias("has"), n["size"].alias("size")))
+    fits = lambda o, c: (o["shared"] > c["shared"]) | ((o["shared"] == c["shared"]) & (c["shared"] < 1) & (o["family"] < c["family"]))
+    beaten = lambda c, known: F.exists(known, lambda o: (o["family"] != c["family"]) & fits(o, c) & (F.size(F.array_except(c["has"], o["has"])) < c["size"] / 2))
+    return let(F.filter(compared, lambda n: n["shared"] >= MIN_SHARED), lambda known: F.filter(known, lambda c: (c["score"] > cut) & ~beaten(c, known)))
+
+
 def scan(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
     """Licence notices: rows (doc_id, line, first_word, family, score, shared).
 
@@ -132,13 +144,11 @@ def scan(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
     """
     rows = windows(docs)
     model = model or train(rows)
-    found = model.judge(rows).where(F.col("score") > model.cut)
-    known = {f: [] for f in FAMILIES}
-    for r in _notices(docs.sparkSession).select("label", let(F.col("tokens"), _pairs).alias("pairs")).collect():
-        known[FAMILIES[int(r["label"])]].append(r["pairs"])
-    share = lambda pairs, notice: F.size(F.array_intersect(pairs, F.array(*map(F.lit, notice)))) / len(set(notice))
-    shared = lambda pairs: F.coalesce(*[F.when(F.col("family") == i, F.greatest(*[share(pairs, n) for n in known[f]], F.lit(0.0))) for i, f in enumerate(FAMILIES)])
-    found = found.withColumn("shared", let(let(F.col("tokens"), _pairs), shared)).where(F.col("shared") >= MIN_SHARED)
+    found = model.judge(rows).where(F.array_max("scores") > model.cut)
+    known = _notices(docs.sparkSession).select("label", let(F.col("tokens"), _pairs).alias("pairs")).collect()
+    notices = F.array(*[F.struct(F.lit(int(r["label"])).alias("family"), F.array(*map(F.lit, dict.fromkeys(r["pairs"]))).alias("pairs")) for r in known])
+    confirmed = let(let(F.col("tokens"), _pairs), lambda pairs: _confirmed(pairs, F.col("scores"), model.cut, notices))
+    found = found.withColumn("notice", F.explode(confirmed)).select("doc_id", "line", "first_word", "notice.*")
     best = found.groupBy("doc_id", "line", "family", F.floor(F.col("first_word") / WINDOW).alias("place")).agg(F.max(F.struct("shared", "score", "first_word")).alias("best"))
     name = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("family") + 1)
     return best.select("doc_id", "line", "best.first_word", name.alias("family"), "best.score", "best.shared")

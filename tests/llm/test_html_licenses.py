@@ -73,3 +73,11 @@ def test_every_family_is_found_by_its_short_line(spark):
     texts = [*lines.items(), ("reserved", "Copyright (c) 2020 Example Inc. All rights reserved.")]
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id bigint, text string")
     assert sorted((r.doc_id, r.family) for r in licenses.scan(docs).collect()) == [(i, family) for i, (family, _) in enumerate(texts)]
+
+
+def test_a_line_can_name_several_licences(spark):
+    texts = ["Licensed under the Apache License, Version 2.0. Released under the MIT License.", "Licensed under CC BY 4.0. Licensed under the BSD 3-Clause License.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.family) for r in licenses.scan(docs).collect())
+    assert got == [(0, "apache"), (0, "mit"), (1, "bsd"), (1, "cc-by"), (2, "lgpl")]
