@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import let, table
@@ -56,7 +56,8 @@ MIN_SHARED = 0.6
 
 
 def _tokens(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}-]+"), "")
+    # Two hyphens are a comment mark.
+    return F.array_remove(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}-]+"), ""), "--")
 
 
 def _phrases(tokens: Column) -> Column:
@@ -76,6 +77,27 @@ def windows(docs: DataFrame) -> DataFrame:
     return lines.where(size > 0).select("doc_id", "line", F.explode(starts).alias("first_word"), "tokens").withColumn("tokens", F.slice("tokens", F.col("first_word") + 1, WINDOW))
 
 
+def wrapped_windows(docs: DataFrame, known: list[str]) -> DataFrame:
+    """Windows (doc_id, line, first_word, tokens, crossing) that run over the end of a line within a paragraph.
+
+    Only line ends inside one of the ``known`` two-word phrases count; ``crossing`` is that phrase. Lines
+    without words, also if they have a comment mark, end a paragraph.
+    """
+
+    def window(lines: Column, i: Column) -> Column:
+        left, following = F.get(lines, i), F.slice(lines, i + 2, STEP)
+        blank = F.array_position(F.transform(following, F.size), 0).cast("int")
+        following = F.flatten(F.slice(following, F.lit(1), F.when(blank > 0, blank - 1).otherwise(STEP)))
+        start = F.greatest(F.lit(0), F.size(left) - STEP)
+        tokens = F.slice(F.concat(F.slice(left, start + 1, F.lit(STEP)), following), 1, WINDOW)
+        return F.struct(i.alias("line"), start.alias("first_word"), tokens.alias("tokens"), crossing(lines, i).alias("crossing"))
+
+    crossing = lambda lines, i: F.concat(F.try_element_at(F.get(lines, i), F.lit(-1)), F.lit(" "), F.get(F.get(lines, i + 1), F.lit(0)))
+    ends = lambda lines: F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.coalesce(crossing(lines, i).isin(known), F.lit(False)))
+    found = let(F.transform(F.split("text", "\n"), _tokens), lambda lines: F.transform(ends(lines), lambda i: window(lines, i)))
+    return docs.where(F.contains("text", F.lit("\n"))).select("doc_id", F.inline(found))
+
+
 def _notices(spark: SparkSession) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(float(i)).alias("label"), F.lit(text).alias("text")) for i, f in enumerate(FAMILIES) for text in NOTICES[f]])
     return spark.range(1).select(F.inline(rows)).select("label", _tokens(F.col("text")).alias("tokens"))
@@ -138,18 +160,26 @@ def _confirmed(pairs: Column, scores: Column, cut: float, notices: Column) -> Co
 def scan(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
     """Licence notices: rows (doc_id, line, first_word, family, score, shared).
 
-    ``shared`` is the share of the nearest notice's two-word phrases that the window has. Lines longer
+    ``shared`` is the share of the nearest notice's two-word phrases that the window has. A notice that is
+    wrapped over several lines is reported once, at the line where it starts. Lines longer
     than a window are read in overlapping windows, and a notice in two of them is reported once, with its best
     window. Null texts have no notices; repeated rows count once; other columns are ignored.
     """
     rows = windows(docs)
     model = model or train(rows)
-    found = model.judge(rows).where(F.array_max("scores") > model.cut)
     known = _notices(docs.sparkSession).select("label", let(F.col("tokens"), _pairs).alias("pairs")).collect()
+    wrapped = wrapped_windows(docs, sorted({p for r in known for p in r["pairs"]}))
+    rows = rows.withColumn("crossing", F.lit(None).cast("string")).unionByName(wrapped)
+    found = model.judge(rows).where(F.array_max("scores") > model.cut)
     notices = F.array(*[F.struct(F.lit(int(r["label"])).alias("family"), F.array(*map(F.lit, dict.fromkeys(r["pairs"]))).alias("pairs")) for r in known])
     confirmed = let(let(F.col("tokens"), _pairs), lambda pairs: _confirmed(pairs, F.col("scores"), model.cut, notices))
-    found = found.withColumn("notice", F.explode(confirmed)).select("doc_id", "line", "first_word", "notice.*")
-    best = found.groupBy("doc_id", "line", "family", F.floor(F.col("first_word") / WINDOW).alias("place")).agg(F.max(F.struct("shared", "score", "first_word")).alias("best"))
+    found = found.withColumn("notice", F.explode(confirmed)).select("doc_id", "line", "first_word", "crossing", "notice.*")
+    found = found.where(F.col("crossing").isNull() | F.array_contains("has", F.col("crossing")))
+    best = found.groupBy("doc_id", "line", "family", F.floor(F.col("first_word") / WINDOW).alias("place")).agg(
+        F.max(F.struct("shared", "score", "first_word")).alias("best"), F.max(F.col("crossing").isNotNull()).alias("wrapped"))
+    # The later lines of a wrapped notice can look like one themselves.
+    before = F.max(F.when(F.col("wrapped"), F.col("line"))).over(Window.partitionBy("doc_id", "family").orderBy("line").rangeBetween(-1, -1))
+    best = best.withColumn("before", before).where(F.col("before").isNull())
     name = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("family") + 1)
     return best.select("doc_id", "line", "best.first_word", name.alias("family"), "best.score", "best.shared")
 

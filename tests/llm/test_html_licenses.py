@@ -81,3 +81,16 @@ def test_a_line_can_name_several_licences(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = sorted((r.doc_id, r.family) for r in licenses.scan(docs).collect())
     assert got == [(0, "apache"), (0, "mit"), (1, "bsd"), (1, "cc-by"), (2, "lgpl")]
+
+
+def test_notices_wrapped_over_lines(spark):
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:"
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License."""
+    lgpl = """-- This library is free software; you can redistribute it and/or
+-- modify it under the terms of the GNU Lesser General Public
+-- License as published by the Free Software Foundation."""
+    texts = [bsd, "A title\n\n" + gpl, lgpl, "Released under the\n\nMIT License."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.line, r.family) for r in licenses.scan(docs).collect()) == [(0, 0, "bsd"), (1, 2, "gpl"), (2, 0, "lgpl")]
