@@ -104,8 +104,7 @@ def shard_by_bytes(docs: DataFrame, size: Column, content: list[str], shards: in
 def run_byte_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Eight shards of all documents with nearly equal bytes: a text's UTF-8 bytes and one more."""
     text = F.coalesce("text", F.lit(""))
-    docs = table(spark, sf_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32")
-    )
-    placed = shard_by_bytes(docs, F.col("size"), ["doc_id", "text_crc32", "size"])
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    size = (F.octet_length(text) + 1).cast("bigint")
+    placed = shard_by_bytes(table(spark, sf_dir, "documents").select("doc_id", "text"), size, ["doc_id", "text"])
+    checksum = F.crc32(F.encode(text, "UTF-8")).alias("text_crc32")
+    return placed.select("doc_id", size.alias("size"), checksum, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,16 @@ def test_shards_are_even_and_slots_gapless(spark, monkeypatch, sort_rows):
     assert shards.shard_by_bytes(docs.limit(0), size, ["doc_id", "text"]).count() == 0
 
 
+def test_documents_are_sharded_with_their_texts(spark, monkeypatch, tmp_path):
+    rows = [(1, "é" * 9), (2, None), (3, "plain")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    placed, shard = [], shards.shard_by_bytes
+    monkeypatch.setattr(shards, "shard_by_bytes", lambda *a: placed.append(shard(*a)) or placed[-1])
+    got = shards.run_byte_shards(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in placed[0].select("doc_id", "text").collect()} == set(rows)
+    assert {(r.doc_id, r.size, r.text_crc32) for r in got} == {(i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in rows}
+
+
 def shares(a, b):
     sets = []
     for t in (a, b):
