@@ -40,10 +40,13 @@ def io_stall_deltas(file_io: DataFrame) -> DataFrame:
     Rows exported twice for the same file and time count once (the smallest counters).
     """
     polls = one_poll_per_time(file_io)
-    pairs = pair_with_previous(
-        polls, keys=FILE_KEY, ts="collected_at", carry=list(STALL_COUNTERS),
-        tiebreak=list(STALL_COUNTERS),
-    )
+    return deltas_of_pairs(pair_with_previous(
+        polls, keys=FILE_KEY, ts="collected_at", carry=list(STALL_COUNTERS), tiebreak=list(STALL_COUNTERS),
+    ))
+
+
+def deltas_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``io_stall_deltas`` of file rows that carry the previous poll as ``prev_`` columns."""
     ok = ~F.col("was_reset")
 
     def seconds(c: str) -> Column:

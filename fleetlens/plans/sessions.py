@@ -87,17 +87,26 @@ def current_statement(request_samples: DataFrame, plan_cache_stats: DataFrame, f
     )
 
 
+SESSION_COUNTERS = ["cpu_ms", "reads", "physical_reads", "writes"]
+
+
+def running_counters(request_samples: DataFrame) -> DataFrame:
+    return request_samples.filter(F.col("status") != "sleeping").select(*REQUEST_KEY, "collected_at", *SESSION_COUNTERS)
+
+
 def session_deltas(request_samples: DataFrame, signed: bool = False) -> DataFrame:
     """Change in a request's CPU, reads, physical reads and writes between consecutive snapshots.
 
     A negative change (a counter that went backwards) is reported as null, unless
     ``signed`` asks to keep it.
     """
-    counters = ["cpu_ms", "reads", "physical_reads", "writes"]
-    rows = distinct_rows(
-        request_samples.filter(F.col("status") != "sleeping").select(*REQUEST_KEY, "collected_at", *counters)
-    )
-    pairs = pair_with_previous(rows, keys=REQUEST_KEY, ts="collected_at", carry=counters, tiebreak=counters)
+    rows = distinct_rows(running_counters(request_samples))
+    pairs = pair_with_previous(rows, keys=REQUEST_KEY, ts="collected_at", carry=SESSION_COUNTERS, tiebreak=SESSION_COUNTERS)
+    return deltas_of_pairs(pairs, signed)
+
+
+def deltas_of_pairs(pairs: DataFrame, signed: bool = False) -> DataFrame:
+    """``session_deltas`` of request rows that carry the previous snapshot as ``prev_`` columns."""
 
     def delta(c: str) -> Column:
         d = F.col(c) - F.col(f"prev_{c}")

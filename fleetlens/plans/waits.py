@@ -32,6 +32,10 @@ IDLE_WAITS = (
 # Wait types that mean waiting on disk: data page reads and log writes.
 IO_WAIT_PREFIXES = ("PAGEIOLATCH", "WRITELOG")
 
+WAIT_KEY = ["server_id", "wait_type"]
+# Polls of a key are ordered by time; the counters decide between rows of the same time.
+WAIT_ORDER = ["collected_at", "waiting_tasks", "wait_ms", "signal_wait_ms", "max_wait_ms"]
+
 WAIT_DELTA_COLUMNS = (
     "server_id", "wait_type", "prev_collected_at", "collected_at", "interval_ms", "tasks_delta",
     "wait_delta_ms", "signal_delta_ms", "resource_delta_ms", "avg_wait_ms", "was_reset",
@@ -47,13 +51,13 @@ def wait_deltas(wait_counters: DataFrame, ignore: Sequence[str] = IDLE_WAITS) ->
     ``was_reset`` and null deltas. Pairs in which nothing waited are dropped.
     """
     counters = distinct_rows(wait_counters.filter(~F.col("wait_type").isin(list(ignore))))
-    pairs = pair_with_previous(
-        counters,
-        keys=["server_id", "wait_type"],
-        ts="collected_at",
-        carry=["waiting_tasks", "wait_ms", "signal_wait_ms"],
-        tiebreak=["waiting_tasks", "wait_ms", "signal_wait_ms", "max_wait_ms"],
-    )
+    return deltas_of_pairs(pair_with_previous(
+        counters, keys=WAIT_KEY, ts="collected_at", carry=["waiting_tasks", "wait_ms", "signal_wait_ms"], tiebreak=WAIT_ORDER[1:],
+    ))
+
+
+def deltas_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``wait_deltas`` of counter rows that carry the previous poll as ``prev_`` columns."""
     reset = any_fell([
         ("waiting_tasks", "prev_waiting_tasks"),
         ("wait_ms", "prev_wait_ms"),

@@ -9,27 +9,28 @@ idempotently (anti joins and partition replacement keyed by the data).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import datetime as dt
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from fleetlens.plans import fileio, sessions, waits
 from fleetlens.plans.logs import LOG_COLUMNS, NOISE_SUBSTRINGS, matches_any_substring, message_of
 from fleetlens.plans.sessions import PROGRESS_COMMANDS, SESSION_DELTAS_SQL
-from fleetlens.plans.waits import IDLE_WAITS, WAIT_DELTA_COLUMNS
+from fleetlens.plans.waits import IDLE_WAITS
 from fleetlens.sinks.tables import (
     append_new_rows, merge_partitions, output_folder, overwrite_partitions, touched_partitions,
 )
 from fleetlens.sources.tables import SCHEMAS
 from fleetlens.sources.xmlevents import scheduler_monitor_records
 from fleetlens.streaming.sources import stream_table
-from fleetlens.streaming.state import (
-    NULL_ID, STATE_BUCKETS, concat_batches, nullable, pair_in_bucket, pair_times, state_bucket, state_schema, to_us,
-)
+from fleetlens.streaming.state import paired_stream, start_keyed
+
+#: Files that one micro-batch of a delta stream reads at most, so that a backlog is worked off in steps.
+FILES_PER_TRIGGER = 1000
 
 
 def event_time(col: str) -> F.Column:
@@ -77,262 +78,66 @@ def run_stream_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["request_samples"]).parquet(f"{out}/table")
 
 
-# ---------------------------------------------------------------- counter deltas
-
-DELTA_SCHEMA = (
-    "server_id bigint, wait_type string, prev_collected_at timestamp_ntz, collected_at timestamp_ntz, "
-    "interval_ms bigint, tasks_delta bigint, wait_delta_ms bigint, signal_delta_ms bigint, "
-    "resource_delta_ms bigint, avg_wait_ms double, was_reset boolean"
-)
-WAIT_KEYS = {"server_id": "bigint", "wait_type": "string"}
-WAIT_VALUES = ["waiting_tasks", "wait_ms", "signal_wait_ms", "max_wait_ms"]
-POLL_STATE_SCHEMA = state_schema(WAIT_KEYS, WAIT_VALUES)
-
-
-def pair_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Wait deltas of the (server, wait type) keys of one bucket, as ``waits.wait_deltas`` computes them."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = concat_batches(batches)
-    if pdf is None:
-        return
-    new = pd.DataFrame({
-        "server_id": pdf["server_id"].to_numpy(dtype="int64"),
-        "wait_type": pdf["wait_type"].to_numpy(dtype=object),
-        "us": to_us(pdf["collected_at"]),
-    })
-    for v in WAIT_VALUES:
-        new[v] = nullable(pdf[v])
-    pairs = pair_in_bucket(new, state, WAIT_KEYS, WAIT_VALUES, one_per_time=True)
-    if pairs is None:
-        return
-    cur, prev = pairs
-    d_tasks = cur["waiting_tasks"] - prev["waiting_tasks"]
-    d_wait = cur["wait_ms"] - prev["wait_ms"]
-    d_signal = cur["signal_wait_ms"] - prev["signal_wait_ms"]
-    reset = ((d_tasks < 0) | (d_wait < 0) | (d_signal < 0)).fillna(False).astype(bool)
-    keep = (reset | (d_wait != 0)).fillna(False).astype(bool).to_numpy()
-    if not keep.any():
-        return
-    avg_ok = (~reset & (d_tasks > 0)).fillna(False).astype(bool)
-    safe_tasks = d_tasks.where(avg_ok, 1)
-    avg = (((20 * d_wait + safe_tasks) // (2 * safe_tasks)) / 10.0).astype("float64").where(avg_ok)
-    out = pd.DataFrame({
-        "server_id": cur["server_id"],
-        "wait_type": cur["wait_type"],
-        **pair_times(cur, prev),
-        "interval_ms": (cur["us"] - prev["us"]) // 1000,
-        "tasks_delta": d_tasks.mask(reset),
-        "wait_delta_ms": d_wait.mask(reset),
-        "signal_delta_ms": d_signal.mask(reset),
-        "resource_delta_ms": (d_wait - d_signal).mask(reset),
-        "avg_wait_ms": avg,
-        "was_reset": reset,
-    })
-    yield out[keep].reset_index(drop=True)
-
-
-def counter_deltas_stream(
-    stream: DataFrame, ignore: Sequence[str] = IDLE_WAITS, expire: str = "1 day", buckets: int = STATE_BUCKETS
-) -> DataFrame:
-    """Continuous wait deltas per (server, wait type), keeping the previous polls in bucketed state.
-
-    A poll older than one already paired for its key is dropped; keys with no poll for
-    ``expire`` are removed from state.
-    """
-    return (
-        stream.filter(~F.col("wait_type").isin(list(ignore)))
-        .withColumn("_et", event_time("collected_at"))
-        .withWatermark("_et", expire)
-        .withColumn("_bucket", state_bucket(list(WAIT_KEYS), buckets))
-        .groupBy("_bucket")
-        .applyInPandasWithState(pair_polls, DELTA_SCHEMA, POLL_STATE_SCHEMA, "append",
-                                GroupStateTimeout.EventTimeTimeout)
-    )
-
+# ---------------------------------------------------------------- deltas between polls
 
-def start_counter_deltas(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = counter_deltas_stream(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+def _start_deltas(deltas: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = deltas.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(sink)
+    return start_keyed(writer, deltas, sink)
 
 
-def run_stream_counter_deltas(spark: SparkSession, root: str) -> DataFrame:
-    out = output_folder(spark, "stream_counter_deltas")
-    _finish(start_counter_deltas(stream_table(spark, root, "wait_counters"), f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.schema(DELTA_SCHEMA).parquet(f"{out}/table").select(*WAIT_DELTA_COLUMNS)
+def counter_deltas_stream(stream: DataFrame, ignore: Sequence[str] = IDLE_WAITS) -> DataFrame:
+    """Continuous wait deltas, equal in the end to ``waits.wait_deltas``; one state per server and wait type."""
+    counters = stream.filter(~F.col("wait_type").isin(list(ignore)))
+    carry = ["waiting_tasks", "wait_ms", "signal_wait_ms"]
+    return waits.deltas_of_pairs(paired_stream(counters, waits.WAIT_KEY, waits.WAIT_ORDER, carry))
 
 
-# ---------------------------------------------------------------- session deltas
+def start_counter_deltas(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    return _start_deltas(counter_deltas_stream(stream), sink, checkpoint, available_now)
 
-SESSION_COUNTERS = ["cpu_ms", "reads", "physical_reads", "writes"]
-SESSION_DELTA_SCHEMA = (
-    "server_id bigint, session_id bigint, request_id bigint, started_at timestamp_ntz, "
-    "prev_collected_at timestamp_ntz, collected_at timestamp_ntz, interval_ms bigint, "
-    "cpu_delta_ms bigint, reads_delta bigint, physical_reads_delta bigint, writes_delta bigint"
-)
-SESSION_DELTA_COLUMNS = [f.split()[0] for f in SESSION_DELTA_SCHEMA.split(", ")]
-REQUEST_KEYS = {"server_id": "bigint", "session_id": "bigint", "request_id": "bigint", "started_us": "bigint"}
-SESSION_STATE_SCHEMA = state_schema(REQUEST_KEYS, SESSION_COUNTERS)
 
+def run_stream_counter_deltas(spark: SparkSession, root: str) -> DataFrame:
+    out = output_folder(spark, "stream_counter_deltas")
+    deltas = counter_deltas_stream(stream_table(spark, root, "wait_counters", FILES_PER_TRIGGER))
+    _finish(_start_deltas(deltas, f"{out}/table", f"{out}/checkpoint", True))
+    return spark.read.schema(deltas.schema).parquet(f"{out}/table")
 
-def pair_request_snapshots(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Counter deltas of the requests of one bucket, as ``sessions.session_deltas`` computes them.
 
-    Distinct rows of one snapshot are all kept and paired in counter order.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = concat_batches(batches)
-    if pdf is None:
-        return
-    new = pd.DataFrame({
-        "server_id": pdf["server_id"].to_numpy(dtype="int64"),
-        "session_id": pdf["session_id"].to_numpy(dtype="int64"),
-        "request_id": nullable(pdf["request_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
-        "started_us": to_us(pdf["started_at"]),
-        "us": to_us(pdf["collected_at"]),
-    })
-    for c in SESSION_COUNTERS:
-        new[c] = nullable(pdf[c])
-    pairs = pair_in_bucket(new, state, REQUEST_KEYS, SESSION_COUNTERS, one_per_time=False)
-    if pairs is None:
-        return
-    cur, prev = pairs
-    out = pd.DataFrame({
-        "server_id": cur["server_id"],
-        "session_id": cur["session_id"],
-        "request_id": nullable(cur["request_id"]).mask(cur["request_id"] == NULL_ID),
-        "started_at": pd.to_datetime(cur["started_us"].to_numpy(), unit="us"),
-        **pair_times(cur, prev),
-        "interval_ms": (cur["us"] - prev["us"]) // 1000,
-    })
-    for c, name in zip(SESSION_COUNTERS, ["cpu_delta_ms", "reads_delta", "physical_reads_delta", "writes_delta"]):
-        d = cur[c] - prev[c]
-        out[name] = d.mask((d < 0).fillna(False).astype(bool))
-    yield out
-
-
-def session_deltas_stream(stream: DataFrame, expire: str = "1 day", buckets: int = STATE_BUCKETS) -> DataFrame:
+def session_deltas_stream(stream: DataFrame, expire: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     """Continuous per-request counter deltas between snapshots, equal to ``sessions.session_deltas``.
 
-    Requests are many and short-lived; a request leaves the bucketed state once it
-    has not been seen for ``expire`` of event time, so the state does not grow with
-    the history.
+    Requests are many and short-lived, so a session's state holds its requests, and forgets one that was last
+    seen ``expire`` before the session's newest snapshot. The state doesn't grow with the history.
     """
-    key = ["server_id", "session_id", "request_id", "started_at"]
-    return (
-        stream.filter(F.col("status") != "sleeping")
-        .select(*key, "collected_at", *SESSION_COUNTERS)
-        .withColumn("_et", event_time("collected_at"))
-        .withWatermark("_et", expire)
-        .withColumn("_bucket", state_bucket(key, buckets))
-        .groupBy("_bucket")
-        .applyInPandasWithState(pair_request_snapshots, SESSION_DELTA_SCHEMA, SESSION_STATE_SCHEMA, "append",
-                                GroupStateTimeout.EventTimeTimeout)
+    order = ["collected_at", *sessions.SESSION_COUNTERS]
+    pairs = paired_stream(
+        sessions.running_counters(stream), ["server_id", "session_id"], order, sessions.SESSION_COUNTERS,
+        within=["request_id", "started_at"], expire=expire,
     )
+    return sessions.deltas_of_pairs(pairs)
 
 
 def start_session_deltas(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = session_deltas_stream(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(sink)
+    return _start_deltas(session_deltas_stream(stream), sink, checkpoint, available_now)
 
 
 def run_stream_session_deltas(spark: SparkSession, root: str) -> DataFrame:
     out = output_folder(spark, "stream_session_deltas")
-    _finish(start_session_deltas(stream_table(spark, root, "request_samples"), f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.schema(SESSION_DELTA_SCHEMA).parquet(f"{out}/table").select(*SESSION_DELTA_COLUMNS)
-
-
-# ---------------------------------------------------------------- file I/O stall deltas
-
-IO_DELTA_SCHEMA = (
-    "server_id bigint, database_id bigint, file_id bigint, database_name string, "
-    "prev_collected_at timestamp_ntz, collected_at timestamp_ntz, read_stall_ms bigint, "
-    "write_stall_ms bigint, total_stall_ms bigint, was_reset boolean"
-)
-FILE_KEYS = {"server_id": "bigint", "database_id": "bigint", "file_id": "bigint"}
-IO_COUNTERS = ["io_stall_read_ms", "io_stall_write_ms", "io_stall_ms"]
-IO_STATE_SCHEMA = state_schema(FILE_KEYS, IO_COUNTERS)
+    deltas = session_deltas_stream(stream_table(spark, root, "request_samples", FILES_PER_TRIGGER))
+    _finish(_start_deltas(deltas, f"{out}/table", f"{out}/checkpoint", True))
+    return spark.read.schema(deltas.schema).parquet(f"{out}/table")
 
 
-def pair_file_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Stall deltas of the database files of one bucket, as ``fileio.io_stall_deltas`` computes them.
-
-    Of rows for the same poll time the smallest counters win, as in the batch report.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = concat_batches(batches)
-    if pdf is None:
-        return
-    new = pd.DataFrame({
-        "server_id": pdf["server_id"].to_numpy(dtype="int64"),
-        "database_id": nullable(pdf["database_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
-        "file_id": nullable(pdf["file_id"]).fillna(NULL_ID).to_numpy(dtype="int64"),
-        "us": to_us(pdf["collected_at"]),
-    })
-    for c in IO_COUNTERS:
-        new[c] = nullable(pdf[c])
-    new["database_name"] = pdf["database_name"].to_numpy(dtype=object)
-    pairs = pair_in_bucket(new, state, FILE_KEYS, IO_COUNTERS, one_per_time=True, extra=["database_name"])
-    if pairs is None:
-        return
-    cur, prev = pairs
-    deltas = {c: cur[c] - prev[c] for c in IO_COUNTERS}
-    reset = pd.Series(False, index=cur.index)
-    for d in deltas.values():
-        reset |= (d < 0).fillna(False).astype(bool)
-    yield pd.DataFrame({
-        "server_id": cur["server_id"],
-        "database_id": nullable(cur["database_id"]).mask(cur["database_id"] == NULL_ID),
-        "file_id": nullable(cur["file_id"]).mask(cur["file_id"] == NULL_ID),
-        "database_name": cur["database_name"],
-        **pair_times(cur, prev),
-        "read_stall_ms": deltas["io_stall_read_ms"].mask(reset),
-        "write_stall_ms": deltas["io_stall_write_ms"].mask(reset),
-        "total_stall_ms": deltas["io_stall_ms"].mask(reset),
-        "was_reset": reset,
-    })
-
-
-def io_stall_deltas_stream(stream: DataFrame, expire: str = "1 day", buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Continuous stall deltas per database file, equal in the end to ``fileio.io_stall_deltas``.
-
-    The previous poll of each file is kept in bucketed state; files with no poll for
-    ``expire`` are removed from state, and a poll older than one already paired for
-    its file is dropped.
-    """
-    paired = (
-        stream.withColumn("_et", event_time("collected_at"))
-        .withWatermark("_et", expire)
-        .withColumn("_bucket", state_bucket(list(FILE_KEYS), buckets))
-        .groupBy("_bucket")
-        .applyInPandasWithState(pair_file_polls, IO_DELTA_SCHEMA, IO_STATE_SCHEMA, "append",
-                                GroupStateTimeout.EventTimeTimeout)
-    )
-    thousand = F.lit(1000).cast("decimal(38,0)")
-    return paired.select(
-        "server_id", "database_id", "database_name", "file_id", "prev_collected_at", "collected_at",
-        *[(F.col(f"{c}_ms").cast("decimal(38,0)") / thousand).cast("decimal(38,3)").alias(f"{c}_s")
-          for c in ("read_stall", "write_stall", "total_stall")],
-        F.floor(F.timestamp_diff("MICROSECOND", F.col("prev_collected_at"), F.col("collected_at")) / 1e6)
-        .cast("bigint").alias("interval_s"),
-        "was_reset",
-    )
+def io_stall_deltas_stream(stream: DataFrame) -> DataFrame:
+    """Continuous stall deltas per database file, equal in the end to ``fileio.io_stall_deltas``."""
+    order = ["collected_at", *fileio.STALL_COUNTERS]
+    return fileio.deltas_of_pairs(paired_stream(stream, fileio.FILE_KEY, order, fileio.STALL_COUNTERS, one_per_time=True))
 
 
 def start_io_stall_deltas(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = io_stall_deltas_stream(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(sink)
+    return _start_deltas(io_stall_deltas_stream(stream), sink, checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- log digest

@@ -1,115 +1,87 @@
-"""Consecutive polls in keyed stream state, hashed into buckets.
-
-The delta streams pair each poll of a key (a wait type, a file, a request) with the
-previous poll of the same key. Keys are many, so the state is not kept per key:
-keys are hashed into a fixed number of buckets, each bucket's state holds the last
-poll of every key in it, and one ``applyInPandasWithState`` call handles a bucket's
-new rows as vectorised pandas work. The number of calls per batch is bounded by the
-bucket count however large the fleet, and a busy server spreads over all buckets.
+"""Consecutive polls of a key, paired in stream state.
+
+The delta streams pair each poll of a key (a wait type, a file, a request) with the poll before it.
+Every key has a state of its own and only its own clock: how far other servers are ahead or behind
+never matters, so a server whose files arrive late loses nothing. The pairs leave the state with the
+columns that ``operators.polls.pair_with_previous`` gives, and the reports compute on from there.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator, Sequence
+from typing import Any
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
-
-DAY_MS = 86_400_000
-# Buckets of keyed state per stream: enough to spread a batch over the cluster's cores,
-# few enough that each call does a sizeable slice of vectorised work. Raise it for
-# very large fleets; every bucket's state then holds fewer keys.
-STATE_BUCKETS = 64
-# Stands for a null key value inside the state functions, where keys must compare equal.
-NULL_ID = -(2**63)
-
-
-def to_us(ts: pd.Series) -> np.ndarray:
-    return ts.astype("datetime64[us]").astype("int64").to_numpy()
-
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-def nullable(values) -> pd.Series:
-    return pd.Series(pd.array(values, dtype="Int64"))
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def concat_batches(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    frames = [b for b in batches if not b.empty]
-    return pd.concat(frames, ignore_index=True) if frames else None
+def _nulls_first(values: Sequence[Any]) -> tuple:
+    return tuple((v is not None, v) for v in values)
 
 
-def state_schema(keys: dict[str, str], values: Sequence[str]) -> str:
-    """State of one bucket: parallel arrays of key columns, poll time (``us``) and values."""
-    fields = [*(f"{k} array<{t}>" for k, t in keys.items()), "us array<bigint>", *(f"{v} array<bigint>" for v in values)]
-    return ", ".join(fields)
+class PairWithPrevious(StatefulProcessor):
+    """Emits each row of a key together with the row before it, in the order of ``order``.
 
+    ``within`` names columns that tell apart what is paired separately inside one key. Rows that are not
+    later than the last one paired are dropped, which also removes repeats. If ``expire`` is set, what has
+    had no poll for that long before the newest poll of the same key is forgotten.
+    """
 
-def state_bucket(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(buckets))
-
-
-def pair_in_bucket(
-    new: pd.DataFrame, state: GroupState, keys: dict[str, str], values: Sequence[str],
-    one_per_time: bool, extra: Sequence[str] = (),
-) -> tuple[pd.DataFrame, pd.DataFrame] | None:
-    """Pair new polls with the previous poll of their key; returns (current rows, previous values).
-
-    ``new`` has the key columns, ``us`` (poll time in microseconds), the nullable
-    ``values`` and any ``extra`` columns. Polls are ordered per key by time, then
-    values, then extras (nulls first), as the batch reports order them. With
-    ``one_per_time`` only the first poll of each time is kept, else every distinct one.
-    A poll not newer than its key's stored poll is dropped as late; keys whose last
-    poll falls behind the watermark leave the state.
+    def __init__(self, fields: str, order: Sequence[str], carry: Sequence[str], within: Sequence[str], one_per_time: bool, expire: dt.timedelta | None):
+        self.fields, self.order, self.carry, self.within = fields, list(order), list(carry), list(within)
+        self.one_per_time, self.expire = one_per_time, expire
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState("latest", f"polls array<struct<{self.fields}>>")
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        held = self.latest.get()
+        latest = {tuple(r[c] for c in self.within): r for r in (held[0] if held else [])}
+        time = self.order[0]
+        for row in sorted(rows, key=lambda r: _nulls_first([r[c] for c in self.order])):
+            own = tuple(row[c] for c in self.within)
+            last = latest.get(own)
+            if last is not None:
+                by = [time] if self.one_per_time else self.order
+                if _nulls_first([row[c] for c in by]) <= _nulls_first([last[c] for c in by]):
+                    continue
+                yield Row(**row.asDict(), **{f"prev_{c}": last[c] for c in self.carry})
+            latest[own] = row
+        if self.expire is not None:
+            oldest = max(r[time] for r in latest.values()) - self.expire
+            latest = {own: r for own, r in latest.items() if r[time] >= oldest}
+        self.latest.update(([tuple(r) for r in latest.values()],))
+
+    def close(self) -> None:
+        pass
+
+
+def paired_stream(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
+    within: Sequence[str] = (), one_per_time: bool = False, expire: dt.timedelta | None = None,
+) -> DataFrame:
+    """Each row of ``stream`` with the previous row of its key: adds ``prev_<c>`` for the time and each of ``carry``.
+
+    ``order`` starts with the time column, which may not be null. Start the query with ``start_keyed``.
     """
-    key_cols = list(keys)
-    fields = [*key_cols, "us", *values]
-    order = [*fields, *extra]
-    new = new.drop_duplicates()
-    if one_per_time:
-        new = new.sort_values(order, na_position="first", kind="mergesort")
-        new = new.drop_duplicates(subset=[*key_cols, "us"], keep="first")
-    new = new.assign(_old=False)
-    if state.exists:
-        old = pd.DataFrame(dict(zip(fields, state.get)))
-        for k, t in [*keys.items(), ("us", "bigint")]:
-            if t == "bigint":
-                old[k] = old[k].astype("int64")
-        for v in values:
-            old[v] = nullable(old[v])
-        old = old.assign(_old=True)
-        last = old[[*key_cols, "us"]].rename(columns={"us": "_last"})
-        new = new.merge(last, on=key_cols, how="left")
-        new = new[new["_last"].isna() | (new["us"] > new["_last"])].drop(columns="_last")
-        rows = pd.concat([old, new], ignore_index=True)
-    else:
-        rows = new
-    rows = rows.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True)
-    groups = rows.groupby(key_cols, sort=False)
-
-    watermark_ms = state.getCurrentWatermarkMs()
-    tail = groups.tail(1)
-    tail = tail[tail["us"] >= watermark_ms * 1000]
-    if tail.empty:
-        state.remove()
-    else:
-        state.update(tuple(
-            [None if pd.isna(v) else (v if keys.get(f) == "string" else int(v)) for v in tail[f]] for f in fields
-        ))
-        state.setTimeoutTimestamp(max(int(tail["us"].max()) // 1000 + DAY_MS, watermark_ms + 1))
-
-    prev = groups[["us", *values]].shift(1)
-    paired = (~rows["_old"].astype(bool)).to_numpy() & prev["us"].notna().to_numpy()
-    if not paired.any():
-        return None
-    prev = prev[paired].reset_index(drop=True)
-    prev["us"] = prev["us"].astype("int64")
-    return rows[paired].reset_index(drop=True), prev
-
-
-def pair_times(cur: pd.DataFrame, prev: pd.DataFrame) -> dict[str, object]:
-    return {
-        "prev_collected_at": pd.to_datetime(prev["us"].to_numpy(), unit="us"),
-        "collected_at": pd.to_datetime(cur["us"].to_numpy(), unit="us"),
-    }
+    kinds = {f.name: f.dataType.simpleString() for f in stream.schema}
+    carried = list(dict.fromkeys([order[0], *carry]))
+    out = ", ".join([*(f"`{c}` {k}" for c, k in kinds.items()), *(f"`prev_{c}` {kinds[c]}" for c in carried)])
+    fields = ", ".join(f"`{c}`: {k}" for c, k in kinds.items())
+    pairing = PairWithPrevious(fields, order, carried, within, one_per_time, expire)
+    return stream.groupBy(*keys).transformWithState(pairing, out, "Append", "None")
+
+
+def start_keyed(writer: DataStreamWriter, stream: DataFrame, path: str) -> StreamingQuery:
+    """Start a query with keyed state; such state needs the RocksDB store, which a query takes from the session when it starts."""
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start(path)
+    finally:
+        conf.set(STATE_STORE, before)

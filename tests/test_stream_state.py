@@ -1,95 +1,70 @@
-"""The bucketed pairing of stream state, fed in batches, against a brute-force pairing of all polls."""
+"""The pairing of polls in stream state, fed in batches, against a brute-force pairing of all polls."""
+
+import datetime as dt
 
-import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
+
+from fleetlens.streaming.state import PairWithPrevious
 
-from fleetlens.streaming.state import nullable, pair_in_bucket
+T = dt.datetime(2024, 3, 1)
 
 
-class FakeState:
-    """The part of a stream's group state the pairing uses, kept in memory."""
+class FakeValue:
+    """The part of a value state that the pairing uses, kept in memory."""
 
     def __init__(self):
         self.value = None
-        self.timeout = None
 
-    @property
-    def exists(self):
-        return self.value is not None
+    def getValueState(self, name, fields):
+        return self
 
-    @property
     def get(self):
         return self.value
 
     def update(self, value):
         self.value = value
 
-    def remove(self):
-        self.value = None
-
-    def getCurrentWatermarkMs(self):
-        return 0
-
-    def setTimeoutTimestamp(self, ms):
-        self.timeout = ms
-
-
-KEYS = {"server_id": "bigint", "wait_type": "string"}
-VALUES = ["a", "b"]
 
-polls = st.lists(
-    st.tuples(
-        st.integers(1, 2), st.sampled_from(["X", "Y"]), st.integers(0, 12),
-        st.one_of(st.none(), st.integers(0, 5)), st.integers(0, 5),
-    ),
-    min_size=0, max_size=40,
-)
+polls = st.lists(st.tuples(st.sampled_from("XY"), st.integers(0, 12), st.one_of(st.none(), st.integers(0, 5)), st.integers(0, 5)), max_size=40)
 
 
-def _frame(rows):
-    df = pd.DataFrame(rows, columns=["server_id", "wait_type", "us", "a", "b"])
-    df["server_id"] = df["server_id"].astype("int64")
-    df["us"] = df["us"].astype("int64")
-    df["a"] = nullable(df["a"])
-    df["b"] = nullable(df["b"])
-    return df
+def order_of(row):
+    return row[1], row[2] is not None, row[2] or 0, row[3]
 
 
-def _brute(rows, one_per_time):
+def brute(rows, one_per_time):
     out = []
-    for key in sorted({(r[0], r[1]) for r in rows}):
-        mine = sorted(set(r for r in rows if (r[0], r[1]) == key),
-                      key=lambda r: (r[2], r[3] is not None, r[3] or 0, r[4]))
+    for part in "XY":
+        mine = sorted({r for r in rows if r[0] == part}, key=order_of)
         if one_per_time:
-            seen, firsts = set(), []
-            for r in mine:
-                if r[2] not in seen:
-                    seen.add(r[2])
-                    firsts.append(r)
-            mine = firsts
-        out += [(*key, cur[2], prev[2], cur[3], prev[3], cur[4], prev[4]) for prev, cur in zip(mine, mine[1:])]
+            mine = [r for i, r in enumerate(mine) if not i or mine[i - 1][1] != r[1]]
+        out += [(*cur, prev[1], prev[2]) for prev, cur in zip(mine, mine[1:])]
     return sorted(out, key=repr)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=100, deadline=None)
 @given(polls, st.lists(st.integers(1, 12), max_size=4), st.booleans())
 def test_batches_pair_like_the_whole_history(rows, cuts, one_per_time):
-    # Batches arrive in time order: a batch holds every poll of its time range.
-    edges = sorted(set(cuts))
-    bounds = [-1, *edges, 99]
-    state, got = FakeState(), []
-    for lo, hi in zip(bounds, bounds[1:]):
-        part = [r for r in rows if lo < r[2] <= hi]
-        if not part:
-            continue
-        pairs = pair_in_bucket(_frame(part), state, KEYS, VALUES, one_per_time)
-        if pairs is None:
-            continue
-        cur, prev = pairs
-        for i in range(len(cur)):
-            def v(x):
-                return None if pd.isna(x) else int(x)
-            got.append((int(cur["server_id"][i]), cur["wait_type"][i], int(cur["us"][i]), int(prev["us"][i]),
-                        v(cur["a"][i]), v(prev["a"][i]), v(cur["b"][i]), v(prev["b"][i])))
-    assert sorted(got, key=repr) == _brute(rows, one_per_time)
+    pairing = PairWithPrevious("", ["at", "a", "b"], ["at", "a"], ["part"], one_per_time, None)
+    pairing.init(FakeValue())
+    named, got = Row("part", "at", "a", "b"), []
+    bounds = [-1, *sorted(set(cuts)), 99]
+    for low, high in zip(bounds, bounds[1:]):
+        batch = [named(*r) for r in rows if low < r[1] <= high]
+        if batch:
+            # Delivered twice: repeats never pair again.
+            for _ in range(2):
+                state = pairing.latest.value
+                pairing.latest.value = None if state is None else ([named(*r) for r in state[0]],)
+                got += [tuple(r) for r in pairing.handleInputRows(None, iter(batch), None)]
+    assert sorted(got, key=repr) == brute(rows, one_per_time)
+
+
+def test_polls_are_forgotten_by_the_clock_of_their_key():
+    pairing = PairWithPrevious("", ["at"], ["at"], ["part"], False, dt.timedelta(days=1))
+    pairing.init(FakeValue())
+    named = Row("part", "at")
+    list(pairing.handleInputRows(None, iter([named("old", T), named("new", T + dt.timedelta(hours=30)), named("also", T + dt.timedelta(hours=6))]), None))
+    assert sorted(r[0] for r in pairing.latest.value[0]) == ["also", "new"]

@@ -56,7 +56,7 @@ def test_restart_gives_batch_result(spark, sf001, tmp_path, table, ts):
             return spark.read.schema(SCHEMAS[table]).parquet(f"{out}/table")
         if table == "wait_counters":
             jobs._finish(jobs.start_counter_deltas(stream, f"{out}/table", f"{out}/ck"))
-            return spark.read.schema(jobs.DELTA_SCHEMA).parquet(f"{out}/table")
+            return spark.read.parquet(f"{out}/table")
         jobs._finish(jobs.start_log_digest(stream, out))
         return spark.read.schema(jobs.DIGEST_SCHEMA).parquet(f"{out}/digest").select(*jobs.DIGEST_COLUMNS)
 
@@ -180,7 +180,7 @@ def test_session_delta_stream_restart_gives_batch_result(spark, sf001, tmp_path)
     def run():
         stream = spark.readStream.schema(SCHEMAS["request_samples"]).option("maxFilesPerTrigger", 1).parquet(landing)
         jobs._finish(jobs.start_session_deltas(stream, f"{out}/table", f"{out}/ck"))
-        return spark.read.schema(jobs.SESSION_DELTA_SCHEMA).parquet(f"{out}/table")
+        return spark.read.parquet(f"{out}/table")
 
     _feed(spark, files[:3], landing)
     run()
@@ -189,6 +189,34 @@ def test_session_delta_stream_restart_gives_batch_result(spark, sf001, tmp_path)
     _same(final, sessions.run_session_deltas(spark, sf001))
 
 
+@pytest.mark.parametrize("table", ["wait_counters", "request_samples"])
+def test_servers_that_deliver_one_after_the_other_lose_nothing(spark, sf001, tmp_path, table):
+    """Four servers in four files, each with its whole history in time order, and a restart after two."""
+    from fleetlens.plans import sessions
+
+    df = read_table(spark, sf001, table)
+    servers = sorted(r[0] for r in df.select("server_id").distinct().collect())
+    groups = [servers[i::4] for i in range(4)] if len(servers) >= 4 else [[s] for s in servers]
+    files = []
+    for i, group in enumerate(groups):
+        # The later a server comes, the older its polls are.
+        shifted = df.filter(F.col("server_id").isin(group)).withColumn("collected_at", F.timestamp_add("DAY", F.lit(-40 * i), F.col("collected_at")))
+        shifted.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        files.append(str(tmp_path / f"part{i}"))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    start, batch = (jobs.start_counter_deltas, waits.wait_deltas) if table == "wait_counters" else (jobs.start_session_deltas, sessions.session_deltas)
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(landing)
+        jobs._finish(start(stream, f"{out}/table", f"{out}/ck"))
+        return spark.read.parquet(f"{out}/table")
+
+    _feed(spark, files[:2], landing)
+    run()
+    _feed(spark, files[2:], landing)
+    _same(run(), batch(spark.read.parquet(*files)))
+
+
 def test_session_delta_stream_on_odd_rows(spark, odd):
     from fleetlens.plans import sessions
 
@@ -213,7 +241,7 @@ def test_files_delivered_twice_count_once(spark, sf001, tmp_path, table):
             jobs._finish(jobs.start_snapshot_ingest(stream, f"{out}/table", f"{out}/ck"))
             return spark.read.schema(SCHEMAS[table]).parquet(f"{out}/table")
         jobs._finish(jobs.start_counter_deltas(stream, f"{out}/table", f"{out}/ck"))
-        return spark.read.schema(jobs.DELTA_SCHEMA).parquet(f"{out}/table")
+        return spark.read.parquet(f"{out}/table")
 
     deliver(files[:2], "first")
     run()
