@@ -9,6 +9,7 @@ share of all rows still sends at most n rows per input partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,10 +60,10 @@ def top_percent(df: DataFrame, order: Sequence[Column], pct: float) -> DataFrame
         .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
         .checkpoint(eager=True)
     )
-    counts = placed.groupBy("_part").agg(F.count("*").alias("_n"))
-    # One row per partition, so this window and the broadcast below are bounded by the partition count.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One number per partition, so the driver can add them up.
+    counts = sorted(tuple(r) for r in placed.groupBy("_part").count().collect())
+    before = [(part, total - n) for (part, n), total in zip(counts, accumulate(n for _, n in counts))]
+    offsets = df.sparkSession.createDataFrame(before, "_part int, _offset bigint")
     position = F.col("_offset") + F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return (
         placed.join(F.broadcast(offsets), "_part")

@@ -75,8 +75,8 @@ def backup_lsn_timeline(
     return (
         distinct_rows(rows)
         .orderBy(F.col("server_id"), F.col("database_name"), F.col("started_at").desc(), F.col("backup_id").desc())
-        .select("backup_id", "kind", "is_copy_only", "started_at", "first_lsn", "last_lsn", "checkpoint_lsn",
-                "base_lsn")
+        .select("server_id", "database_name", "backup_id", "kind", "is_copy_only", "started_at", "first_lsn",
+                "last_lsn", "checkpoint_lsn", "base_lsn")
     )
 
 
@@ -225,96 +225,6 @@ def largest_backups(backup_sets: DataFrame, n: int = 10) -> DataFrame:
     return top_with_ties(backups, "size_bytes", n)
 
 
-def restore_log(restores: DataFrame, backup_sets: DataFrame, database: str | None = None) -> DataFrame:
-    """Who restored what, when, from which device to which file, newest restore first.
-
-    One row per restore, source device of the restored backup and destination file.
-    Restore kinds are named (database, file, differential, log); unknown codes pass
-    through. ``database`` limits the log to one destination database. Read from the
-    optional ``restores`` export with the backup history.
-    """
-    rs = distinct_rows(restores)
-    if database is not None:
-        rs = rs.filter(F.col("destination_database") == database)
-    devices = distinct_rows(backup_sets).select("server_id", "backup_id", F.explode("devices").alias("source_device"))
-    kind = F.col("restore_type")
-    for code, name in reversed(list(RESTORE_KIND_NAMES.items())):
-        kind = F.when(F.col("restore_type") == code, F.lit(name)).otherwise(kind)
-    return (
-        rs.join(devices, ["server_id", "backup_id"], "inner")
-        .select(
-            "server_id", "restore_id", "destination_database", kind.alias("restore_kind"), "restore_date",
-            "source_device", F.explode("destination_files").alias("restore_file"), "user_name",
-        )
-        .orderBy(F.col("restore_id").desc(), "server_id", "source_device", "restore_file")
-    )
-
-
-def restore_history(backup_sets: DataFrame) -> DataFrame:
-    """What restoring each backup involves: who took it, when, which devices to read and which files result.
-
-    One row per backup, newest first per database, with the restore source (stripe
-    devices, in stripe order) and target (database files with their types and sizes).
-    ``base_backup_id`` names the full backup a differential needs restored first.
-    """
-    backups = distinct_rows(backup_sets)
-    fulls = backups.filter(F.col("kind") == "D").select(
-        "server_id", F.col("backup_uuid").alias("base_uuid"), F.col("backup_id").alias("base_backup_id")
-    )
-    return (
-        backups.join(fulls, ["server_id", "base_uuid"], "left")
-        .select(
-            "server_id", "database_name", "backup_id", kind_name(F.col("kind")).alias("kind_name"),
-            "user_name", "started_at", "finished_at", "base_backup_id",
-            F.col("devices").alias("from_devices"),
-            F.col("db_files").alias("to_files"),
-        )
-    )
-
-
-def backup_due(
-    backup_sets: DataFrame, as_of: str = "2024-03-29 00:00:00", changed_ratio: float = 0.5,
-    log_mb: float = 3.0, log_seconds: int = 3600,
-) -> DataFrame:
-    """Advise a full or log backup for each database as of a time.
-
-    A full backup is due once the newest differential since the last full is at least
-    ``changed_ratio`` of the full's data size (half the pages changed), or when there
-    is no full at all. A log backup is due, for databases that take log backups, when
-    the newest log backup is ``log_seconds`` old or more, or when the log generated
-    since the newest full or differential, measured by the latest log backup's size,
-    reached ``log_mb``.
-    """
-    end = ntz(as_of)
-    b = distinct_rows(backup_sets.filter(F.col("finished_at") <= end))
-    order = F.struct("finished_at", "backup_id")
-    per_db = b.groupBy("server_id", "database_name").agg(
-        F.max_by(F.struct("backup_uuid", "finished_at", "db_files"),
-                 F.when((F.col("kind") == "D") & ~F.col("is_copy_only"), order)).alias("full"),
-        F.max_by(F.struct("base_uuid", "finished_at", "size_bytes"),
-                 F.when(F.col("kind") == "I", order)).alias("diff"),
-        F.max_by(F.struct("finished_at", "size_bytes"), F.when(F.col("kind") == "L", order)).alias("log"),
-    )
-    full_bytes = data_file_bytes(F.col("full.db_files"))
-    diff_current = (F.col("diff.base_uuid") == F.col("full.backup_uuid")) & (
-        F.col("diff.finished_at") > F.col("full.finished_at")
-    )
-    changed = F.when(diff_current, F.try_divide(F.col("diff.size_bytes").cast("double"), full_bytes.cast("double")))
-    log_age = diff_seconds(F.col("log.finished_at"), end)
-    log_size_mb = F.col("log.size_bytes") / 1048576.0
-    return per_db.select(
-        "server_id", "database_name",
-        F.col("full.finished_at").alias("last_full_at"),
-        changed.alias("changed_ratio"),
-        F.col("log.finished_at").alias("last_log_at"),
-        log_age.alias("log_age_s"),
-        log_size_mb.alias("last_log_mb"),
-        (F.col("full").isNull() | F.coalesce(changed >= changed_ratio, F.lit(False))).alias("full_due"),
-        F.when(F.col("log").isNotNull(), (log_age >= log_seconds) | (log_size_mb >= log_mb)).otherwise(False)
-        .alias("log_due"),
-    )
-
-
 def _read(spark: SparkSession, root: str, name: str = "backup_sets") -> DataFrame:
     return read_table(spark, root, name)
 
@@ -354,14 +264,6 @@ def run_top_with_ties(spark: SparkSession, root: str) -> DataFrame:
     return largest_backups(_read(spark, root))
 
 
-def run_restore_history(spark: SparkSession, root: str) -> DataFrame:
-    return restore_history(_read(spark, root))
-
-
-def run_backup_due(spark: SparkSession, root: str) -> DataFrame:
-    return backup_due(_read(spark, root))
-
-
 # DuckDB statement of backup_history with n 10.
 BACKUP_HISTORY_SQL = """
 WITH b AS (
@@ -377,7 +279,7 @@ FROM k, LATERAL (SELECT unnest(range(1, len(devices) + 1)) AS i) s
 
 # DuckDB statement of backup_lsn_timeline over every database.
 BACKUP_LSN_TIMELINE_SQL = """
-SELECT DISTINCT backup_id, kind, is_copy_only, started_at, first_lsn, last_lsn, checkpoint_lsn, base_lsn
+SELECT DISTINCT server_id, database_name, backup_id, kind, is_copy_only, started_at, first_lsn, last_lsn, checkpoint_lsn, base_lsn
 FROM backup_sets
 """
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import int_div
 from fleetlens.operators.polls import distinct_rows, latest_poll
-from fleetlens.plans.fleet import effective_max_workers, latest_inventory
 
 # Counters reported by default, as (object name ending, counter name). A named instance
 # prefixes the object with its own service name, hence the match on the ending.
@@ -60,35 +59,3 @@ def memory_counters(
         value.alias("value"),
         F.when(name.isin(STOLEN_PAGES, STOLEN_KB), "MB").when(name == PAGE_LIFE, "seconds").alias("unit"),
     )
-
-
-def worker_saturation(schedulers: DataFrame, fleet_servers: DataFrame) -> DataFrame:
-    """Worker use over the visible online schedulers of each server's latest poll.
-
-    CPUs is the number of such schedulers; free workers is the effective ceiling less
-    the active ones; runnable tasks wait for CPU and queued work waits for a worker.
-    The default ceiling ``512 + (cpu_count - 4) * 16`` (the server's CPU count from its
-    inventory, else the online schedulers) is shown next to the effective one.
-    """
-    online = distinct_rows(latest_poll(schedulers)).filter(F.col("status") == "VISIBLE ONLINE")
-    per_server = online.groupBy("server_id", "collected_at").agg(
-        F.count("*").alias("cpus"),
-        F.sum("active_workers").alias("active_workers"),
-        F.sum("current_workers").alias("current_workers"),
-        F.sum("runnable_tasks").alias("runnable_tasks"),
-        F.sum("work_queue").alias("queued_requests"),
-    )
-    inv = latest_inventory(fleet_servers).select("server_id", "max_workers", "cpu_count")
-    ceiling = effective_max_workers(F.col("max_workers"), F.col("cpu_count"))
-    return per_server.join(inv, "server_id", "left").select(
-        "server_id",
-        "collected_at",
-        "cpus",
-        ceiling.alias("max_workers"),
-        (F.lit(512) + (F.coalesce("cpu_count", "cpus") - 4) * 16).alias("default_max_workers"),
-        "active_workers",
-        (ceiling - F.col("active_workers")).alias("free_workers"),
-        "current_workers",
-        "runnable_tasks",
-        "queued_requests",
-    )

@@ -14,16 +14,26 @@ from fleetlens.functions.numeric import int_div
 from fleetlens.functions.timeexpr import diff_seconds
 from fleetlens.operators.polls import latest_poll, merge_copies
 from fleetlens.plans import counters, fileio
-from fleetlens.plans.access import BUILTIN_USERS
 from fleetlens.plans.fleet import effective_max_workers
-from fleetlens.plans.resources import latest_batch_texts
-from fleetlens.plans.trace import SHRINK_EVENT, STATISTICS_TYPE, TEMP_CHURN_TYPES, TEMP_DATABASE_ID
+from fleetlens.plans.sessions import batch_texts
 from fleetlens.plans.waitinfo import page_kind, scheduler_cpu_history
 from fleetlens.sources.tables import read_any, read_table
+from fleetlens.sources.xmlevents import deadlock_graphs
 
 POLL = ["server_id", "collected_at"]
 REQUEST = [*POLL, "session_id", "request_id"]
 FIRST_USER_DATABASE = 5
+BUILTIN_USERS = ("dbo", "guest", "INFORMATION_SCHEMA", "sys")
+
+# Default-trace events: automatic shrinks, and object types whose changes are routine (statistics everywhere, tables and
+# indexes in the temp database).
+SHRINK_EVENT = "Data File Auto Shrink"
+STATISTICS_TYPE = 21587
+TEMP_DATABASE_ID = 2
+TEMP_CHURN_TYPES = (8277, 22601)
+
+# Largest value of an int column.
+INT_LIMIT = 2**31 - 1
 
 
 def entries(export: DataFrame, name: str) -> DataFrame:
@@ -31,14 +41,15 @@ def entries(export: DataFrame, name: str) -> DataFrame:
     return export.select(*[c for c in POLL if c in export.columns], F.inline(name)).distinct()
 
 
-def _objects(catalog_objects: DataFrame) -> DataFrame:
+def objects_by_id(catalog_objects: DataFrame) -> DataFrame:
+    """Schema and name of each catalogued object."""
     named = merge_copies(catalog_objects.select("server_id", "object_id", "schema_name", "object_name"), ["server_id", "object_id"])
     return named.filter("object_id is not null")
 
 
 def _entities(catalog_objects: DataFrame, index_stats: DataFrame) -> DataFrame:
     """Names of everything a lock can be on: objects by their id, indexes by their partition's."""
-    objects = _objects(catalog_objects)
+    objects = objects_by_id(catalog_objects)
     partitions = index_stats.groupBy("server_id", F.col("partition_id").alias("entity_id")).agg(F.max("object_id").alias("object_id"), F.max("index_name").alias("index_name"))
     indexes = partitions.join(objects, ["server_id", "object_id"]).select("server_id", F.lit(False).alias("is_object"), "entity_id", "schema_name", "object_name", "index_name")
     return objects.select("server_id", F.lit(True).alias("is_object"), F.col("object_id").alias("entity_id"), "schema_name", "object_name", F.lit(None).cast("string").alias("index_name")).union(indexes)
@@ -86,7 +97,7 @@ def transaction_log_usage(snapshot_details: DataFrame) -> DataFrame:
     )
 
 
-def _sessions(snapshot_details: DataFrame) -> DataFrame:
+def known_sessions(snapshot_details: DataFrame) -> DataFrame:
     """Requests and idle sessions; the latter have no request id."""
     return entries(snapshot_details, "session_details").withColumn("request_id", F.when(F.col("request_id") >= 0, F.col("request_id")))
 
@@ -95,19 +106,19 @@ def session_temp_usage(snapshot_details: DataFrame) -> DataFrame:
     """Pages of the temp database that each request or idle session allocated and still holds (0 at least)."""
     allocated = F.col("user_pages_allocated") + F.col("internal_pages_allocated")
     held = allocated - F.col("user_pages_freed") - F.col("internal_pages_freed")
-    return _sessions(snapshot_details).select(*REQUEST, allocated.alias("allocated_pages"), F.greatest(held, F.lit(0)).alias("current_pages"))
+    return known_sessions(snapshot_details).select(*REQUEST, allocated.alias("allocated_pages"), F.greatest(held, F.lit(0)).alias("current_pages"))
 
 
 def memory_grants(snapshot_details: DataFrame) -> DataFrame:
     """Query memory of each request that asked for some, with the limit of its pool; a request that waits has no grant yet."""
-    return _sessions(snapshot_details).filter("requested_kb is not null").select(
+    return known_sessions(snapshot_details).filter("requested_kb is not null").select(
         *REQUEST, "requested_kb", "granted_kb", "used_kb", "peak_kb", F.col("granted_kb").isNull().alias("is_waiting"), "workload_group", "pool_name", "pool_max_kb"
     )
 
 
 def session_cursors(snapshot_details: DataFrame, plan_cache_stats: DataFrame) -> DataFrame:
     """Cursors of each session with their age in seconds, state and, where the plan cache has it, text."""
-    return entries(snapshot_details, "cursors").join(latest_batch_texts(plan_cache_stats), ["server_id", "sql_handle"], "left").select(
+    return entries(snapshot_details, "cursors").join(batch_texts(plan_cache_stats), ["server_id", "sql_handle"], "left").select(
         *POLL, "session_id", "cursor_id", "cursor_name", "properties", "created_at",
         diff_seconds("created_at", "collected_at").alias("age_s"), "is_open", "batch_text",
     )
@@ -126,7 +137,7 @@ def _file_io(server_polls: DataFrame, db_file_sizes: DataFrame) -> DataFrame:
 def index_usage(index_stats: DataFrame, catalog_objects: DataFrame) -> DataFrame:
     """Seeks, scans, lookups and updates of each index at its server's latest poll."""
     latest = merge_copies(latest_poll(index_stats), [*POLL, "partition_id"])
-    return latest.join(_objects(catalog_objects), ["server_id", "object_id"], "left").select(
+    return latest.join(objects_by_id(catalog_objects), ["server_id", "object_id"], "left").select(
         *POLL, "database_name", "schema_name", "object_name", "object_id", "index_id", "index_name", "partition_id", "seeks", "scans", "lookups", "updates"
     )
 
@@ -136,26 +147,85 @@ def schema_free_space(index_stats: DataFrame, catalog_objects: DataFrame) -> Dat
     latest = merge_copies(latest_poll(index_stats), [*POLL, "partition_id"])
     mb = lambda pages: F.round(pages / 128, 2)
     free = F.sum("reserved_pages") - F.sum("used_pages")
-    return latest.join(_objects(catalog_objects), ["server_id", "object_id"]).groupBy("server_id", "database_name", "schema_name").agg(
+    return latest.join(objects_by_id(catalog_objects), ["server_id", "object_id"]).groupBy("server_id", "database_name", "schema_name").agg(
         mb(F.sum("used_pages")).alias("used_mb"), mb(free).alias("free_mb"),
         F.round(100 * free / F.nullif(F.sum("reserved_pages"), F.lit(0)), 2).alias("free_pct"),
     )
 
 
+def largest_tables(index_stats: DataFrame, catalog_objects: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` tables of the fleet with the most reserved pages at their server's latest poll, with their rows.
+
+    Rows are those of the table itself (its heap or clustered index); pages include all its indexes.
+    """
+    latest = merge_copies(latest_poll(index_stats), [*POLL, "partition_id"])
+    sizes = latest.groupBy("server_id", "database_name", "object_id").agg(
+        F.sum(F.when(F.col("index_id") <= 1, F.col("row_count"))).alias("row_count"), F.sum("reserved_pages").alias("reserved_pages"), F.sum("used_pages").alias("used_pages")
+    )
+    # Named after the choice, so only n rows are joined.
+    top = sizes.orderBy(F.desc("reserved_pages"), "server_id", "object_id").limit(n)
+    return top.join(objects_by_id(catalog_objects), ["server_id", "object_id"], "left").select(
+        "server_id", "database_name", "schema_name", "object_name", "object_id", "row_count", "reserved_pages", "used_pages"
+    ).orderBy(F.desc("reserved_pages"), "server_id", "object_id")
+
+
+def identity_exhaustion(catalog_objects: DataFrame, index_stats: DataFrame, n: int = 10, advise_below: float = 20) -> DataFrame:
+    """How many values each identity column has left below the int limit, as a percent of the table's rows.
+
+    The ``n`` tables with the least left. A table without rows has no percent and comes last; a column below
+    ``advise_below`` percent that isn't bigint yet should become so.
+    """
+    tables = merge_copies(catalog_objects.filter("identity_column is not null").select("server_id", "object_id", "database_name", "schema_name", "object_name", "identity_column", "identity_type", "identity_value"), ["server_id", "object_id"])
+    latest = merge_copies(latest_poll(index_stats).filter("index_id <= 1"), [*POLL, "partition_id"])
+    rows = latest.groupBy("server_id", "object_id").agg(F.sum("row_count").alias("row_count"))
+    left = F.lit(INT_LIMIT).cast("decimal(20,0)") - F.coalesce("identity_value", F.lit(0))
+    percent = F.try_divide(left * 100, F.col("row_count").cast("decimal(20,0)")).cast("double")
+    found = tables.join(rows, ["server_id", "object_id"], "left").withColumns({"values_left": left, "pct_left": percent})
+    advise = F.coalesce((F.col("pct_left") < advise_below) & (F.col("identity_type") != "bigint"), F.lit(False))
+    return found.orderBy(F.asc_nulls_last("pct_left"), "server_id", "object_id").limit(n).select(
+        "server_id", "database_name", "schema_name", "object_name", "identity_column", "identity_type", "identity_value", "row_count", "values_left", "pct_left", advise.alias("advise_bigint")
+    )
+
+
+def backup_due(server_polls: DataFrame, changed_pct: int = 50, log_bytes: int = 3_000_000, log_seconds: int = 3600) -> DataFrame:
+    """Which databases need a full or a log backup, by their state at the server's latest poll.
+
+    A full backup is due once ``changed_pct`` percent of the pages have changed since the last one. A log backup is
+    due once the log since the last one has ``log_bytes`` or is ``log_seconds`` old; databases without log
+    backups need none.
+    """
+    latest = latest_poll(entries(server_polls, "database_changes"))
+    age = diff_seconds("last_log_backup_at", "collected_at")
+    return latest.select(
+        *POLL, "database_name", F.round(F.try_divide(100 * F.col("modified_pages"), F.col("allocated_pages")), 2).alias("changed_pct"), "log_bytes_since_backup", age.alias("log_age_s"),
+        F.coalesce((F.col("allocated_pages") > 0) & (100 * F.col("modified_pages") >= changed_pct * F.col("allocated_pages")), F.lit(False)).alias("full_due"),
+        F.coalesce((F.col("log_bytes_since_backup") >= log_bytes) | (age >= log_seconds), F.lit(False)).alias("log_due"),
+    )
+
+
+def deadlock_reports(server_polls: DataFrame) -> DataFrame:
+    """One row per deadlock, newest first: time, graph, victims, and which sessions and resources were in it.
+
+    A server's latest events are polled again and again; the same event counts once.
+    """
+    events = entries(server_polls, "xml_events").filter("event_name = 'xml_deadlock_report'").select("server_id", "event_xml").distinct()
+    return deadlock_graphs(events, "event_xml").orderBy(F.desc("event_time"), "server_id", "graph")
+
+
 def missing_indexes(server_exports: DataFrame, catalog_objects: DataFrame) -> DataFrame:
     """One row per column of each index that the server suggests, in the order it names them, with the column's role."""
     tagged = lambda role: F.transform(F.coalesce(f"{role}_columns", F.array().cast("array<string>")), lambda c: F.struct(c.alias("column_name"), F.lit(role).alias("role")))
     found = entries(server_exports, "missing_index_details").select(
         "server_id", "database_name", "object_id", "index_handle", "user_seeks", F.posexplode(F.concat(*map(tagged, ("equality", "inequality", "included")))).alias("position", "c")
     )
-    return found.join(_objects(catalog_objects), ["server_id", "object_id"], "left").select(
+    return found.join(objects_by_id(catalog_objects), ["server_id", "object_id"], "left").select(
         "server_id", "database_name", "schema_name", "object_name", "index_handle", (F.col("position") + 1).alias("position"), "c.column_name", "c.role", "user_seeks"
     )
 
 
 def statistics_freshness(server_exports: DataFrame, catalog_objects: DataFrame) -> DataFrame:
     """Last update, rows, sampled rows and steps of each table statistic; null if it was never updated."""
-    return entries(server_exports, "table_stats").join(_objects(catalog_objects), ["server_id", "object_id"], "left").select(
+    return entries(server_exports, "table_stats").join(objects_by_id(catalog_objects), ["server_id", "object_id"], "left").select(
         "server_id", "database_name", "schema_name", "object_name", "stats_name", "updated_at", "row_count", "rows_sampled", "steps"
     )
 
@@ -292,6 +362,22 @@ def run_schema_free_space(spark: SparkSession, root: str) -> DataFrame:
     return schema_free_space(read_any(spark, root, "index_stats"), read_any(spark, root, "catalog_objects"))
 
 
+def run_largest_tables(spark: SparkSession, root: str) -> DataFrame:
+    return largest_tables(read_any(spark, root, "index_stats"), read_any(spark, root, "catalog_objects"))
+
+
+def run_identity_exhaustion(spark: SparkSession, root: str) -> DataFrame:
+    return identity_exhaustion(read_any(spark, root, "catalog_objects"), read_any(spark, root, "index_stats"))
+
+
+def run_backup_due(spark: SparkSession, root: str) -> DataFrame:
+    return backup_due(read_any(spark, root, "server_polls"))
+
+
+def run_deadlock_reports(spark: SparkSession, root: str) -> DataFrame:
+    return deadlock_reports(read_any(spark, root, "server_polls"))
+
+
 def run_missing_indexes(spark: SparkSession, root: str) -> DataFrame:
     return missing_indexes(read_any(spark, root, "server_exports"), read_any(spark, root, "catalog_objects"))
 

@@ -173,30 +173,6 @@ def sample_n(errorlog_lines: DataFrame, n: int = 100, seed: str = "a1") -> DataF
     return keyed.orderBy(F.md5("_k"), "_k").limit(n).select(*LOG_COLUMNS)
 
 
-def deadlock_reports(errorlog_lines: DataFrame) -> DataFrame:
-    """One row per deadlock the error log recorded, newest first.
-
-    A deadlock shows as an ``Error: 1205`` line and the victim's message with the same
-    server, time and process. Each event gives its time, process, the victim's
-    session id and the message; an event whose error line has no message still shows.
-    """
-    lines = _lines(errorlog_lines.filter(F.col("log_date").isNotNull()))
-    key = ["server_id", "log_date", "process_info"]
-    errors = lines.filter(F.col("text").startswith("Error: 1205,")).select(*key).distinct()
-    messages = lines.filter(F.lower("text").contains("was deadlocked")).groupBy(*key).agg(
-        F.min("text").alias("message")
-    )
-    events = errors.join(messages, key, "full")
-    victim = F.regexp_extract("message", r"Process ID (\d+)", 1)
-    return events.select(
-        "server_id",
-        F.col("log_date").alias("event_time"),
-        "process_info",
-        F.when(victim != "", victim.cast("bigint")).alias("victim_session_id"),
-        "message",
-    ).orderBy(F.col("event_time").desc(), "server_id", "process_info")
-
-
 def _read(spark: SparkSession, root: str, name: str = "errorlog_lines") -> DataFrame:
     return read_table(spark, root, name)
 
@@ -229,10 +205,6 @@ def run_sample_n(spark: SparkSession, root: str) -> DataFrame:
     return sample_n(_read(spark, root))
 
 
-def run_deadlock_reports(spark: SparkSession, root: str) -> DataFrame:
-    return deadlock_reports(_read(spark, root))
-
-
 _NOISE_SQL = " OR ".join(f"contains(lower(text), '{n.lower()}')" for n in NOISE_SUBSTRINGS)
 
 # DuckDB statement of log_search with its default terms and range.

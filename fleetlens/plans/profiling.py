@@ -158,33 +158,6 @@ def profile_numeric_capacity(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out.withColumn("remaining", F.col("declared_max") - F.col("observed_max"))
 
 
-def identity_exhaustion(tables: Mapping[str, DataFrame], n: int = 10, advise_below: float = 20) -> DataFrame:
-    """Rows left before each table's key column reaches the int limit, as a percent of its row count.
-
-    Parquet keeps no identity flag, so the identity column is taken to be the table's
-    first column when it is an integer (a surrogate key). ``pct_left`` is
-    ``(2147483647 - current) * 100 / rows``; it is null for an empty table. Below
-    ``advise_below`` the key should move to bigint. The ``n`` tables with least left.
-    """
-    firsts = {}
-    for name, df in tables.items():
-        f = df.schema.fields[0]
-        if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-            firsts[name] = df.select(f.name)
-    prof = integer_profile(firsts)
-    left = F.try_divide(
-        (F.lit(INT_RANGE[1]) - F.col("max_value")).cast("decimal(38,6)") * 100, F.col("rows").cast("decimal(38,6)")
-    )
-    out = prof.select(
-        "table_name", "column_name", "rows", F.col("max_value").alias("current_value"),
-        F.round(left, 2).cast("double").alias("pct_left"),
-    ).withColumn("advise_bigint", F.coalesce(F.col("pct_left") < advise_below, F.lit(False)))
-    ranked = top_n_per_group(
-        out.withColumn("_g", F.lit(0)), ["_g"], [F.col("pct_left").asc_nulls_last(), F.col("table_name")], n
-    )
-    return ranked.select("rank", "table_name", "column_name", "rows", "current_value", "pct_left", "advise_bigint")
-
-
 def load_tables(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Read the named tables of a folder, keyed by lower-case table name."""
     return {n.lower(): read_any(spark, root, n) for n in names}
@@ -214,10 +187,6 @@ def run_profile_numeric_capacity(spark: SparkSession, root: str) -> DataFrame:
     return profile_numeric_capacity(load_tables(spark, root, PROFILED_TABLES))
 
 
-def run_identity_exhaustion(spark: SparkSession, root: str) -> DataFrame:
-    return identity_exhaustion(load_tables(spark, root, PROFILED_TABLES))
-
-
 # Integer columns of the profiled tables with their Spark types, spelled out for the DuckDB statements below.
 PROFILED_INTEGER_COLUMNS = (
     ("lineitem", "l_orderkey", "bigint"), ("lineitem", "l_partkey", "bigint"),
@@ -281,40 +250,3 @@ SELECT rank, table_name, column_name, max_value, 255 - max_value AS headroom_tin
   CAST(round(CAST(max_value AS DECIMAL(38,6)) * 100 / 2147483647, 2) AS DOUBLE) AS pct_used_int
 FROM k WHERE rank <= 10
 """
-
-
-# Every table of an export folder, for the table-size report.
-EXPORT_TABLES = TEXT_TABLES + (
-    "embeddings", "labels", "benchmark", "fleet_servers", "wait_counters", "request_samples", "plan_cache_stats",
-    "errorlog_lines", "backup_sets", "agent_jobs", "agent_job_history", "db_file_sizes", "replica_health",
-)
-
-
-def largest_tables(tables: Mapping[str, DataFrame], n: int = 10, page_bytes: int = 8192) -> DataFrame:
-    """The ``n`` largest tables by allocated pages (stored bytes / 8 KB), with row counts.
-
-    Stored bytes are the sizes of the table's files, read from the scan's file
-    metadata; no column is read.
-    """
-    files = None
-    for name, df in tables.items():
-        part = df.select(F.lit(name).alias("table_name"), F.col("_metadata.file_path").alias("p"),
-                         F.col("_metadata.file_size").alias("b"))
-        files = part if files is None else files.unionByName(part)
-    # One aggregate over every table's rows (partial counts per file collapse map-side),
-    # then one row per table; an empty table still gets a row with zero rows and bytes.
-    per_file = files.groupBy("table_name", "p").agg(F.count("*").alias("rows"), F.max("b").alias("bytes"))
-    per_table = per_file.groupBy("table_name").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
-    names = per_table.sparkSession.createDataFrame([(n,) for n in tables], "table_name string")
-    out = names.join(F.broadcast(per_table), "table_name", "left").select(
-        "table_name", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("bytes", F.lit(0)).alias("bytes")
-    )
-    out = out.withColumn("allocated_pages", F.ceil(F.col("bytes") / F.lit(page_bytes)).cast("bigint"))
-    ranked = top_n_per_group(
-        out.withColumn("_g", F.lit(0)), ["_g"], [F.col("allocated_pages").desc(), F.col("table_name")], n
-    )
-    return ranked.select("rank", "table_name", "rows", "bytes", "allocated_pages")
-
-
-def run_largest_tables(spark: SparkSession, root: str) -> DataFrame:
-    return largest_tables(load_tables(spark, root, EXPORT_TABLES))

@@ -19,6 +19,7 @@ from fleetlens.functions.timeexpr import add_seconds, diff_ms
 from fleetlens.operators.asof import asof_join
 from fleetlens.operators.polls import distinct_rows, merge_copies, pair_with_previous
 from fleetlens.plans.workload import STATEMENT_KEY
+from fleetlens.plans.waitinfo import PARALLELISM_WAITS
 from fleetlens.sources import read_table
 
 SNAPSHOT_KEY = ["server_id", "collected_at", "session_id", "request_id"]
@@ -58,10 +59,10 @@ def active_requests(
 
 
 def batch_texts(plan_cache_stats: DataFrame) -> DataFrame:
-    """The latest known batch text of each (server, sql handle)."""
+    """The latest known batch text of each (server, sql handle); the smallest text of several."""
     known = plan_cache_stats.filter(F.col("batch_text").isNotNull())
     return known.groupBy("server_id", "sql_handle").agg(
-        F.max_by("batch_text", F.struct("collected_at", "batch_text")).alias("batch_text")
+        F.min_by("batch_text", F.struct(-F.unix_micros(F.col("collected_at").cast("timestamp")), "batch_text")).alias("batch_text")
     )
 
 
@@ -122,63 +123,6 @@ def deltas_of_pairs(pairs: DataFrame, signed: bool = False) -> DataFrame:
     )
 
 
-def session_deltas_extended(
-    request_samples: DataFrame,
-    task_space_usage: DataFrame | None = None,
-    tasks: DataFrame | None = None,
-    memory_grants: DataFrame | None = None,
-    signed: bool = False,
-) -> DataFrame:
-    """``session_deltas`` plus temp pages, context switches and query memory, where exported.
-
-    Each optional table is first reduced to one row per request and snapshot (temp
-    pages allocated and currently held, floored at 0; context switches summed over
-    tasks; used and peak grant memory in KB), joined to the request's snapshot row,
-    and then every counter is paired with the request's previous snapshot. As in
-    ``session_deltas`` a pair needs the same request and start time, and a negative
-    change is null unless ``signed``. Counters of a table not given are null.
-    """
-    counters = ["cpu_ms", "reads", "physical_reads", "writes"]
-    rows = distinct_rows(
-        request_samples.filter(F.col("status") != "sleeping").select(*REQUEST_KEY, "collected_at", *counters)
-    )
-    extras: list[str] = []
-    if task_space_usage is not None:
-        alloc = F.col("user_alloc_pages") + F.col("internal_alloc_pages")
-        held = alloc - F.col("user_dealloc_pages") - F.col("internal_dealloc_pages")
-        temp = distinct_rows(task_space_usage).groupBy(*SNAPSHOT_KEY).agg(
-            F.sum(alloc).alias("temp_allocated_pages"), F.greatest(F.sum(held), F.lit(0)).alias("temp_current_pages")
-        )
-        rows = rows.join(temp, SNAPSHOT_KEY, "left")
-        extras += ["temp_allocated_pages", "temp_current_pages"]
-    if tasks is not None:
-        switches = distinct_rows(tasks).groupBy(*SNAPSHOT_KEY).agg(F.sum("context_switches").alias("context_switches"))
-        rows = rows.join(switches, SNAPSHOT_KEY, "left")
-        extras.append("context_switches")
-    if memory_grants is not None:
-        memory = distinct_rows(memory_grants).groupBy(*SNAPSHOT_KEY).agg(
-            F.max("used_kb").alias("used_memory_kb"), F.max("max_used_kb").alias("peak_memory_kb")
-        )
-        rows = rows.join(memory, SNAPSHOT_KEY, "left")
-        extras += ["used_memory_kb", "peak_memory_kb"]
-    pairs = pair_with_previous(rows, keys=REQUEST_KEY, ts="collected_at", carry=[*counters, *extras],
-                               tiebreak=[*counters, *extras])
-
-    def delta(c: str) -> Column:
-        d = F.col(c) - F.col(f"prev_{c}")
-        return d if signed else F.when(d >= 0, d)
-
-    names = {"cpu_ms": "cpu_delta_ms", "reads": "reads_delta", "physical_reads": "physical_reads_delta",
-             "writes": "writes_delta"}
-    optional = ["temp_allocated_pages", "temp_current_pages", "context_switches", "used_memory_kb", "peak_memory_kb"]
-    return pairs.select(
-        *REQUEST_KEY, "prev_collected_at", "collected_at",
-        diff_ms("prev_collected_at", "collected_at").alias("interval_ms"),
-        *[delta(c).alias(n) for c, n in names.items()],
-        *[(delta(c) if c in extras else F.lit(None).cast("bigint")).alias(f"{c}_delta") for c in optional],
-    )
-
-
 def runtime_vs_average(request_samples: DataFrame, plan_cache_stats: DataFrame) -> DataFrame:
     """Each running statement's elapsed time beside its cached average elapsed time.
 
@@ -222,10 +166,6 @@ def operation_progress(request_samples: DataFrame, commands: Sequence[str] = PRO
     ).withColumn("expected_finish", add_seconds("collected_at", "remaining_s"))
 
 
-# Wait types of intra-query parallelism; they say a query runs in parallel, not what it waits on.
-PARALLELISM_WAITS = ("CXPACKET", "CXCONSUMER")
-
-
 def top_wait(request_samples: DataFrame) -> DataFrame:
     """One wait per request and snapshot: lock waits first, then the longest, then the highest blocker.
 
@@ -252,76 +192,6 @@ def top_wait(request_samples: DataFrame) -> DataFrame:
     )
 
 
-def session_context(request_samples: DataFrame, agent_jobs: DataFrame | None = None) -> DataFrame:
-    """Decode what each session is: the agent job and step named in its program string.
-
-    Agent job steps run with program names like ``SQLAgent - TSQL JobStep (Job 0x... :
-    Step 3)``. The job id in that string is the job's GUID with its first three groups
-    byte-reversed; it is decoded to the GUID form and, when ``agent_jobs`` is given,
-    joined to the job's name. Other sessions get null job columns; ``is_agent`` tells
-    them apart. One row per distinct (server, snapshot, session, request).
-    """
-    rows = distinct_rows(
-        request_samples.select(
-            "server_id", "collected_at", "session_id", "request_id", "login_name", "host_name", "program_name"
-        )
-    )
-    hexid = F.regexp_extract("program_name", r"\(Job 0x([0-9A-Fa-f]{32}) : Step (\d+)\)", 1)
-    step = F.regexp_extract("program_name", r"\(Job 0x([0-9A-Fa-f]{32}) : Step (\d+)\)", 2)
-    h = F.upper(hexid)
-
-    def rev(start: int, nbytes: int) -> Column:
-        return F.concat(*[F.substring(h, start + 2 * (nbytes - 1 - i), 2) for i in range(nbytes)])
-
-    guid = F.concat_ws(
-        "-", rev(1, 4), rev(9, 2), rev(13, 2), F.substring(h, 17, 4), F.substring(h, 21, 12)
-    )
-    out = rows.select(
-        "*",
-        F.coalesce(F.col("program_name").startswith("SQLAgent"), F.lit(False)).alias("is_agent"),
-        F.when(hexid != "", guid).alias("job_id"),
-        F.when(step != "", step.cast("int")).alias("step_id"),
-    )
-    if agent_jobs is not None:
-        jobs = agent_jobs.groupBy("server_id", F.upper("job_id").alias("job_id")).agg(
-            F.max("job_name").alias("job_name")
-        )
-        out = out.join(jobs, ["server_id", "job_id"], "left")
-    return out
-
-
-# Isolation level names by code.
-ISOLATION_LEVELS = {0: "Unspecified", 1: "Read Uncommitted", 2: "Read Committed", 3: "Repeatable Read", 4: "Serializable",
-                    5: "Snapshot"}
-SESSION_FLAGS = ("quoted_identifier", "arithabort", "ansi_null_dflt_on", "ansi_defaults", "ansi_warnings",
-                 "ansi_padding", "ansi_nulls", "concat_null_yields_null")
-
-
-def user_tag(context_info: Column) -> Column:
-    """Characters 20 to 39 of a session's context bytes read as wide text, where applications
-    put the end user's name; NUL padding is dropped and an empty tag is null."""
-    wide = F.decode(F.unhex(F.regexp_replace(context_info, r"^0[xX]", "")), "UTF-16LE")
-    tag = F.regexp_replace(F.substring(wide, 20, 20), r"\x00", "")
-    return F.when(tag != "", tag)
-
-
-def session_settings(session_options: DataFrame) -> DataFrame:
-    """Each session's settings as the activity report shows them: ON/OFF flags, isolation
-    level by name, language, date settings, lock timeout and deadlock priority, and the
-    user tag carried in its context bytes. Read from the optional ``session_options`` export.
-    """
-    level = F.col("transaction_isolation_level")
-    name = F.lit(None).cast("string")
-    for code, label in reversed(list(ISOLATION_LEVELS.items())):
-        name = F.when(level == code, F.lit(label)).otherwise(name)
-    return distinct_rows(session_options).select(
-        "server_id", "collected_at", "session_id", "text_size", "language", "date_format", "date_first",
-        *[F.when(F.col(c), "ON").when(~F.col(c), "OFF").alias(c) for c in SESSION_FLAGS],
-        name.alias("transaction_isolation_level"), "lock_timeout", "deadlock_priority",
-        user_tag(F.col("context_info")).alias("user_tag"),
-    )
-
-
 def _read(spark: SparkSession, root: str, name: str = "request_samples") -> DataFrame:
     return read_table(spark, root, name)
 
@@ -350,10 +220,6 @@ def run_top_wait(spark: SparkSession, root: str) -> DataFrame:
     return top_wait(_read(spark, root))
 
 
-def run_session_context(spark: SparkSession, root: str) -> DataFrame:
-    return session_context(_read(spark, root), _read(spark, root, "agent_jobs"))
-
-
 # DuckDB statement of active_requests.
 ACTIVE_REQUESTS_SQL = """
 SELECT server_id, collected_at, session_id, request_id, max(status) AS status, max(command) AS command,
@@ -367,7 +233,7 @@ GROUP BY server_id, collected_at, session_id, request_id
 # DuckDB statement of current_statement.
 CURRENT_STATEMENT_SQL = """
 WITH t AS (
-  SELECT server_id, sql_handle, arg_max(batch_text, (collected_at, batch_text)) AS batch_text
+  SELECT server_id, sql_handle, arg_min(batch_text, (-epoch_us(collected_at), batch_text)) AS batch_text
   FROM plan_cache_stats WHERE batch_text IS NOT NULL GROUP BY ALL
 ), r AS (
   SELECT server_id, collected_at, session_id, request_id, max(sql_handle) AS sql_handle,

@@ -125,35 +125,6 @@ def database_config_audit(db_file_sizes: DataFrame, recovery: str = "FULL") -> D
     return checked.filter(F.col("not_online") | F.col("wrong_recovery"))
 
 
-def database_settings_audit(
-    databases: DataFrame, compatibility_level: int = 130, page_verify: str = "CHECKSUM", recovery: str = "FULL"
-) -> DataFrame:
-    """User databases (id above 4) at each server's latest poll that miss a target setting.
-
-    A database is listed when its compatibility level, page verification or recovery
-    model differs from the target, when it is read-only, or when it is not online;
-    one flag column per finding, and the reason the log cannot be reused next to
-    them. Read from the optional ``databases`` export.
-    """
-    latest = distinct_rows(latest_poll(databases)).filter(F.col("database_id") > 4)
-    flags = {
-        "wrong_compatibility": F.col("compatibility_level") != compatibility_level,
-        "wrong_page_verify": F.upper("page_verify_option") != page_verify.upper(),
-        "wrong_recovery": F.upper("recovery_model") != recovery.upper(),
-        "read_only": F.col("is_read_only"),
-        "not_online": F.upper("state") != "ONLINE",
-    }
-    checked = latest.select(
-        "server_id", "collected_at", "database_id", "database_name", "compatibility_level", "page_verify_option",
-        "recovery_model", "state", "log_reuse_wait",
-        *[F.coalesce(c, F.lit(False)).alias(name) for name, c in flags.items()],
-    )
-    any_flag = F.lit(False)
-    for name in flags:
-        any_flag = any_flag | F.col(name)
-    return checked.filter(any_flag)
-
-
 def normalised_path(path: Column) -> Column:
     """A file path compared the way Windows file systems do: case-insensitive, either slash.
 
@@ -198,26 +169,6 @@ def reconcile_files(expected: DataFrame, db_file_sizes: DataFrame, listing: Data
     )
 
 
-def schema_free_space(table_sizes: DataFrame) -> DataFrame:
-    """Per schema: data plus index MB, free MB, and free as a percent of data plus index.
-
-    Sizes come from per-table byte counts (data, index and reclaimable free bytes).
-    MB and the percent are rounded half-up to 2 places with exact integer arithmetic;
-    the percent is null for a schema holding no data or index bytes.
-    """
-    per_schema = table_sizes.groupBy("server_id", "schema_name").agg(
-        F.sum(F.col("data_length") + F.col("index_length")).alias("used_bytes"),
-        F.sum("data_free").alias("free_bytes"),
-    )
-    return per_schema.select(
-        "server_id",
-        "schema_name",
-        exact_ratio("used_bytes", F.lit(1048576), 2).alias("total_size_mb"),
-        exact_ratio("free_bytes", F.lit(1048576), 2).alias("free_space_mb"),
-        exact_ratio("free_bytes", "used_bytes", 2, scale=100).alias("percentage_free"),
-    )
-
-
 def missing_files(db_file_sizes: DataFrame) -> DataFrame:
     """Reconcile every database file a server has ever reported with its latest poll.
 

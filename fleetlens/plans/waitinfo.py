@@ -1,28 +1,15 @@
-"""Reports that explain what sessions wait on and hold, from request snapshots.
-
-Request snapshots carry each request's wait type, wait time, open transactions and
-command, but no lock list or task list. These reports work at that grain: a
-session's request rows in one snapshot stand in for its tasks, lock waits show the
-requested lock mode, and open transactions mark sessions holding locks.
-"""
+"""Meaning of wait types and page numbers, and CPU history from scheduler records."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numeric import int_div
-from fleetlens.operators.asof import asof_join
-from fleetlens.operators.polls import merge_copies
 from fleetlens.operators.topk import top_n_per_group
-from fleetlens.sources import read_table
 from fleetlens.sources.xmlevents import scheduler_monitor_records
 
-ROW_KEY = ["server_id", "collected_at", "session_id", "request_id"]
-
-# Lock modes named by the lock wait types LCK_M_<mode>.
-LOCK_MODES = ("SCH_S", "SCH_M", "S", "U", "X", "IS", "IU", "IX", "SIU", "SIX", "UIX", "BU", "RS_S", "RS_U",
-              "RIn_NL", "RIn_S", "RIn_U", "RIn_X", "RX_S", "RX_U", "RX_X")
+# Wait types of intra-query parallelism; they say a query runs in parallel, not what it waits on.
+PARALLELISM_WAITS = ("CXPACKET", "CXCONSUMER", "CXSYNC_PORT", "CXSYNC_CONSUMER")
 
 
 def wait_class(wait_type: Column) -> Column:
@@ -34,7 +21,7 @@ def wait_class(wait_type: Column) -> Column:
         .when(w.startswith("PAGEIOLATCH_"), "page_io")
         .when(w.startswith("PAGELATCH_"), "page_latch")
         .when(w.startswith("LATCH_"), "latch")
-        .when(w.isin("CXPACKET", "CXCONSUMER", "CXSYNC_PORT", "CXSYNC_CONSUMER"), "parallelism")
+        .when(w.isin(*PARALLELISM_WAITS), "parallelism")
         .when(w.isin("ASYNC_NETWORK_IO", "OLEDB"), "network")
         .when(w.isin("WRITELOG", "LOGBUFFER", "LOG_RATE_GOVERNOR"), "log")
         .when(w.isin("RESOURCE_SEMAPHORE", "RESOURCE_SEMAPHORE_QUERY_COMPILE", "CMEMTHREAD"), "memory")
@@ -62,316 +49,6 @@ def page_kind(page_id: Column) -> Column:
     )
 
 
-def classify_wait_resources(request_samples: DataFrame) -> DataFrame:
-    """Label each waiting request with what it waits on.
-
-    Lock waits give the requested lock mode and the database; page I/O and page latch
-    waits give the database whose pages are involved; network waits give the client
-    host that is not reading results; parallelism waits are marked as waits inside
-    the request's own plan; other waits give their family only.
-    """
-    rows = merge_copies(
-        request_samples.filter(F.col("wait_type").isNotNull()).select(
-            *ROW_KEY, "wait_type", "wait_ms", "database_name", "host_name", "blocking_session_id"
-        ),
-        ROW_KEY,
-    )
-    cls = wait_class(F.col("wait_type"))
-    mode = F.regexp_extract(F.upper("wait_type"), r"^LCK_M_(.+)$", 1)
-    resource = (
-        F.when(cls == "lock", F.concat(F.lit("lock "), mode, F.lit(" in "), F.col("database_name")))
-        .when(cls.isin("page_io", "page_latch"), F.concat(F.lit("pages of "), F.col("database_name")))
-        .when(cls == "network", F.concat(F.lit("client "), F.coalesce(F.nullif(F.col("host_name"), F.lit("")),
-                                                                       F.lit("(unknown)"))))
-        .when(cls == "parallelism", F.lit("exchange in own plan"))
-        .otherwise(F.col("wait_type"))
-    )
-    return rows.select(
-        *ROW_KEY, "wait_type", "wait_ms", cls.alias("wait_class"),
-        F.when(cls == "lock", mode).alias("lock_mode"),
-        "database_name",
-        F.when((cls == "lock") & (F.col("blocking_session_id") > 0), F.col("blocking_session_id")).alias(
-            "blocking_session_id"),
-        resource.alias("resource"),
-    )
-
-
-PARALLELISM_WAITS = ("CXPACKET", "CXCONSUMER", "CXSYNC_PORT", "CXSYNC_CONSUMER")
-
-
-def database_names(db_file_sizes: DataFrame) -> DataFrame:
-    """Latest name of each database id per server (one row per server and database)."""
-    return db_file_sizes.groupBy("server_id", "database_id").agg(
-        F.max_by("database_name", "collected_at").alias("database_name")
-    )
-
-
-def wait_resource_labels(waiting_tasks: DataFrame, db_file_sizes: DataFrame) -> DataFrame:
-    """Label each waiting task with what its wait resource description names.
-
-    The label is ``(<ms>ms)<wait type>`` followed by: for page latches, the database
-    name (``(null)`` if unknown), the file and the page kind of ``db:file:page`` (PFS,
-    GAM, SGAM, DCM, BCM or ``*``); for parallelism waits, the plan node id; for other
-    latches, the latch class in brackets; for remote (OLEDB) waits, the linked server
-    and remote session; nothing for other waits. Read from the optional
-    ``waiting_tasks`` export; database names come from the file polls.
-    """
-    desc = F.col("resource_description")
-    wait = F.col("wait_type")
-    page_latch = wait.like("PAGE%LATCH_%")
-    db_id = F.when(page_latch, F.regexp_extract(desc, r"^(\d+):", 1).try_cast("bigint"))
-    tasks = waiting_tasks.withColumn("database_id", db_id)
-    named = tasks.join(database_names(db_file_sizes), ["server_id", "database_id"], "left")
-    page = F.regexp_extract(desc, r":(\d+)$", 1).try_cast("bigint")
-    file_part = F.regexp_extract(desc, r"^\d+:(.*):\d+$", 1)
-    node = F.regexp_extract(desc, r"nodeId=(\d*)", 1)
-    latch_class = F.regexp_extract(desc, r"^(\S*)", 1)
-    remote = F.regexp_extract(desc, r"^(.*) \(SPID=(\d+)\)", 1)
-    remote_spid = F.regexp_extract(desc, r"\(SPID=(\d+)\)", 1)
-    info = (
-        F.when(page_latch, F.concat(
-            F.lit(":"), F.coalesce("database_name", F.lit("(null)")), F.lit(":"), file_part,
-            F.lit("("), F.coalesce(page_kind(page), F.lit("*")), F.lit(")"),
-        ))
-        .when(wait.isin(*PARALLELISM_WAITS), F.concat(F.lit(":"), node))
-        .when(wait.like("LATCH\\_%"), F.concat(F.lit(" ["), latch_class, F.lit("]")))
-        .when((wait == "OLEDB") & desc.like("%(SPID=%)"), F.concat(F.lit("["), remote, F.lit(":"), remote_spid, F.lit("]")))
-        .otherwise(F.lit(""))
-    )
-    return named.select(
-        "server_id", "collected_at", "session_id", "exec_context_id", "wait_type", "wait_duration_ms",
-        "blocking_session_id", "resource_description",
-        F.concat(F.lit("("), F.col("wait_duration_ms").cast("string"), F.lit("ms)"), wait, info).alias("wait_info"),
-    )
-
-
-def _wait_label(n: Column, lo: Column, avg: Column, hi: Column) -> Column:
-    one = F.format_string("(%dms)", lo)
-    two = F.format_string("(%dx: %d/%dms)", n, lo, hi)
-    more = F.format_string("(%dx: %d/%d/%dms)", n, lo, avg, hi)
-    return F.when((n == 1) | (lo == hi), one).when(n == 2, two).otherwise(more)
-
-
-def _wait_labels(waits: DataFrame, key: list[str], ms: str) -> DataFrame:
-    """One ``waits`` text per ``key``: a label per wait type (column ``w``), in wait-type order.
-
-    A task with no wait time (a runnable one) counts as 0 ms.
-
-    Waits are counted per type first, so the list gathered per key has one entry per
-    wait type, never one per task.
-    """
-    waited = F.coalesce(F.col(ms), F.lit(0))
-    per_type = waits.filter(F.col("w").isNotNull()).groupBy(*key, "w").agg(
-        F.count("*").alias("n"), F.min(waited).alias("lo"), F.max(waited).alias("hi"),
-        int_div(F.sum(waited), F.count("*")).alias("avg"),
-    ).select(
-        *key,
-        F.struct("w", F.concat_ws(" ", "w", _wait_label(F.col("n"), F.col("lo"), F.col("avg"), F.col("hi")))
-                 .alias("label")).alias("wl"),
-    )
-    return per_type.groupBy(*key).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list("wl")), lambda x: x["label"]), ", ").alias("waits")
-    )
-
-
-def task_summary(tasks: DataFrame) -> DataFrame:
-    """Per request and snapshot, from task rows: tasks, pending I/O, context switches and waits.
-
-    Waits are labelled as in ``task_wait_summary``; a runnable task counts as a
-    ``RUNNABLE`` wait. Read from the optional ``tasks`` export.
-    """
-    rows = tasks.dropDuplicates()
-    waits = rows.withColumn(
-        "w", F.when(F.upper("task_state") == "RUNNABLE", F.lit("RUNNABLE")).otherwise(F.col("wait_type"))
-    )
-    labels = _wait_labels(waits, ROW_KEY, "wait_duration_ms")
-    per_request = rows.groupBy(*ROW_KEY).agg(
-        F.count("*").alias("tasks"), F.sum("pending_io_count").alias("pending_io"),
-        F.sum("pending_io_bytes").alias("pending_io_bytes"), F.sum("context_switches").alias("context_switches"),
-    )
-    return per_request.join(labels, ROW_KEY, "left")
-
-
-def task_wait_summary(request_samples: DataFrame) -> DataFrame:
-    """Per session and snapshot: its request rows (tasks), their I/O, and a time range per wait type.
-
-    Each wait type shows ``(t ms)`` for one task or equal times, ``(2x: min/max ms)``
-    for two, else ``(Nx: min/avg/max ms)``; runnable tasks count as a ``RUNNABLE`` wait.
-    Context switches are not exported and are null.
-    """
-    rows = merge_copies(
-        request_samples.filter(F.col("status") != "sleeping").select(
-            *ROW_KEY, "status", "wait_type", "wait_ms", "reads", "physical_reads", "writes"
-        ),
-        ROW_KEY,
-    )
-    waits = rows.withColumn(
-        "w", F.when(F.col("status") == "runnable", F.lit("RUNNABLE")).otherwise(F.col("wait_type"))
-    )
-    labels = _wait_labels(waits, ["server_id", "collected_at", "session_id"], "wait_ms")
-    tasks = rows.groupBy("server_id", "collected_at", "session_id").agg(
-        F.count("*").alias("tasks"), F.sum("reads").alias("reads"), F.sum("physical_reads").alias("physical_reads"),
-        F.sum("writes").alias("writes"),
-    )
-    return tasks.join(labels, ["server_id", "collected_at", "session_id"], "left").select(
-        "server_id", "collected_at", "session_id", "tasks", "reads", "physical_reads", "writes",
-        F.lit(None).cast("bigint").alias("context_switches"), "waits",
-    )
-
-
-def database_lock_holders(request_samples: DataFrame, database: str | None = None) -> DataFrame:
-    """Sessions holding locks (an open transaction) or waiting for one in a database, per snapshot.
-
-    A null ``database`` reports every database.
-    """
-    rows = request_samples if database is None else request_samples.filter(F.col("database_name") == database)
-    waiting = F.coalesce(F.upper("wait_type").startswith("LCK_M_"), F.lit(False))
-    holding = F.coalesce(F.col("open_transactions") > 0, F.lit(False))
-    marked = rows.filter(waiting | holding).select(
-        "server_id", "collected_at", "database_name", "session_id", "login_name", "host_name",
-        holding.alias("holding"), waiting.alias("waiting"), F.when(waiting, F.col("wait_type")).alias("lock_wait"),
-    )
-    return marked.groupBy("server_id", "collected_at", "database_name", "session_id").agg(
-        F.max("login_name").alias("login_name"), F.max("host_name").alias("host_name"),
-        F.max("holding").alias("holding"), F.max("waiting").alias("waiting"),
-        F.max("lock_wait").alias("lock_wait"),
-    )
-
-
-def shrink_events(request_samples: DataFrame) -> DataFrame:
-    """Data-file shrinks seen running in request snapshots, newest first.
-
-    One row per shrink (server, session, start): database, first and last snapshot
-    seen, furthest progress and login. Snapshots don't tell automatic shrinks from others.
-    """
-    shrinks = request_samples.filter(F.col("command") == "DbccFilesCompact")
-    per_op = shrinks.groupBy("server_id", "session_id", "started_at").agg(
-        F.max("database_name").alias("database_name"),
-        F.min("collected_at").alias("first_seen"), F.max("collected_at").alias("last_seen"),
-        F.max("percent_complete").alias("percent_complete"), F.max("login_name").alias("login_name"),
-    )
-    return per_op.select(
-        "server_id", "database_name", "session_id", "started_at", "first_seen", "last_seen", "percent_complete",
-        "login_name",
-    ).orderBy(F.col("started_at").desc(), "server_id", "session_id")
-
-
-def attach_plan_and_command(request_samples: DataFrame, plan_cache_stats: DataFrame) -> DataFrame:
-    """Attach to each request its cached plan's details and the outer batch text.
-
-    The cached plan is that of the request's plan handle in the latest plan-cache
-    poll at or before the snapshot (an as-of join); ``plan_cached`` is false when the
-    plan was not in the cache then. The outer command is the batch text cached for
-    the request's SQL handle at that time.
-    """
-    reqs = merge_copies(
-        request_samples.filter((F.col("status") != "sleeping") & F.col("plan_handle").isNotNull()).select(
-            *ROW_KEY, "sql_handle", "plan_handle", "command"
-        ),
-        ROW_KEY,
-    )
-    plans = plan_cache_stats.groupBy("server_id", "plan_handle", "collected_at").agg(
-        F.min("created_at").alias("plan_created_at"), F.sum("executions").alias("plan_executions"),
-        F.max("batch_text").alias("batch_text"), F.max("sql_handle").alias("cached_sql_handle"),
-    )
-    matched = asof_join(
-        reqs, plans, keys=["server_id", "plan_handle"], left_ts="collected_at", right_ts="collected_at",
-        right_cols=["plan_created_at", "plan_executions", "batch_text", "cached_sql_handle"], match="p",
-    )
-    return matched.select(
-        *ROW_KEY, "command", "sql_handle", "plan_handle",
-        F.col("p").isNotNull().alias("plan_cached"),
-        F.col("p.plan_created_at").alias("plan_created_at"),
-        F.col("p.plan_executions").alias("plan_executions"),
-        F.when(F.col("p.cached_sql_handle") == F.col("sql_handle"), F.col("p.batch_text")).alias("outer_command"),
-    )
-
-
-PLAN_OFFSETS = ["plan_handle", "statement_start_offset", "statement_end_offset"]
-
-
-def attach_live_plans(
-    request_samples: DataFrame,
-    live_plans: DataFrame,
-    cached_plans: DataFrame,
-    input_buffers: DataFrame,
-    statement_plans: bool = True,
-) -> DataFrame:
-    """Attach to each running request its plan and the outer command it was sent as.
-
-    The live plan (captured with the snapshot) is used only while the request still
-    runs the same plan handle and statement offsets; otherwise the cached plan of
-    the handle is used: the statement's own plan with ``statement_plans``, else the
-    whole batch's (offsets 0 and -1). ``plan_source`` says which. The outer command
-    is attached only when the input buffer still belongs to the same request (its
-    start time is the request's). Read from the optional ``live_plans``,
-    ``cached_plans`` and ``input_buffers`` exports.
-    """
-    reqs = merge_copies(
-        request_samples.filter(F.col("status") != "sleeping").select(
-            *ROW_KEY, "started_at", "command", *PLAN_OFFSETS
-        ),
-        ROW_KEY,
-    )
-    live = live_plans.dropDuplicates([*ROW_KEY, *PLAN_OFFSETS]).select(
-        *ROW_KEY, *PLAN_OFFSETS, F.col("query_plan").alias("live_plan")
-    )
-    cached = cached_plans.groupBy("server_id", *PLAN_OFFSETS).agg(
-        F.max_by("query_plan", "collected_at").alias("cached_plan")
-    )
-    plan_start = F.col("statement_start_offset") if statement_plans else F.lit(0).cast("bigint")
-    plan_end = F.col("statement_end_offset") if statement_plans else F.lit(-1).cast("bigint")
-    buffers = input_buffers.groupBy(*ROW_KEY, "start_time").agg(F.max("event_info").alias("event_info"))
-    with_live = reqs.join(live, [*ROW_KEY, *PLAN_OFFSETS], "left")
-    keyed = with_live.withColumn("_plan_start", plan_start).withColumn("_plan_end", plan_end)
-    cached_keyed = cached.select(
-        "server_id", "plan_handle", F.col("statement_start_offset").alias("_plan_start"),
-        F.col("statement_end_offset").alias("_plan_end"), "cached_plan",
-    )
-    with_cached = keyed.join(cached_keyed, ["server_id", "plan_handle", "_plan_start", "_plan_end"], "left")
-    same_request = with_cached.join(
-        buffers.withColumnRenamed("start_time", "started_at"), [*ROW_KEY, "started_at"], "left"
-    )
-    return same_request.select(
-        *ROW_KEY, "started_at", "command", *PLAN_OFFSETS,
-        F.coalesce("live_plan", "cached_plan").alias("query_plan"),
-        F.when(F.col("live_plan").isNotNull(), "live").when(F.col("cached_plan").isNotNull(), "cached").alias("plan_source"),
-        F.col("event_info").alias("outer_command"),
-    )
-
-
-def cpu_history(request_samples: DataFrame, fleet_servers: DataFrame, n: int = 60) -> DataFrame:
-    """Database CPU of each server over the time up to each of its latest ``n`` snapshots.
-
-    A request's CPU in an interval is the growth of its counter since the snapshot
-    before, or the whole counter if it wasn't there. Their sum over the interval's length
-    is ``busy_cpus``; a parallel request may use several. The first snapshot has no interval,
-    and CPU outside the database is not exported, so ``idle_pct`` and ``other_pct`` are null.
-    """
-    from fleetlens.plans.fleet import latest_inventory
-
-    counts = latest_inventory(fleet_servers).select("server_id", "cpu_count")
-    request = ["server_id", "session_id", "request_id", "started_at"]
-    # Copies of a row count once, also if one lacks a value.
-    used = request_samples.where("request_id is not null").groupBy(*request, "collected_at").agg(F.max("cpu_ms").alias("cpu_ms"))
-    before = F.lag("cpu_ms").over(Window.partitionBy(*request).orderBy("collected_at"))
-    grown = used.withColumn("grown", F.greatest(F.lit(0), F.col("cpu_ms") - F.coalesce(before, F.lit(0))))
-    busy = grown.groupBy("server_id", "collected_at").agg(F.sum("grown").alias("grown"))
-    last = F.lag("collected_at").over(Window.partitionBy("server_id").orderBy("collected_at"))
-    snaps = request_samples.select("server_id", "collected_at").distinct().withColumn("since", last)
-    per_snap = snaps.join(busy, ["server_id", "collected_at"], "left").join(counts, "server_id")
-    length = F.timestamp_diff("MILLISECOND", F.col("since"), F.col("collected_at"))
-    cpus = F.when(F.col("since").isNotNull(), F.coalesce("grown", F.lit(0)) / length)
-    unknown = F.lit(None).cast("double")
-    out = per_snap.select(
-        "server_id", "collected_at", cpus.alias("busy_cpus"), "cpu_count",
-        (cpus * 100.0 / F.col("cpu_count")).alias("database_pct"), unknown.alias("idle_pct"), unknown.alias("other_pct"),
-    )
-    return top_n_per_group(out, ["server_id"], [F.col("collected_at").desc()], n).select(
-        "server_id", "rank", "collected_at", "busy_cpus", "cpu_count", "database_pct", "idle_pct", "other_pct"
-    )
-
-
 def scheduler_cpu_history(ring_buffers: DataFrame, n: int = 60) -> DataFrame:
     """Database, idle and other CPU percent per minute from scheduler-monitor records, latest ``n``.
 
@@ -397,74 +74,3 @@ def scheduler_cpu_history(ring_buffers: DataFrame, n: int = 60) -> DataFrame:
     return top_n_per_group(out, ["server_id"], [F.col("record_time").desc(), F.col("record_id").desc()], n).select(
         "server_id", "rank", "record_id", "record_time", "database_pct", "idle_pct", "other_pct"
     )
-
-
-def _read(spark: SparkSession, root: str, name: str = "request_samples") -> DataFrame:
-    return read_table(spark, root, name)
-
-
-def run_classify_wait_resources(spark: SparkSession, root: str) -> DataFrame:
-    return classify_wait_resources(_read(spark, root))
-
-
-def run_task_wait_summary(spark: SparkSession, root: str) -> DataFrame:
-    return task_wait_summary(_read(spark, root))
-
-
-def run_database_lock_holders(spark: SparkSession, root: str) -> DataFrame:
-    return database_lock_holders(_read(spark, root))
-
-
-def run_shrink_events(spark: SparkSession, root: str) -> DataFrame:
-    return shrink_events(_read(spark, root))
-
-
-def run_attach_plan_and_command(spark: SparkSession, root: str) -> DataFrame:
-    return attach_plan_and_command(_read(spark, root), _read(spark, root, "plan_cache_stats"))
-
-
-def run_cpu_history(spark: SparkSession, root: str) -> DataFrame:
-    return cpu_history(_read(spark, root), _read(spark, root, "fleet_servers"))
-
-
-# DuckDB statement of task_wait_summary.
-TASK_WAIT_SUMMARY_SQL = """
-WITH r AS (
-  SELECT server_id, collected_at, session_id, request_id, max(status) AS status, max(wait_type) AS wait_type,
-    max(wait_ms) AS wait_ms, max(reads) AS reads, max(physical_reads) AS physical_reads, max(writes) AS writes
-  FROM request_samples WHERE status <> 'sleeping' GROUP BY server_id, collected_at, session_id, request_id
-), w AS (
-  SELECT server_id, collected_at, session_id, CASE WHEN status = 'runnable' THEN 'RUNNABLE' ELSE wait_type END AS w,
-    count(*) AS n, min(wait_ms) AS lo, max(wait_ms) AS hi, sum(wait_ms) // count(*) AS av
-  FROM r WHERE CASE WHEN status = 'runnable' THEN 'RUNNABLE' ELSE wait_type END IS NOT NULL GROUP BY ALL
-), l AS (
-  SELECT server_id, collected_at, session_id, string_agg(w || ' ' ||
-    CASE WHEN n = 1 OR lo = hi THEN printf('(%dms)', lo) WHEN n = 2 THEN printf('(%dx: %d/%dms)', n, lo, hi)
-         ELSE printf('(%dx: %d/%d/%dms)', n, lo, av, hi) END, ', ' ORDER BY w) AS waits
-  FROM w GROUP BY ALL
-), t AS (
-  SELECT server_id, collected_at, session_id, count(*) AS tasks, sum(reads) AS reads,
-    sum(physical_reads) AS physical_reads, sum(writes) AS writes FROM r GROUP BY ALL
-)
-SELECT t.*, CAST(NULL AS BIGINT) AS context_switches, l.waits FROM t LEFT JOIN l USING (server_id, collected_at, session_id)
-"""
-
-# DuckDB statement of database_lock_holders over every database.
-DATABASE_LOCK_HOLDERS_SQL = """
-WITH m AS (
-  SELECT server_id, collected_at, database_name, session_id, login_name, host_name,
-    coalesce(open_transactions > 0, false) AS holding, coalesce(starts_with(upper(wait_type), 'LCK_M_'), false) AS waiting,
-    wait_type
-  FROM request_samples
-)
-SELECT server_id, collected_at, database_name, session_id, max(login_name) AS login_name, max(host_name) AS host_name,
-  bool_or(holding) AS holding, bool_or(waiting) AS waiting, max(CASE WHEN waiting THEN wait_type END) AS lock_wait
-FROM m WHERE holding OR waiting GROUP BY ALL
-"""
-
-# DuckDB statement of shrink_events.
-SHRINK_EVENTS_SQL = """
-SELECT server_id, max(database_name) AS database_name, session_id, started_at, min(collected_at) AS first_seen,
-  max(collected_at) AS last_seen, max(percent_complete) AS percent_complete, max(login_name) AS login_name
-FROM request_samples WHERE command = 'DbccFilesCompact' GROUP BY server_id, session_id, started_at
-"""

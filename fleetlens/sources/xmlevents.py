@@ -26,10 +26,14 @@ SCHEDULER_RECORD_SCHEMA = (
     "_id bigint, SchedulerMonitorEvent struct<SystemHealth struct<SystemIdle int, ProcessUtilization int>>"
 )
 
-# Deadlock graph: victim process ids, and each process's id and session id.
+# Deadlock graph: victims, processes with their sessions, and for each kind of lock who owns it and who waits.
+_PROCESSES = "array<struct<_id string, _mode string>>"
+_LOCKED = f"array<struct<_objectname string, `owner-list` struct<owner {_PROCESSES}>, `waiter-list` struct<waiter {_PROCESSES}>>>"
+LOCK_ELEMENTS = ("keylock", "pagelock", "ridlock", "objectlock")
 DEADLOCK_SCHEMA = (
     "`victim-list` struct<victimProcess array<struct<_id string>>>, "
-    "`process-list` struct<process array<struct<_id string, _spid bigint>>>"
+    "`process-list` struct<process array<struct<_id string, _spid bigint>>>, "
+    f"`resource-list` struct<{', '.join(f'{kind} {_LOCKED}' for kind in LOCK_ELEMENTS)}>"
 )
 
 _ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]"
@@ -67,30 +71,38 @@ def ring_buffer_events(df: DataFrame, xml_col: str = "target_data", event_name:
     )
 
 
-def deadlock_events(df: DataFrame, xml_col: str = "target_data") -> DataFrame:
-    """One row per deadlock report in ring-buffer XML, newest first.
+def deadlock_graphs(df: DataFrame, xml_col: str) -> DataFrame:
+    """The deadlock in each event document: one row per row of ``df``, whose other columns stay.
 
-    Keeps the other columns and adds ``event_time``, ``graph`` (the deadlock graph as
-    XML text), ``victim_process_ids`` and the session ids of the victims
-    (``victim_session_ids``) and of every process in the graph (``session_ids``).
+    Adds ``event_time``, ``graph`` (the deadlock graph as XML text), the sessions of the victims and of every process,
+    the locked objects, and ``edges``: which session owns or waits for a lock of which kind on which object. Text that
+    is no deadlock event gives nulls and empty lists.
     """
-    events = ring_buffer_events(df, xml_col, "xml_deadlock_report")
-    graph = F.col("event_data")["xml_report"]
-    parsed = F.from_xml(graph, DEADLOCK_SCHEMA)
-    victims = F.transform(F.coalesce(parsed["victim-list"]["victimProcess"], F.array()), lambda v: v["_id"])
-    processes = F.coalesce(parsed["process-list"]["process"], F.array())
-
-    def spid_of(pid: Column) -> Column:
-        return F.get(F.filter(processes, lambda p: p["_id"] == pid), 0)["_spid"]
-
-    keep = [c for c in events.columns if c not in ("event_name", "event_data")]
-    return events.select(
-        *keep,
-        graph.alias("graph"),
-        victims.alias("victim_process_ids"),
-        F.transform(victims, spid_of).alias("victim_session_ids"),
-        F.transform(processes, lambda p: p["_spid"]).alias("session_ids"),
-    ).orderBy(F.col("event_time").desc_nulls_last(), *[F.col(c) for c in keep if c != "event_time"])
+    event = F.from_xml(F.col(xml_col), EVENT_FILE_SCHEMA)
+    keep = [c for c in df.columns if c != xml_col]
+    found = df.select(*keep, iso_time(event["_timestamp"]).alias("event_time"), _data_value(event["data"], "xml_report").alias("graph"))
+    parsed = found.withColumn("_g", F.from_xml("graph", DEADLOCK_SCHEMA))
+    none = lambda kind: F.array().cast(kind)
+    processes = F.coalesce(F.col("_g.process-list.process"), none("array<struct<_id: string, _spid: bigint>>"))
+    victims = F.coalesce(F.col("_g.victim-list.victimProcess"), none("array<struct<_id: string>>"))
+
+    def session_of(process: Column) -> Column:
+        return F.get(F.filter(processes, lambda p: p["_id"] == process), F.lit(0))["_spid"]
+
+    def edges_of(kind: str) -> Column:
+        def of_lock(lock: Column) -> Column:
+            sides = [("owns", lock["owner-list"]["owner"]), ("waits", lock["waiter-list"]["waiter"])]
+            edge = lambda relation: lambda p: F.struct(
+                session_of(p["_id"]).alias("session_id"), F.lit(relation).alias("relation"), p["_mode"].alias("mode"), F.lit(kind).alias("lock_type"), lock["_objectname"].alias("object_name"))
+            return F.concat(*[F.transform(F.coalesce(who, none("array<struct<_id: string, _mode: string>>")), edge(relation)) for relation, who in sides])
+
+        return F.coalesce(F.flatten(F.transform(F.col(f"_g.resource-list.{kind}"), of_lock)), none("array<struct<session_id: bigint, relation: string, mode: string, lock_type: string, object_name: string>>"))
+
+    objects = F.concat(*[F.coalesce(F.transform(F.col(f"_g.resource-list.{kind}"), lambda r: r["_objectname"]), none("array<string>")) for kind in LOCK_ELEMENTS])
+    return parsed.select(
+        *keep, "event_time", "graph", F.transform(victims, lambda v: session_of(v["_id"])).alias("victim_session_ids"),
+        F.transform(processes, lambda p: p["_spid"]).alias("session_ids"), F.array_distinct(objects).alias("object_names"), F.concat(*map(edges_of, LOCK_ELEMENTS)).alias("edges"),
+    )
 
 
 def scheduler_monitor_records(df: DataFrame, xml_col: str = "record") -> DataFrame:

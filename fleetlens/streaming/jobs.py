@@ -38,11 +38,6 @@ def event_time(col: str) -> F.Column:
     return F.col(col).cast("timestamp")
 
 
-def event_time_of(value: F.Column) -> F.Column:
-    """``event_time`` of an expression rather than a column name."""
-    return value.cast("timestamp")
-
-
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -241,72 +236,30 @@ def replica_alerts(health: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def alerts(
-    errorlog_lines: DataFrame, replica_health: DataFrame, rules: DataFrame, suspect_pages: DataFrame | None = None
-) -> DataFrame:
-    """Batch twin of the alert stream: alert rows from distinct log lines and replica polls.
-
-    With ``suspect_pages`` (an optional export) its pages awaiting repair are added.
-    """
-    out = log_alerts(errorlog_lines.select(*LOG_COLUMNS).dropDuplicates(), rules).unionByName(
+def alerts(errorlog_lines: DataFrame, replica_health: DataFrame, rules: DataFrame) -> DataFrame:
+    """Batch twin of the alert stream: alert rows from distinct log lines and replica polls."""
+    return log_alerts(errorlog_lines.select(*LOG_COLUMNS).dropDuplicates(), rules).unionByName(
         replica_alerts(replica_health.dropDuplicates(), rules)
     ).select(*ALERT_COLUMNS)
-    return out if suspect_pages is None else out.unionByName(suspect_page_alerts(suspect_pages))
-
-
-# Suspect-page event types still awaiting repair: an 823/824 error other than the two
-# below, a bad checksum, a torn page. Restored (4), repaired (5) and deallocated (7)
-# pages are resolved and raise no alert.
-SUSPECT_EVENT_TYPES = (1, 2, 3)
-
 
-def suspect_page_alerts(suspect_pages: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Alert rows for pages the server recorded as suspect, once per page and update.
 
-    Works on a batch or a stream of the ``suspect_pages`` export; a stream drops rows
-    it has already seen within ``delay`` of the newest update.
-    """
-    pages = suspect_pages.filter(F.col("event_type").isin(*SUSPECT_EVENT_TYPES))
-    cols = pages.columns
-    if pages.isStreaming:
-        pages = (
-            pages.withColumn("_et", event_time("last_update_date")).withWatermark("_et", delay)
-            .dropDuplicatesWithinWatermark(cols).select(*cols)
-        )
-    else:
-        pages = pages.dropDuplicates()
-    return pages.select(
-        "server_id",
-        F.col("last_update_date").alias("event_time"),
-        F.lit("suspect_page").alias("rule"),
-        F.concat_ws(":", F.coalesce("database_name", F.col("database_id").cast("string")), "file_id", "page_id").alias("detail"),
-        F.col("error_count").alias("value"),
-    )
-
-
-def alerts_stream(
-    log_stream: DataFrame, replica_stream: DataFrame, rules: DataFrame, delay: str = "1 hour",
-    pages_stream: DataFrame | None = None,
-) -> DataFrame:
+def alerts_stream(log_stream: DataFrame, replica_stream: DataFrame, rules: DataFrame) -> DataFrame:
     """Alert rows as lines and polls arrive, with the whole row that raised each as ``source``.
 
     Only rows that a rule selects are kept, and none is dropped as late: the sink
     compares sources, so a repeated row counts once and equal texts of two logs twice.
-
-    With ``pages_stream`` (suspect pages as a stream) its alerts join the same output.
     """
-    out = log_alerts(log_stream.select(*LOG_COLUMNS), rules).unionByName(replica_alerts(replica_stream, rules))
-    return out if pages_stream is None else out.unionByName(suspect_page_alerts(pages_stream, delay).withColumn("source", F.lit("")))
+    return log_alerts(log_stream.select(*LOG_COLUMNS), rules).unionByName(replica_alerts(replica_stream, rules))
 
 
 ALERT_SCHEMA = "server_id bigint, event_time timestamp_ntz, rule string, detail string, value bigint, source string, day date"
 
 
-def start_alerts(stream: DataFrame, folder: str) -> StreamingQuery:
-    """Append to ``folder/table`` the alerts that it doesn't hold yet, each source row once."""
+def start_alerts(stream: DataFrame, folder: str, time: str = "event_time") -> StreamingQuery:
+    """Append to ``folder/table`` the alerts that it doesn't hold yet, partitioned by the day of ``time``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        found = batch.withColumn("day", F.to_date("event_time")).dropDuplicates()
+        found = batch.withColumn("day", F.to_date(time)).dropDuplicates()
         append_new_rows(found, f"{folder}/table", partition_by=["day"])
 
     return (
@@ -324,6 +277,24 @@ def run_stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/table").select(*ALERT_COLUMNS)
 
 
+PAGE_ALERT_COLUMNS = ["server_id", "database_id", "file_id", "page_id", "event_type", "error_count", "last_update_at"]
+
+# Page events that report damage: an unreadable page, a bad checksum, a torn page. Others say that it was repaired.
+DAMAGED_PAGE_EVENTS = (1, 2, 3)
+
+
+def page_alerts(server_exports: DataFrame) -> DataFrame:
+    """Reports of damaged pages in a batch or stream of exports; repeated exports repeat them."""
+    return server_exports.select("server_id", F.inline("suspect_pages")).filter(F.col("event_type").isin(*DAMAGED_PAGE_EVENTS)).select(*PAGE_ALERT_COLUMNS)
+
+
+def run_stream_page_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out = output_folder(spark, "stream_page_alerts")
+    found = page_alerts(stream_table(spark, root, "server_exports"))
+    _finish(start_alerts(found, out, "last_update_at"))
+    return spark.read.schema(found.schema).parquet(f"{out}/table").select(*PAGE_ALERT_COLUMNS)
+
+
 # ---------------------------------------------------------------- latest-row state per key
 
 def upsert_latest_writer(path: str, keys: Sequence[str], order: Sequence[str], partition_col: str):
@@ -425,138 +396,93 @@ def run_stream_operation_progress(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- CPU windows
 
-CPU_WINDOW_COLUMNS = ["server_id", "window_start", "window_end", "snapshots", "cpu_count", "busy_cpus",
-                      "database_pct", "idle_pct", "other_pct"]
+RECORD_COLUMNS = ["server_id", "record_id", "record_ticks", "event_time", "database_pct", "idle_pct"]
+CPU_WINDOW_SCHEMA = (
+    "server_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, records bigint, database_pct double, "
+    "idle_pct double, other_pct double, day date"
+)
+CPU_WINDOW_COLUMNS = [c.split()[0] for c in CPU_WINDOW_SCHEMA.split(", ")][:-1]
 
 
-def cpu_windows(requests: DataFrame, cpu_counts: DataFrame, size: str = "60 minutes", slide: str = "15 minutes") -> DataFrame:
-    """Database CPU share per server over trailing windows of request snapshots.
+def cpu_records(server_polls: DataFrame) -> DataFrame:
+    """Scheduler-monitor records in a batch or stream of polls, each at its own time.
 
-    A running request uses about ``cpu_ms / elapsed_ms`` CPUs; the sum over a
-    snapshot's requests is the number of busy CPUs, averaged over the snapshots of a
-    window and divided by the server's CPU count. CPU used by other processes is not
-    observable from request snapshots, so ``other_pct`` and ``idle_pct`` are null.
-    Works on a stream (with a watermark) or a batch. Per-row shares are summed as
-    fixed-scale decimals, so the result does not depend on the order rows arrive in.
+    A record happened as long before its poll as the server's clock has run since. Polls overlap, so records recur.
     """
-    rows = requests.filter((F.col("status") != "sleeping") & (F.col("elapsed_ms") > 0)).withColumn(
-        "_et", event_time("collected_at")
+    raw = server_polls.select("server_id", "collected_at", F.inline("ring_buffers")).drop("record_id")
+    age = F.col("record_ticks") - F.col("ms_ticks")
+    return scheduler_monitor_records(raw).select(
+        "server_id", "record_id", "record_ticks", F.timestamp_add("MILLISECOND", age, F.col("collected_at")).alias("event_time"),
+        F.col("process_pct").alias("database_pct"), F.col("system_idle_pct").alias("idle_pct"),
     )
-    if rows.isStreaming:
-        rows = rows.withWatermark("_et", size)
-    rows = rows.join(cpu_counts, "server_id")
-    agg = rows.groupBy("server_id", F.window("_et", size, slide).alias("w")).agg(
-        F.size(F.collect_set("collected_at")).cast("bigint").alias("snapshots"),
-        F.max("cpu_count").alias("cpu_count"),
-        F.sum((F.col("cpu_ms") / F.col("elapsed_ms")).cast("decimal(20,12)")).alias("_busy"),
-    )
-    busy = F.col("_busy").cast("double") / F.col("snapshots")
-    db_pct = busy * 100.0 / F.col("cpu_count")
-    return agg.select(
-        "server_id",
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-        "snapshots", "cpu_count", busy.alias("busy_cpus"), db_pct.alias("database_pct"),
-        F.lit(None).cast("double").alias("idle_pct"), F.lit(None).cast("double").alias("other_pct"),
-        F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("_day"),
-    )
-
-
-def server_cpu_counts(fleet_servers: DataFrame) -> DataFrame:
-    """CPU count of each server from its latest inventory row (one row per server)."""
-    from fleetlens.plans.fleet import latest_inventory
-
-    return latest_inventory(fleet_servers).select("server_id", "cpu_count")
-
-
-def cpu_windows_batch(request_samples: DataFrame, fleet_servers: DataFrame) -> DataFrame:
-    """Batch twin of the CPU window stream, over the distinct snapshot rows."""
-    return cpu_windows(request_samples.dropDuplicates(), server_cpu_counts(fleet_servers)).select(*CPU_WINDOW_COLUMNS)
 
 
-def run_stream_cpu_windows(spark: SparkSession, root: str) -> DataFrame:
-    from fleetlens.sources import read_table
+def cpu_windows(records: DataFrame, size: str = "60 minutes", slide: str = "15 minutes") -> DataFrame:
+    """Mean database, idle and other CPU percent per server over sliding windows of ``cpu_records``.
 
-    out = output_folder(spark, "stream_cpu_windows")
-    counts = server_cpu_counts(read_table(spark, root, "fleet_servers"))
-    # Snapshots exported twice must count once: the ingest stream removes exact repeats
-    # into a clean table, and the windows are computed from that table as a stream.
-    _finish(start_snapshot_ingest(stream_table(spark, root, "request_samples"), f"{out}/snapshots",
-                                  f"{out}/snapshots_checkpoint"))
-    clean = spark.readStream.schema(SCHEMAS["request_samples"]).parquet(f"{out}/snapshots")
-    query = (
-        cpu_windows(clean, counts)
-        .writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-        .foreachBatch(upsert_latest_writer(
-            f"{out}/table", ["server_id", "window_start"], ["snapshots", "busy_cpus"], "_day"))
-        .trigger(availableNow=True).start()
+    Record ids start anew with the server, so a record is known by its id and clock together, and counts once.
+    """
+    once = records.groupBy("server_id", "record_id", "record_ticks").agg(*[F.min(c).alias(c) for c in RECORD_COLUMNS[3:]])
+    windows = once.groupBy("server_id", F.window("event_time", size, slide).alias("w")).agg(
+        F.count("*").alias("records"), F.avg("database_pct").alias("database_pct"), F.avg("idle_pct").alias("idle_pct"),
+        F.avg(100 - F.col("idle_pct") - F.col("database_pct")).alias("other_pct"),
+    )
+    return windows.select(
+        "server_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records", "database_pct", "idle_pct", "other_pct",
+        F.to_date("w.start").alias("day"),
     )
-    _finish(query)
-    return spark.read.schema(
-        "server_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, snapshots bigint, cpu_count bigint, "
-        "busy_cpus double, database_pct double, idle_pct double, other_pct double, _day date"
-    ).parquet(f"{out}/table").select(*CPU_WINDOW_COLUMNS)
-
-
-# ---------------------------------------------------------------- CPU windows from scheduler records
-
-SCHEDULER_WINDOW_COLUMNS = ["server_id", "window_start", "window_end", "records", "database_pct", "idle_pct",
-                            "other_pct"]
 
 
-def _mean_of(records: str, field: str) -> F.Column:
-    """Mean of a struct field over an array of records, skipping nulls; null when all are null."""
-    total = F.aggregate(records, F.lit(0).cast("bigint"), lambda acc, r: acc + F.coalesce(r[field].cast("bigint"), F.lit(0)))
-    known = F.aggregate(records, F.lit(0).cast("bigint"), lambda acc, r: acc + F.when(r[field].isNotNull(), 1).otherwise(0))
-    return F.when(known > 0, total.cast("double") / known)
+def cpu_window_writer(records_path: str, windows_path: str):
+    """``foreachBatch`` body: keep new records, then compute the windows that they fall into again.
 
+    However late a record comes, its windows are mended, and no state is held for it. Windows reach past midnight, so
+    those of the day before a record's day are computed too.
+    """
 
-def scheduler_cpu_windows(ring_buffers: DataFrame, size: str = "60 minutes", slide: str = "15 minutes") -> DataFrame:
-    """Database, idle and other CPU percent per server over sliding windows of scheduler-monitor records.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        records = batch.dropDuplicates().withColumn("day", F.to_date("event_time")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append_new_rows(records, records_path, partition_by=["day"])
+            days = {r["day"] for r in records.select("day").distinct().collect()}
+        finally:
+            records.unpersist()
+        if days:
+            one = dt.timedelta(days=1)
+            stored = spark.read.schema(records.schema).parquet(records_path).filter(F.col("day").isin(sorted({d + k * one for d in days for k in (-1, 0, 1)})))
+            windows = cpu_windows(stored).filter(F.col("day").isin(sorted(days | {d - one for d in days})))
+            overwrite_partitions(windows, windows_path, "day")
 
-    Works on a batch or a stream of the optional ``ring_buffers`` export. A record
-    happened ``ms_ticks - timestamp`` ms before its poll; consecutive polls repeat
-    records, so each window keeps the set of distinct records (record id and
-    figures, at most one per minute of the window) and averages their figures.
-    ``other_pct`` is CPU used outside the database: ``100 - idle - database``.
-    """
-    recs = scheduler_monitor_records(ring_buffers.select("server_id", "collected_at", "ms_ticks", "timestamp", "record"))
-    at = F.timestamp_add("MILLISECOND", F.col("timestamp") - F.col("ms_ticks"), F.col("collected_at"))
-    rows = recs.select("server_id", "record_id", "process_pct", "system_idle_pct", event_time_of(at).alias("_et"))
-    if rows.isStreaming:
-        rows = rows.withWatermark("_et", size)
-    agg = rows.groupBy("server_id", F.window("_et", size, slide).alias("w")).agg(
-        F.collect_set(F.struct("record_id", "process_pct", "system_idle_pct")).alias("recs")
-    )
-    database = _mean_of("recs", "process_pct")
-    idle = _mean_of("recs", "system_idle_pct")
-    return agg.select(
-        "server_id",
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-        F.size("recs").cast("bigint").alias("records"),
-        database.alias("database_pct"), idle.alias("idle_pct"),
-        (F.lit(100.0) - idle - database).alias("other_pct"),
-        F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("_day"),
-    )
+    return write
 
 
-def start_scheduler_cpu_windows(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the windows of a ring-buffer stream current in ``folder/table`` (latest figures per window)."""
-    writer = (
-        scheduler_cpu_windows(stream).writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(upsert_latest_writer(f"{folder}/table", ["server_id", "window_start"], ["records"], "_day"))
+def start_cpu_windows(server_polls: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``folder/table`` current with the CPU windows of a stream of polls."""
+    writer = cpu_records(server_polls).writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(
+        cpu_window_writer(f"{folder}/records", f"{folder}/table")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def run_stream_cpu_windows(spark: SparkSession, root: str) -> DataFrame:
+    out = output_folder(spark, "stream_cpu_windows")
+    _finish(start_cpu_windows(stream_table(spark, root, "server_polls"), out))
+    return spark.read.schema(CPU_WINDOW_SCHEMA).parquet(f"{out}/table").select(*CPU_WINDOW_COLUMNS)
+
+
 # DuckDB statements of the streams' final tables.
 STREAM_SNAPSHOT_INGEST_SQL = "SELECT DISTINCT * FROM request_samples"
 
 STREAM_SESSION_DELTAS_SQL = SESSION_DELTAS_SQL
 
+STREAM_PAGE_ALERTS_SQL = """
+WITH p AS (SELECT server_id, unnest(suspect_pages, recursive := true) FROM server_exports)
+SELECT DISTINCT server_id, database_id, file_id, page_id, event_type, error_count, last_update_at FROM p WHERE event_type IN (1, 2, 3)
+"""
+
 STREAM_JOB_PROGRESS_SQL = """
 SELECT server_id, job_id, max(instance_id) AS last_instance_id,
   arg_max(step_id, instance_id) AS last_step_id, arg_max(run_status, instance_id) AS last_status,

@@ -69,44 +69,3 @@ def test_retention_writes_both_tables(spark, sf001, tmp_path):
     kept = spark.read.parquet(str(tmp_path / "kept")).count()
     expired = spark.read.parquet(str(tmp_path / "expired")).count()
     assert kept + expired == ret.count() and expired > 0
-
-
-def test_backup_due_and_restore_history_run(spark, sf001):
-    due = backups.run_backup_due(spark, sf001)
-    assert due.count() == backups.read_table(spark, sf001, "backup_sets").select(
-        "server_id", "database_name").distinct().count()
-    hist = backups.run_restore_history(spark, sf001)
-    assert hist.count() == backups.read_table(spark, sf001, "backup_sets").select("backup_id").distinct().count()
-
-
-def test_restore_log_one_row_per_device_and_file(spark):
-    from fleetlens.sources.tables import SCHEMAS
-
-    t0 = dt.datetime(2024, 3, 1, 12)
-    files = [("d", "D", 100)]
-    backups_ = [
-        (1, 10, "u10", None, 7, "sales", "D", False, t0, t0, 100, Decimal(1), Decimal(2), Decimal(1), None,
-         ["/b/sales_1of2.bak", "/b/sales_2of2.bak"], files, "sa"),
-        (1, 11, "u11", "u10", 8, "sales", "L", False, t0, t0, 10, Decimal(2), Decimal(3), Decimal(2), Decimal(1),
-         ["/b/sales.trn"], files, "sa"),
-    ]
-    restores = [
-        (1, 1, t0 + dt.timedelta(hours=1), "sales_copy", "dba", "D", 10, ["/data/s.mdf", "/logs/s.ldf"]),
-        (1, 2, t0 + dt.timedelta(hours=2), "sales_copy", "dba", "L", 11, ["/logs/s.ldf"]),
-        (1, 3, t0 + dt.timedelta(hours=3), "other", "dba", "V", 11, ["/x"]),
-        (1, 4, t0 + dt.timedelta(hours=3), "other", "dba", "D", 99, ["/y"]),  # backup not in the history
-    ]
-    out = backups.restore_log(spark.createDataFrame(restores, SCHEMAS["restores"]),
-                              spark.createDataFrame(backups_, SCHEMAS["backup_sets"]))
-    got = [(r.restore_id, r.restore_kind, r.source_device, r.restore_file) for r in out.collect()]
-    assert got == [
-        (3, "V", "/b/sales.trn", "/x"),
-        (2, "Log", "/b/sales.trn", "/logs/s.ldf"),
-        (1, "Database", "/b/sales_1of2.bak", "/data/s.mdf"),
-        (1, "Database", "/b/sales_1of2.bak", "/logs/s.ldf"),
-        (1, "Database", "/b/sales_2of2.bak", "/data/s.mdf"),
-        (1, "Database", "/b/sales_2of2.bak", "/logs/s.ldf"),
-    ]
-    only = backups.restore_log(spark.createDataFrame(restores, SCHEMAS["restores"]),
-                               spark.createDataFrame(backups_, SCHEMAS["backup_sets"]), database="other")
-    assert [r.restore_id for r in only.collect()] == [3]

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from fleetlens.plans import blocking, ingest, relational, sessions, waitinfo, workload
+from fleetlens.plans import blocking, ingest, relational, sessions, workload
 from fleetlens.sources.tables import SCHEMAS
 from fleetlens.streaming import jobs
 from fleetlens.streaming.sources import stream_table
@@ -70,8 +70,6 @@ def test_reports_by_hand(spark):
     at = lambda k: DAY + dt.timedelta(minutes=15 * k)
     used = [(0, 1, 600_000), (1, 1, 2_400_000), (2, 1, 2_400_000), (2, 2, 900_000)]
     samples = rows_of(spark, "request_samples", [{"server_id": 1, "collected_at": at(k), "session_id": 60, "request_id": q, "started_at": DAY, "status": "running", "wait_type": "PAGELATCH_SH", "wait_ms": q, "cpu_ms": ms} for k, q, ms in used])
-    servers = rows_of(spark, "fleet_servers", [{"server_id": 1, "collected_at": DAY, "cpu_count": 4}])
-    assert [r.busy_cpus for r in waitinfo.cpu_history(samples, servers).orderBy("collected_at").collect()] == [None, 2.0, 1.0]
     assert sessions.top_wait(samples).count() == 4
     assert [r.cpu_ms for r in sessions.active_requests(samples).collect()] == [600_000, 2_400_000, 2_400_000, 900_000]
     part = spark.createDataFrame([(1, None), (2, "x")], "p_partkey long, p_name string")

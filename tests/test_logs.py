@@ -43,8 +43,3 @@ def test_failed_login_parsing(spark):
     z = out["usr_zoë"]
     assert (z.client, z.reason, z.attempts) == ("10.0.0.1", "Password did not match.", 2)
     assert z.first_at == t and out["sa"].client is None and out["sa"].reason is None
-
-
-def test_deadlock_reports_pair_error_and_message(spark, sf001):
-    rows = logs.run_deadlock_reports(spark, sf001).collect()
-    assert rows and all(r.victim_session_id is not None for r in rows if r.message)

@@ -49,8 +49,6 @@ def test_one_scan_per_table(spark, sf001):
     assert plan.count("FileScan parquet") <= len(profiling.PROFILED_TABLES) or "AdaptiveSparkPlan" in plan
 
 
-def test_numeric_capacity_and_identity(spark, sf001):
+def test_numeric_capacity(spark, sf001):
     cap = profiling.run_profile_numeric_capacity(spark, sf001).collect()
     assert all(r.remaining >= 0 for r in cap if r.observed_max is not None)
-    ident = profiling.run_identity_exhaustion(spark, sf001).collect()
-    assert [r.rank for r in ident] == list(range(1, len(ident) + 1))

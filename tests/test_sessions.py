@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import Row
 
 from fleetlens.plans import sessions
 from tests.oracle import assert_matches
@@ -32,17 +31,6 @@ def test_statement_slicing(spark):
     assert got == ["SELECT 2", "SELECT 1", "SELECT 3", batch, None]
 
 
-def test_session_context_decodes_job_id(spark):
-    # made-up program string and job for the test
-    rows = [Row(server_id=1, collected_at=dt.datetime(2024, 3, 1), session_id=60, request_id=0,
-                login_name="x", host_name="h",
-                program_name="SQLAgent - TSQL JobStep (Job 0x49646B9BF22B86379FF1490CFEFF6672 : Step 3)")]
-    jobs = spark.createDataFrame([Row(server_id=1, job_id="9B6B6449-2BF2-3786-9FF1-490CFEFF6672", job_name="nightly")])
-    out = sessions.session_context(spark.createDataFrame(rows), jobs).collect()[0]
-    assert out.job_id == "9B6B6449-2BF2-3786-9FF1-490CFEFF6672"
-    assert out.step_id == 3 and out.job_name == "nightly" and out.is_agent
-
-
 def test_top_wait_prefers_lock_waits(spark, sf001):
     df = sessions.run_top_wait(spark, sf001)
     assert df.count() == df.select("server_id", "collected_at", "session_id", "request_id").distinct().count()
@@ -66,33 +54,6 @@ def test_session_deltas_signed_keeps_negative_changes(spark):
     assert [r.cpu_delta_ms for r in sessions.session_deltas(df, signed=True).collect()] == [-60]
 
 
-def test_session_deltas_extended_pairs_optional_counters(spark):
-    from fleetlens.sources.tables import SCHEMAS
-
-    t0 = dt.datetime(2024, 3, 1, 12)
-    t1 = t0 + dt.timedelta(minutes=15)
-    cols = [c.split()[0] for c in SCHEMAS["request_samples"].split(", ")]
-
-    def row(ts, cpu):
-        base = dict.fromkeys(cols)
-        base.update(server_id=1, collected_at=ts, session_id=51, request_id=0, status="running",
-                    started_at=t0, cpu_ms=cpu, reads=10, physical_reads=1, writes=2)
-        return tuple(base[c] for c in cols)
-
-    reqs = spark.createDataFrame([row(t0, 100), row(t1, 160)], SCHEMAS["request_samples"])
-    space = spark.createDataFrame([(1, t0, 51, 0, 0, 10, 0, 5, 0), (1, t0, 51, 0, 1, 2, 0, 0, 0),
-                                   (1, t1, 51, 0, 0, 30, 25, 5, 5)], SCHEMAS["task_space_usage"])
-    tasks = spark.createDataFrame([(1, t0, 51, 0, 0, "RUNNING", 40, 0, 0, None, None),
-                                   (1, t1, 51, 0, 0, "RUNNING", 90, 0, 0, None, None)], SCHEMAS["tasks"])
-    grants = spark.createDataFrame([(1, t0, 51, 0, 800, 800, 300, 400, 0, 2, 2, 0),
-                                    (1, t1, 51, 0, 800, 800, 200, 600, 0, 2, 2, 0)], SCHEMAS["memory_grants"])
-    (r,) = sessions.session_deltas_extended(reqs, space, tasks, grants).collect()
-    assert (r.cpu_delta_ms, r.temp_allocated_pages_delta, r.temp_current_pages_delta) == (60, 18, None)
-    assert (r.context_switches_delta, r.used_memory_kb_delta, r.peak_memory_kb_delta) == (50, None, 200)
-    (s,) = sessions.session_deltas_extended(reqs, space, signed=True).collect()
-    assert (s.temp_current_pages_delta, s.context_switches_delta) == (-12, None)
-
-
 def test_active_requests_can_drop_the_collector(spark, sf001):
     from fleetlens.sources import read_table
 
@@ -115,17 +76,15 @@ def test_current_statement_full_gives_the_batch(spark, sf001):
     assert full.count() == sessions.current_statement(reqs, cache).count()
 
 
-def test_session_settings_decode_flags_level_and_user_tag(spark):
-    from fleetlens.sources.tables import SCHEMAS
+def test_the_smallest_of_the_latest_texts_counts(spark):
+    t = dt.datetime(2024, 3, 1)
+    rows = [(1, t, "h", "aa"), (1, t + dt.timedelta(1), "h", "b2"), (1, t + dt.timedelta(1), "h", "b1"), (1, t + dt.timedelta(2), "h", None)]
+    plans = spark.createDataFrame(rows, "server_id bigint, collected_at timestamp_ntz, sql_handle string, batch_text string")
+    assert [r.batch_text for r in sessions.batch_texts(plans).collect()] == ["b1"]
 
-    t0 = dt.datetime(2024, 3, 1, 12)
-    # A made-up context: 19 characters of application data, then the user name, NUL padded, as wide text.
-    context = "0x" + ("A" * 19 + "jdoe").encode("utf-16-le").hex().upper() + "00" * 20
-    rows = [
-        (1, t0, 51, 2147483647, "us_english", "mdy", 7, True, True, True, False, True, True, True, True, 2, -1, 0, context),
-        (1, t0, 52, 4096, "Deutsch", "dmy", 1, False, None, True, False, True, True, True, True, 5, 5000, 0, None),
-    ]
-    out = {r.session_id: r for r in sessions.session_settings(spark.createDataFrame(rows, SCHEMAS["session_options"])).collect()}
-    assert (out[51].transaction_isolation_level, out[51].user_tag, out[51].quoted_identifier) == ("Read Committed", "jdoe", "ON")
-    assert (out[52].transaction_isolation_level, out[52].user_tag, out[52].arithabort, out[52].quoted_identifier) == (
-        "Snapshot", None, None, "OFF")
+
+def test_all_parallelism_waits_are_blanked(spark):
+    columns = "server_id bigint, collected_at timestamp_ntz, session_id bigint, request_id bigint, status string, blocking_session_id bigint, wait_ms bigint, wait_type string"
+    kinds = ["CXPACKET", "CXCONSUMER", "CXSYNC_PORT", "CXSYNC_CONSUMER", "OLEDB"]
+    rows = [(1, dt.datetime(2024, 3, 1), i, 0, "suspended", 0, 5, kind) for i, kind in enumerate(kinds)]
+    assert [r.wait_type for r in sessions.top_wait(spark.createDataFrame(rows, columns)).orderBy("session_id").collect()] == [None] * 4 + ["OLEDB"]

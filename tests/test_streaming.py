@@ -87,13 +87,6 @@ def test_operation_progress_stream_matches_sql(spark, sf001):
     assert_matches(jobs.run_stream_operation_progress(spark, sf001), sf001, jobs.STREAM_OPERATION_PROGRESS_SQL)
 
 
-def test_cpu_windows_stream_matches_batch(spark, sf001):
-    batch = jobs.cpu_windows_batch(read_table(spark, sf001, "request_samples"), read_table(spark, sf001, "fleet_servers"))
-    _same(jobs.run_stream_cpu_windows(spark, sf001), batch)
-    rows = batch.collect()
-    assert rows and all(0 <= r.database_pct <= 100 and r.snapshots >= 1 for r in rows)
-
-
 def test_counter_deltas_stream_on_odd_rows(spark, odd):
     _same(jobs.run_stream_counter_deltas(spark, odd), waits.run_wait_deltas(spark, odd))
 
@@ -146,31 +139,6 @@ def test_io_stall_stream_restart_gives_batch_result(spark, tmp_path):
     assert final.filter("was_reset").count() > 0
 
 
-def test_suspect_page_alerts_stream_equals_batch(spark, tmp_path):
-    import datetime as dt
-
-    t0 = dt.datetime(2024, 3, 1)
-    rows = [
-        (1, 5, "sales", 1, 8088, 2, 1, t0),
-        (1, 5, "sales", 1, 8088, 2, 1, t0),  # an exported copy
-        (1, 5, "sales", 1, 77, 3, 2, t0 + dt.timedelta(minutes=5)),
-        (1, 5, "sales", 1, 77, 5, 2, t0 + dt.timedelta(minutes=50)),  # repaired: no alert
-        (2, 6, None, 2, 11, 1, 4, t0 + dt.timedelta(hours=2)),
-    ]
-    df = spark.createDataFrame(rows, SCHEMAS["suspect_pages"])
-    batch = jobs.suspect_page_alerts(df)
-    got = sorted((r.server_id, r.detail, r.value) for r in batch.collect())
-    assert got == [(1, "sales:1:77", 2), (1, "sales:1:8088", 1), (2, "6:2:11", 4)]
-
-    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    df.coalesce(1).write.parquet(landing)
-    stream = spark.readStream.schema(SCHEMAS["suspect_pages"]).parquet(landing)
-    query = (jobs.suspect_page_alerts(stream).writeStream.format("parquet")
-             .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start(f"{out}/table"))
-    jobs._finish(query)
-    _same(spark.read.parquet(f"{out}/table").select(*batch.columns), batch)
-
-
 def test_session_delta_stream_restart_gives_batch_result(spark, sf001, tmp_path):
     from fleetlens.plans import sessions
 
@@ -254,23 +222,6 @@ def test_files_delivered_twice_count_once(spark, sf001, tmp_path, table):
     _same(final, expected)
 
 
-def test_counter_delta_stream_on_odd_rows(spark, odd):
-    _same(jobs.run_stream_counter_deltas(spark, odd), waits.run_wait_deltas(spark, odd))
-
-
-def test_alerts_add_suspect_pages_when_given(spark, sf001):
-    import datetime as dt
-
-    pages = spark.createDataFrame([(1, 5, "sales", 1, 77, 2, 3, dt.datetime(2024, 3, 1))], SCHEMAS["suspect_pages"])
-    log = read_table(spark, sf001, "errorlog_lines")
-    replicas = read_table(spark, sf001, "replica_health")
-    rules = jobs.alert_rules(spark)
-    plain = jobs.alerts(log, replicas, rules)
-    both = jobs.alerts(log, replicas, rules, pages)
-    assert both.count() == plain.count() + 1
-    assert [r.detail for r in both.filter("rule = 'suspect_page'").collect()] == ["sales:1:77"]
-
-
 def _scheduler_record(rid, idle, proc):
     # A made-up scheduler-monitor record in the shape the server writes.
     proc_el = "" if proc is None else f"<ProcessUtilization>{proc}</ProcessUtilization>"
@@ -278,57 +229,54 @@ def _scheduler_record(rid, idle, proc):
             f"<SystemIdle>{idle}</SystemIdle>{proc_el}</SystemHealth></SchedulerMonitorEvent></Record>")
 
 
-def test_scheduler_cpu_windows_stream_equals_batch_and_brute_force(spark, tmp_path):
+def _nested_polls(spark, name, fields, rows, extra=""):
+    kind = "struct<" + ",".join(f"{f}:{t}" for f, t in fields.items()) + ">"
+    return spark.createDataFrame(rows, f"server_id bigint{extra}, {name} array<{kind}>")
+
+
+def test_cpu_windows_mend_windows_of_late_records(spark, tmp_path):
+    """Polls overlap, and the first hour arrives last, after a restart."""
     import datetime as dt
-    import random
+    from collections import defaultdict
 
-    rng = random.Random(41)
-    t0 = dt.datetime(2024, 3, 1, 22, 0)
-    figures, rows = {}, []
+    start, rows, plain = dt.datetime(2024, 3, 1, 22), [], {}
     for server in (1, 2):
-        for minute in range(0, 240):
-            idle = rng.randrange(0, 90)
-            figures[(server, minute)] = (idle, None if minute % 17 == 0 else rng.randrange(0, 100 - idle))
-        # A poll every 10 minutes returns the records of the last 20 minutes, so each is seen twice.
-        for poll in range(10, 250, 10):
-            ticks = 10_000_000 + poll * 60_000
-            for minute in range(max(0, poll - 20), min(poll, 240)):
-                idle, proc = figures[(server, minute)]
-                rows.append((server, t0 + dt.timedelta(minutes=poll), ticks, ticks - (poll - minute) * 60_000,
-                             _scheduler_record(1000 * server + minute, idle, proc)))
-    ring = spark.createDataFrame(rows, SCHEMAS["ring_buffers"])
-    batch = jobs.scheduler_cpu_windows(ring).select(*jobs.SCHEDULER_WINDOW_COLUMNS)
-
-    want = {}
-    for (server, minute), (idle, proc) in figures.items():
-        at = t0 + dt.timedelta(minutes=minute)
-        first = at.replace(minute=at.minute - at.minute % 15) - dt.timedelta(minutes=45)
+        for poll in range(8):
+            at, listed = start + dt.timedelta(minutes=30 * poll), []
+            for minute in range(40):
+                ticks = 60_000 * (30 * poll - minute)
+                busy, idle = (server * 7 + ticks // 60_000) % 40, 50
+                body = f"<SystemHealth><ProcessUtilization>{busy}</ProcessUtilization><SystemIdle>{idle}</SystemIdle></SystemHealth>"
+                listed.append((30 * poll * 60_000, 500 + ticks // 60_000, ticks, f'<Record id="{500 + ticks // 60_000}"><SchedulerMonitorEvent>{body}</SchedulerMonitorEvent></Record>'))
+                plain[server, ticks] = (at - dt.timedelta(minutes=minute), busy, idle)
+            rows.append((server, at, listed))
+    fields = {"ms_ticks": "bigint", "record_id": "bigint", "record_ticks": "bigint", "record": "string"}
+    polls = _nested_polls(spark, "ring_buffers", fields, rows + [(3, start, None)], ", collected_at timestamp_ntz")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    early = F.col("collected_at") < start + dt.timedelta(minutes=100)
+    for part in (~early, early):
+        part_of = polls.filter(part)
+        part_of.coalesce(1).write.mode("append").parquet(landing)
+        jobs._finish(jobs.start_cpu_windows(spark.readStream.schema(polls.schema).parquet(landing), out))
+    windows = defaultdict(list)
+    for (server, _), (at, busy, idle) in plain.items():
+        first = at.replace(minute=at.minute // 15 * 15)
         for k in range(4):
-            start = first + dt.timedelta(minutes=15 * k)
-            want.setdefault((server, start), []).append((idle, proc))
-    got = {(r.server_id, r.window_start): r for r in batch.collect()}
-    assert set(got) == set(want)
-    for key, recs in want.items():
-        procs = [p for _, p in recs if p is not None]
-        r = got[key]
-        assert r.records == len(recs)
-        assert abs(r.idle_pct - sum(i for i, _ in recs) / len(recs)) < 1e-9
-        assert (r.database_pct is None) == (not procs)
-        if procs:
-            assert abs(r.database_pct - sum(procs) / len(procs)) < 1e-9
-
+            windows[server, first - dt.timedelta(minutes=15 * k)].append((busy, idle))
+    mean = lambda values: round(sum(values) / len(values), 6)
+    want = {key: (len(v), mean([b for b, _ in v]), 50.0, mean([50 - b for b, _ in v])) for key, v in windows.items()}
+    got = spark.read.parquet(f"{out}/table")
+    assert {(r.server_id, r.window_start): (r.records, round(r.database_pct, 6), r.idle_pct, round(r.other_pct, 6)) for r in got.collect()} == want
+    assert got.count() == len(want)
+    _same(jobs.cpu_windows(jobs.cpu_records(polls)).select(*jobs.CPU_WINDOW_COLUMNS), got.select(*jobs.CPU_WINDOW_COLUMNS))
+
+
+def test_page_alerts_are_kept_once(spark, sf001, odd, tmp_path):
+    assert_matches(jobs.run_stream_page_alerts(spark, sf001), sf001, jobs.STREAM_PAGE_ALERTS_SQL)
+    assert_matches(jobs.run_stream_page_alerts(spark, odd), odd, jobs.STREAM_PAGE_ALERTS_SQL)
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    ring.filter(F.col("collected_at") < t0 + dt.timedelta(hours=2)).coalesce(1).write.parquet(f"{landing}/a")
-    stream_src = str(tmp_path / "src")
-    os.makedirs(stream_src)
-
-    def run():
-        stream = spark.readStream.schema(SCHEMAS["ring_buffers"]).option("maxFilesPerTrigger", 1).parquet(stream_src)
-        jobs._finish(jobs.start_scheduler_cpu_windows(stream, out))
-        return spark.read.parquet(f"{out}/table").select(*jobs.SCHEDULER_WINDOW_COLUMNS)
-
-    ring.filter(F.col("collected_at") >= t0 + dt.timedelta(hours=2)).coalesce(1).write.parquet(f"{landing}/b")
-    _feed(spark, [f"{landing}/a"], stream_src)
-    run()
-    _feed(spark, [f"{landing}/b"], stream_src)
-    _same(run(), batch)
+    exports = spark.read.parquet(os.path.join(sf001, "server_exports.parquet")).select("server_id", "suspect_pages")
+    for _ in range(2):
+        exports.coalesce(1).write.mode("append").parquet(landing)
+        jobs._finish(jobs.start_alerts(jobs.page_alerts(spark.readStream.schema(exports.schema).parquet(landing)), out, "last_update_at"))
+    _same(spark.read.parquet(f"{out}/table").select(*jobs.PAGE_ALERT_COLUMNS), jobs.page_alerts(exports).distinct())

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from fleetlens.plans.waitinfo import scheduler_cpu_history
-from fleetlens.sources.xmlevents import deadlock_events, ring_buffer_events, scheduler_monitor_records
+from fleetlens.sources.xmlevents import ring_buffer_events, scheduler_monitor_records
 
 RING = (
     '<RingBufferTarget truncated="0">'
@@ -31,17 +31,6 @@ def test_ring_buffer_events_one_row_per_event(spark):
     assert out[1].event_time == dt.datetime(2024, 3, 1, 11) and out[1].event_data == {"duration": "7"}
 
 
-def test_deadlock_events_graph_and_victims(spark):
-    out = deadlock_events(_targets(spark)).collect()
-    assert [r.event_time for r in out] == [dt.datetime(2024, 3, 2, 9, 30, 0, 500000),
-                                           dt.datetime(2024, 3, 1, 10, 0, 0, 123000)]
-    newest, oldest = out
-    assert newest.victim_process_ids == ["p9"] and newest.victim_session_ids == [None]
-    assert newest.session_ids == []
-    assert oldest.graph.startswith("<deadlock>") and "UPDATE t SET a = 1" in oldest.graph
-    assert oldest.victim_session_ids == [52] and oldest.session_ids == [52, 61]
-
-
 def _record(rid, idle, proc):
     proc_el = "" if proc is None else f"<ProcessUtilization>{proc}</ProcessUtilization>"
     return (f'<Record id="{rid}" type="RING_BUFFER_SCHEDULER_MONITOR"><SchedulerMonitorEvent><SystemHealth>'
