@@ -1,10 +1,12 @@
 """Pack documents into fixed-length token sequences with lexically similar neighbours.
 
-Documents are dealt into shards of bounded size. Each shard builds a BM25 index over its documents;
-a seed document then takes the unused documents that match it best until its window is full. The
-last one is cut where the window ends and its rest seeds the next window, so that only the last
-window of a shard can have room left. Documents longer than a window first fill windows alone; what
-is left of them is still matched by their whole text.
+Documents are first put in a lexical order: random planes through the space of weighted tokens give each
+document a row of signs, and similar documents share most of them. The ordered corpus is cut into shards
+of a bounded number of documents and tokens. Each shard builds a BM25 index over its documents; a seed
+document then takes the unused documents that match it best until its window is full. The last one is
+cut where the window ends and its rest seeds the next window, so that only the last window of a shard
+can have room left. Documents longer than a window first fill windows alone; what is left of them is
+still matched by their whole text.
 """
 
 from __future__ import annotations
@@ -24,9 +26,15 @@ from tokenizers import Tokenizer
 from fleetlens.llm.bpe import SPLIT
 from fleetlens.llm.common import table
 from fleetlens.llm.words import WordMemory
+from fleetlens.session import checkpoint_dir
 
 WINDOW = 1024
-SHARD_DOCS = 2048
+#: A shard ends once it has either.
+SHARD_DOCS, SHARD_TOKENS = 2048, 1 << 24
+#: Bytes of packed token ids (two each) in one task.
+PARTITION_BYTES = 1 << 23
+#: Planes that the lexical order is made of.
+PLANES = 24
 K1, B = 1.2, 0.75
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 _LOADED: dict[str, WordMemory] = {}
@@ -49,6 +57,17 @@ def _memory(path: str) -> WordMemory:
     return _LOADED[path]
 
 
+def _planes() -> np.ndarray:
+    """A random direction for each token id; rare tokens, which have high ids, weigh more."""
+    signs = np.random.default_rng(17).choice(np.array([-1, 1], dtype=np.float32), (1 << 16, PLANES))
+    return signs * np.log2(2 + np.arange(1 << 16, dtype=np.float32))[:, None] ** 2
+
+
+def _signature(planes: np.ndarray, tokens: np.ndarray) -> int:
+    side = planes[np.unique(tokens)].sum(0) > 0
+    return int(np.packbits(side, bitorder="big").astype(np.int64) @ (256 ** np.arange(PLANES // 8)[::-1]))
+
+
 class Index:
     """BM25 over token ids of one shard."""
 
@@ -86,13 +105,14 @@ def _fill(docs: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]
         seed, start = rest
         used[seed] = True
         pieces, room, rest = [(seed, start, size_of[seed] - start)], window - size_of[seed] + start, None
-        if room and not used.all():
+        if room:
             scores = index.scores(np.unique(docs[seed]))
             scores[used] = -1
-            for other in np.argsort(-scores, kind="stable"):
-                if used[other] or not room:
+            while room:
+                other = scores.argmax()
+                if scores[other] < 0:
                     break
-                used[other] = True
+                used[other], scores[other] = True, -1
                 start = first[other]
                 length = min(room, size_of[other] - start)
                 pieces.append((int(other), start, length))
@@ -108,50 +128,65 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, sh
     ``ids`` holds little-endian 32-bit numbers; a sequence is the ids of its pieces in the order of ``offset``.
     ``tokenizer`` is the path of a byte-level BPE tokenizer file on every executor, by default
     byte_bpe_50k.json in TOKENIZER_DIR. Each document ends with id 0. A null text counts as empty
-    and is that one id. Repeated rows are packed as often as they occur. Sequence ids are unique but
-    have gaps. ``docs`` should be read from files, so that a repeated task sees its rows in the same order.
+    and is that one id. Repeated rows are packed as often as they occur. A document may be longer than a shard
+    and then has one of its own. An empty table gives an empty result. Sequence ids are unique but have gaps.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    shards = max(1, math.ceil(docs.count() / shard_docs))
+    checkpoint_dir(docs.sparkSession)
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memory = _memory(path)
-        # Round robin, so that many equal rows don't meet in one shard.
-        shard = TaskContext.get().partitionId() * 7919
+        memory, planes = _memory(path), _planes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = memory.ids(text or "")
                 ids.append(0)
-                shard += 1
-                rows.append((shard % shards, None if pd.isna(doc_id) else int(doc_id), ids.tobytes()))
-            yield pd.DataFrame(rows, columns=["shard", "doc_id", "tokens"])
-
-    def pack_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        sequence, out = int(key[0]) << 32, []
-        ids = [None if pd.isna(x) else int(x) for x in rows["doc_id"]]
-        docs = [np.frombuffer(x, dtype=np.uint16) for x in rows["tokens"]]
-
-        def add(row: int, start: int, length: int, offset: int) -> None:
-            piece = docs[row][start : start + length].astype("<u4").tobytes()
-            out.append((ids[row], start, length, piece, len(docs[row]), sequence, offset))
-
-        for row, tokens in enumerate(docs):
-            for start in range(0, len(tokens) - window + 1, window):
-                add(row, start, window, 0)
-                sequence += 1
-        left = [row for row, tokens in enumerate(docs) if len(tokens) % window]
-        for pieces in _fill([docs[row] for row in left], window) if left else []:
-            offset = 0
-            for at, start, length in pieces:
-                add(left[at], start, length, offset)
-                offset += length
-            sequence += 1
-        out = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-        return out.astype({"doc_id": "Int64"})
+                rows.append((_signature(planes, np.frombuffer(ids, dtype=np.uint16)), None if pd.isna(doc_id) else int(doc_id), ids.tobytes()))
+            yield pd.DataFrame(rows, columns=["signature", "doc_id", "tokens"]).astype({"doc_id": "Int64"})
 
-    tokens = docs.select("doc_id", "text").mapInPandas(tokenize, "shard int, doc_id bigint, tokens binary")
-    return tokens.groupBy("shard").applyInPandas(pack_shard, PIECES)
+    def pack_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sequence = TaskContext.get().partitionId() << 40
+        ids, shard, size = [], [], 0
+        for batch in batches:
+            for doc_id, tokens in zip(batch["doc_id"], batch["tokens"]):
+                ids.append(None if pd.isna(doc_id) else int(doc_id))
+                shard.append(np.frombuffer(tokens, dtype=np.uint16))
+                size += len(shard[-1])
+                if len(shard) == shard_docs or size >= SHARD_TOKENS:
+                    yield _packed(ids, shard, window, sequence)
+                    sequence += 2 * len(shard) + size // window
+                    ids, shard, size = [], [], 0
+        if shard:
+            yield _packed(ids, shard, window, sequence)
+
+    tokens = docs.select("doc_id", "text").mapInPandas(tokenize, "signature bigint, doc_id bigint, tokens binary").checkpoint()
+    # Equal documents have equal signatures; a second key lets many of them fill several partitions.
+    spread = tokens.withColumn("place", F.monotonically_increasing_id())
+    parts = max(1, math.ceil(tokens.agg(F.sum(F.length("tokens"))).first()[0] / PARTITION_BYTES)) if not tokens.isEmpty() else 1
+    ordered = spread.repartitionByRange(parts, "signature", "place").sortWithinPartitions("signature", "place")
+    return ordered.select("doc_id", "tokens").mapInPandas(pack_shards, PIECES)
+
+
+def _packed(ids: list[int | None], docs: list[np.ndarray], window: int, sequence: int) -> pd.DataFrame:
+    """Pieces of one shard, in sequences numbered from ``sequence``."""
+    out = []
+
+    def add(row: int, start: int, length: int, offset: int) -> None:
+        piece = docs[row][start : start + length].astype("<u4").tobytes()
+        out.append((ids[row], start, length, piece, len(docs[row]), sequence, offset))
+
+    for row, tokens in enumerate(docs):
+        for start in range(0, len(tokens) - window + 1, window):
+            add(row, start, window, 0)
+            sequence += 1
+    left = [row for row, tokens in enumerate(docs) if len(tokens) % window]
+    for pieces in _fill([docs[row] for row in left], window) if left else []:
+        offset = 0
+        for at, start, length in pieces:
+            add(left[at], start, length, offset)
+            offset += length
+        sequence += 1
+    return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]).astype({"doc_id": "Int64"})
 
 
 def run_packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

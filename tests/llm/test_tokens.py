@@ -91,7 +91,7 @@ def test_neighbours_match_the_whole_document(spark):
     rows = packing.pack(docs, window=64).collect()
     end = next(r for r in rows if r.doc_id == 0 and r.start == 64)
     together = sorted((r.offset, r.doc_id) for r in rows if r.sequence_id == end.sequence_id)
-    assert [doc for _, doc in together][:2] == [0, 2]
+    assert {doc for _, doc in together[:2]} == {0, 2}
 
 
 def test_packing_odd_tables(spark):
