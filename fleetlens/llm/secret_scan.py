@@ -1,7 +1,7 @@
 """Find credentials in texts: likely strings first, then a random forest that removes false positives.
 
-A candidate is a long run of key characters with a digit, or any value assigned to the name of a
-credential. The forest judges its length, how often
+A candidate is a long run of key characters with a digit, any value assigned to the name of a
+credential, or the password in an address such as scheme://user:password@host. The forest judges its length, how often
 neighbouring characters change their class, how much of it the corpus's own vocabulary covers,
 whether it is part of a path, and the words around it. It is trained from labelled findings.
 """
@@ -21,9 +21,10 @@ from fleetlens.session import checkpoint_dir
 # Names that credentials are given in code and settings.
 CREDENTIAL_NAMES = "api_?key|auth|bearer|credential|key|passwd|password|private|pwd|secret|token"
 _ASSIGNED = rf"(?<=[=:>\s\"'])(?<=(?i:{CREDENTIAL_NAMES})[\"']?[ \t]{{0,4}}(?:=>|:=|[=:])[ \t]{{0,4}}"
+_IN_ADDRESS = r"(?<=://[^\s:/@]{1,64}:)[^\s/@]+(?=@)"
 # A value in quotes ends at the closing one, others at white space, without the punctuation before it.
 CANDIDATE = (
-    rf"{_ASSIGNED}\")[^\"\r\n]++(?=\")|{_ASSIGNED}')[^'\r\n]++(?=')|{_ASSIGNED})[^\s\"'=:>]\S*?(?=[\"',;.)\]}}]{{0,3}}(?:\s|$))"
+    rf"{_IN_ADDRESS}|{_ASSIGNED}\")[^\"\r\n]++(?=\")|{_ASSIGNED}')[^'\r\n]++(?=')|{_ASSIGNED})[^\s\"'=:>]\S*?(?=[\"',;.)\]}}]{{0,3}}(?:\s|$))"
     r"|(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{16,}+={0,2}"
 )
 #: Labelled findings that the forest is fitted on at most.
@@ -52,7 +53,7 @@ def with_features(findings: DataFrame, known_words: DataFrame) -> DataFrame:
         "changes": 1 - changes / F.greatest(F.length(value), F.lit(1)),
         "digits": F.regexp_count(value, F.lit("[0-9]")) / F.greatest(F.length(value), F.lit(1)),
         "is_path": value.rlike(r"^[^/]*/[^/]+/|\.[a-z]{2,5}$").cast("int"),
-        "named": near.rlike(rf"(?<![a-z])({CREDENTIAL_NAMES})[^a-z]*$").cast("int"),
+        "named": near.rlike(rf"(?<![a-z])({CREDENTIAL_NAMES})[^a-z]*$|://[^\s:/@]+:$").cast("int"),
         "assigned": near.rlike(r"[=:]>?\s*[\"']?$").cast("int"),
         "quoted": near.rlike("[\"']$").cast("int"),
     }
@@ -68,8 +69,8 @@ def example_findings(spark: SparkSession, known_words: DataFrame, rows: int = 90
     """Labelled findings (value, before, after, label) made by rule, for use where no reviewed findings exist.
 
     Secrets are random keys in usual encodings and short passwords behind the names of credentials. The
-    others are what scanners take for secrets: paths, card and build numbers, host names, and plain words,
-    calls and identifiers of words of the given vocabulary.
+    others are what scanners take for secrets: paths, card and build numbers, host names, hashes of commits and files,
+    unique ids, and plain words, calls and identifiers of words of the given vocabulary.
     """
     some = known_words.where("length(word) > 3").orderBy(F.xxhash64("word")).limit(64).agg(F.sort_array(F.collect_list("word")).alias("words"))
     word = lambda k: F.coalesce(F.get("words", F.pmod(F.xxhash64("id", F.lit(k)), F.greatest(F.size("words"), F.lit(1))).cast("int")), F.lit("item"))
@@ -82,6 +83,7 @@ def example_findings(spark: SparkSession, known_words: DataFrame, rows: int = 90
     assigned = F.concat(name, F.when(F.col("id") % 2 == 0, ' = "').otherwise("="))
     bare = F.concat(F.lit("see "), word(1), F.lit(" "))
     value = lambda v, before, label: F.struct(v.alias("value"), before.alias("before"), F.lit(" and").alias("after"), F.lit(label).alias("label"))
+    dashed = F.regexp_replace(F.left(random, F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     made = F.array(
         value(F.left(random, F.lit(40)), F.concat(name, F.lit(' = "')), 1.0),
         value(F.left(random, F.lit(32)), F.concat(F.upper(name), F.lit(":")), 1.0),
@@ -98,8 +100,12 @@ def example_findings(spark: SparkSession, known_words: DataFrame, rows: int = 90
         value(word(7), F.concat(name, F.lit(": ")), 0.0),
         value(F.concat(word(8), F.lit("_"), word(9)), F.concat(name, F.lit(" = ")), 0.0),
         value(F.concat(word(8), F.lit("."), word(9), F.lit("()")), F.concat(name, F.lit(" = ")), 0.0),
+        value(F.concat(stem, F.left(number, F.lit(3))), F.concat(F.lit("db://"), word(3), F.lit(":")), 1.0),
+        value(F.left(random, F.lit(40)), F.concat(F.lit("commit "), F.when(F.col("id") % 2 == 0, word(5)).otherwise(""), F.lit(" ")), 0.0),
+        value(random, F.concat(word(5), F.when(F.col("id") % 2 == 0, " sha256: ").otherwise("  ")), 0.0),
+        value(dashed, F.concat(word(5), F.when(F.col("id") % 2 == 0, ' id="').otherwise(" id ")), 0.0),
     )
-    return spark.range(rows // 15 + 1).withColumn("words", some.scalar()).select(F.inline(made))
+    return spark.range(rows // 19 + 1).withColumn("words", some.scalar()).select(F.inline(made))
 
 
 def train(findings: DataFrame, known_words: DataFrame, max_rows: int = TRAIN_ROWS) -> PipelineModel:
@@ -111,11 +117,16 @@ def train(findings: DataFrame, known_words: DataFrame, max_rows: int = TRAIN_ROW
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
 
+def _text_name(text: Column) -> Column:
+    """Names a text by its hash and length, so that no two texts of a very large corpus share a name."""
+    return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("size"))
+
+
 def _judged(docs: DataFrame, findings: DataFrame | None) -> DataFrame:
     """Candidates of all distinct texts (hash, place, start, end, value, score)."""
     text = F.coalesce("text", F.lit(""))
     likely = docs.select(text.alias("text")).where(F.col("text").rlike("[0-9=:]"))
-    found = likely.select(F.xxhash64("text").alias("hash"), F.posexplode(matches(F.col("text"), CANDIDATE)).alias("place", "m"))
+    found = likely.select(_text_name(F.col("text")).alias("hash"), F.posexplode(matches(F.col("text"), CANDIDATE)).alias("place", "m"))
     found = found.select("hash", "place", "m.start", "m.end", "m.value", F.right("m.before", F.lit(60)).alias("before"), F.left("m.after", F.lit(60)).alias("after")).distinct()
     checkpoint_dir(docs.sparkSession)
     found, known_words = found.checkpoint(), vocabulary(docs).checkpoint()
@@ -130,7 +141,7 @@ def scan(docs: DataFrame, findings: DataFrame | None = None, threshold: float =
     secrets; repeated rows have theirs repeated; other columns are ignored.
     """
     secrets = _judged(docs, findings).where(F.col("score") >= threshold)
-    hashed = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    hashed = docs.select("doc_id", _text_name(F.coalesce("text", F.lit(""))).alias("hash"))
     return hashed.join(secrets, "hash").select("doc_id", "start", "end", "value", "score")
 
 
@@ -141,7 +152,7 @@ def hide_secrets(docs: DataFrame, findings: DataFrame | None = None, threshold:
     secrets = secrets.where(F.col("score") >= threshold).select(F.col("hash").alias(mark), F.col("places.secret").alias(places))
     shown = lambda found: F.concat(F.get(found, F.lit(0))["before"], F.array_join(F.transform(found, lambda m, i: F.concat(F.when(F.get(places, i), HIDDEN).otherwise(m["value"]), m["after"])), ""))
     hidden = F.when(F.col(places).isNull(), F.col("text")).otherwise(let(matches(F.col("text"), CANDIDATE), shown))
-    joined = docs.withColumn(mark, F.xxhash64(F.coalesce("text", F.lit("")))).join(secrets, mark, "left")
+    joined = docs.withColumn(mark, _text_name(F.coalesce("text", F.lit("")))).join(secrets, mark, "left")
     return joined.withColumn("text", hidden).select(*docs.columns)
 
 

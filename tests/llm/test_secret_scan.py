@@ -43,3 +43,13 @@ def test_values_of_credential_names_are_found_whatever_they_look_like(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     after = [r.text for r in secret_scan.hide_secrets(docs).orderBy("doc_id").collect()]
     assert after == ['password = "[SECRET]"', 'api_key = "[SECRET]"', "DB_PASSWORD='[SECRET]'", "pwd: [SECRET]", *texts[4:]]
+
+
+def test_hashes_and_ids_are_left_alone(spark):
+    # The password is made up for the test.
+    sha = hashlib.sha256(b"file").hexdigest()
+    plain = [f"fixed in commit {key(7)} of river", f"the garden sha256: {sha} ok", f'window id="{sha[:8]}-{sha[8:12]}-{sha[12:16]}-{sha[16:20]}-{sha[20:32]}" ok', f"paper checksum {sha}", "see http://host:8080/a and mail@host"]
+    texts = plain + ["postgres://river:hunter22@host/db", "river stone paper garden window market " * 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    after = [r.text for r in secret_scan.hide_secrets(docs).orderBy("doc_id").collect()]
+    assert after == [*plain, "postgres://river:[SECRET]@host/db", texts[-1]]
