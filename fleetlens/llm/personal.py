@@ -3,8 +3,8 @@
 Four formats (mail and network addresses, payment cards, phone numbers) are found by pattern and
 check. They seed a search for identifiers in other formats: the words around the seeds become
 context patterns, each pattern is scored by how many of the things that it surrounds are already
-known, and what only trusted patterns surround becomes known in turn. This repeats a few times over
-the table of patterns and things, which Spark holds and aggregates.
+known, and what only trusted patterns surround becomes known in turn. This repeats over the table of patterns
+and things, which Spark holds and aggregates, until a round finds nothing new.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ PATTERNS = {
 }
 #: A thing that may be an identifier: a word with a digit or an at sign.
 THING = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-ROUNDS = 3
 #: A trusted context surrounds at least this many different known things, and this share of known ones.
 MIN_KNOWN = 5
 MIN_SHARE = 0.9
@@ -85,22 +84,22 @@ def _contexts() -> Column:
     return F.explode(F.array(left, right, F.concat_ws(" ", left, right)))
 
 
-def discover(things: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def discover(things: DataFrame) -> DataFrame:
     """Trusted contexts (pattern, kind), learnt from rows (thing, left, right, kind) where kind is null if unknown."""
     pairs = things.select("thing", "kind", _contexts().alias("pattern")).where("length(pattern) > 1").groupBy("pattern", "thing").agg(F.max("kind").alias("kind")).checkpoint()
-    trusted = None
-    for _ in range(rounds):
+    while True:
         # One row for each pattern and kind; unknown things count against every kind.
         counts = pairs.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
         totals = counts.groupBy("pattern").agg(F.sum("n").alias("total"), F.max_by("kind", F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("kind"), F.max(F.when(F.col("kind").isNotNull(), F.col("n"))).alias("known"))
         trusted = totals.where((F.col("known") >= MIN_KNOWN) & (F.col("known") >= MIN_SHARE * F.col("total"))).select("pattern", F.col("kind").alias("learnt"))
         marked = pairs.join(trusted, "pattern", "left")
-        new = marked.where("kind is null and learnt is not null").groupBy("thing").agg(F.min("learnt").alias("learnt"))
+        new = marked.where("kind is null and learnt is not null").groupBy("thing").agg(F.min("learnt").alias("learnt")).checkpoint()
+        if new.isEmpty():
+            return trusted.toDF("pattern", "kind").checkpoint()
         pairs = pairs.join(new, "thing", "left").select("pattern", "thing", F.coalesce("kind", "learnt").alias("kind")).checkpoint()
-    return trusted.toDF("pattern", "kind").checkpoint()
 
 
-def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """Return (doc_id, known, spans) for each document of (doc_id, text).
 
     ``known`` holds the spans of the four formats and ``spans`` these and the discovered ones, each
@@ -113,7 +112,7 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     base = docs.select("doc_id", text.alias("text")).withColumn("spans", known_spans(F.col("text"))).withColumn("row", F.struct(F.xxhash64("text").alias("hash"), F.length("text").alias("size")))
     things = _things(base).distinct().checkpoint()
-    trusted = discover(things, rounds)
+    trusted = discover(things)
     unknown = things.where("kind is null").select("row", "start", "end", _contexts().alias("pattern"))
     added = unknown.join(trusted, "pattern").groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
     added = added.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
