@@ -115,13 +115,14 @@ def assess(docs: DataFrame) -> DataFrame:
     """Measures and verdict of each document of (doc_id, text).
 
     ``base_failed`` tells whether one of the two base rules rejects, ``kept`` whether none of all
-    rules does, and ``rejected_by`` names the first that did. A null text has no words and is
+    rules does, and ``rejected_by`` names the first that does in the order of ``RULES``. A null text has no words and is
     rejected. Repeated rows stay repeated, an empty table gives an empty result, and other columns are ignored.
     """
     found = docs.select("doc_id", *[c.alias(name) for name, c in measures(F.col("text")).items()])
     columns = {name: F.col(name) for name in found.columns[1:]}
     base_failed = BASE_RULES[0].rejects(columns) | BASE_RULES[1].rejects(columns)
-    reason = rejected_by(order_rules(docs), columns)
+    # The cascade's order follows measured times, so the name must not depend on it.
+    reason = F.when(rejected_by(order_rules(docs), columns).isNotNull(), rejected_by(list(RULES), columns))
     return found.withColumns({"base_failed": base_failed, "rejected_by": reason}).withColumn("kept", F.col("rejected_by").isNull())
 
 

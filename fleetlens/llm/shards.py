@@ -74,11 +74,14 @@ def splitters(rows: DataFrame, shards: int, tolerance: float = 0.001) -> list[tu
 def shard_by_bytes(docs: DataFrame, size: Column, content: list[str], shards: int = 8, tolerance: float = 0.001) -> DataFrame:
     """All rows and columns of ``docs`` with ``shard`` and ``slot``, a gapless number within the shard.
 
+    If ``docs`` has columns of these names, the new ones get an underscore more. Texts may have any length; a row
+    bigger than a shard's part fills more than one would. An empty table gives an empty result.
+
     ``size`` is what a row weighs and ``content`` names the columns that tell rows apart. Equal rows
     are told apart by their place in the input, so many copies of one row can fill several shards.
     ``docs`` should be read from files, so that a repeated task sees its rows in the same order.
     """
-    key, place, weight, part, lane = fresh(docs, "key", "place", "size", "part", "lane")
+    key, place, weight, part, lane, to, slot, start = fresh(docs, "key", "place", "size", "part", "lane", "shard", "slot", "start")
     keyed = docs.withColumns({key: F.shiftrightunsigned(F.xxhash64(*content), 1), place: F.monotonically_increasing_id(), weight: size})
     small = keyed.select(F.col(key).alias("key"), F.col(place).alias("place"), F.col(weight).alias("size"))
     shard = F.lit(0)
@@ -91,14 +94,14 @@ def shard_by_bytes(docs: DataFrame, size: Column, content: list[str], shards: in
     ranges = F.shiftright(F.col(key), 63 - bits) if bits else F.lit(0).cast("bigint")
     crowded = [r[0] for r in small.groupBy((F.shiftright("key", 63 - bits) if bits else F.lit(0).cast("bigint")).alias("part")).count().where(F.col("count") > max(2 * SORT_ROWS, rows / 64)).collect()]
     by_input = F.when(ranges.isin(crowded), F.shiftright(F.col(place), 33)).otherwise(0) if crowded else F.lit(0).cast("bigint")
-    placed = keyed.withColumns({"shard": shard, part: ranges, lane: by_input})
-    groups = ["shard", part, lane]
+    placed = keyed.withColumns({to: shard, part: ranges, lane: by_input})
+    groups = [to, part, lane]
     counts = placed.groupBy(*groups).agg(F.count("*").alias("rows"))
-    before = F.expr(f"coalesce(sum(rows) over (partition by shard order by `{part}`, `{lane}` rows between unbounded preceding and 1 preceding), 0)")
-    starts = counts.select(*groups, before.alias("start"))
-    number = F.expr(f"row_number() over (partition by shard, `{part}`, `{lane}` order by `{key}`, `{place}`) - 1")
-    numbered = placed.withColumn("slot", number.cast("bigint")).join(starts, groups)
-    return numbered.withColumn("slot", F.col("slot") + F.col("start")).select(*docs.columns, "shard", "slot")
+    before = F.expr(f"coalesce(sum(rows) over (partition by `{to}` order by `{part}`, `{lane}` rows between unbounded preceding and 1 preceding), 0)")
+    starts = counts.select(*groups, before.alias(start))
+    number = F.expr(f"row_number() over (partition by `{to}`, `{part}`, `{lane}` order by `{key}`, `{place}`) - 1")
+    numbered = placed.withColumn(slot, number.cast("bigint")).join(starts, groups)
+    return numbered.withColumn(slot, F.col(slot) + F.col(start)).select(*docs.columns, to, slot)
 
 
 def run_byte_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ def test_shards_are_even_and_slots_gapless(spark, monkeypatch, sort_rows):
         slots = sorted(r.slot for r in got if r.shard == s)
         assert slots == list(range(len(slots)))
     assert shards.shard_by_bytes(docs.limit(0), size, ["doc_id", "text"]).count() == 0
+    named = docs.withColumnsRenamed({"key": "start"}).withColumn("shard", F.lit("own"))
+    more = shards.shard_by_bytes(named, size, ["doc_id", "text"])
+    assert more.columns == ["doc_id", "text", "start", "shard", "shard_", "slot"] and {r["shard"] for r in more.collect()} == {"own"}
 
 
 def test_documents_are_sharded_with_their_texts(spark, monkeypatch, tmp_path):
