@@ -64,18 +64,32 @@ def _planes() -> np.ndarray:
 
 
 def _signature(planes: np.ndarray, tokens: np.ndarray) -> int:
-    side = planes[np.unique(tokens)].sum(0) > 0
+    total = np.zeros(PLANES, dtype=np.float32)
+    for start in range(0, len(tokens), 1 << 16):
+        rows = planes.take(tokens[start : start + (1 << 16)], axis=0)
+        total += np.ones(len(rows), dtype=np.float32) @ rows
+    side = total > 0
     return int(np.packbits(side, bitorder="big").astype(np.int64) @ (256 ** np.arange(PLANES // 8)[::-1]))
 
 
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order, and where each starts among all of them sorted."""
+    ordered = np.sort(numbers, kind="stable" if numbers.itemsize == 2 else None)
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return ordered[first], first
+
+
 class Index:
-    """BM25 over token ids of one shard."""
+    """BM25 over token ids of one shard of up to 65536 documents."""
 
     def __init__(self, docs: list[np.ndarray]):
         sizes = np.array([len(d) for d in docs])
-        keys, counts = np.unique(np.concatenate([d.astype(np.int64) for d in docs]) * len(docs) + np.repeat(np.arange(len(docs)), sizes), return_counts=True)
-        terms, self.docs = np.divmod(keys, len(docs))
-        self.starts = np.searchsorted(terms, np.arange(terms[-1] + 2))
+        # Token and document in one 32-bit number, which sorts fast.
+        keys = (np.concatenate(docs).astype(np.uint32) << 16) | np.repeat(np.arange(len(docs), dtype=np.uint32), sizes)
+        keys, first = _distinct(keys)
+        counts = np.diff(first, append=sizes.sum())
+        terms, self.docs = keys >> 16, (keys & 0xFFFF).astype(np.int64)
+        self.starts = np.searchsorted(terms, np.arange(terms[-1] + 2, dtype=np.uint32))
         frequency = np.diff(self.starts)[terms]
         idf = np.log1p((len(docs) - frequency + 0.5) / (frequency + 0.5))
         length = K1 * (1 - B + B * sizes / sizes.mean())
@@ -84,10 +98,8 @@ class Index:
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """Score of every document of the shard for the given distinct terms."""
-        starts = self.starts[terms]
-        sizes = self.starts[terms + 1] - starts
-        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return np.bincount(self.docs[at], self.weights[at], minlength=self.size)
+        lists = [slice(a, b) for a, b in zip(self.starts[terms].tolist(), self.starts[terms.astype(np.int64) + 1].tolist())]
+        return np.bincount(np.concatenate([self.docs[x] for x in lists]), np.concatenate([self.weights[x] for x in lists]), minlength=self.size)
 
 
 def _fill(docs: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]]]:
@@ -106,7 +118,7 @@ def _fill(docs: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]
         used[seed] = True
         pieces, room, rest = [(seed, start, size_of[seed] - start)], window - size_of[seed] + start, None
         if room:
-            scores = index.scores(np.unique(docs[seed]))
+            scores = index.scores(_distinct(docs[seed])[0])
             scores[used] = -1
             while room:
                 other = scores.argmax()
