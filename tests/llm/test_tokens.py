@@ -84,14 +84,22 @@ def test_index_scores_equal_the_formula():
     assert np.allclose(packing.Index(docs).scores(terms), want)
 
 
-def test_neighbours_match_the_whole_document(spark):
+def test_neighbours_match_the_whole_document():
     # The first document fills a window with rivers; only its end speaks of bread.
     texts = [" river" * 64 + " bread" * 3, " bread" * 2 + " stone" * 9, " river" * 11, *[f" window {i}" * 5 for i in range(20)]]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
-    rows = packing.pack(docs, window=64).collect()
-    end = next(r for r in rows if r.doc_id == 0 and r.start == 64)
-    together = sorted((r.offset, r.doc_id) for r in rows if r.sequence_id == end.sequence_id)
-    assert {doc for _, doc in together[:2]} == {0, 2}
+    memory = packing._memory(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    windows = packing._fill([np.array([*memory.ids(t), 0], dtype=np.uint16) for t in texts], 64)
+    assert [(doc, start) for doc, start, _ in windows[0]][:2] == [(0, 64), (2, 0)]
+
+
+def test_similar_documents_share_a_shard(spark):
+    # Two subjects in turn: shards of twenty documents hold one subject each.
+    texts = [" ".join(["river bank water boat", "oven bread flour dough"][i % 2].split() * (3 + i % 5)) for i in range(40)]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), window=1024, shard_docs=20).collect()
+    subjects = defaultdict(set)
+    for r in rows:
+        subjects[r.sequence_id].add(r.doc_id % 2)
+    assert len(subjects) == 2 and all(len(s) == 1 for s in subjects.values())
 
 
 def test_packing_odd_tables(spark):
