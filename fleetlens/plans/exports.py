@@ -117,10 +117,10 @@ def memory_grants(snapshot_details: DataFrame) -> DataFrame:
 
 
 def session_cursors(snapshot_details: DataFrame, plan_cache_stats: DataFrame) -> DataFrame:
-    """Cursors of each session with their age in seconds, state and, where the plan cache has it, text."""
-    return entries(snapshot_details, "cursors").join(batch_texts(plan_cache_stats), ["server_id", "sql_handle"], "left").select(
+    """Open cursors of each session with their age in seconds, properties and, where the plan cache has it, text."""
+    return entries(snapshot_details, "cursors").filter("is_open").join(batch_texts(plan_cache_stats), ["server_id", "sql_handle"], "left").select(
         *POLL, "session_id", "cursor_id", "cursor_name", "properties", "created_at",
-        diff_seconds("created_at", "collected_at").alias("age_s"), "is_open", "batch_text",
+        diff_seconds("created_at", "collected_at").alias("age_s"), "batch_text",
     )
 
 

@@ -1,4 +1,4 @@
-"""Reports on running requests: contracts against DuckDB, and hand-made snapshots."""
+"""Reports on running requests, against DuckDB statements and on hand-made snapshots."""
 
 import datetime as dt
 import random
