@@ -49,8 +49,8 @@ def page_kind(page_id: Column) -> Column:
     )
 
 
-def scheduler_cpu_history(ring_buffers: DataFrame, n: int = 60) -> DataFrame:
-    """Database, idle and other CPU percent per minute from scheduler-monitor records, latest ``n``.
+def scheduler_cpu_records(ring_buffers: DataFrame) -> DataFrame:
+    """Database, idle and other CPU percent of every scheduler-monitor record.
 
     ``ring_buffers`` is an export of the server's scheduler-monitor ring buffer: per
     poll (``server_id``, ``collected_at``) the server's millisecond tick counter
@@ -58,19 +58,24 @@ def scheduler_cpu_history(ring_buffers: DataFrame, n: int = 60) -> DataFrame:
     happened ``ms_ticks - timestamp`` ms before its poll. Consecutive polls overlap,
     so each record is kept once per server, as seen by its latest poll (a grouped
     ``max_by``, combined map-side). Record ids start anew after a restart, so the tick is
-    part of a record's key and records are ranked by time. ``other_pct`` is CPU used outside the database:
+    part of a record's key. ``other_pct`` is CPU used outside the database:
     ``100 - idle - database``.
     """
     recs = scheduler_monitor_records(ring_buffers.select("server_id", "collected_at", "ms_ticks", "timestamp", "record"))
     at = F.timestamp_add("MILLISECOND", F.col("timestamp") - F.col("ms_ticks"), F.col("collected_at"))
     fig = F.struct(at.alias("record_time"), "system_idle_pct", "process_pct")
     once = recs.groupBy("server_id", "record_id", "timestamp").agg(F.max_by(fig, "collected_at").alias("_r"))
-    out = once.select(
+    return once.select(
         "server_id", "record_id", "_r.record_time",
         F.col("_r.process_pct").alias("database_pct"),
         F.col("_r.system_idle_pct").alias("idle_pct"),
         (F.lit(100) - F.col("_r.system_idle_pct") - F.col("_r.process_pct")).alias("other_pct"),
     )
-    return top_n_per_group(out, ["server_id"], [F.col("record_time").desc(), F.col("record_id").desc()], n).select(
+
+
+def scheduler_cpu_history(ring_buffers: DataFrame, n: int = 60) -> DataFrame:
+    """The latest ``n`` records per server of ``scheduler_cpu_records``, ranked by time."""
+    newest_first = [F.col("record_time").desc(), F.col("record_id").desc()]
+    return top_n_per_group(scheduler_cpu_records(ring_buffers), ["server_id"], newest_first, n).select(
         "server_id", "rank", "record_id", "record_time", "database_pct", "idle_pct", "other_pct"
     )
