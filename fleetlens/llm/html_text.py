@@ -29,8 +29,13 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that stay within a line of text; all others start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # What the names of elements, classes and ids say about the text in them.
-AWAY = regex.compile(r"(?<![a-z])(nav|navbar|navigation|menu|header|masthead|footer|aside|sidebar|form|dialog|ads?|adverts?|advertisement|banner|sponsor(ed)?|promo|cookies?|consent|notice|comments?|disqus|repl(y|ies)|respond|share|social|related|breadcrumbs?|pagination|newsletter|subscribe|widget|popup|modal|login|search|copyright|legal)(?![a-z])")
+AWAY = regex.compile(r"nav|navbar|navigation|menu|header|masthead|footer|aside|sidebar|complementary|contentinfo|form|dialog|ads?|adverts?|advertisement|banner|sponsor(ed)?|promo|cookies?|consent|notice|comments?|disqus|repl(y|ies)|respond|share|sharing|social|related|breadcrumbs?|pagination|newsletter|subscribe|widgets?|popup|modal|login|search|copyright|legal")
 HERE = regex.compile(r"(?<![a-z])(article|main|post|entry|story|content|body-?text)(?![a-z])")
+# Words that only say where or what a part of a page is: "site-footer" is a footer, "related-work" need not be boilerplate.
+PLACES = frozenset("site page main top bottom left right area list box container wrapper wrap block section inner outer item items bar link links button buttons icons global primary secondary post posts article articles stories content thread text".split())
+NAME_WORDS = regex.compile(r"\p{Lu}?\p{Ll}+|\p{Lu}+")
+# Elements of running text: a name on them tells how they look rather than what part of the page they are.
+PROSE = frozenset("blockquote figure h1 h2 h3 h4 h5 h6 pre".split())
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SPACE = regex.compile(r"\s+")
 #: Pages that the classifier is trained on at most.
@@ -43,7 +48,7 @@ SIDE, PARENT = 0.4, 0.8
 class Block:
     parent: int
     here: bool
-    away: bool
+    away: int
     heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -52,14 +57,28 @@ class Block:
         return SPACE.sub(" ", "".join(self.parts)).strip()
 
 
+def named_away(tag: str, names: list[str], here: bool) -> int:
+    """How surely names tell boilerplate: 2 if one consists of such words, 1 if one merely has such a word, else 0.
+
+    ``here`` says that the element is inside an article, whose own header holds its title.
+    """
+    sure = 0
+    for name in (tag, *names):
+        words = [w.lower() for w in NAME_WORDS.findall(name)]
+        away = [bool(AWAY.fullmatch(w)) and not (here and w == "header") for w in words]
+        if any(away):
+            sure = max(sure, 2 if all(a or w in PLACES for a, w in zip(away, words)) else 1)
+    return min(sure, 1) if tag in PROSE else sure
+
+
 class _Reader(HTMLParser):
     """Collects blocks; unclosed and stray tags are taken as browsers do in the common cases."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # Open elements: tag, number, whether content or boilerplate is named on the way, whether silent.
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        # Open elements: tag, number, whether content is named on the way, how surely boilerplate is, whether silent.
+        self.open: list[tuple[str, int, bool, int, bool]] = [("", 0, False, 0, False)]
         self.seen = 0
         self.fresh = True
 
@@ -74,10 +93,10 @@ class _Reader(HTMLParser):
         if tag in ("li", "dt", "dd", "tr", "td", "th", "option") and self.open[-1][0] == tag:
             self.open.pop()
         _, _, here, away, silent = self.open[-1]
-        names = " ".join([tag, *(v for k, v in attrs if k in ("class", "id", "role") and v)]).lower().replace("_", "-")
-        within = here or bool(HERE.search(names)) and not away
-        # An article's own header holds its title.
-        away = away or tag not in ("body", "html", "article", "main") and bool(AWAY.search(names)) and not (tag == "header" and here)
+        names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.split()]
+        within = here or away < 2 and bool(HERE.search(" ".join([tag, *names]).lower().replace("_", "-")))
+        if tag not in ("body", "html", "article", "main"):
+            away = max(away, named_away(tag, names, here))
         self.seen += 1
         hidden = any(k == "hidden" or k == "style" and v and "display:none" in v.replace(" ", "") for k, v in attrs)
         self.open.append((tag, self.seen, within, away, silent or hidden or tag in SILENT))
@@ -112,19 +131,29 @@ def read_blocks(html: str) -> list[Block]:
 
 
 def features(block: Block) -> list[float]:
-    """Named as content, named as boilerplate, share of linked text, size, heading, ends like a sentence."""
+    """Named as content, surely and perhaps named as boilerplate, share of linked text outside and inside of an article, size, heading, ends like a sentence."""
     text = block.text()
     size = min(4.0, math.log1p(len(text) / 40))
-    return [float(block.here), float(block.away), min(1.0, block.linked / len(text)), size, float(block.heading), float(text[-1] in ".!?…。")]
+    linked = min(1.0, block.linked / len(text))
+    return [
+        float(block.here), float(block.away == 2), float(block.away == 1), 0.0 if block.here else linked, linked if block.here else 0.0,
+        size, float(block.heading), float(text[-1] in ".!?…。"),
+    ]
 
 
 # Markup around the parts of made pages.
 MADE_ARTICLES = ["<article>{}</article>", "<main>{}</main>", '<div class="post-body">{}</div>', "<div>{}</div>", "<div>{}</div>"]
-MADE_TEXTS = ["<p>{}.</p>", "<p>{}.</p>", "<p>{}!</p>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}.</blockquote>", '<p>{}, <a href="/x">as told</a>.</p>']
+MADE_TEXTS = [
+    "<p>{}.</p>", "<p>{}.</p>", "<p>{}!</p>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}.</blockquote>", '<p>{}, <a href="/x">as told</a>.</p>',
+    '<section class="related-work"><p>{}.</p></section>', '<blockquote class="social">{}.</blockquote>', '<h2 class="legal">{}</h2>',
+]
+# Text that is one link belongs to an article if the article is named as such.
+MADE_LINKS = ['<p><a href="/x">{}</a></p>', '<ul><li><a href="/x">{}</a></li></ul>', '<p><a href="/x">{}</a>.</p>']
 MADE_REST = [
     "<nav>{}</nav>", '<div class="menu">{}</div>', "<header>{}</header>", "<footer>{}.</footer>", "<aside>{}.</aside>", '<div class="ad">{}!</div>',
-    '<div id="comments"><p>{}.</p></div>', '<div class="cookie-notice">{}.</div>', "<form><p>{}</p></form>", '<div><a href="/x">{}</a></div>', '<ul><li><a href="/x">{}</a></li></ul>',
+    '<div id="comments"><p>{}.</p></div>', '<div class="cookie-notice">{}.</div>', "<form><p>{}</p></form>", '<nav><ul><li><a href="/x">{}</a></li></ul></nav>',
 ]
+MADE_LOOSE = ['<div><a href="/x">{}</a></div>', '<ul><li><a href="/x">{}</a></li></ul>', '<div class="spring-promo"><a href="/x">{}</a></div>']
 
 
 def example_page(number: int) -> tuple[str, str]:
@@ -135,13 +164,16 @@ def example_page(number: int) -> tuple[str, str]:
     def words(most: int) -> str:
         return " ".join(f"{'word' * pick.randint(1, 2)}{number}x{next(count)}" for _ in range(pick.randint(1, most)))
 
-    def rest(most: int) -> str:
-        return "".join(pick.choice(MADE_REST).format(words(pick.choice((4, 30)))) for _ in range(pick.randint(1, most)))
+    def rest(most: int, kinds: list[str]) -> str:
+        return "".join(pick.choice(kinds).format(words(pick.choice((4, 30)))) for _ in range(pick.randint(1, most)))
 
-    article = "<h1>" + words(9) + "</h1>" + "".join(pick.choice(MADE_TEXTS).format(words(pick.choice((6, 60, 60)))) for _ in range(pick.randint(2, 9)))
+    around = pick.choice(MADE_ARTICLES)
+    texts = MADE_TEXTS if around == "<div>{}</div>" else MADE_TEXTS + MADE_LINKS
+    article = "<h1>" + words(9) + "</h1>" + "".join(pick.choice(texts).format(words(pick.choice((6, 60, 60)))) for _ in range(pick.randint(2, 9)))
     text = "\n".join(b.text() for b in read_blocks(article))
-    inner = rest(1) if pick.random() < 0.3 else ""
-    return f"<body>{rest(4)}{pick.choice(MADE_ARTICLES).format(article + inner)}{rest(4)}</body>", text
+    # Articles hold boilerplate too, but never the article's own header.
+    inner = rest(1, [r for r in MADE_REST if "header" not in r]) if pick.random() < 0.3 else ""
+    return f"<body>{rest(4, MADE_REST + MADE_LOOSE)}{around.format(article + inner)}{rest(4, MADE_REST + MADE_LOOSE)}</body>", text
 
 
 def example_pages(spark: SparkSession, rows: int = 400) -> DataFrame:
@@ -170,7 +202,7 @@ def train(examples: DataFrame, max_pages: int = TRAIN_PAGES) -> list[float]:
 
     blocks = examples.select("html", "text").limit(max_pages).mapInPandas(labelled, "found array<double>, label double")
     model = LogisticRegression(regParam=0.002, maxIter=50).fit(blocks.select(array_to_vector("found").alias("features"), "label"))
-    return [*model.coefficients.tolist(), model.intercept]
+    return [*model.coefficients.toArray().tolist(), model.intercept]
 
 
 def content_score(block: Block, weights: list[float]) -> float:

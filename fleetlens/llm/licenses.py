@@ -38,13 +38,32 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "This work is licensed under the GNU Lesser General Public License, version 3.",
     ],
+    "agpl": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+    ],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License, version 2.0."],
     "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
     "cc-by-sa": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."],
     "cc-by-nc": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0."],
+    "cc-by-nd": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "Licensed under CC BY-ND 4.0."],
+    "cc-by-nc-sa": ["This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "Licensed under CC BY-NC-SA 4.0."],
+    "cc-by-nc-nd": ["This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", "Licensed under CC BY-NC-ND 4.0."],
     "cc0": ["To the extent possible under law, the author has waived all copyright and related rights to this work.", "Released under CC0 1.0."],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "Released under the ISC License."],
+    "unlicense": ["This is free and unencumbered software released into the public domain.", "Released under the Unlicense."],
+    "epl": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "Licensed under the Eclipse Public License, version 2.0."],
+    "boost": ["Distributed under the Boost Software License, Version 1.0."],
+    "zlib": ["This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.", "Released under the zlib License."],
     "reserved": ["Copyright by the authors. All rights reserved.", "All rights reserved."],
 }
+# Identifiers of the families in SPDX-License-Identifier lines.
+IDENTIFIERS = {
+    "apache": ["Apache-2.0"], "mit": ["MIT"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"], "gpl": ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"],
+    "lgpl": ["LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"], "agpl": ["AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"],
+    "mpl": ["MPL-2.0"], "cc-by": ["CC-BY-4.0"], "cc-by-sa": ["CC-BY-SA-4.0"], "cc-by-nc": ["CC-BY-NC-4.0"], "cc-by-nd": ["CC-BY-ND-4.0"], "cc-by-nc-sa": ["CC-BY-NC-SA-4.0"],
+    "cc-by-nc-nd": ["CC-BY-NC-ND-4.0"], "cc0": ["CC0-1.0"], "isc": ["ISC"], "unlicense": ["Unlicense"], "epl": ["EPL-2.0"], "boost": ["BSL-1.0"], "zlib": ["Zlib"],
+}
 FAMILIES = list(NOTICES)
 #: Words of a window and step between windows in paragraphs that are longer.
 WINDOW, STEP = 64, 32
@@ -99,7 +118,7 @@ def wrapped_windows(docs: DataFrame, known: list[str]) -> DataFrame:
 
 
 def _notices(spark: SparkSession) -> DataFrame:
-    rows = F.array(*[F.struct(F.lit(float(i)).alias("label"), F.lit(text).alias("text")) for i, f in enumerate(FAMILIES) for text in NOTICES[f]])
+    rows = F.array(*[F.struct(F.lit(float(i)).alias("label"), F.lit(text).alias("text")) for i, f in enumerate(FAMILIES) for text in [*NOTICES[f], *(f"SPDX-License-Identifier: {name}" for name in IDENTIFIERS.get(f, []))]])
     return spark.range(1).select(F.inline(rows)).select("label", _tokens(F.col("text")).alias("tokens"))
 
 
@@ -119,8 +138,9 @@ class LicenceModel:
 def train(rows: DataFrame, max_rows: int = TRAIN_ROWS) -> LicenceModel:
     """Fit the classifier from the notices and from at most ``max_rows`` ordinary windows (tokens).
 
-    Notices are varied by leaving out words and by adding words of ordinary windows. Every fourth row is
-    held out to set the cut-off, which at most one in a thousand of the held-out ordinary windows passes.
+    Notices are varied by leaving out words and by adding other ones; their words in another order are
+    no notice. Every fourth row is held out to set the cut-off, which at most one in a thousand of the
+    held-out windows without a notice passes.
     """
     spark = rows.sparkSession
     notices = _notices(spark)
@@ -132,9 +152,13 @@ def train(rows: DataFrame, max_rows: int = TRAIN_ROWS) -> LicenceModel:
     left = F.filter("tokens", lambda t: (F.col("copy") == 0) | (F.pmod(F.xxhash64(t, "copy"), F.lit(12)) > 0))
     around = F.transform(F.sequence(F.lit(0), F.col("copy") % 5), lambda i: F.left(F.sha1(F.concat(i.cast("string"), F.col("copy").cast("string")).cast("binary")), F.lit(6)))
     made = copies.select(F.concat(around, left).alias("tokens"), "label")
+    # Near misses use the words of a notice in another order, as texts about licences do.
+    mixed = F.transform(F.array_sort(F.transform("tokens", lambda t: F.struct(F.xxhash64(t, "copy"), t.alias("t")))), lambda s: s["t"])
+    alike = F.size(F.array_intersect(_pairs(F.col("mixed")), _pairs(F.col("tokens")))) / F.size(_pairs(F.col("tokens")))
+    near = copies.where("copy < 8").withColumn("mixed", mixed).where(alike < MIN_SHARED / 2).select(F.concat(around, "mixed").alias("tokens"), F.lit(float(len(FAMILIES))).alias("label"))
     # A few windows without any known phrase, so that the last class exists in an empty corpus too.
     blank = spark.range(8).select(F.array(F.concat(F.lit("word"), F.col("id").cast("string"))).alias("tokens"), F.lit(float(len(FAMILIES))).alias("label"))
-    labelled = made.unionByName(ordinary).unionByName(blank).withColumn("held", F.pmod(F.xxhash64("tokens"), F.lit(4)) == 0).cache()
+    labelled = made.unionByName(ordinary).unionByName(near).unionByName(blank).withColumn("held", F.pmod(F.xxhash64("tokens"), F.lit(4)) == 0).cache()
     features = counts.transform(labelled.withColumn("phrases", let(F.col("tokens"), _phrases)))
     regression = LogisticRegression(maxIter=40, regParam=0.002, elasticNetParam=0.5, family="multinomial").fit(features.where("not held or label < 1"))
     model = LicenceModel(counts, regression)

@@ -38,6 +38,21 @@ def test_trained_on_known_pages(spark):
     assert html_text.extract(page, examples).first().text == "Wanted words 0."
 
 
+def test_links_and_names_inside_an_article_cost_no_text(spark):
+    weights = html_text.train(html_text.example_pages(spark))
+    menu, end = '<nav><a href="/">Home</a></nav>', '<footer class="siteFooter">Site</footer>'
+    cases = {
+        '<main><h1>T</h1><p>Some words of text here.</p><p><a href="/x">The full report of the inquiry</a></p><p>More.</p></main>': "T\nSome words of text here.\nThe full report of the inquiry\nMore.",
+        '<main><p>Sources are these.</p><ul><li><a href="/a">First source</a></li><li><a href="/b">Second source</a></li></ul></main>': "Sources are these.\nFirst source\nSecond source",
+        '<article><p>We present a method.</p><section class="related-work"><h2>Related work</h2><p>Others did it before.</p></section></article>': "We present a method.\nRelated work\nOthers did it before.",
+        '<article><p>They said:</p><blockquote class="social">We are all in this together.</blockquote></article>': "They said:\nWe are all in this together.",
+        '<article><div class="entry-header"><h1>Title</h1></div><p>A text of some words.</p><div class="related-posts"><a href="/y">Other story</a></div><div class="shareButtons">Share this.</div></article>': "Title\nA text of some words.",
+        '<div class="page has-sidebar"><article><p>A text of some words.</p></article><div class="sidebar"><p>Most read of the week.</p></div></div>': "A text of some words.",
+    }
+    for html, text in cases.items():
+        assert html_text.main_text(f"<body>{menu}{html}{end}</body>", weights) == text
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(8)
     for _ in range(60):
@@ -66,8 +81,10 @@ def test_every_family_is_found_by_its_short_line(spark):
     lines = {
         "apache": "Licensed under the Apache License, Version 2.0.", "mit": "Released under the MIT License.", "bsd": "Licensed under the BSD 3-Clause License.",
         "gpl": "Licensed under the GNU General Public License, version 3.", "lgpl": "Licensed under the GNU Lesser General Public License, version 3.",
-        "mpl": "Licensed under the Mozilla Public License, version 2.0.", "cc-by": "Licensed under CC BY 4.0.", "cc-by-sa": "Licensed under CC BY-SA 4.0.",
-        "cc-by-nc": "Licensed under CC BY-NC 4.0.", "cc0": "Released under CC0 1.0.", "reserved": "All rights reserved.",
+        "agpl": "Licensed under the GNU Affero General Public License, version 3.", "mpl": "Licensed under the Mozilla Public License, version 2.0.", "cc-by": "Licensed under CC BY 4.0.", "cc-by-sa": "Licensed under CC BY-SA 4.0.",
+        "cc-by-nc": "Licensed under CC BY-NC 4.0.", "cc-by-nd": "Licensed under CC BY-ND 4.0.", "cc-by-nc-sa": "Licensed under CC BY-NC-SA 4.0.",
+        "cc-by-nc-nd": "Licensed under CC BY-NC-ND 4.0.", "cc0": "Released under CC0 1.0.", "isc": "Released under the ISC License.", "unlicense": "Released under the Unlicense.",
+        "epl": "Licensed under the Eclipse Public License, version 2.0.", "boost": "Distributed under the Boost Software License, Version 1.0.", "zlib": "Released under the zlib License.", "reserved": "All rights reserved.",
     }
     assert list(lines) == licenses.FAMILIES
     texts = [*lines.items(), ("reserved", "Copyright (c) 2020 Example Inc. All rights reserved.")]
@@ -94,3 +111,17 @@ def test_notices_wrapped_over_lines(spark):
     texts = [bsd, "A title\n\n" + gpl, lgpl, "Released under the\n\nMIT License."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert sorted((r.doc_id, r.line, r.family) for r in licenses.scan(docs).collect()) == [(0, 0, "bsd"), (1, 2, "gpl"), (2, 0, "lgpl")]
+
+
+def test_related_licences_are_told_apart_and_talk_about_licences_is_none(spark):
+    found = [
+        ("agpl", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as published by\nthe Free Software Foundation, either version 3 of the License."),
+        ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+        ("isc", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above"),
+        ("unlicense", "This is free and unencumbered software released into the public domain."),
+        *[(family, f"// SPDX-License-Identifier: {name}") for family, names in licenses.IDENTIFIERS.items() for name in names],
+    ]
+    none = ["The council renewed the licence of the public house for another year.", "Which license is better for a library, the GNU one or the Apache one?",
+            "The software was released to the public without any warranty, and the authors were not liable.", "Copyright law grants authors rights that nobody may waive."]
+    docs = spark.createDataFrame(list(enumerate([text for _, text in found] + none)), "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.family) for r in licenses.scan(docs).collect()) == [(i, family) for i, (family, _) in enumerate(found)]
