@@ -91,7 +91,7 @@ def date_spine(
         & (F.col("collected_at") < F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz"))
     )
     counts = (
-        distinct_rows(in_range)
+        distinct_rows(in_range, ["server_id", "collected_at"])
         .groupBy("server_id", F.to_date("collected_at").alias("day"))
         .agg(F.count("*").alias("requests"))
     )

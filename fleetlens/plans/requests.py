@@ -175,7 +175,7 @@ def readable_activity(request_samples: DataFrame) -> DataFrame:
     Idle sessions show only if they hold a transaction open. Widths are agreed within each snapshot, so one
     very large figure doesn't move the others' columns.
     """
-    rows = distinct_rows(request_samples).filter(~((F.col("status") == "sleeping") & (F.coalesce("open_transactions", F.lit(0)) == 0)))
+    rows = distinct_rows(request_samples, POLL).filter(~((F.col("status") == "sleeping") & (F.coalesce("open_transactions", F.lit(0)) == 0)))
     snapshot = Window.partitionBy(*POLL)
     elapsed = F.when(F.col("elapsed_ms") >= 0, F.col("elapsed_ms"))
     digits = F.greatest(F.lit(2), F.max(F.length(int_div(elapsed, F.lit(86_400_000)).cast("string"))).over(snapshot))

@@ -173,7 +173,7 @@ def top_wait(request_samples: DataFrame) -> DataFrame:
     session, request), the one wait that best explains why the request is stuck. Parallelism waits are blanked, since they only say the
     query runs in parallel. ``is_lock_wait`` marks lock waits.
     """
-    rows = distinct_rows(request_samples.filter(F.col("status") != "sleeping"))
+    rows = distinct_rows(request_samples.filter(F.col("status") != "sleeping"), SNAPSHOT_KEY)
     is_lock = F.coalesce(F.col("wait_type").startswith("LCK_"), F.lit(False))
     shown = F.when(~F.col("wait_type").isin(list(PARALLELISM_WAITS)), F.col("wait_type"))
     ranked = rows.select(
