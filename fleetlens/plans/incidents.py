@@ -51,7 +51,7 @@ def incident_pulse(request_samples: DataFrame, server_polls: DataFrame) -> DataF
 
     The CPU figures are those of the server's latest scheduler record of the last 15 minutes; null if there is none.
     """
-    rows = distinct_rows(request_samples)
+    rows = distinct_rows(request_samples, SNAPSHOT)
     waiting = lambda condition: F.count(F.when(condition, 1))
     command = F.upper("command")
     upkeep = command.startswith("BACKUP") | command.startswith("DBCC") | command.contains("INDEX")

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from fleetlens.plans import incidents
+from fleetlens.sources.tables import SCHEMAS
 from tests.oracle import assert_matches
 
 CASES = [
@@ -47,3 +48,13 @@ def test_history_keeps_each_sample_once(spark, sf0001, tmp_path):
     second = incidents.append_activity_history(incidents.activity_details(samples, *rest), path)
     assert first == early.distinct().count() and first + second == samples.distinct().count()
     assert incidents.append_activity_history(incidents.activity_details(samples, *rest), path) == 0
+
+
+def test_pulse_compares_samples_after_the_shuffle(spark):
+    sample = (1, _at(8), 52, 1, 51, "suspended", "BACKUP LOG", *[None] * 10, "WRITELOG", *[None] * 7)
+    samples = spark.createDataFrame([sample, sample, (*sample[:2], 53, *sample[3:])], SCHEMAS["request_samples"])
+    record = "array<struct<record_id: bigint, ms_ticks: bigint, record_ticks: bigint, record: string>>"
+    polls = spark.createDataFrame([], f"server_id bigint, collected_at timestamp_ntz, ring_buffers {record}")
+    pulse = incidents.incident_pulse(samples, polls)
+    assert "REPARTITION_BY_COL" in pulse._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[2:7] for r in pulse.collect()] == [(2, 0, 2, 0, ["BACKUP LOG"])]
