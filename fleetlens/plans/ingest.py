@@ -50,10 +50,11 @@ def request_snapshot_problems(window: tuple[str, str] = SNAPSHOT_WINDOW) -> Colu
 def split_request_snapshots(raw: DataFrame, window: tuple[str, str] = SNAPSHOT_WINDOW) -> tuple[DataFrame, DataFrame]:
     """(good distinct rows with ``collected_date``, bad distinct rows with ``reason``)."""
     checked = raw.withColumn("reason", request_snapshot_problems(window))
-    good = distinct_rows(checked.filter(F.col("reason").isNull()).drop("reason")).withColumn(
+    snapshot = ["server_id", "collected_at"]
+    good = distinct_rows(checked.filter(F.col("reason").isNull()).drop("reason"), snapshot).withColumn(
         "collected_date", F.to_date("collected_at")
     )
-    bad = distinct_rows(checked.filter(F.col("reason").isNotNull()))
+    bad = distinct_rows(checked.filter(F.col("reason").isNotNull()), [*snapshot, "session_id"])
     return good, bad
 
 

@@ -77,22 +77,25 @@ def append_new_rows(
     find it with its schema.
     """
     spark = df.sparkSession
-    cols = list(match_on or df.columns)
-    fresh = df
-    exists = table_exists(spark, path)
-    if exists:
-        stored = spark.read.schema(df.schema).parquet(path)
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.mode("append")
         if partition_by:
-            stored = touched_partitions(stored, df, partition_by)
-        fresh = null_safe_anti_join(df, stored, cols)
-    fresh = fresh.cache()
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+
+    if not table_exists(spark, path):
+        # A first load can be the whole history, so it is written straight away and counted in the new files.
+        write(df)
+        return spark.read.schema(df.schema).parquet(path).count()
+    stored = spark.read.schema(df.schema).parquet(path)
+    if partition_by:
+        stored = touched_partitions(stored, df, partition_by)
+    fresh = null_safe_anti_join(df, stored, list(match_on or df.columns)).cache()
     try:
         n = fresh.count()
-        if n or not exists:
-            writer = fresh.write.mode("append")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
+        if n:
+            write(fresh)
         return n
     finally:
         fresh.unpersist()

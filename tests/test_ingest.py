@@ -73,3 +73,15 @@ def test_appends_read_only_the_partitions_they_write(spark, tmp_path):
     assert append_new_rows(batch, path, partition_by=["day"]) == 1
     assert append_new_rows(batch, path, partition_by=["day"]) == 0
     assert spark.read.parquet(path).count() == 5
+
+
+def test_snapshots_are_compared_after_the_shuffle(spark):
+    from fleetlens.sources.tables import SCHEMAS
+
+    at = dt.datetime(2024, 3, 2, 8)
+    row = lambda session, reads: (1, at, session, None, 0, "sleeping", *[None] * 8, reads, *[None] * 10)
+    raw = spark.createDataFrame([row(51, 1), row(51, 1), row(52, 1), row(53, -1), row(53, -1)], SCHEMAS["request_samples"])
+    for part, sessions in zip(ingest.split_request_snapshots(raw), ([51, 52], [53])):
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_COL")
+        assert sorted(r.session_id for r in part.collect()) == sessions
