@@ -83,14 +83,15 @@ def activity_details(request_samples: DataFrame, tasks: DataFrame, snapshot_deta
     samples of one request that differ only in columns left out here.
     """
     # Idle sessions have no request id; a number in its place lets every source join on the same key.
-    key = [*SNAPSHOT, "session_id", "request"]
+    session = [*SNAPSHOT, "session_id"]
+    key = [*session, "request"]
     keyed = lambda df: df.withColumn("request", F.coalesce("request_id", F.lit(-1)))
-    rows = keyed(distinct_rows(request_samples)).withColumn("sample_hash", F.xxhash64(*request_samples.columns))
+    rows = keyed(distinct_rows(request_samples, session)).withColumn("sample_hash", F.xxhash64(*request_samples.columns))
 
     place = ["server_id", "sql_handle", "statement_start_offset", "statement_end_offset"]
     running = F.col("status") != "sleeping"
     cut = statement_text(F.col("batch_text"), F.col("statement_start_offset"), F.col("statement_end_offset"))
-    statements = rows.filter(running).select(*place).distinct().join(batch_texts(plan_cache_stats), ["server_id", "sql_handle"]).select(*place, cut.alias("statement"))
+    statements = request_samples.filter(running).select(*place).distinct().join(batch_texts(plan_cache_stats), ["server_id", "sql_handle"]).select(*place, cut.alias("statement"))
 
     waits = keyed(top_wait(tasks.withColumnRenamed("state", "status"))).select(
         *key, F.struct("wait_type", "wait_ms").alias("task_wait")
@@ -105,9 +106,16 @@ def activity_details(request_samples: DataFrame, tasks: DataFrame, snapshot_deta
     )
     below = blocked_below(blocking_edges(request_samples))
 
-    joined = rows.join(statements, place, "left").join(below, [*SNAPSHOT, "session_id"], "left")
-    for details in (waits, locks, log, space):
-        joined = joined.join(details, key, "left")
+    details = waits
+    for more in (locks, log, space):
+        details = details.join(more, key, "full")
+    # The wide samples are shuffled once for all details of their session, and their statements, wider still, come last.
+    found = ["task_wait", "lock_count", "log_kb", "temp_pages", "memory_kb"]
+    of_session = details.groupBy(*session).agg(F.collect_list(F.struct("request", *found)).alias("details"))
+    own = F.get(F.filter("details", lambda d: d["request"] == F.col("request")), F.lit(0))
+    joined = rows.join(below, session, "left").join(of_session, session, "left").withColumn("own", own).select(
+        *rows.columns, "blocked_below", *[F.col(f"own.{c}").alias(c) for c in found]
+    ).join(statements, place, "left")
     wait = lambda name: F.when(F.col("task_wait").isNotNull(), F.col(f"task_wait.{name}")).otherwise(F.col(name))
     return joined.withColumns({
         "statement": F.when(running, F.col("statement")), "wait_type": wait("wait_type"), "wait_ms": wait("wait_ms"),
@@ -120,7 +128,8 @@ def append_activity_history(details: DataFrame, path: str) -> int:
 
     Returns the number of rows appended.
     """
-    dated = details.withColumn("collected_on", F.to_date("collected_at"))
+    # Samples of one statement lie together, so that its long text takes little room.
+    dated = details.withColumn("collected_on", F.to_date("collected_at")).sortWithinPartitions("collected_on", "statement", *SNAPSHOT)
     return append_new_rows(dated, path, ["collected_on"], [*SNAPSHOT, "session_id", "sample_hash", "collected_on"])
 
 

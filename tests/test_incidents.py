@@ -58,3 +58,15 @@ def test_pulse_compares_samples_after_the_shuffle(spark):
     pulse = incidents.incident_pulse(samples, polls)
     assert "REPARTITION_BY_COL" in pulse._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r)[2:7] for r in pulse.collect()] == [(2, 0, 2, 0, ["BACKUP LOG"])]
+
+
+def test_history_adds_statements_last(spark, sf0001):
+    from fleetlens.sources.tables import read_any, read_table
+
+    details = incidents.activity_details(
+        read_table(spark, sf0001, "request_samples"), read_any(spark, sf0001, "tasks"), read_any(spark, sf0001, "snapshot_details"),
+        read_table(spark, sf0001, "plan_cache_stats"),
+    )
+    # The top join of the plan is the last one, so long texts pass through no shuffle of samples.
+    joins = [line for line in details._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert "sql_handle" in joins[0] and "request" not in joins[0]
