@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,6 @@ from tokenizers import Tokenizer
 
 from fleetlens.llm.bpe import SPLIT
 from fleetlens.llm.common import table
-from fleetlens.llm.words import WordMemory
 from fleetlens.session import checkpoint_dir
 
 WINDOW = 1024
@@ -36,8 +37,36 @@ PARTITION_BYTES = 1 << 23
 #: Planes that the lexical order is made of.
 PLANES = 24
 K1, B = 1.2, 0.75
+#: Weights that an index keeps in rows for its most common terms, 8 bytes each.
+ROW_WEIGHTS = 1 << 23
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-_LOADED: dict[str, WordMemory] = {}
+#: White space as Unicode has it; Python's own class also holds four control characters.
+_BLANK = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: What precedes the last blank of several before a word.
+_RUN = re.compile(f"[{_BLANK}](?=[{_BLANK}][^{_BLANK}])")
+
+
+class Encoder:
+    """Byte-level BPE ids of whole texts.
+
+    The split pattern looks ahead so that the last of several blanks stays with the word after them, which
+    makes every match slow. Here a text is cut before such a blank, and a pattern that doesn't look ahead
+    then splits it at the same places.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        # Never used, but without any special token the library looks for one at every character.
+        special = {"<|endoftext|>": max(ranks.values()) + 1}
+        self.library = tiktoken.Encoding("packing", pat_str=SPLIT.replace(r"\s+(?!\S)|", ""), mergeable_ranks=ranks, special_tokens=special)
+
+    def ids(self, text: str) -> np.ndarray:
+        """Ids of the text as 16-bit numbers; names of special tokens are ordinary text."""
+        cuts = [0, *(m.end() for m in _RUN.finditer(text)), len(text)]
+        parts = [self.library.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in pairwise(cuts)]
+        return np.concatenate(parts).astype(np.uint16)
+
+
+_LOADED: dict[str, Encoder] = {}
 
 
 def _byte_characters() -> dict[str, int]:
@@ -47,13 +76,12 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _memory(path: str) -> WordMemory:
-    """An encoder for a byte-level tokenizer file, loaded once for each Python worker."""
+def _memory(path: str) -> Encoder:
+    """An encoder for a byte-level tokenizer file, kept in the memory of each Python worker."""
     if path not in _LOADED:
         to_byte = _byte_characters()
         vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
-        ranks = {bytes(to_byte[c] for c in token): i for token, i in vocabulary.items() if not token.startswith("<|")}
-        _LOADED[path] = WordMemory(tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary)
+        _LOADED[path] = Encoder({bytes(to_byte[c] for c in token): i for token, i in vocabulary.items() if not token.startswith("<|")})
     return _LOADED[path]
 
 
@@ -93,13 +121,36 @@ class Index:
         frequency = np.diff(self.starts)[terms]
         idf = np.log1p((len(docs) - frequency + 0.5) / (frequency + 0.5))
         length = K1 * (1 - B + B * sizes / sizes.mean())
-        self.weights = idf * counts * (K1 + 1) / (counts + length[self.docs])
+        # Sums of multiples of 2**-32 are exact in any order, so equal documents score the same.
+        self.weights = np.round(idf * counts * (K1 + 1) / (counts + length[self.docs]) * 2**32) / 2**32
         self.size = len(docs)
+        # Terms that many documents hold have a row with a weight for each document; the others keep their lists.
+        held = np.diff(self.starts)
+        common = np.argsort(-held, kind="stable")[: ROW_WEIGHTS // self.size]
+        common = common[held[common] * 8 >= self.size]
+        self.row = np.full(len(held), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows, self.columns = np.zeros((len(common), self.size)), np.arange(self.size)
+        at = self.row[terms]
+        self.rows[at[at >= 0], self.docs[at >= 0]] = self.weights[at >= 0]
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
-        """Score of every document of the shard for the given distinct terms."""
-        lists = [slice(a, b) for a, b in zip(self.starts[terms].tolist(), self.starts[terms.astype(np.int64) + 1].tolist())]
-        return np.bincount(np.concatenate([self.docs[x] for x in lists]), np.concatenate([self.weights[x] for x in lists]), minlength=self.size)
+        """Score of every document of the shard for the given distinct terms; too low for those that were dropped."""
+        at, wanted = self.row[terms], np.zeros(len(self.rows))
+        wanted[at[at >= 0]] = 1
+        total = np.zeros(self.size)
+        total[self.columns] = wanted @ self.rows
+        rare = terms[at < 0].astype(np.int64)
+        lists = [slice(a, b) for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist())]
+        if lists:
+            total += np.bincount(np.concatenate([self.docs[x] for x in lists]), np.concatenate([self.weights[x] for x in lists]), minlength=self.size)
+        return total
+
+    def drop(self, used: np.ndarray) -> None:
+        """Forget the rows' weights of used documents once they are a quarter of what the rows hold."""
+        left = ~used[self.columns]
+        if 4 * np.count_nonzero(left) <= 3 * len(left):
+            self.rows, self.columns = self.rows[:, left], self.columns[left]
 
 
 def _fill(docs: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]]]:
@@ -118,6 +169,7 @@ def _fill(docs: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]
         used[seed] = True
         pieces, room, rest = [(seed, start, size_of[seed] - start)], window - size_of[seed] + start, None
         if room:
+            index.drop(used)
             scores = index.scores(_distinct(docs[seed])[0])
             scores[used] = -1
             while room:
@@ -151,9 +203,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, sh
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = memory.ids(text or "")
-                ids.append(0)
-                rows.append((_signature(planes, np.frombuffer(ids, dtype=np.uint16)), None if pd.isna(doc_id) else int(doc_id), ids.tobytes()))
+                ids = np.append(memory.ids(text or ""), np.uint16(0))
+                rows.append((_signature(planes, ids), None if pd.isna(doc_id) else int(doc_id), ids.tobytes()))
             yield pd.DataFrame(rows, columns=["signature", "doc_id", "tokens"]).astype({"doc_id": "Int64"})
 
     def pack_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

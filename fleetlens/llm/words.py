@@ -1,59 +1,35 @@
-"""Encode long texts word by word with a bounded memory of words seen before."""
+"""Encode pieces of texts with a bounded memory of those seen before."""
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Callable
 
-#: A blank that doesn't start a word by itself: another blank or a line end follows, or the text ends.
-_LOOSE = re.compile(r" (?=\s|$)")
-_WORD_STARTS = re.compile(r"(?= \S)")
-
 
 class WordMemory:
-    """Byte-level BPE ids of texts, with the ids of each blank-separated word remembered.
+    """Byte-level BPE ids of pieces that are encoded separately, with the ids of each remembered.
 
-    The split pattern of these vocabularies never joins a word to the one before the blank, so a
-    text's ids are those of its words (each with its leading blank), one after the other. Memory is
-    bounded: at ``limit`` words the memory starts anew. Ids must be below 65536.
+    Memory is bounded: at ``limit`` pieces the memory starts anew. Ids must be below 65536.
     """
 
     def __init__(self, encode: Callable[[str], list[int]], limit: int = 600_000):
         self.encode, self.limit = encode, limit
-        self.plain: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _fill(self, known: dict[str, bytes], words: list[str], lead: str) -> None:
+    def _fill(self, known: dict[str, bytes], words: list[str]) -> None:
         if len(known) + len(words) > self.limit:
             known.clear()
         for w in words:
             if w not in known:
-                known[w] = array("H", self.encode(lead + w)).tobytes()
-
-    def _ids(self, known: dict[str, bytes], words: list[str], lead: str) -> bytes:
-        found = list(map(known.get, words))
-        if None in found:
-            own = known if len(words) < self.limit else {}
-            self._fill(own, [w for w, x in zip(words, found) if x is None], lead)
-            found = [own[w] if w in own else x if x is not None else array("H", self.encode(lead + w)).tobytes() for w, x in zip(words, found)]
-        return b"".join(found)
-
-    def ids(self, text: str) -> array:
-        """Ids of the text as 16-bit numbers."""
-        if _LOOSE.search(text) or text[:1] == " ":
-            data = self._ids(self.plain, _WORD_STARTS.split(text), "")
-        else:
-            first, *rest = text.split(" ")
-            data = self._ids(self.plain, [first], "") + self._ids(self.spaced, rest, " ")
-        return _numbers(data)
+                known[w] = array("H", self.encode(w)).tobytes()
 
     def ids_of(self, pieces: list[str]) -> array:
-        """Ids of pieces that are encoded separately, as 16-bit numbers."""
-        return _numbers(self._ids(self.plain, pieces, ""))
-
-
-def _numbers(data: bytes) -> array:
-    out = array("H")
-    out.frombytes(data)
-    return out
+        """Ids of the pieces, one after the other, as 16-bit numbers."""
+        found = list(map(self.known.get, pieces))
+        if None in found:
+            own = self.known if len(pieces) < self.limit else {}
+            self._fill(own, [w for w, x in zip(pieces, found) if x is None])
+            found = [own[w] if w in own else x if x is not None else array("H", self.encode(w)).tobytes() for w, x in zip(pieces, found)]
+        out = array("H")
+        out.frombytes(b"".join(found))
+        return out

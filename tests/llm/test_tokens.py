@@ -84,6 +84,37 @@ def test_index_scores_equal_the_formula():
     assert np.allclose(packing.Index(docs).scores(terms), want)
 
 
+def test_common_terms_are_scored_without_their_lists(monkeypatch):
+    rng = np.random.default_rng(1)
+    docs = [(rng.pareto(0.7, size=rng.integers(1, 200)) % 3000).astype(np.uint16) for _ in range(300)]
+    docs[200] = docs[7]
+    index = packing.Index(docs)
+    monkeypatch.setattr(packing, "ROW_WEIGHTS", 0)
+    by_lists = packing.Index(docs)
+    held = np.diff(index.starts)
+    assert held.max() > 200 and len(by_lists.rows) == 0
+    # Lists that are walked for each seed stay short, however many documents share a term.
+    assert held[index.row < 0].max() * 8 < len(docs)
+    used = np.zeros(len(docs), dtype=bool)
+    for seed in range(0, len(docs), 2):
+        index.drop(used)
+        got, want = (x.scores(np.unique(docs[seed])) for x in (index, by_lists))
+        assert np.array_equal(got[~used], want[~used]) and (got <= want).all()
+        assert used[7] or used[200] or got[7] == got[200]
+        used[seed] = True
+    assert len(index.columns) < len(docs)
+
+
+def test_encoder_splits_runs_of_blanks_as_the_library():
+    ranks = bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("t", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoder = packing.Encoder(ranks)
+    rng = random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choices("ab's1.漢 \n\t\x0b\x1c\x85\xa0\u2003\u200b\u3000  ", k=rng.randrange(25)))
+        assert encoder.ids(text).tolist() == library.encode_ordinary(text), repr(text)
+
+
 def test_neighbours_match_the_whole_document():
     # The first document fills a window with rivers; only its end speaks of bread.
     texts = [" river" * 64 + " bread" * 3, " bread" * 2 + " stone" * 9, " river" * 11, *[f" window {i}" * 5 for i in range(20)]]
