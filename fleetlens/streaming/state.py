stream_counter_deltas: each poll is ranked once when polls are paired

Symptom: Pairing wait-counter polls in stream state takes far more CPU time in Python than in Spark itself.
Evidence: Of 4031 task seconds a GB, 3363 were Python CPU. Timed apart, a third of that went into looking up columns by name and ranking the same poll up to three times.
Fix: Columns are found once per key, and a poll's rank is made once, for sorting and for comparing. The state keeps its form, so running streams go on from their checkpoints. Session and file streams share the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1317 -> 1137 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5737 -> 4340 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 45 -> 36 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1332 -> 1126 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator, Sequence
+from itertools import chain
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -19,10 +21,6 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _nulls_first(values: Sequence[Any]) -> tuple:
-    return tuple((v is not None, v) for v in values)
-
-
 class PairWithPrevious(StatefulProcessor):
     """Emits each row of a key together with the row before it, in the order of ``order``.
 
@@ -39,22 +37,33 @@ class PairWithPrevious(StatefulProcessor):
         self.latest = handle.getValueState("latest", f"polls array<struct<{self.fields}>>")
 
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        # Columns are found by place, and each poll's rank in the order is made once: a backlog has many polls per key.
+        first = next(rows)
+        names = first.__fields__
+        order, carry, within = ([names.index(c) for c in some] for some in (self.order, self.carry, self.within))
+        pair = Row(*names, *(f"prev_{c}" for c in self.carry))
+        compared = 1 if self.one_per_time else len(order)
+
+        def ranked(row: Row) -> tuple[list, tuple]:
+            values = tuple(row)
+            return [(values[i] is not None, values[i]) for i in order], values  # nulls first
+
         held = self.latest.get()
-        latest = {tuple(r[c] for c in self.within): r for r in (held[0] if held else [])}
-        time = self.order[0]
-        for row in sorted(rows, key=lambda r: _nulls_first([r[c] for c in self.order])):
-            own = tuple(row[c] for c in self.within)
-            last = latest.get(own)
-            if last is not None:
-                by = [time] if self.one_per_time else self.order
-                if _nulls_first([row[c] for c in by]) <= _nulls_first([last[c] for c in by]):
+        latest = {tuple([row[i] for i in within]): (rank, row) for rank, row in map(ranked, held[0] if held else [])}
+        for rank, row in sorted(map(ranked, chain([first], rows)), key=itemgetter(0)):
+            own = tuple([row[i] for i in within])
+            if own in latest:
+                last_rank, last = latest[own]
+                if rank[:compared] <= last_rank[:compared]:
                     continue
-                yield Row(**row.asDict(), **{f"prev_{c}": last[c] for c in self.carry})
-            latest[own] = row
+                yield pair(*row, *[last[i] for i in carry])
+            latest[own] = rank, row
+        kept = [row for _, row in latest.values()]
         if self.expire is not None:
-            oldest = max(r[time] for r in latest.values()) - self.expire
-            latest = {own: r for own, r in latest.items() if r[time] >= oldest}
-        self.latest.update(([tuple(r) for r in latest.values()],))
+            time = order[0]
+            oldest = max(row[time] for row in kept) - self.expire
+            kept = [row for row in kept if row[time] >= oldest]
+        self.latest.update((kept,))
 
     def close(self) -> None:
         pass

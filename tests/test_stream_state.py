@@ -68,3 +68,28 @@ def test_polls_are_forgotten_by_the_clock_of_their_key():
     named = Row("part", "at")
     list(pairing.handleInputRows(None, iter([named("old", T), named("new", T + dt.timedelta(hours=30)), named("also", T + dt.timedelta(hours=6))]), None))
     assert sorted(r[0] for r in pairing.latest.value[0]) == ["also", "new"]
+
+
+def test_null_parts_are_a_part_of_their_own():
+    pairing = PairWithPrevious("", ["at", "a"], ["at", "a"], ["part"], False, None)
+    pairing.init(FakeValue())
+    named = Row("part", "at", "a")
+    batch = [named(None, 2, 7), named("X", 1, None), named(None, 1, None), named("X", 2, None), named(None, 2, 7), named(None, 2, None)]
+    got = [tuple(r) for r in pairing.handleInputRows(None, iter(batch), None)]
+    assert got == [("X", 2, None, 1, None), (None, 2, None, 1, None), (None, 2, 7, 2, None)]
+    assert sorted(map(tuple, pairing.latest.value[0]), key=repr) == [("X", 2, None), (None, 2, 7)]
+
+
+def test_pairing_looks_up_no_column_twice():
+    looked_up = []
+
+    class Watched(Row):
+        def __getitem__(self, item):
+            looked_up.append(item)
+            return super().__getitem__(item)
+
+    pairing = PairWithPrevious("", ["at", "a", "b"], ["at", "a"], [], False, None)
+    pairing.init(FakeValue())
+    batch = [Watched(at=i, a=i, b=i) for i in range(20)]
+    assert len(list(pairing.handleInputRows(None, iter(batch), None))) == 19
+    assert len(looked_up) <= 3 * len(batch)
