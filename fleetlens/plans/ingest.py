@@ -51,10 +51,12 @@ def split_request_snapshots(raw: DataFrame, window: tuple[str, str] = SNAPSHOT_W
     """(good distinct rows with ``collected_date``, bad distinct rows with ``reason``)."""
     checked = raw.withColumn("reason", request_snapshot_problems(window))
     snapshot = ["server_id", "collected_at"]
-    good = distinct_rows(checked.filter(F.col("reason").isNull()).drop("reason"), snapshot).withColumn(
+    # One pass counts both kinds, and where no row is bad the files aren't read again to find none.
+    total, failing = checked.agg(F.count("*"), F.count("reason")).first()
+    good = distinct_rows(checked.filter(F.col("reason").isNull()).drop("reason"), snapshot, total - failing).withColumn(
         "collected_date", F.to_date("collected_at")
     )
-    bad = distinct_rows(checked.filter(F.col("reason").isNotNull()), [*snapshot, "session_id"])
+    bad = distinct_rows(checked.filter(F.col("reason").isNotNull()) if failing else checked.limit(0), [*snapshot, "session_id"], failing)
     return good, bad
 
 

@@ -85,3 +85,23 @@ def test_snapshots_are_compared_after_the_shuffle(spark):
         plan = part._jdf.queryExecution().executedPlan().toString()
         assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_COL")
         assert sorted(r.session_id for r in part.collect()) == sessions
+
+
+def test_clean_snapshots_are_not_read_again_for_bad_rows(spark, tmp_path):
+    good = dict(server_id=1, collected_at=dt.datetime(2024, 3, 5), session_id=51, status="running", cpu_ms=1)
+    bad = [good | {"cpu_ms": -1}, good | {"server_id": None}, good | {"collected_at": None}]
+    columns = "server_id bigint, collected_at timestamp_ntz, session_id bigint, status string, cpu_ms bigint"
+    for name, rows, reasons in (
+        ("clean", [good, good], []),
+        ("mixed", [good, *bad, *bad], ["negative cpu_ms", "null collected_at", "null server_id"]),
+        ("none", [], []),
+    ):
+        src, hist, quar = (str(tmp_path / name / x) for x in ("src", "hist", "quar"))
+        spark.createDataFrame([tuple(r.values()) for r in rows], columns).write.parquet(src)
+        _, quarantined = ingest.split_request_snapshots(spark.read.schema(ingest.SCHEMAS["request_samples"]).parquet(src))
+        assert bool(quarantined.inputFiles()) == bool(reasons)
+        for _ in range(2):
+            assert ingest.ingest_request_snapshots(spark, src, hist, quar).count() == min(len(rows), 1)
+            kept = spark.read.parquet(quar)
+            assert kept.columns == quarantined.columns
+            assert sorted(r.reason for r in kept.collect()) == reasons
