activity_history: hashes are shuffled in place of the samples' long texts

Symptom: The report shuffles over five times the size of the tables it reads.
Evidence: Of 492 MB shuffled for 0.086 GB, 266 MB were whole samples, sent with all 25 columns only to find exact copies, and 166 MB were samples sent again to fetch their statements. Plan and statement handles are long texts that hardly compress.
Fix: Two 64-bit hashes of the whole sample, null columns included, tell copies from samples that differ in a column the history leaves out, so those columns stay behind. Two more stand for the statement handle in the join with the texts. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1494 -> 1306 s, shuffle 5.98 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.07 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 671 -> 806 MB; at 6 GB of input CPU 4764 -> 4765 s, shuffle 39.28 -> 26.90 GB, spill 1.72 -> 0.00 GB, read 11.81 -> 11.85 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 906 -> 621 MB; with hot keys, at 1 GB of input CPU 1358 -> 1222 s, shuffle 5.98 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.07 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 671 -> 772 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import int_div
@@ -75,6 +77,11 @@ HISTORY_COLUMNS = [
 ]
 
 
+def hashes(name: str, columns: Sequence[str]) -> dict[str, Column]:
+    """Columns ``name`` and ``name_2``: 128 bits that stand for the values of ``columns``. A hash skips nulls, so the second also covers which are null."""
+    return {name: F.xxhash64(*columns), f"{name}_2": F.xxhash64(*[F.isnull(c) for c in columns], *columns)}
+
+
 def activity_details(request_samples: DataFrame, tasks: DataFrame, snapshot_details: DataFrame, plan_cache_stats: DataFrame) -> DataFrame:
     """Everything known about each sampled request or idle session: statement, wait, blocking, locks, log, temp space and memory.
 
@@ -86,12 +93,18 @@ def activity_details(request_samples: DataFrame, tasks: DataFrame, snapshot_deta
     session = [*SNAPSHOT, "session_id"]
     key = [*session, "request"]
     keyed = lambda df: df.withColumn("request", F.coalesce("request_id", F.lit(-1)))
-    rows = keyed(distinct_rows(request_samples, session)).withColumn("sample_hash", F.xxhash64(*request_samples.columns))
+    # All samples are shuffled twice. Hashes go in place of their long texts: of the whole sample to find copies, of the handle to find its text.
+    whole, handle = hashes("sample_hash", request_samples.columns), hashes("sql_handle_hash", ["sql_handle"])
+    offsets = ["statement_start_offset", "statement_end_offset"]
+    kept = [c for c in request_samples.columns if c in HISTORY_COLUMNS or c in offsets]
+    samples = request_samples.withColumns(whole | handle).select(*kept, *whole, *handle)
+    rows = keyed(distinct_rows(samples, session))
 
-    place = ["server_id", "sql_handle", "statement_start_offset", "statement_end_offset"]
+    place = ["server_id", *handle, *offsets]
     running = F.col("status") != "sleeping"
     cut = statement_text(F.col("batch_text"), F.col("statement_start_offset"), F.col("statement_end_offset"))
-    statements = request_samples.filter(running).select(*place).distinct().join(batch_texts(plan_cache_stats), ["server_id", "sql_handle"]).select(*place, cut.alias("statement"))
+    used = request_samples.filter(running).select("server_id", "sql_handle", *offsets).distinct()
+    statements = used.join(batch_texts(plan_cache_stats), ["server_id", "sql_handle"]).withColumns(handle).select(*place, cut.alias("statement"))
 
     waits = keyed(top_wait(tasks.withColumnRenamed("state", "status"))).select(
         *key, F.struct("wait_type", "wait_ms").alias("task_wait")

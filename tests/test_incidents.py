@@ -70,3 +70,21 @@ def test_history_adds_statements_last(spark, sf0001):
     # The top join of the plan is the last one, so long texts pass through no shuffle of samples.
     joins = [line for line in details._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
     assert "sql_handle" in joins[0] and "request" not in joins[0]
+
+
+def test_history_tells_samples_apart_by_columns_it_leaves_out(spark, sf0001):
+    from fleetlens.sources.tables import read_any, read_table
+
+    columns = [c.split()[0] for c in SCHEMAS["request_samples"].split(", ")]
+    base = dict.fromkeys(columns) | dict(server_id=1, collected_at=_at(8), session_id=51, request_id=0, status="running", statement_start_offset=0, statement_end_offset=-1)
+    others = [{}, {}, {"physical_reads": 0}, {"writes": 0}, {"host_name": "a"}, {"program_name": "a"}, {"plan_handle": "p"}, {"sql_handle": "p"}, {"status": "sleeping", "request_id": None}]
+    samples = spark.createDataFrame([tuple((base | other).values()) for other in others], SCHEMAS["request_samples"])
+    plans = spark.createDataFrame([(1, _at(7), "p", " select 1 ")], "server_id bigint, collected_at timestamp_ntz, sql_handle string, batch_text string")
+    details = incidents.activity_details(samples, read_any(spark, sf0001, "tasks"), read_any(spark, sf0001, "snapshot_details"), plans)
+    # All but the exact copy stay, also where the same value stands in another column.
+    assert sorted((r.status, r.statement or "") for r in details.collect()) == [("running", "")] * 6 + [("running", "select 1"), ("sleeping", "")]
+    # No shuffle carries the texts that the history leaves out.
+    details = incidents.activity_details(read_table(spark, sf0001, "request_samples"), read_any(spark, sf0001, "tasks"), read_any(spark, sf0001, "snapshot_details"), plans)
+    plan = details._jdf.queryExecution().optimizedPlan()
+    shuffled = [line for line in plan.toString().splitlines() if "Aggregate" in line and "sample_hash" in line]
+    assert shuffled and not any(name in line for line in shuffled for name in ("plan_handle", "program_name", "host_name"))
